@@ -1,0 +1,22 @@
+"""Running a handler on each micro-batch of a stream."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from tastemill.sources.warehouse import Warehouse
+
+# Takes a batch and a tag that is the same whenever that batch is replayed.
+BatchHandler = Callable[[DataFrame, str], None]
+
+
+def follow(stream: DataFrame, handle: BatchHandler, out: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
+    """Start feeding ``stream`` to ``handle``, resuming where the stream called ``name`` last stopped.
+
+    With ``every``, an interval such as ``"30 seconds"``, it runs until stopped. Without, it ends once the
+    input that is there now is used up.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.option("checkpointLocation", f"{out.folder}/_streams/{name}").trigger(**trigger).start()
