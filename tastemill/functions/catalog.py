@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 MAX_FRESHNESS = 10
 
+# Custom attributes that stand in columns or document members of their own carry this prefix.
+ATTRIBUTE_PREFIX = "ca_"
+
 
 def is_unset(values: Column) -> Column:
     """Whether an optional list is null or empty."""

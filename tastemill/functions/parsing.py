@@ -1,69 +1,84 @@
-"""Strict conversions from text. Nothing is trimmed, and text that doesn't wholly fit gives null."""
+"""Strict conversions from text. Nothing is trimmed, and text that doesn't wholly fit gives null.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These functions take and return Spark SQL. A form or a file has many fields, and as text their rules
+reach the JVM in one call where column objects would need thousands.
+"""
 
 # The accepted spellings of numbers and times.
 NUMBER = r"-?[0-9]+(?:\.[0-9]*)?"
 EPOCH_MILLIS = r"-?[0-9]{1,13}"
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_SECONDS = r":[0-5][0-9](?:\.[0-9]{3})?"
 _OFFSET = rf"(?:Z|[+-]{_CLOCK})"
-_ISO_TIME = rf"[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:T{_CLOCK}(?::[0-5][0-9](?:\.[0-9]{{3}})?)?{_OFFSET}?)?"
+_ISO_TIME = rf"{_DATE}(?:T{_CLOCK}(?:{_SECONDS})?{_OFFSET}?)?"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str) -> str:
     """Whether all of ``text`` matches; unlike ``$``, this allows no line break at the end."""
-    return text.rlike(rf"\A(?:{pattern})\z")
+    return rf"({text} RLIKE r'\A(?:{pattern})\z')"
 
 
-def parse_as(text: Column, pattern: str, data_type: str) -> Column:
+def parse_as(text: str, pattern: str, data_type: str) -> str:
     """Cast text that wholly matches ``pattern``."""
-    return F.when(matches(text, pattern), text.try_cast(data_type))
+    return f"IF({matches(text, pattern)}, try_cast({text} AS {data_type}), NULL)"
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> str:
     """A plain decimal number, without exponent."""
     return parse_as(text, NUMBER, "double")
 
 
-def parse_flag(text: Column) -> Column:
+def parse_flag(text: str) -> str:
     """``true`` or ``false``, in lower case."""
     return parse_as(text, "true|false", "boolean")
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: str) -> str:
     """Any text that is more than spaces, unchanged."""
-    return F.when(text.rlike("[^ ]"), text)
+    return f"IF({text} RLIKE '[^ ]', {text}, NULL)"
 
 
-def parse_types(text: Column) -> Column:
+def split_list(text: str) -> str:
+    """The non-empty pieces between commas, in order."""
+    return f"array_remove(split({text}, ','), '')"
+
+
+def parse_types(text: str) -> str:
     """One or more non-empty item types without tabs, joined by commas; trailing commas are ignored."""
-    malformed = text.rlike(r"\A,|\A\z|,,[^,]|\t")
-    return F.when(~malformed, F.array_remove(F.split(text, ","), ""))
+    return rf"IF({text} RLIKE r'\A,|\A\z|,,[^,]|\t', NULL, {split_list(text)})"
 
 
-def parse_latlng(text: Column) -> Column:
+def parse_latlng(text: str) -> str:
     """``lat,lng`` in degrees, with -90 <= lat < 90 and -180 <= lng < 180."""
-    lat = F.substring_index(text, ",", 1).try_cast("double")
-    lng = F.substring_index(text, ",", -1).try_cast("double")
-    valid = matches(text, f"{NUMBER},{NUMBER}") & (lat >= -90) & (lat < 90) & (lng >= -180) & (lng < 180)
-    return F.when(valid, F.struct(lat.alias("lat"), lng.alias("lng")))
+    lat, lng = (f"try_cast(substring_index({text}, ',', {side}) AS double)" for side in (1, -1))
+    two_numbers = matches(text, f"{NUMBER},{NUMBER}")
+    in_range = f"{lat} >= -90 AND {lat} < 90 AND {lng} >= -180 AND {lng} < 180"
+    return f"IF({two_numbers} AND {in_range}, struct({lat} AS lat, {lng} AS lng), NULL)"
 
 
-def parse_epoch_millis(text: Column) -> Column:
+def parse_epoch_millis(text: str) -> str:
     """Milliseconds since 1970, of at most 13 digits."""
-    return F.timestamp_millis(parse_as(text, EPOCH_MILLIS, "bigint"))
+    return f"timestamp_millis({parse_as(text, EPOCH_MILLIS, 'bigint')})"
 
 
-def parse_time(text: Column, zone: Column) -> Column:
+def parse_time(text: str, zone: str) -> str:
     """Epoch milliseconds, or ISO 8601 as ``yyyy-MM-dd[THH:mm[:ss[.SSS]][Z|+HH:mm|-HH:mm]]``.
 
     A time without offset is read in ``zone``; where clocks skip or repeat it, the offset before the
     change holds. The session's time zone plays no part.
     """
-    offset = F.regexp_extract(text, rf"{_OFFSET}\z", 0)
-    wall_clock = F.overlay(F.lit("0000-00-00T00:00:00.000Z"), F.regexp_replace(text, rf"{_OFFSET}\z", ""), 1)
-    in_zone = F.to_utc_timestamp(wall_clock.try_cast("timestamp"), F.when(offset == "", zone).otherwise("UTC"))
-    offset_minutes = F.when(F.length(offset) > 1, offset.cast("interval hour to minute").cast("bigint")).otherwise(0)
-    instant = F.timestamp_millis(F.unix_millis(in_zone) - offset_minutes * 60_000)
-    return F.when(matches(text, _ISO_TIME), instant).otherwise(parse_epoch_millis(text))
+    offset = rf"regexp_extract({text}, r'{_OFFSET}\z', 0)"
+    wall_clock = rf"overlay('0000-00-00T00:00:00.000Z', regexp_replace({text}, r'{_OFFSET}\z', ''), 1)"
+    in_zone = f"to_utc_timestamp(try_cast({wall_clock} AS timestamp), IF({offset} = '', {zone}, 'UTC'))"
+    offset_minutes = f"IF(length({offset}) > 1, bigint(CAST({offset} AS INTERVAL HOUR TO MINUTE)), 0)"
+    instant = f"timestamp_millis(unix_millis({in_zone}) - {offset_minutes} * 60000)"
+    return f"IF({matches(text, _ISO_TIME)}, {instant}, {parse_epoch_millis(text)})"
+
+
+def computed_once(expression: str) -> str:
+    """Keep a costly column from being copied into every later filter and projection that reads it.
+
+    The optimiser doesn't look through a generator, and this one yields exactly one row.
+    """
+    return f"explode(array({expression}))"

@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 
 from tastemill.functions.numeric import SCORE_DECIMALS
 
+SCORES = "appid bigint, uid string, iid string, score double"
+
 
 def ship_with_tasks(module: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors needn't install the package."""
@@ -32,9 +34,16 @@ def to_matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of lists."""
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+def from_matrix(matrix: np.ndarray, wanted: np.ndarray | bool = True) -> pa.Array:
+    """The rows of a matrix as a column of lists, which are empty for rows that aren't ``wanted``."""
+    wanted = np.broadcast_to(wanted, len(matrix))
+    offsets = np.concatenate([[0], np.cumsum(wanted)]) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), matrix[wanted].ravel())
+
+
+def sum_by(groups: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the matrix rows in each group, the groups being numbered from 0."""
+    return np.column_stack([np.bincount(groups, column) for column in np.ascontiguousarray(rows.T)])
 
 
 def run_starts(keys: np.ndarray) -> np.ndarray:
@@ -70,4 +79,14 @@ def best_per_row(rows: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
     return ranked[within_first(rows[ranked], n)]
 
 
+def score_table(appid: pa.Scalar, uids: pa.Array, iids: pa.Array, scores: np.ndarray) -> pa.Table:
+    """One app's scores with the columns of `SCORES`."""
+    return pa.table({"appid": pa.repeat(appid, len(scores)), "uid": uids, "iid": iids, "score": scores})
+
+
+def no_scores() -> pa.Table:
+    """An empty `score_table`."""
+    return score_table(pa.scalar(0), pa.array([], pa.string()), pa.array([], pa.string()), np.zeros(0))
+
+
 ship_with_tasks(__name__)

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemill.functions.catalog import null_if_empty
+from tastemill.functions.catalog import ATTRIBUTE_PREFIX, null_if_empty
 from tastemill.operators.ingest import RECORDS, check_calls, with_app
 from tastemill.operators.ranking import latest_per_key
 
@@ -17,9 +17,6 @@ ID_COLUMNS = {"users": "uid", "items": "iid"}
 CALL_ORDER = ("received", "call_id")
 CHANGE_COLUMNS = (*CALL_ORDER, "deleted")
 
-# Custom attributes that stand in columns or members of their own carry this prefix.
-ATTRIBUTE_PREFIX = "ca_"
-
 
 def entity_key(resource: str) -> list[str]:
     """The columns that identify one of the ``users`` or ``items``."""

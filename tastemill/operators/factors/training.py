@@ -31,7 +31,7 @@ def _noise(rank: int, seed: int, around: float = 0.0) -> list[Column]:
 def _fit(ratings: DataFrame, learner: Learner, start: Sequence[Column], sweeps: int) -> DataFrame:
     alternation = Alternation(ratings, learner)
     items = alternation.sweep(alternation.start(lambda rows: rows.withColumn("values", F.array(*start))), sweeps)
-    return alternation.users(items).unionByName(alternation.items(items))
+    return alternation.parameters(items, users_fitted_to=items)
 
 
 def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, sweeps: int = SWEEPS, seed: int = SEED) -> DataFrame:
@@ -63,7 +63,7 @@ def als_warm_start(
 
     alternation = Alternation(ratings, learners.LeastSquares(reg))
     before_last = alternation.sweep(alternation.start(initial), sweeps - 1)
-    fitted = alternation.users(before_last).unionByName(alternation.items(alternation.sweep(before_last)))
+    fitted = alternation.parameters(alternation.sweep(before_last), users_fitted_to=before_last)
     return fitted.withColumnRenamed("values", "features")
 
 
@@ -105,19 +105,24 @@ def svdpp(
 def climf(
     ratings: DataFrame,
     rank: int = RANK,
-    reg: float = REG,
+    reg: float = 2.0,
     min_relevant: int = 3,
     sweeps: int = SWEEPS,
     seed: int = SEED,
 ) -> DataFrame:
-    """``features`` that put some relevant item, one rated at least ``min_relevant``, high in each user's list."""
+    """``features`` that put some relevant item, one rated at least ``min_relevant``, high in each user's list.
+
+    ``reg`` is charged once per vector and not once per rating, which is why it is larger than elsewhere.
+    """
     relevant = ratings.where(F.col("rating") >= min_relevant)
     fitted = _fit(relevant, learners.ReciprocalRank(reg, rank), _noise(rank, seed), sweeps)
     return fitted.selectExpr(*FACTOR_KEY, f"slice(values, 1, {rank:d}) AS features")
 
 
-def as_plain_vectors(biased: DataFrame) -> DataFrame:
-    """Fold the mean, biases and implied part into longer ``features``, whose dot product is the prediction."""
-    vector = "zip_with(features, implied, (own, part) -> own + part)" if "implied" in biased.columns else "features"
+def as_plain_vectors(factors: DataFrame) -> DataFrame:
+    """Fold any mean, biases and implied part into longer ``features``, whose dot product is the prediction."""
+    if "bias" not in factors.columns:
+        return factors
+    vector = "zip_with(features, implied, (own, part) -> own + part)" if "implied" in factors.columns else "features"
     features = f"IF(side = 'user', concat({vector}, array(app_mean + bias, 1D)), concat(features, array(1D, bias)))"
-    return biased.selectExpr(*FACTOR_KEY, f"{features} AS features")
+    return factors.selectExpr(*FACTOR_KEY, f"{features} AS features")

@@ -20,21 +20,25 @@ ACCEPTED_ACTIONS = ("rate", "like", "dislike", "view", "conversion")
 
 @dataclass(frozen=True)
 class Field:
-    """A form field: who has it, how it is read (null if invalid), and in SQL when it must be given."""
+    """A form field: who has it, and SQL for its value (null if invalid) and for when it must be given."""
 
     name: str
     resources: Sequence[str]
-    parse: Callable[[Column], Column]
+    parse: Callable[[str], str]
     required: str = "false"
 
 
-def _parse_app_time(text: Column) -> Column:
+def _parse_app_time(text: str) -> str:
     # A time is valid or not whatever the appkey, so a submission without an app is read in UTC.
-    return parsing.parse_time(text, F.expr("coalesce(timezone, 'UTC')"))
+    return parsing.parse_time(text, "coalesce(timezone, 'UTC')")
+
+
+def _parse_action(text: str) -> str:
+    return parsing.parse_as(text, "|".join(ACCEPTED_ACTIONS), "string")
 
 
 FIELDS = (
-    Field("appkey", RESOURCES, lambda _: F.col("appid"), required="true"),
+    Field("appkey", RESOURCES, lambda _: "appid", required="true"),
     Field("uid", ("users", "actions"), parsing.parse_id, required="true"),
     Field("iid", ("items", "actions"), parsing.parse_id, required="true"),
     Field("itypes", ("items",), parsing.parse_types, required="true"),
@@ -44,7 +48,7 @@ FIELDS = (
     Field("profit", ("items",), parsing.parse_number),
     Field("startT", ("items",), _parse_app_time),
     Field("endT", ("items",), _parse_app_time),
-    Field("action", ("actions",), lambda text: F.when(text.isin(*ACCEPTED_ACTIONS), text), required="true"),
+    Field("action", ("actions",), _parse_action, required="true"),
     Field("rate", ("actions",), lambda text: parsing.parse_as(text, "[1-5]", "int"), "form['action'] = 'rate'"),
     Field("t", ("actions",), _parse_app_time),
 )
@@ -67,13 +71,13 @@ def check_forms(submissions: DataFrame, apps: DataFrame, resources: Sequence[str
     are required but missing or empty, or given but invalid.
     """
     fields = [field for field in FIELDS if set(field.resources) & set(resources)]
-    typed = {field.name: field.parse(F.expr(f"form['{field.name}']")) for field in fields}
+    typed = [field.parse(f"form['{field.name}']") + f" AS {field.name}" for field in fields]
     faults = ", ".join(
         f"IF(resource IN ({_quoted(field.resources)}) AND {field.name} IS NULL "
         f"AND ({field.required} OR form['{field.name}'] != ''), '{field.name}', '')"
         for field in sorted(fields, key=lambda field: field.name)
     )
-    parsed = with_app(submissions, apps).withColumns(typed)
+    parsed = with_app(submissions, apps).selectExpr("*", *typed)
     return parsed.withColumn("faults", F.expr(f"array_remove(array({faults}), '')"))
 
 

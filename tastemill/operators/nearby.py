@@ -30,14 +30,14 @@ _FARTHEST = " + ".join(f"pow(greatest({a} - low_{a}, high_{a} - {a}), 2)" for a
 
 
 def _number_places(items: DataFrame) -> DataFrame:
-    located = items.where(has_position(F.col("latlng"))).selectExpr("appid", "iid", "latlng AS place")
+    located = items.where(has_position("latlng")).selectExpr("appid", "iid", "latlng AS place")
     # Ties go to the smaller id, so no answer reaches further into the items that share one spot.
     reachable = top_n(located, ["appid", "place"], ["iid"], MAX_RESULTS).drop("rank")
-    return with_position(reachable.withColumn("curve", z_order(F.col("place"))), "appid", ["curve", "iid"])
+    return with_position(reachable.withColumn("curve", z_order("place")), "appid", ["curve", "iid"])
 
 
 def _bounding_boxes(places: DataFrame, levels: int) -> DataFrame:
-    members = places.withColumns(unit_vector(F.col("place"))).withColumn("level", F.expr(f"explode(sequence(1, {levels}))"))
+    members = places.withColumns(unit_vector("place")).withColumn("level", F.expr(f"explode(sequence(1, {levels}))"))
     corners = [F.expr(f"{pick}({a}) AS {side}_{a}") for a in _AXES for pick, side in (("min", "low"), ("max", "high"))]
     box = F.expr(f"shiftright(position - 1, level * {_BITS}) AS box")
     return members.groupBy("appid", "level", box).agg(F.expr("count(*) AS size"), *corners)
@@ -62,23 +62,21 @@ def nearest_items(requests: DataFrame, items: DataFrame) -> DataFrame:
 
     Requests have ``request_id``, ``appid``, ``n``, ``latlng``, and optionally a ``radius`` in ``unit``.
     """
-    asks = requests.where(has_position(F.col("latlng")) & F.col("n").between(1, MAX_RESULTS))
+    asks = requests.where(has_position("latlng") & F.col("n").between(1, MAX_RESULTS))
     asks = asks.repartition(task_count(requests.sparkSession), "request_id")
     places = _number_places(items)
     largest = places.agg(F.max("total")).first()[0] or 1
     levels = max(((largest - 1).bit_length() - 1) // _BITS, 1)
     boxes = stage(_bounding_boxes(places, levels))
 
-    start = {**unit_vector(F.col("latlng")), "reach": chord(F.col("radius"), F.col("unit")), "parent": F.expr("0L")}
+    start = {**unit_vector("latlng"), "reach": chord("radius", "unit"), "parent": F.expr("0L")}
     frontier = asks.withColumns(start).select("request_id", "appid", "n", *start)
     for level in range(levels, 0, -1):
         frontier = _descend(frontier, boxes.where(f"level = {level}"))
 
     leaves = places.selectExpr("appid", f"shiftright(position - 1, {_BITS}) AS parent", "iid", "place")
     found = frontier.select("request_id", "appid", "parent").join(leaves, ["appid", "parent"]).drop("appid")
-    measured = found.join(asks, "request_id").withColumn(
-        "distance", great_circle(F.col("latlng"), F.col("place"), F.col("unit"))
-    )
+    measured = found.join(asks, "request_id").withColumn("distance", great_circle("latlng", "place", "unit"))
     within = measured.where("radius IS NULL OR distance <= radius")
     ranked = top_n(within, ["request_id"], [rounded(F.col("distance"), DISTANCE_DECIMALS), "iid"], MAX_RESULTS)
     return ranked.where("rank <= n").select("request_id", "rank", "iid", "distance")

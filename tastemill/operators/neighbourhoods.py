@@ -28,7 +28,7 @@ POSITIVE = 1e-9
 
 def supported_item_sums(ratings: DataFrame, min_overlap: int = 1, support: tuple[int, int] = SUPPORT) -> DataFrame:
     """Co-rating sums among the items that are neither too rare nor too common to tell users apart."""
-    return pairs.pair_sums(pairs.filter_by_support(ratings, *support), ITEMS, min_overlap)
+    return pairs.pair_sums(ratings, ITEMS, min_overlap, support=support)
 
 
 def shrunk_correlations(sums: DataFrame, prior_count: float = PRIOR_COUNT, prior: float = 0.0) -> DataFrame:

@@ -19,12 +19,12 @@ from tastemill.functions.measures import Measure
 from tastemill.functions.numeric import bucket
 from tastemill.operators.ranking import top_n
 from tastemill.operators.ratings import RATING_LEVELS
-from tastemill.operators.skew import join_summary
+from tastemill.operators.skew import hot_keys, join_summary
 from tastemill.session import task_count
 from tastemill.sources.scratch import stage
 
 # A via with more entries than this is busy.
-LANE_SIZE = 256
+LANE_SIZE = 500
 
 # The most busy vias that an entity leaves out of an overlap search. The others are joined as usual.
 MAX_DEFERRED = 32
@@ -33,6 +33,7 @@ MAX_DEFERRED = 32
 MOMENTS = {"n": "1", "sum_x": "x", "sum_y": "y", "sum_xy": "x * y", "sum_xx": "x * x", "sum_yy": "y * y"}
 
 PAIR = ["appid", "a", "b"]
+_VIA = ["via", "appid"]
 
 
 @dataclass(frozen=True)
@@ -55,20 +56,26 @@ ITEMS = Axis("iid", "uid")
 USERS = Axis("uid", "iid")
 
 
-def with_lanes(entries: DataFrame) -> DataFrame:
-    """Add ``lanes``, the number of bounded slices that each entry's via is dealt into."""
-    busy = entries.groupBy("appid", "via").agg(F.expr(f"int(ceil(count(*) / {LANE_SIZE})) AS lanes")).where("lanes > 1")
-    return join_summary(entries, busy, ["appid", "via"], "left").fillna({"lanes": 1})
+def find_busy(entries: DataFrame) -> DataFrame | None:
+    """The busiest vias with their ``count`` of entries, or None if every via fits in one lane."""
+    return hot_keys(entries, _VIA, LANE_SIZE)
 
 
-def meet(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join entries ``a`` with the entries ``b`` of the same via, one lane of the right side at a time."""
-    key, tasks = ["appid", "via", "lane"], task_count(left.sparkSession)
-    left = left.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))")).drop("lanes")
-    right = right.withColumn("lane", bucket("b", "lanes")).drop("lanes")
+def meet(left: DataFrame, right: DataFrame, busy: DataFrame | None) -> DataFrame:
+    """Join entries ``a`` with the entries ``b`` of the same via; a busy via is joined lane by lane."""
+    key, tasks = _VIA, task_count(left.sparkSession)
+    if busy is not None:
+        key, lanes = [*_VIA, "lane"], F.expr(f"int(ceil(coalesce(count, 1) / {LANE_SIZE}))")
+        left = left.join(busy, _VIA, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("count")
+        right = right.join(busy, _VIA, "left").withColumn("lane", bucket("b", lanes)).drop("count")
     return left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
 
 
+def _busiest_of_each(entries: DataFrame, busy: DataFrame, k: int) -> DataFrame:
+    """Each entity's entries on its ``k`` busiest vias, ranked."""
+    return top_n(entries.join(busy, _VIA), ["entity", "appid"], [F.desc("count"), "via"], k)
+
+
 def _sum_terms(met: DataFrame, keys: list[str], terms: Mapping[str, str]) -> DataFrame:
     return met.groupBy(keys).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
 
@@ -78,38 +85,42 @@ def pair_sums(
     axis: Axis,
     min_overlap: int = 1,
     terms: Mapping[str, str] = MOMENTS,
+    support: tuple[int, int] | None = None,
     partners: Column | None = None,
 ) -> DataFrame:
     """One row per pair ``a`` < ``b`` with ``n`` >= ``min_overlap`` common raters, and the sum of each term.
 
-    With ``partners``, a condition on ``b``, every ``a`` is paired with just the other entities that meet it.
+    ``support`` bounds the number of ratings that an entity must have to take part. With ``partners``, a
+    condition on ``b``, every ``a`` is paired with just the other entities that meet it, in whatever order.
     """
+    ratings = ratings.select("appid", "uid", "iid", "rating")
+    busy = find_busy(axis.entries(ratings))
+    entries = axis.entries(ratings if support is None else filter_by_support(ratings, axis, *support))
 
-    def co_ratings(left: DataFrame, right: DataFrame) -> DataFrame:
-        left = left.withColumnsRenamed({"entity": "a", "rating": "x"})
-        right = right.withColumnsRenamed({"entity": "b", "rating": "y"})
-        return meet(left, right).where("a < b") if partners is None else meet(left, right.where(partners)).where("a != b")
+    def co_ratings(own: DataFrame) -> DataFrame:
+        left = own.withColumnsRenamed({"entity": "a", "rating": "x"})
+        right = entries.withColumnsRenamed({"entity": "b", "rating": "y"})
+        if partners is None:
+            return meet(left, right, busy).where("a < b")
+        return meet(left, right.where(partners), busy).where("a != b")
 
-    entries = with_lanes(axis.entries(ratings.select("appid", "uid", "iid", "rating")))
-    if min_overlap <= 1:
-        return _sum_terms(co_ratings(entries, entries), PAIR, terms)
+    if busy is None or min_overlap <= 1:
+        return _sum_terms(co_ratings(entries), PAIR, terms).where(f"n >= {min_overlap:d}")
 
-    entries = stage(entries)
-    busy = entries.where("lanes > 1")
-    busiest = top_n(busy, ["entity", "appid"], [F.desc("lanes"), "via"], 1)
-    deferred = busiest.selectExpr("appid", "entity", "via AS deferred", "rating AS deferred_rating")
+    deferred = _busiest_of_each(entries, busy, 1).selectExpr("appid", "entity", "via AS deferred", "rating AS deferred_rating")
     rest = join_summary(entries, deferred, ["appid", "entity"], "left").where("via IS DISTINCT FROM deferred")
-    partial = _sum_terms(co_ratings(rest, entries), [*PAIR, "deferred", "deferred_rating"], terms)
-    held = busy.selectExpr("appid", "entity AS b", "via AS deferred", "rating AS y")
+    partial = _sum_terms(co_ratings(rest), [*PAIR, "deferred", "deferred_rating"], terms)
+    held = entries.join(busy, _VIA).selectExpr("appid", "entity AS b", "via AS deferred", "rating AS y")
     looked_up = partial.withColumnRenamed("deferred_rating", "x").join(held, ["appid", "b", "deferred"], "left")
     completed = (f"{name} + IF(y IS NULL, 0, {term}) AS {name}" for name, term in terms.items())
     return looked_up.selectExpr(*PAIR, *completed).where(f"n >= {min_overlap:d}")
 
 
-def filter_by_support(ratings: DataFrame, min_raters: int, max_raters: int) -> DataFrame:
-    """Keep the ratings of items whose number of raters lies within the bounds."""
-    supported = ratings.groupBy("appid", "iid").count().where(F.col("count").between(min_raters, max_raters))
-    return join_summary(ratings, supported.drop("count"), ["appid", "iid"], "left_semi")
+def filter_by_support(ratings: DataFrame, axis: Axis, fewest: int, most: int) -> DataFrame:
+    """Keep the ratings of the entities whose number of ratings lies within the bounds."""
+    key = ["appid", axis.entity]
+    unsupported = ratings.groupBy(key).count().where(f"count NOT BETWEEN {fewest:d} AND {most:d}")
+    return join_summary(ratings, unsupported, key, "left_anti")
 
 
 def with_raters(pairs: DataFrame, ratings: DataFrame, axis: Axis) -> DataFrame:
@@ -179,29 +190,30 @@ def overlapping_pairs(ratings: DataFrame, axis: Axis, min_share: float, min_over
     Those are looked up afterwards, and only for pairs that can still reach the threshold.
     """
     held = axis.entries(ratings.select("appid", "uid", "iid"))
-    sizes = held.groupBy("appid", "entity").agg(F.expr("count(*) AS size"))
-    entries = stage(join_summary(with_lanes(held), sizes, ["appid", "entity"]))
-    busy = entries.where("lanes > 1")
-    spare = top_n(busy, ["appid", "entity"], [F.desc("lanes"), "via"], MAX_DEFERRED).where(
-        F.col("rank") < F.greatest(F.lit(min_overlap), F.col("size") * min_share)
-    )
-    deferred = spare.groupBy("appid", "entity").agg(F.collect_list("via").alias("deferred"))
-    left = join_summary(entries, deferred, ["appid", "entity"], "left").where("array_contains(deferred, via) IS NOT TRUE")
-    met = meet(
-        left.selectExpr("appid", "via", "lanes", "entity AS a", "size AS size_a", "nvl(array_size(deferred), 0) AS open"),
-        entries.withColumnsRenamed({"entity": "b", "size": "size_b"}),
-    )
+    busy = find_busy(held)
+    entries = join_summary(held, held.groupBy("appid", "entity").agg(F.expr("count(*) AS size")), ["appid", "entity"])
 
     def enough(shared: str) -> str:
         return f"{shared} >= {min_overlap:d} AND {shared} >= {float(min_share)}D * (size_a + size_b - ({shared}))"
 
-    alike_in_size = met.where("a < b").where(enough("least(size_a, size_b)"))
-    partial = _sum_terms(alike_in_size, [*PAIR, "size_a", "size_b", "open"], {"n": "1"})
-    hopeful = join_summary(partial.where(enough("n + open")), deferred.toDF("appid", "a", "deferred"), PAIR[:2], "left")
-    looked_up = hopeful.withColumn("via", F.explode_outer("deferred")).join(
-        busy.selectExpr("appid", "entity AS b", "via", "lanes"), ["appid", "b", "via"], "left"
-    )
-    exact = looked_up.groupBy(*PAIR, "size_a", "size_b").agg(F.expr("max(n) + count(lanes) AS n"))
+    def count_shared(own: DataFrame, *carried: str) -> DataFrame:
+        left = own.selectExpr(*_VIA, "entity AS a", "size AS size_a", *carried)
+        met = meet(left, entries.selectExpr(*_VIA, "entity AS b", "size AS size_b"), busy)
+        alike_in_size = met.where("a < b").where(enough("least(size_a, size_b)"))
+        return _sum_terms(alike_in_size, [*PAIR, "size_a", "size_b", *carried], {"n": "1"})
+
+    if busy is None:
+        exact = count_shared(entries)
+    else:
+        needed = f"greatest({min_overlap:d}, size * {float(min_share)}D)"
+        spare = _busiest_of_each(entries, busy, MAX_DEFERRED).where(f"rank < {needed}")
+        deferred = stage(spare.groupBy("appid", "entity").agg(F.collect_list("via").alias("deferred")))
+        rest = entries.join(deferred, ["appid", "entity"], "left").where("array_contains(deferred, via) IS NOT TRUE")
+        partial = count_shared(rest.withColumn("open", F.expr("coalesce(array_size(deferred), 0)")), "open")
+        hopeful = partial.where(enough("n + open")).join(deferred.toDF("appid", "a", "deferred"), ["appid", "a"], "left")
+        on_busy = held.join(busy, _VIA).selectExpr(*_VIA, "entity AS b", "true AS found")
+        looked_up = hopeful.withColumn("via", F.explode_outer("deferred")).join(on_busy, [*_VIA, "b"], "left")
+        exact = looked_up.groupBy(*PAIR, "size_a", "size_b").agg(F.expr("max(n) + count(found) AS n"))
     return exact.where(enough("n")).selectExpr(*PAIR, "n", "n / (size_a + size_b - n) AS score")
 
 
@@ -213,10 +225,12 @@ def pair_sum_changes(old: DataFrame, new: DataFrame, axis: Axis) -> DataFrame:
     key = ["appid", "uid", "iid"]
     both = old.selectExpr(*key, "rating AS old").join(new.selectExpr(*key, "rating AS new"), key, "full")
     entries = stage(axis.entries(both).withColumn("changed", F.expr("old IS DISTINCT FROM new")))
-    touched = with_lanes(entries.join(entries.where("changed").select("appid", "via"), ["appid", "via"], "left_semi"))
+    changed = entries.where("changed")
+    touched = entries.join(changed.select(_VIA), _VIA, "left_semi")
     met = meet(
-        touched.where("changed").selectExpr("appid", "via", "lanes", "entity AS a", "struct(old, new) AS of_a"),
-        touched.selectExpr("appid", "via", "lanes", "entity AS b", "struct(old, new) AS of_b", "changed"),
+        changed.selectExpr(*_VIA, "entity AS a", "struct(old, new) AS of_a"),
+        touched.selectExpr(*_VIA, "entity AS b", "struct(old, new) AS of_b", "changed"),
+        find_busy(touched),
     )
     # Two changed ratings meet from both sides and count once.
     ordered = met.where("a < b OR NOT changed").selectExpr(

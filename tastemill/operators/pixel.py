@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.functions.parsing import computed_once
 from tastemill.operators.ingest import RESOURCES, check_forms
 
 # Pixel paths end in any file extension; an action's name is part of its path.
@@ -13,16 +14,8 @@ _ACTION_PATH = r"\A/p/actions/u2i/([^/.]+)\.[^/.]+\z"
 _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 
-def _after_first(text: Column, separator: str) -> Column:
-    return F.coalesce(F.get(F.split(text, separator, 2), 1), F.lit(""))
-
-
-def _entry(name: Column, value: Column) -> Column:
-    return F.struct(name.alias("name"), value.alias("value"))
-
-
-def _decode(pair: Column) -> Column:
-    return _entry(F.try_url_decode(F.substring_index(pair, "=", 1)), F.try_url_decode(_after_first(pair, "=")))
+def _after_first(text: str, separator: str) -> str:
+    return f"coalesce(get(split({text}, '[{separator}]', 2), 1), '')"
 
 
 def read_urls(hits: DataFrame) -> DataFrame:
@@ -30,15 +23,17 @@ def read_urls(hits: DataFrame) -> DataFrame:
 
     A repeated name keeps its first value, and the action in the path comes before the whole query.
     """
-    path, query = F.substring_index("url", "?", 1), _after_first(F.col("url"), r"\?")
-    is_action = path.rlike(_ACTION_PATH)
-    resource = F.when(is_action, "actions").when(path.rlike(_ENTITY_PATH), F.regexp_extract(path, _ENTITY_PATH, 1))
-    from_path = _entry(F.when(is_action, "action").otherwise(""), F.regexp_extract(path, _ACTION_PATH, 1))
-    entries = F.array_prepend(F.transform(F.split(query, "&"), _decode), from_path)
-    decoded = hits.withColumns({"resource": resource, "entries": F.when(~query.rlike(_BROKEN_ESCAPE), entries)})
-    form = "map_from_entries(filter(entries, (e, i) -> e.name != '' AND array_position(entries.name, e.name) = i + 1))"
-    # Filters aren't pushed through a generator, so the form is decoded once and not once per field.
-    return decoded.withColumn("form", F.expr(f"explode(array({form}))")).drop("entries")
+    path, query = "substring_index(url, '?', 1)", _after_first("url", "?")
+    action = f"regexp_extract({path}, r'{_ACTION_PATH}', 1)"
+    resource = f"IF({action} != '', 'actions', nullif(regexp_extract({path}, r'{_ENTITY_PATH}', 1), ''))"
+    from_path = f"struct(IF({action} != '', 'action', '') AS name, {action} AS value)"
+    name, value = "substring_index(pair, '=', 1)", _after_first("pair", "=")
+    decoded = f"transform(split({query}, '&'), pair -> struct(url_decode({name}) AS name, url_decode({value}) AS value))"
+    entries = f"IF({query} RLIKE '{_BROKEN_ESCAPE}', NULL, array_prepend({decoded}, {from_path}))"
+    firsts = "filter(entries, (e, i) -> e.name != '' AND array_position(entries.name, e.name) = i + 1)"
+    for column, expression in {"resource": resource, "entries": entries, "form": f"map_from_entries({firsts})"}.items():
+        hits = hits.withColumn(column, F.expr(computed_once(expression)))
+    return hits.drop("entries")
 
 
 def check_hits(hits: DataFrame, apps: DataFrame, resources: Sequence[str] = RESOURCES) -> DataFrame:

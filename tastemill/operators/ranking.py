@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.session import task_count
-from tastemill.sources.scratch import stage
+from tastemill.sources.scratch import settle, stage
 
 Keys = Sequence[Column | str]
 
@@ -52,5 +52,5 @@ def with_position(rows: DataFrame, group: str, order: Keys) -> DataFrame:
         f"sum(size) OVER (PARTITION BY {group} ORDER BY _range) - last_row AS _shift",
         f"sum(size) OVER (PARTITION BY {group}) AS total",
     )
-    placed = numbered.join(stage(shifts), [group, "_range"])
+    placed = numbered.join(settle(shifts), [group, "_range"])
     return placed.withColumn("position", F.expr("_row + _shift")).drop("_range", "_row", "_shift")

@@ -17,7 +17,8 @@ def two_hop_pool_sizes(ratings: DataFrame, sketch_bits: int = SKETCH_BITS) -> Da
     sketches of bounded size travel from users to their items and back instead.
     """
     held = ratings.select("appid", "uid", "iid")
-    of_users = held.groupBy("uid", "appid").agg(F.hll_sketch_agg("iid", sketch_bits).alias("sketch"))
+    # Sketches skip the empty string, which is a valid id.
+    of_users = held.groupBy("uid", "appid").agg(F.hll_sketch_agg(F.xxhash64("iid"), sketch_bits).alias("sketch"))
     of_items = join_summary(held, of_users, ["appid", "uid"]).groupBy("iid", "appid").agg(F.hll_union_agg("sketch").alias("sketch"))
     pools = join_summary(held, of_items, ["appid", "iid"]).groupBy("uid", "appid").agg(
         F.expr("count(*) AS own_items"), F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)), count(*)) AS pool_size")

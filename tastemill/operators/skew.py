@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.session import task_count
@@ -10,15 +10,29 @@ from tastemill.session import task_count
 # The most rows that one input row is expanded to within a task.
 RUN_LENGTH = 10_000
 
+HOT_KEYS_PER_TASK = 4
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join an aggregate back to detailed rows whose keys may be hot.
 
-    Adaptive execution splits a skewed join only if both inputs come straight from a shuffle, which an
-    aggregate on the join keys doesn't. Rebalancing it restores that and reveals its true size, so it
-    is broadcast when it is small enough.
+    Spark broadcasts the aggregate if it is small enough. Otherwise adaptive execution splits the hot keys,
+    but only if both inputs come straight from a shuffle, which an aggregate on the join keys doesn't.
+    Coalescing makes Spark forget the aggregate's partitioning, and so shuffle it again in that case.
+    """
+    return rows.join(summary.coalesce(max(task_count(rows.sparkSession), 2)), list(keys), how)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
+    """The most frequent keys with their ``count``, as far as they have ``more_than`` rows; None if none has.
+
+    There are at most a few per task, so the table can be broadcast. A key that misses the cut is too rare
+    to make up more than a fraction of one task's share.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    spark = rows.sparkSession
+    frequent = rows.groupBy(*keys).count().where(f"count > {more_than:d}")
+    hottest = frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS_PER_TASK * task_count(spark)).toArrow()
+    return F.broadcast(spark.createDataFrame(hottest)) if len(hottest) else None
 
 
 def count_up(rows: DataFrame, limit: str, name: str) -> DataFrame:
@@ -30,3 +44,20 @@ def count_up(rows: DataFrame, limit: str, name: str) -> DataFrame:
     dealt = runs.repartition(task_count(rows.sparkSession), *runs.columns)
     numbers = F.expr(f"explode(sequence(_first, least(_first + {RUN_LENGTH - 1}, {limit})))")
     return dealt.withColumn(name, numbers).drop("_first")
+
+
+def blocks_for(spark: SparkSession, work: str, smallest: int, largest: int) -> Column:
+    """Into how many ``blocks`` to cut ``work``, an SQL expression: one per task, within bounds on a block's size."""
+    per_task = f"least({task_count(spark)}, ceil({work} / {smallest:d}))"
+    return F.expr(f"int(greatest({per_task}, ceil({work} / {largest:d}))) AS blocks")
+
+
+def deal_groups(rows: DataFrame, keys: Sequence[str], number: str) -> GroupedData:
+    """Group by ``keys``, dealing each app's groups to the tasks in turn by their ``number``, an SQL expression.
+
+    With few and large groups, hashing would give some tasks several of them and leave others idle.
+    """
+    tasks = task_count(rows.sparkSession)
+    dealt = rows.withColumn("_task", F.expr(f"int(pmod(bigint(hash(appid)) + {number}, {tasks}))"))
+    # Fresh column identities let two sides that stem from one table be cogrouped.
+    return dealt.toDF(*dealt.columns).repartitionById(tasks, "_task").groupBy("_task", *keys)

@@ -13,7 +13,7 @@ def popular_lists(rated: str = RATINGS, offered: str = ELIGIBLE) -> str:
     return best(scores, "appid, uid")
 
 
-_DATED = f"SELECT appid, iid, epoch_ms(starttime)::DOUBLE AS score FROM ({ELIGIBLE}) WHERE starttime IS NOT NULL"
+_DATED = f"SELECT appid, iid, floor(epoch_us(starttime) / 1000) AS score FROM ({ELIGIBLE}) WHERE starttime IS NOT NULL"
 
 POPULAR_LISTS = popular_lists()
 NEWEST_LISTS = best(f"SELECT appid, uid, iid, score FROM app_users JOIN ({_DATED}) USING (appid)", "appid, uid")

@@ -17,11 +17,11 @@ from tastemill.session import run_together
 from tastemill.sources import documents, learnerfiles, textfiles
 from tastemill.sources.appdata import AppData
 from tastemill.sources.livemodels import LiveModels
-from tastemill.sources.textfiles import Sorted
+from tastemill.sources.textfiles import Sifted
 from tastemill.sources.warehouse import Table, Warehouse
 
 
-def _store(result: Sorted, table: Table, quarantine: Table) -> DataFrame:
+def _store(result: Sifted, table: Table, quarantine: Table) -> DataFrame:
     return run_together(table.spark, [partial(table.replace, result.rows), partial(quarantine.replace, result.rejects)])[0]
 
 
@@ -42,7 +42,7 @@ def migrate_legacy_actions(lines: DataFrame, out: Warehouse) -> DataFrame:
     Bad lines go to ``bad_legacy_actions``, and ``migration_report`` counts the rows recoded to each action.
     """
     actions, rejects = documents.parse_legacy_actions(lines)
-    recoded = Sorted(documents.recode_legacy_actions(actions), rejects)
+    recoded = Sifted(documents.recode_legacy_actions(actions), rejects)
     migrated = _store(recoded, out.table("migrated_actions", BY_APP), out.table("bad_legacy_actions"))
     out.table("migration_report").replace(migrated.groupBy(F.expr("IF(recoded, action, NULL) AS recoded_to")).count())
     return migrated
@@ -51,7 +51,7 @@ def migrate_legacy_actions(lines: DataFrame, out: Warehouse) -> DataFrame:
 def import_predictions(lines: DataFrame, out: Warehouse, n: int = LIST_LENGTH) -> DataFrame:
     """Import a learner's predictions as ``imported_predictions``, one list per line, and ``skipped_predictions``."""
     lists, rejects = learnerfiles.read_predictions(lines, n)
-    packed = Sorted(models.pack_lists(lists, ["line_id", "appid", "uid"]), rejects)
+    packed = Sifted(models.pack_lists(lists, ["line_id", "appid", "uid"]), rejects)
     model = _store(packed, out.table("imported_predictions"), out.table("skipped_predictions"))
     return models.unpack_lists(model).select("line_id", "rank", "appid", "uid", "iid", "score")
 
@@ -59,7 +59,7 @@ def import_predictions(lines: DataFrame, out: Warehouse, n: int = LIST_LENGTH) -
 def import_similarities(lines: DataFrame, out: Warehouse, n: int = LIST_LENGTH) -> DataFrame:
     """Import a learner's item similarities as ``imported_similarities`` and ``skipped_similarities``."""
     lists, rejects = learnerfiles.read_similarities(lines, n)
-    packed = Sorted(models.pack_lists(lists, ["iid", "batch_id"]), rejects)
+    packed = Sifted(models.pack_lists(lists, ["iid", "batch_id"]), rejects)
     model = _store(packed, out.table("imported_similarities"), out.table("skipped_similarities"))
     return models.unpack_lists(model).select("batch_id", "iid", "rank", "simiid", "score")
 
@@ -92,7 +92,7 @@ def export_appdata(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
     tables = {"users.tsv": data.users, "items.tsv": data.items, "actions.tsv": data.actions}
     formatted = [textfiles.format_lines(rows, file_name) for file_name, rows in tables.items()]
-    everything = Sorted(*(reduce(DataFrame.union, parts) for parts in zip(*formatted)))
+    everything = Sifted(*(reduce(DataFrame.union, parts) for parts in zip(*formatted)))
     return _store(everything, out.table("exported_appdata", ("appid", "file_name"), "text"), out.table("unexportable_rows"))
 
 

@@ -30,6 +30,11 @@ def item_pair_stats(spark: SparkSession, data_dir: str, *, support: tuple[int, i
     return ITEMS.named(pairs.with_raters(supported_item_sums(ratings, support=support), ratings, ITEMS))
 
 
+def stored_pair_sums(out: Warehouse) -> KeyedTable:
+    """The co-rating sums that `refresh_pair_stats` keeps; each pair's latest ``generation`` holds."""
+    return KeyedTable(out.table("item_pair_sums"), partial(latest_per_key, keys=PAIR, sequence=["generation"]))
+
+
 def refresh_pair_stats(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: datetime = AS_OF - timedelta(days=1)
 ) -> DataFrame:
@@ -40,7 +45,7 @@ def refresh_pair_stats(
     A pair that has lost all its common raters stays in the table with ``n`` 0.
     """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    sums = KeyedTable(out.table("item_pair_sums"), partial(latest_per_key, keys=PAIR, sequence=["generation"]))
+    sums = stored_pair_sums(out)
     stored = int(sums.table.manifest().tag or 0)
 
     def summed_ratings(generation: int) -> Table:

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the next operator an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A training job generates more classes than the default cache holds, and would compile them anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building several times over.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

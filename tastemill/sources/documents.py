@@ -1,21 +1,24 @@
 """Dumps of a document store, one JSON object per line: items, and actions in their old numeric coding.
 
 Documents are parsed as variants, which keep JSON's own types, so the string "2" is never taken for a number.
+The helpers here take and return Spark SQL.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.catalog import null_if_empty
-from tastemill.operators.entities import ATTRIBUTE_PREFIX
-from tastemill.sources.textfiles import Sorted, sort_lines
+from tastemill.functions.catalog import ATTRIBUTE_PREFIX, null_if_empty
+from tastemill.functions.parsing import computed_once, matches
+from tastemill.sources.textfiles import Sifted, sift_lines
 
 # The old numeric action codes. An opinion is a like if its value is 1 and a dislike if it is 0.
 LEGACY_ACTIONS = {0: "rate", 2: "view", 3: "viewDetails", 4: "conversion"}
 LEGACY_OPINION = 1
 LEGACY_OPINIONS = {1: "like", 0: "dislike"}
 
-_NUMBER = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
+_OBJECT = "map<string,variant>"
 
 # For each column type, a pattern for the variant types that it accepts.
 _JSON_TYPES = {
@@ -23,71 +26,76 @@ _JSON_TYPES = {
     "boolean": "BOOLEAN",
     "int": "BIGINT",
     "bigint": "BIGINT",
-    "double": _NUMBER,
-    "array<variant>": "ARRAY<.*",
-    "map<string,variant>": "OBJECT<.*",
+    "double": "BIGINT|DOUBLE|DECIMAL.*",
+    "array<variant>": "(?s)ARRAY<.*",
+    _OBJECT: "(?s)OBJECT<.*",
 }
 
+_LATEST_MILLIS = 10**13 - 1
+
 
-def _as(value: Column, data_type: str) -> Column:
+def _as(value: str, data_type: str) -> str:
     """A variant as ``data_type``, or null if its JSON type is another."""
-    fits = F.schema_of_variant(value).rlike(rf"(?s)\A(?:{_JSON_TYPES[data_type]})\z")
-    return F.when(fits, value.try_cast(data_type))
+    fits = matches(f"schema_of_variant({value})", _JSON_TYPES[data_type])
+    return f"IF({fits}, try_cast({value} AS {data_type}), NULL)"
 
 
-def _member(name: str, data_type: str) -> Column:
-    return _as(F.col("members")[name], data_type)
+def _member(name: str, data_type: str) -> str:
+    return _as(f"members['{name}']", data_type)
 
 
-def _time(name: str) -> Column:
+def _time(name: str) -> str:
     millis = _member(name, "bigint")
-    return F.timestamp_millis(F.when(millis.between(1 - 10**13, 10**13 - 1), millis))
+    return f"IF({millis} BETWEEN {-_LATEST_MILLIS} AND {_LATEST_MILLIS}, timestamp_millis({millis}), NULL)"
 
 
-def _list(name: str, data_type: str) -> Column:
-    elements = F.transform(_member(name, "array<variant>"), lambda element: _as(element, data_type))
-    return F.when(F.forall(elements, lambda element: element.isNotNull()), elements)
+def _list(name: str, data_type: str) -> str:
+    elements = f"transform({_member(name, 'array<variant>')}, element -> {_as('element', data_type)})"
+    return f"IF(forall({elements}, typed -> typed IS NOT NULL), {elements}, NULL)"
 
 
-def _documents(lines: DataFrame, file_name: str, required: dict[str, Column], optional: dict[str, Column]):
-    """The file's lines with their ``members`` and the typed struct ``doc``, and the faults a line can have."""
+def _with_documents(lines: DataFrame, file_name: str, typed: Mapping[str, str]) -> DataFrame:
+    """The file's lines with their ``members``, null unless the line is one object, and the typed struct ``doc``."""
     # The parser stops after one value. Closing a list with a number that the line can't foresee shows
     # that the line held exactly one.
-    pair = F.expr("try_cast(try_parse_json(concat('[', line, ',', xxhash64(line), ']')) AS array<variant>)")
-    whole = F.expr("size(pair) = 2 AND try_cast(get(pair, 1) AS bigint) = xxhash64(line)")
-    doc = F.struct(*(value.alias(name) for name, value in {**required, **optional}.items()))
-    parsed = lines.where(F.col("file_name") == file_name).withColumn("pair", pair)
-    # Filters aren't pushed through a generator, so each line is parsed once and not once per member.
-    parsed = parsed.withColumn("members", F.explode(F.array(F.when(whole, _as(F.get("pair", 0), "map<string,variant>")))))
-    faults = {"not a JSON object": F.isnull("members")}
-    faults |= {f"bad {name}": F.isnull(f"doc.{name}") for name in required}
-    faults |= {f"bad {name}": F.expr(f"doc.{name} IS NULL AND schema_of_variant(members['{name}']) != 'VOID'") for name in optional}
-    return parsed.withColumn("doc", F.explode(F.array(doc))), faults
+    pair = "try_cast(try_parse_json(concat('[', line, ',', xxhash64(line), ']')) AS array<variant>)"
+    whole = "size(pair) = 2 AND try_cast(get(pair, 1) AS bigint) = xxhash64(line)"
+    doc = "struct({})".format(", ".join(f"{value} AS {name}" for name, value in typed.items()))
+    parsed = lines.where(F.col("file_name") == file_name)
+    for name, value in {"pair": pair, "members": f"IF({whole}, {_as('pair[0]', _OBJECT)}, NULL)", "doc": doc}.items():
+        parsed = parsed.withColumn(name, F.expr(computed_once(value)))
+    return parsed
+
+
+def _faults(required: Mapping[str, str], optional: Mapping[str, str]) -> dict[str, str]:
+    return {
+        "not a JSON object": "members IS NULL",
+        **{f"bad {name}": f"doc.{name} IS NULL" for name in required},
+        **{f"bad {name}": f"doc.{name} IS NULL AND schema_of_variant(members['{name}']) != 'VOID'" for name in optional},
+    }
 
 
-def _has_app_prefix(name: str) -> Column:
-    return F.expr(f"startswith(doc.{name}, concat(doc.appid, '_'))")
+def _has_app_prefix(name: str) -> str:
+    return f"startswith(doc.{name}, concat(doc.appid, '_'))"
 
 
-def _without_app_prefix(name: str) -> Column:
-    bare = F.expr(f"substring(doc.{name}, length(string(doc.appid)) + 2)")
-    return F.when(_has_app_prefix(name), bare).otherwise(F.col(f"doc.{name}"))
+def _without_app_prefix(name: str) -> str:
+    return f"IF({_has_app_prefix(name)}, substring(doc.{name}, length(string(doc.appid)) + 2), doc.{name})"
 
 
-def _custom_attributes() -> Column:
+def _custom_attributes() -> str:
     """The string values among prefixed members and in the nested object, which wins a clash."""
 
-    def strings(members: Column) -> Column:
-        texts = F.transform_values(members, lambda _, value: _as(value, "string"))
-        return F.coalesce(F.map_filter(texts, lambda _, text: text.isNotNull()), F.create_map())
+    def strings(members: str) -> str:
+        texts = f"transform_values({members}, (_, value) -> {_as('value', 'string')})"
+        return f"coalesce(map_filter({texts}, (_, text) -> text IS NOT NULL), map())"
 
-    prefixed = F.map_filter("members", lambda name, _: name.startswith(ATTRIBUTE_PREFIX))
-    flat = F.transform_keys(prefixed, lambda name, _: F.substr(name, F.lit(len(ATTRIBUTE_PREFIX) + 1)))
-    merged = F.map_zip_with(strings(flat), strings(F.col("doc.attributes")), lambda _, own, nested: F.coalesce(nested, own))
-    return null_if_empty(merged)
+    prefixed = f"map_filter(members, (name, _) -> startswith(name, '{ATTRIBUTE_PREFIX}'))"
+    flat = f"transform_keys({prefixed}, (name, _) -> substring(name, {len(ATTRIBUTE_PREFIX) + 1}))"
+    return f"map_zip_with({strings(flat)}, {strings('doc.attributes')}, (_, own, nested) -> coalesce(nested, own))"
 
 
-def parse_items(lines: DataFrame, file_name: str = "items.json") -> Sorted:
+def parse_items(lines: DataFrame, file_name: str = "items.json") -> Sifted:
     """Catalog rows from item documents, whose ids carry the app as a prefix and whose positions are (lng, lat)."""
     lnglat = _list("lnglat", "double")
     required = {
@@ -101,48 +109,52 @@ def parse_items(lines: DataFrame, file_name: str = "items.json") -> Sorted:
         "endtime": _time("endtime"),
         "price": _member("price", "double"),
         "profit": _member("profit", "double"),
-        "lnglat": F.when(F.size(lnglat) == 2, lnglat),
+        "lnglat": f"IF(size({lnglat}) = 2, {lnglat}, NULL)",
         "inactive": _member("inactive", "boolean"),
-        "attributes": _member("attributes", "map<string,variant>"),
+        "attributes": _member("attributes", _OBJECT),
     }
-    documents, faults = _documents(lines, file_name, required, optional)
     values = {
-        "appid": F.col("doc.appid"),
+        "appid": "doc.appid",
         "iid": _without_app_prefix("_id"),
-        **{name: F.col(f"doc.{name}") for name in ("ct", "itypes", "starttime", "endtime", "price", "profit")},
-        "latlng": F.expr("IF(doc.lnglat IS NULL, NULL, struct(doc.lnglat[1] AS lat, doc.lnglat[0] AS lng))"),
-        "inactive": F.col("doc.inactive"),
+        **{name: f"doc.{name}" for name in ("ct", "itypes", "starttime", "endtime", "price", "profit")},
+        "latlng": "IF(doc.lnglat IS NULL, NULL, struct(doc.lnglat[1] AS lat, doc.lnglat[0] AS lng))",
+        "inactive": "doc.inactive",
         "attributes": _custom_attributes(),
     }
-    return sort_lines(documents, values, {**faults, "_id is not of this app": ~_has_app_prefix("_id")})
+    faults = {**_faults(required, optional), "_id is not of this app": f"NOT {_has_app_prefix('_id')}"}
+    items, rejects = sift_lines(_with_documents(lines, file_name, required | optional), values, faults)
+    return Sifted(items.withColumn("attributes", null_if_empty(F.col("attributes"))), rejects)
 
 
-def parse_legacy_actions(lines: DataFrame, file_name: str = "old_actions.json") -> Sorted:
+def parse_legacy_actions(lines: DataFrame, file_name: str = "old_actions.json") -> Sifted:
     """Action rows from old documents. A numeric action comes as its text and also as ``code``."""
     required = {
         "appid": _member("appid", "bigint"),
-        "action": F.coalesce(_member("action", "string"), _member("action", "bigint").cast("string")),
+        "action": f"coalesce({_member('action', 'string')}, string({_member('action', 'bigint')}))",
         "uid": _member("uid", "string"),
         "iid": _member("iid", "string"),
         "t": _time("t"),
     }
-    documents, faults = _documents(lines, file_name, required, {"v": _member("v", "int")})
+    optional = {"v": _member("v", "int")}
     values = {
-        "appid": F.col("doc.appid"),
-        "action": F.col("doc.action"),
+        "appid": "doc.appid",
+        "action": "doc.action",
         "uid": _without_app_prefix("uid"),
         "iid": _without_app_prefix("iid"),
-        "t": F.col("doc.t"),
-        "v": F.col("doc.v"),
+        "t": "doc.t",
+        "v": "doc.v",
         "code": _member("action", "bigint"),
     }
-    return sort_lines(documents, values, faults)
+    return sift_lines(_with_documents(lines, file_name, required | optional), values, _faults(required, optional))
 
 
 def recode_legacy_actions(actions: DataFrame) -> DataFrame:
     """Replace each known ``code`` by its action's name and mark the row ``recoded``; leave all others alone."""
-    code, v = F.col("code"), F.col("v")
-    opinion = F.coalesce(*(F.when((code == LEGACY_OPINION) & (v == value), name) for value, name in LEGACY_OPINIONS.items()))
-    name = F.coalesce(opinion, *(F.when(code == number, name) for number, name in LEGACY_ACTIONS.items()))
-    recoded = {"action": F.coalesce(name, F.col("action")), "v": F.when(opinion.isNull(), v), "recoded": name.isNotNull()}
+
+    def named(column: str, names: Mapping[int, str]) -> str:
+        return f"CASE {column} " + " ".join(f"WHEN {number} THEN '{name}'" for number, name in names.items()) + " END"
+
+    opinion = F.expr(f"IF(code = {LEGACY_OPINION}, {named('v', LEGACY_OPINIONS)}, NULL)")
+    name = F.coalesce(opinion, F.expr(named("code", LEGACY_ACTIONS)))
+    recoded = {"action": F.coalesce(name, "action"), "v": F.when(opinion.isNull(), F.col("v")), "recoded": name.isNotNull()}
     return actions.withColumns(recoded).drop("code")

@@ -5,14 +5,14 @@ iid, types). Scores come in ``predicted.tsv`` (user index, ``[item index:score,
 (two item indexes, score).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.parsing import parse_as
+from tastemill.functions.parsing import parse_as, split_list
 from tastemill.operators.pairs import symmetrize
 from tastemill.operators.ranking import best_scores, top_n
 from tastemill.operators.skew import join_summary
-from tastemill.sources.textfiles import LINE_COLUMNS, Sorted
+from tastemill.sources.textfiles import Sifted, bad_lines, first_fault, with_fields
 
 # How learners print a finite score.
 _SCORE = r"-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]{1,2})?"
@@ -20,66 +20,65 @@ _SCORE = r"-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]{1,2})?"
 _INDEX_WIDTHS = {"users_index.tsv": 2, "items_index.tsv": 3}
 
 
-def _fields(lines: DataFrame, file_name: str) -> DataFrame:
-    return lines.where(F.col("file_name") == file_name).withColumn("fields", F.split("line", "\t"))
-
-
-def _rejects(judged: DataFrame) -> DataFrame:
-    return judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
-
-
-def _score(text: Column) -> Column:
-    return parse_as(text, _SCORE, "double")
-
-
-def read_index(lines: DataFrame, file_name: str) -> Sorted:
+def read_index(lines: DataFrame, file_name: str) -> Sifted:
     """``batch_id``, ``index`` and the ``entity`` it stands for, as (id, itypes). An index's first line holds."""
-    valid = f"size(fields) = {_INDEX_WIDTHS[file_name]} AND get(fields, 0) != '' AND get(fields, 1) != ''"
-    judged = _fields(lines, file_name).withColumn("reason", F.expr(f"IF({valid}, NULL, 'malformed line')"))
-    entity = "struct(fields[1] AS id, array_remove(split(get(fields, 2), ','), '') AS itypes) AS entity"
+    malformed = f"size(fields) != {_INDEX_WIDTHS[file_name]} OR array_contains(slice(fields, 1, 2), '')"
+    judged = with_fields(lines, file_name).withColumn("reason", first_fault({"malformed line": malformed}))
+    entity = f"struct(fields[1] AS id, {split_list('get(fields, 2)')} AS itypes) AS entity"
     entries = judged.where("reason IS NULL").selectExpr("batch_id", "fields[0] AS index", entity, "line_id")
-    return Sorted(top_n(entries, ["index", "batch_id"], ["line_id"], 1).drop("line_id", "rank"), _rejects(judged))
+    return Sifted(top_n(entries, ["index", "batch_id"], ["line_id"], 1).drop("line_id", "rank"), bad_lines(judged))
 
 
-def _look_up(rows: DataFrame, index: DataFrame, key: Column, name: str) -> DataFrame:
-    named = index.withColumnRenamed("entity", name)
-    return join_summary(rows.withColumn("index", key), named, ["batch_id", "index"], "left").drop("index")
+def _look_up(rows: DataFrame, index: DataFrame, key: str, name: str) -> DataFrame:
+    keyed, named = rows.withColumn("index", F.expr(key)), index.withColumnRenamed("entity", name)
+    return join_summary(keyed, named, ["batch_id", "index"], "left").drop("index")
 
 
-def read_predictions(lines: DataFrame, n: int) -> Sorted:
-    """The ``n`` best items of each prediction line, under their real ids. A skipped entry is a reject of its own."""
-    users, items = read_index(lines, "users_index.tsv"), read_index(lines, "items_index.tsv")
-    line_fault = """CASE WHEN NOT (size(fields) = 2 AND startswith(get(fields, 1), '[') AND endswith(line, ']'))
-                         THEN 'malformed line' WHEN user IS NULL THEN 'unknown user index' END"""
-    predicted = _look_up(_fields(lines, "predicted.tsv"), users.rows, F.get("fields", 0), "user")
-    judged = predicted.withColumn("reason", F.expr(line_fault))
+def _with_score(rows: DataFrame, text: str) -> DataFrame:
+    return rows.withColumn("score", F.expr(parse_as(text, _SCORE, "double")))
 
-    listed = "split(substring(fields[1], 2, length(fields[1]) - 2), ',')"
-    entries = judged.where("reason IS NULL").withColumn("line", F.expr(f"explode(array_remove({listed}, ''))")).drop("fields")
-    entries = _look_up(entries, items.rows, F.regexp_extract("line", r"(?s)\A(.*):", 1), "item")
-    entry_fault = "CASE WHEN item IS NULL THEN 'unknown item index' WHEN score IS NULL THEN 'bad score' END"
-    entries = entries.withColumn("score", _score(F.substring_index("line", ":", -1))).withColumn("reason", F.expr(entry_fault))
 
-    usable = entries.where("reason IS NULL").selectExpr("line_id", "appid", "user.id AS uid", "item.id AS iid", "score", "item.itypes")
-    rejects = users.rejects.union(items.rejects).union(_rejects(judged)).union(_rejects(entries))
-    return Sorted(_best_distinct(usable, ["line_id", "appid", "uid"], "iid", n), rejects)
+def _best_distinct(scores: DataFrame, keys: list[str], item: str, n: int) -> DataFrame:
+    """Rank items by their highest score, should one be given several times."""
+    return best_scores(top_n(scores, [*keys, item], [F.desc("score"), "itypes"], 1), keys, n, item)
 
 
-def read_similarities(lines: DataFrame, n: int) -> Sorted:
+def read_predictions(lines: DataFrame, n: int) -> Sifted:
+    """The ``n`` best items of each prediction line, under their real ids. A skipped entry is a reject of its own."""
+    users, items = read_index(lines, "users_index.tsv"), read_index(lines, "items_index.tsv")
+    line_faults = {
+        "malformed line": "size(fields) != 2 OR get(fields, 1) NOT LIKE '[%]'",
+        "unknown user index": "asker IS NULL",
+    }
+    predicted = _look_up(with_fields(lines, "predicted.tsv"), users.rows, "fields[0]", "asker")
+    predicted = predicted.withColumn("reason", first_fault(line_faults))
+
+    listed = split_list("substring(get(fields, 1), 2, length(get(fields, 1)) - 2)")
+    entries = predicted.where("reason IS NULL").withColumn("line", F.expr(f"explode({listed})"))
+    entries = _look_up(entries, items.rows, r"regexp_extract(line, r'(?s)\A(.*):', 1)", "item")
+    entry_faults = {"unknown item index": "item IS NULL", "bad score": "score IS NULL"}
+    entries = _with_score(entries, "substring_index(line, ':', -1)").withColumn("reason", first_fault(entry_faults))
+
+    usable = entries.where("reason IS NULL").selectExpr(
+        "line_id", "appid", "asker.id AS uid", "item.id AS iid", "score", "item.itypes"
+    )
+    rejects = users.rejects.union(items.rejects).union(bad_lines(predicted)).union(bad_lines(entries))
+    return Sifted(_best_distinct(usable, ["line_id", "appid", "uid"], "iid", n), rejects)
+
+
+def read_similarities(lines: DataFrame, n: int) -> Sifted:
     """Each item's ``n`` most similar items per batch. A learner states a pair once; it counts in both directions."""
     items = read_index(lines, "items_index.tsv")
-    stated = _fields(lines, "similar.tsv").withColumn("score", _score(F.get("fields", 2)))
+    stated = _with_score(with_fields(lines, "similar.tsv"), "get(fields, 2)")
     for place, member in enumerate("ab"):
-        stated = _look_up(stated, items.rows, F.get("fields", place), member)
-    fault = """CASE WHEN size(fields) != 3 THEN 'malformed line' WHEN a IS NULL OR b IS NULL THEN 'unknown item index'
-                    WHEN a.id = b.id THEN 'same item twice' WHEN score IS NULL THEN 'bad score' END"""
-    judged = stated.withColumn("reason", F.expr(fault))
+        stated = _look_up(stated, items.rows, f"get(fields, {place})", member)
+    faults = {
+        "malformed line": "size(fields) != 3",
+        "unknown item index": "a IS NULL OR b IS NULL",
+        "same item twice": "a.id = b.id",
+        "bad score": "score IS NULL",
+    }
+    judged = stated.withColumn("reason", first_fault(faults))
     directed = symmetrize(judged.where("reason IS NULL").select("batch_id", "a", "b", "score"))
     usable = directed.selectExpr("batch_id", "a.id AS iid", "b.id AS simiid", "score", "b.itypes")
-    return Sorted(_best_distinct(usable, ["iid", "batch_id"], "simiid", n), items.rejects.union(_rejects(judged)))
-
-
-def _best_distinct(scores: DataFrame, keys: list[str], item: str, n: int) -> DataFrame:
-    """Rank items by their highest score, should one be given several times."""
-    highest = top_n(scores, [*keys, item], [F.desc("score"), "itypes"], 1)
-    return best_scores(highest, keys, n, item)
+    return Sifted(_best_distinct(usable, ["iid", "batch_id"], "simiid", n), items.rejects.union(bad_lines(judged)))

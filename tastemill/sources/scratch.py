@@ -4,9 +4,12 @@ import tempfile
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemill.sources.folders import new_folder, remove_own_folder
 
+MAX_BROADCAST_ROWS = 10_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -41,6 +44,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle(summary: DataFrame) -> DataFrame:
+    """Compute a summary that is normally tiny, such as one row per app, for use in later joins.
+
+    It is broadcast if it turns out to have at most `MAX_BROADCAST_ROWS` rows, and staged otherwise.
+    """
+    first_rows = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if len(first_rows) > MAX_BROADCAST_ROWS:
+        return stage(summary)
+    return F.broadcast(summary.sparkSession.createDataFrame(first_rows))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iterative plan with a reliable checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)

@@ -4,14 +4,14 @@ Readers work on a table of lines (``line_id``, ``batch_id``, ``appid``, ``file_n
 the good rows together with the bad lines, each with a reason.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.functions.parsing import parse_as, parse_epoch_millis
+from tastemill.functions.parsing import computed_once, parse_as, parse_epoch_millis, split_list
 from tastemill.operators.ranking import with_position
 
 # Stands for a missing value.
@@ -20,7 +20,7 @@ NONE = "NONE"
 LINE_COLUMNS = ("line_id", "batch_id", "appid", "file_name", "line")
 
 
-class Sorted(NamedTuple):
+class Sifted(NamedTuple):
     """What a format could take, and what it had to set aside with a ``reason``."""
 
     rows: DataFrame
@@ -30,8 +30,8 @@ class Sorted(NamedTuple):
 def read_lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
     """The lines of the text files under ``folder/batch_id=…/appid=…/file_name=…/``.
 
-    In ``numbered`` files each line starts with its id and a tab, as ``nl`` writes them. Otherwise lines are
-    numbered here, in the order of their files and of their places in them.
+    In ``numbered`` files each line starts with its id and a tab, as ``cat -n`` writes them. Otherwise lines
+    are numbered here, in the order of their files and of their places in them.
     """
     schema = "line string, batch_id bigint, appid bigint, file_name string"
     lines = spark.read.schema(schema).text(folder, lineSep="\n")
@@ -43,34 +43,48 @@ def read_lines(spark: SparkSession, folder: str, numbered: bool = False) -> Data
     return placed.withColumnRenamed("position", "line_id").select(*LINE_COLUMNS)
 
 
-def sort_lines(lines: DataFrame, values: dict[str, Column], faults: dict[str, Column]) -> Sorted:
-    """Turn lines into ``values``, except those with a fault; the first fault that holds is their reason."""
-    reason = F.coalesce(*(F.when(holds, name) for name, holds in faults.items()))
-    judged = lines.withColumn("reason", reason)
-    rows = judged.where("reason IS NULL").select("line_id", *(value.alias(name) for name, value in values.items()))
-    return Sorted(rows, judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason"))
+def with_fields(lines: DataFrame, file_name: str) -> DataFrame:
+    """The lines of one kind of file, split at every tab into ``fields``."""
+    return lines.where(F.col("file_name") == file_name).withColumn("fields", F.expr(computed_once(r"split(line, '\t')")))
+
+
+def first_fault(faults: Mapping[str, str]) -> Column:
+    """The name of the first fault whose SQL condition holds, or null."""
+    return F.expr("CASE " + " ".join(f"WHEN {holds} THEN '{name}'" for name, holds in faults.items()) + " END")
+
+
+def bad_lines(judged: DataFrame) -> DataFrame:
+    """The lines that have a ``reason`` to be set aside."""
+    return judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
+
+
+def sift_lines(lines: DataFrame, values: Mapping[str, str], faults: Mapping[str, str]) -> Sifted:
+    """Turn each line into the named SQL ``values``, unless it has one of the ``faults``."""
+    judged = lines.withColumn("reason", first_fault(faults))
+    rows = judged.where("reason IS NULL").selectExpr("line_id", *(f"{value} AS {name}" for name, value in values.items()))
+    return Sifted(rows, bad_lines(judged))
 
 
 @dataclass(frozen=True)
 class Codec:
-    """How one kind of field is read (null if malformed) and written, and which values can't be written."""
+    """SQL for one kind of field: how it is read (null if malformed) and written, and what can't be written."""
 
-    read: Callable[[Column], Column]
-    write: Callable[[Column], Column] = lambda value: value
-    unwritable: Callable[[Column], Column] | None = None
+    read: Callable[[str], str]
+    write: Callable[[str], str] = lambda value: value
+    unwritable: Callable[[str], str] = lambda value: "false"
     optional: bool = False
 
 
-_TEXT = Codec(lambda text: F.nullif(text, F.lit("")), unwritable=lambda text: text.rlike(r"\A\z|[\t\r\n]"))
+_TEXT = Codec(lambda text: f"nullif({text}, '')", unwritable=lambda text: rf"{text} RLIKE r'\A\z|[\t\r\n]'")
 _APPID = Codec(lambda text: parse_as(text, "[0-9]{1,18}", "bigint"))
-_TIME = Codec(parse_epoch_millis, F.unix_millis)
-_OPTIONAL_TIME = Codec(parse_epoch_millis, F.unix_millis, optional=True)
+_TIME = Codec(parse_epoch_millis, lambda time: f"unix_millis({time})")
+_OPTIONAL_TIME = replace(_TIME, optional=True)
 _OPTIONAL_FLAG = Codec(lambda text: parse_as(text, "(?i)true|false", "boolean"), optional=True)
 _OPTIONAL_INTEGER = Codec(lambda text: parse_as(text, "-?[0-9]{1,9}", "int"), optional=True)
 _TYPES = Codec(
-    lambda text: F.array_remove(F.split(text, ","), ""),
-    lambda itypes: F.array_join(itypes, ","),
-    lambda itypes: F.exists(itypes, lambda itype: itype.rlike(r"\A\z|[\t\r\n,]")),
+    split_list,
+    lambda itypes: f"array_join({itypes}, ',')",
+    lambda itypes: rf"exists({itypes}, itype -> itype RLIKE r'\A\z|[\t\r\n,]')",
 )
 
 # The fields of each kind of file, in order. Readers ignore any further fields.
@@ -89,27 +103,28 @@ LAYOUTS = {
 }
 
 
-def parse_lines(lines: DataFrame, file_name: str) -> Sorted:
+def parse_lines(lines: DataFrame, file_name: str) -> Sifted:
     """Typed rows from the lines of one kind of file. Where lines carry no ``appid``, their folder's holds."""
     layout = LAYOUTS[file_name]
-    values, faults = {"appid": F.col("appid")}, {"too few fields": F.size("fields") < len(layout)}
+    values, faults = {"appid": "appid"}, {"too few fields": f"size(fields) < {len(layout)}"}
     for index, (name, codec) in enumerate(layout.items()):
-        text = F.get("fields", index)
+        text = f"get(fields, {index})"
         values[name] = codec.read(text)
-        faults[f"bad {name}"] = values[name].isNull() & (text != NONE) if codec.optional else values[name].isNull()
-    return sort_lines(lines.where(F.col("file_name") == file_name).withColumn("fields", F.split("line", "\t")), values, faults)
+        faults[f"bad {name}"] = f"{values[name]} IS NULL AND NOT ({codec.optional} AND {text} = '{NONE}')"
+    return sift_lines(with_fields(lines, file_name), values, faults)
 
 
-def format_lines(rows: DataFrame, file_name: str) -> Sorted:
+def format_lines(rows: DataFrame, file_name: str) -> Sifted:
     """``file_name``, ``appid`` and the ``line`` for each row that `parse_lines` would read back unchanged.
 
     Every line names its app, at the end if the layout has no place for it. Rejects keep their row as JSON.
     """
     layout = {**LAYOUTS[file_name], "appid": _APPID}
-    fields = [F.coalesce(codec.write(F.col(name)).cast("string"), F.lit(NONE)) for name, codec in layout.items()]
-    faults = (F.when(codec.unwritable(F.col(name)), f"can't write {name}") for name, codec in layout.items() if codec.unwritable)
-    judged = rows.withColumns({"file_name": F.lit(file_name), "reason": F.coalesce(*faults)})
-    return Sorted(
-        judged.where("reason IS NULL").select("file_name", "appid", F.concat_ws("\t", *fields).alias("line")),
-        judged.where("reason IS NOT NULL").select("file_name", "appid", F.to_json(F.struct(*layout)).alias("row"), "reason"),
+    fields = ", ".join(f"coalesce(string({codec.write(name)}), '{NONE}')" for name, codec in layout.items())
+    faults = {f"unwritable {name}": codec.unwritable(name) for name, codec in layout.items()}
+    judged = rows.withColumns({"file_name": F.lit(file_name), "reason": first_fault(faults)})
+    as_json = f"to_json(struct({', '.join(layout)})) AS row"
+    return Sifted(
+        judged.where("reason IS NULL").selectExpr("file_name", "appid", rf"concat_ws('\t', {fields}) AS line"),
+        judged.where("reason IS NOT NULL").selectExpr("file_name", "appid", as_json, "reason"),
     )
