@@ -63,7 +63,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def parse_setting(text: str) -> tuple[str, object]:
-    """``name=value``, the value being JSON, an ISO 8601 instant (UTC unless it says otherwise) or plain text."""
+    """``name=value``, the value being JSON, an instant (``now`` or ISO 8601, by default in UTC) or plain text."""
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected name=value: {text!r}")
@@ -72,7 +72,7 @@ def parse_setting(text: str) -> tuple[str, object]:
     except ValueError:
         pass
     try:
-        instant = datetime.fromisoformat(value)
+        instant = datetime.now(UTC) if value == "now" else datetime.fromisoformat(value)
     except ValueError:
         return name, value
     return name, instant if instant.tzinfo else instant.replace(tzinfo=UTC)

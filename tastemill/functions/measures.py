@@ -7,6 +7,7 @@ each; and ``population`` counts everyone in the app with a rating.
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Measure:
-    """A formula that is null where undefined, and the totals it reads beyond the co-rating sums."""
+    """A symmetric formula that is null where undefined, and what it reads other than ``n``."""
 
     score: Callable[[], Column]
+    needs_ratings: bool = True
     needs_raters: bool = False
     needs_population: bool = False
 
@@ -26,7 +28,11 @@ class Measure:
 
     def regularized(self, prior_count: float, prior: float = 0.0) -> "Measure":
         """Pull the score toward ``prior``, as if ``prior_count`` more raters had shown exactly that."""
-        return replace(self, score=lambda: (self.score() * F.col("n") + prior * prior_count) / (F.col("n") + prior_count))
+
+        def score() -> Column:
+            return (self.score() * F.col("n") + prior * prior_count) / (F.col("n") + prior_count)
+
+        return replace(self, score=score)
 
     def weighted(self) -> "Measure":
         """Push the score toward 1 or -1 by the share of the population that rated both."""
@@ -38,8 +44,13 @@ class Measure:
         return replace(self, score=score, needs_population=True)
 
 
-def _formula(expression: str, **needs: bool) -> Measure:
-    return Measure(lambda: F.expr(expression), **needs)
+def _of_ratings(expression: str) -> Measure:
+    return Measure(partial(F.expr, expression))
+
+
+def _of_presence(expression: str, needs_population: bool = False) -> Measure:
+    formula = partial(F.expr, expression)
+    return Measure(formula, needs_ratings=False, needs_raters=True, needs_population=needs_population)
 
 
 # The cells of a pair's rated/unrated table: each count with its row total and column total.
@@ -50,23 +61,21 @@ _CONTINGENCY = (
     ("population - raters_a - raters_b + n", "population - raters_a", "population - raters_b"),
 )
 _HALF_G_SQUARED = " + ".join(
-    f"IF({cell} > 0, ({cell}) * ln(double({cell}) * population / (double({row}) * ({column}))), 0)"
+    f"IF({cell} > 0, ({cell}) * ln(try_divide(double({cell}) * population, double({row}) * ({column}))), 0)"
     for cell, row, column in _CONTINGENCY
 )
 
-PEARSON = _formula(
+PEARSON = _of_ratings(
     "try_divide(double(n) * sum_xy - double(sum_x) * sum_y, "
     "sqrt((double(n) * sum_xx - double(sum_x) * sum_x) * (double(n) * sum_yy - double(sum_y) * sum_y)))"
 )
-COSINE = _formula("try_divide(sum_xy, sqrt(double(sum_xx) * sum_yy))")
-EUCLIDEAN = _formula("1 / (1 + sqrt(greatest(sum_xx - 2 * sum_xy + sum_yy, 0) / n))")
-COOCCURRENCE = _formula("double(n)")
-JACCARD = _formula("n / (raters_a + raters_b - n)", needs_raters=True)
-CITY_BLOCK = _formula("1 / (1 + raters_a + raters_b - 2 * n)", needs_raters=True)
+COSINE = _of_ratings("try_divide(sum_xy, sqrt(double(sum_xx) * sum_yy))")
+EUCLIDEAN = _of_ratings("1 / (1 + sqrt(greatest(sum_xx - 2 * sum_xy + sum_yy, 0) / n))")
+COOCCURRENCE = _of_presence("double(n)")
+JACCARD = _of_presence("n / (raters_a + raters_b - n)")
+CITY_BLOCK = _of_presence("1 / (1 + raters_a + raters_b - 2 * n)")
 # Dunning's (1993) G-squared statistic, mapped to 0..1.
-LOG_LIKELIHOOD = _formula(
-    f"1 - 1 / (1 + greatest(2 * ({_HALF_G_SQUARED}), 0))", needs_raters=True, needs_population=True
-)
+LOG_LIKELIHOOD = _of_presence(f"1 - 1 / (1 + greatest(2 * ({_HALF_G_SQUARED}), 0))", needs_population=True)
 
 MEASURES = {
     "pearson": PEARSON,

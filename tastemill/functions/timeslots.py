@@ -49,7 +49,8 @@ class TimeSlots:
 
         largest = f"{inside('i', 'bits')} AND NOT {inside(f'shiftright(i, {_BITS})', f'bits + {_BITS}')}"
         at_level = f"filter(array_union({siblings(low)}, {siblings(f'{high} - 1')}), i -> {largest})"
-        slots = f"transform(sequence(0, {self._top}, {_BITS}), bits -> transform({at_level}, i -> {self._name('bits', 'i')}))"
+        named = f"transform({at_level}, i -> {self._name('bits', 'i')})"
+        slots = f"transform(sequence(0, {self._top}, {_BITS}), bits -> {named})"
         return F.expr(
             f"CASE WHEN {low} >= {high} THEN array() WHEN {inside('0L', str(self._top))} THEN array(1L) "
             f"ELSE flatten({slots}) END"

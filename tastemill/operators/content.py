@@ -7,10 +7,10 @@ A content model is one table of ``appid``, ``uid``, ``itype``, ``weight`` with t
 * ``itype`` only: a type in the app's vocabulary.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.defaults import LIST_LENGTH, MAX_RESULTS
+from tastemill.defaults import LIST_LENGTH
 from tastemill.functions.catalog import has_wanted_type, is_active, is_unset
 from tastemill.functions.numeric import rounded
 from tastemill.functions.timeslots import TimeSlots
@@ -22,6 +22,9 @@ from tastemill.sources.scratch import stage
 # A rating above this shows a taste for the item's types.
 LIKED_ABOVE = 3
 
+_ASK = ["ask", "appid"]
+_SHARED_LIST = ["slot", "appid", "undecided", "filter"]
+
 
 def app_types(items: DataFrame) -> DataFrame:
     """Each app's item types with their ``item_count``; inactive and expired items count."""
@@ -80,57 +83,63 @@ def _shelve(offers: DataFrame, depth: int) -> DataFrame:
 def _matching_taste(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame:
     """Candidates from the best shelves that have a type the user has shown a taste for."""
     by_type = shelves.selectExpr("appid", "slot", "first", "itypes", "explode(itypes) AS itype")
-    weighted = asks.join(model, ["appid", "uid"]).join(by_type, ["appid", "slot", "itype"])
-    allowed = weighted.where(has_wanted_type(F.col("itypes"), F.col("wanted")))
-    scored = allowed.groupBy("ask", "appid", "n", "slot", "first").agg(rounded(F.sum("weight")).alias("score"))
-    best = best_scores(scored, ["ask", "appid"], depth, "first").where("rank <= n").join(shelves, ["appid", "slot", "first"])
-    return best.selectExpr("ask", "appid", "n", "explode(slice(iids, 1, n - rank + 1)) AS iid", "score")
+    tastes = asks.join(model, ["appid", "uid"]).repartition(task_count(asks.sparkSession), *_ASK)
+    allowed = tastes.join(by_type, ["appid", "slot", "itype"]).where(has_wanted_type(F.col("itypes"), F.col("wanted")))
+    scored = allowed.groupBy(*_ASK, "n", "slot", "first").agg(rounded(F.sum("weight")).alias("score"))
+    best = best_scores(scored, _ASK, depth, "first").where("rank <= n").join(shelves, ["appid", "slot", "first"])
+    return best.selectExpr(*_ASK, "n", "explode(slice(iids, 1, n - rank + 1)) AS iid", "score")
 
 
-def _regardless_of_taste(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame:
-    """Candidates from lists that all users share, one per slot and wanted type.
+def _shared_lists(shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame:
+    """The best items regardless of taste, per slot and ``filter``, which is one wanted type or none.
 
-    Users without evidence prefer the items with the most known types. The others need only the smallest
-    ids, with score 0, to fill a list that their taste leaves short.
+    For ``undecided`` users these have the most ``types`` in the vocabulary. For the others they are just the
+    smallest ids, which fill a list that the user's taste leaves short.
     """
-    entries = shelves.selectExpr("appid", "slot", "first", "explode(itypes) AS itype")
-    known = entries.join(_vocabulary(model), ["appid", "itype"], "left_semi").groupBy("appid", "slot", "first").count()
+    shelf = ["appid", "slot", "first"]
+    typed = shelves.selectExpr(*shelf, "explode(itypes) AS itype")
+    known = typed.join(_vocabulary(model), ["appid", "itype"], "left_semi").groupBy(shelf).count()
+    filters = "array_append(transform(array_distinct(itypes), itype -> array(itype)), array())"
     listed = (
-        join_summary(shelves, known, ["appid", "slot", "first"], "left")
-        .withColumn("filter", F.expr("explode(array_append(transform(array_distinct(itypes), t -> array(t)), array()))"))
+        join_summary(shelves, known, shelf, "left")
+        .withColumn("filter", F.expr(f"explode({filters})"))
         .withColumn("undecided", F.expr("explode(array(true, false))"))
-        .withColumn("score", F.expr("IF(undecided, coalesce(count, 0), 0)"))
-        .withColumn("iid", F.explode("iids"))
+        .selectExpr(*_SHARED_LIST, "IF(undecided, coalesce(count, 0), 0) AS score", "explode(iids) AS iid")
     )
-    key = ["slot", "appid", "undecided", "filter"]
-    shared = best_scores(listed.select(*key, "iid", "score"), key, depth)
-    lists = shared.groupBy(key).agg(F.expr("sort_array(collect_list(struct(rank, iid, score AS types))) AS entries"))
-
-    users = model.where("uid IS NOT NULL").selectExpr("appid", "uid", "IF(itype IS NULL, weight, 0) AS weight").distinct()
-    filters = F.when(is_unset(F.col("wanted")), F.expr("array(array())")).otherwise(F.expr("transform(wanted, t -> array(t))"))
-    asking = join_summary(asks, users, ["appid", "uid"]).withColumn("undecided", F.col("weight") > 0)
-    matched = join_summary(asking.withColumn("filter", F.explode(filters)), lists, key)
-    offered = matched.selectExpr("ask", "appid", "n", "weight", "inline(slice(entries, 1, n))")
-    return offered.select("ask", "appid", "n", "iid", rounded(F.expr("types * weight")).alias("score"))
-
-
-def _best_by_content(asks: DataFrame, slots: Column, offers: DataFrame, model: DataFrame, depth: int) -> DataFrame:
-    """Rank the ``n`` <= ``depth`` best offers for each ``ask``, among those in any of its slots."""
-    shelves, key, tasks = stage(_shelve(offers, depth)), ["ask", "appid"], task_count(asks.sparkSession)
-    asks = asks.repartition(tasks, *key).withColumn("slot", F.explode(slots))
+    entries = F.expr("sort_array(collect_list(struct(rank, iid, score AS types))) AS entries")
+    return best_scores(listed, _SHARED_LIST, depth).groupBy(_SHARED_LIST).agg(entries)
+
+
+def _regardless_of_taste(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame:
+    """Candidates from the `_shared_lists` of each wanted type."""
+    filters = F.expr("explode(IF(size(wanted) > 0, transform(wanted, itype -> array(itype)), array(array())))")
+    asking = asks.withColumn("undecided", F.expr("even_weight > 0")).withColumn("filter", filters)
+    matched = join_summary(asking, _shared_lists(shelves, model, depth), _SHARED_LIST)
+    offered = matched.selectExpr(*_ASK, "n", "even_weight", "inline(slice(entries, 1, n))")
+    return offered.select(*_ASK, "n", "iid", rounded(F.expr("types * even_weight")).alias("score"))
+
+
+def _best_by_content(asks: DataFrame, offers: DataFrame, model: DataFrame, depth: int) -> DataFrame:
+    """Rank the ``n`` <= ``depth`` best offers for each ``ask``, which has a row for every slot it draws on."""
+    shelves, tasks = stage(_shelve(offers, depth)), task_count(asks.sparkSession)
     asks = join_summary(asks, shelves.select("appid", "slot").distinct(), ["appid", "slot"], "left_semi")
-    candidates = _matching_taste(asks, shelves, model, depth).unionByName(_regardless_of_taste(asks, shelves, model, depth))
-    scores = candidates.repartition(tasks, *key).groupBy(*key, "n", "iid").agg(F.max("score").alias("score"))
-    return best_scores(scores, key, depth).where("rank <= n")
+    candidates = _matching_taste(asks, shelves, model, depth).union(_regardless_of_taste(asks, shelves, model, depth))
+    scores = candidates.repartition(tasks, *_ASK).groupBy(*_ASK, "n", "iid").agg(F.expr("max(score) AS score"))
+    return best_scores(scores, _ASK, depth).where("rank <= n")
+
+
+def _profiled_users(model: DataFrame) -> DataFrame:
+    """Every user in the model, with the ``even_weight`` of an undecided one and 0 for the others."""
+    users = model.where("uid IS NOT NULL")
+    return users.selectExpr("appid", "uid", "IF(itype IS NULL, weight, 0) AS even_weight").distinct()
 
 
 def recommend(model: DataFrame, items: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Each user's ``n`` best active items by the sum of their weights over the item's types."""
-    users = model.where("uid IS NOT NULL").select("appid", "uid").distinct()
-    asks = users.selectExpr("uid AS ask", "appid", "uid", f"{n:d} AS n", "CAST(NULL AS array<string>) AS wanted")
+    anything = "CAST(NULL AS array<string>) AS wanted"
+    asks = _profiled_users(model).selectExpr("*", "uid AS ask", "0L AS slot", f"{n:d} AS n", anything)
     offers = items.where(is_active()).selectExpr("appid", "0L AS slot", "iid", "itypes")
-    lists = _best_by_content(asks, F.expr("array(0L)"), offers, model, n)
-    return lists.selectExpr("appid", "ask AS uid", "iid", "score", "rank")
+    return _best_by_content(asks, offers, model, n).selectExpr("appid", "ask AS uid", "iid", "score", "rank")
 
 
 def answer_live(requests: DataFrame, model: DataFrame, items: DataFrame) -> DataFrame:
@@ -139,10 +148,15 @@ def answer_live(requests: DataFrame, model: DataFrame, items: DataFrame) -> Data
     ``requests`` have ``request_id``, ``appid``, ``uid``, ``n``, ``itypes`` and ``received``. An item
     competes if it is active and the request falls strictly between its start and its end.
     """
-    asks = requests.selectExpr("request_id AS ask", "appid", "uid", "n", "itypes AS wanted", "unix_micros(received) AS at")
-    first, last, depth = asks.selectExpr("nvl(min(at), 0)", "nvl(max(at), 0)", f"nvl(max(n), {MAX_RESULTS})").first()
+    at = "unix_micros(received)"
+    first, last, depth = requests.selectExpr(f"nvl(min({at}), 0)", f"nvl(max({at}), 0)", "nvl(max(n), 1)").first()
     slots = TimeSlots(first, last)
-    on_offer = slots.tiling("unix_micros(starttime) + 1", "unix_micros(endtime)")
-    offers = items.where(is_active() & F.isnotnull("starttime")).select("appid", F.explode(on_offer).alias("slot"), "iid", "itypes")
-    answers = _best_by_content(asks, slots.holding("at"), offers, model, depth)
+    known = join_summary(requests, _profiled_users(model), ["appid", "uid"])
+    slotted = known.withColumn("slot", F.explode(slots.holding(at)))
+    asks = slotted.selectExpr("request_id AS ask", "appid", "uid", "even_weight", "slot", "n", "itypes AS wanted")
+
+    on_offer = F.explode(slots.tiling("unix_micros(starttime) + 1", "unix_micros(endtime)")).alias("slot")
+    offers = items.where(is_active() & F.isnotnull("starttime")).select("appid", on_offer, "iid", "itypes")
+    asked_slots = requests.select("appid", F.explode(slots.holding(at)).alias("slot")).distinct()
+    answers = _best_by_content(asks, join_summary(offers, asked_slots, ["appid", "slot"], "left_semi"), model, depth)
     return answers.selectExpr("ask AS request_id", "rank", "iid", "score")

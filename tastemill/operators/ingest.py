@@ -74,11 +74,15 @@ def check_forms(submissions: DataFrame, apps: DataFrame, resources: Sequence[str
     typed = [field.parse(f"form['{field.name}']") + f" AS {field.name}" for field in fields]
     faults = ", ".join(
         f"IF(resource IN ({_quoted(field.resources)}) AND {field.name} IS NULL "
-        f"AND ({field.required} OR form['{field.name}'] != ''), '{field.name}', '')"
+        f"AND ({field.required} OR array_contains(given, '{field.name}')), '{field.name}', '')"
         for field in sorted(fields, key=lambda field: field.name)
     )
-    parsed = with_app(submissions, apps).selectExpr("*", *typed)
-    return parsed.withColumn("faults", F.expr(f"array_remove(array({faults}), '')"))
+    # The lambda also takes this projection out of whole-stage code generation, which would put all the
+    # rules in one method that is too large for the JVM to compile.
+    given = "map_keys(map_filter(form, (_, text) -> text != '')) AS given"
+    parsed = with_app(submissions, apps).selectExpr("*", given, *typed)
+    listed = parsing.computed_once(f"array_remove(array({faults}), '')")
+    return parsed.withColumn("faults", F.expr(listed)).drop("given")
 
 
 def check_calls(calls: DataFrame, apps: DataFrame, resources: Sequence[str] = RESOURCES) -> DataFrame:

@@ -41,12 +41,13 @@ def parallel_lists(model: DataFrame) -> DataFrame:
     entry = "struct(-score AS order, iid, score, concat('[', array_join(itypes, ','), ']') AS types)"
     finite = model.where(is_finite(F.col("score")))
     packed = finite.groupBy("subject", "engineid").agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
-    return packed.selectExpr(
-        "engineid", "subject", "entries.iid AS iids", "entries.score AS scores", "array_join(entries.types, ',') AS itypes_text"
-    )
+    lists = ("entries.iid AS iids", "entries.score AS scores", "array_join(entries.types, ',') AS itypes_text")
+    return packed.selectExpr("engineid", "subject", *lists)
 
 
-def reconcile_predictions(model: DataFrame, engines: DataFrame, data: TrainingData, actions: DataFrame, n: int) -> DataFrame:
+def reconcile_predictions(
+    model: DataFrame, engines: DataFrame, data: TrainingData, actions: DataFrame, n: int
+) -> DataFrame:
     """Turn the outside predictions of ``itemrec`` engines into each known user's ``n`` best eligible items.
 
     A prediction for a rated pair is dropped. An unseen-only engine also drops the pairs with one of its
@@ -54,7 +55,8 @@ def reconcile_predictions(model: DataFrame, engines: DataFrame, data: TrainingDa
     """
     pair = ["appid", "uid", "iid"]
     engines = engines.where("kind = 'itemrec'")
-    predicted = model.where(is_finite(F.col("score"))).selectExpr("engineid", "subject AS uid", "iid", "score", "false AS rated")
+    finite = model.where(is_finite(F.col("score")))
+    predicted = finite.selectExpr("engineid", "subject AS uid", "iid", "score", "false AS rated")
     of_known = predicted.join(engines.select("engineid", "appid"), "engineid").join(data.users, pair[:2], "left_semi")
     meaning_seen = engines.where("unseen_only").selectExpr("engineid", "appid", "explode(seen_actions) AS action")
     seen = actions.join(meaning_seen, ["appid", "action"]).select("engineid", *pair).distinct()

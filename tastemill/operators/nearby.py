@@ -46,9 +46,8 @@ def _bounding_boxes(places: DataFrame, levels: int) -> DataFrame:
 def _descend(frontier: DataFrame, boxes: DataFrame) -> DataFrame:
     """Replace each request's ``parent`` boxes by those of their children that may hold an answer."""
     children = frontier.join(boxes.withColumn("parent", F.shiftright("box", _BITS)), ["appid", "parent"])
-    measured = children.drop("parent").selectExpr(
-        "request_id", "appid", "n", "reach", *_AXES, "box AS parent", "size", f"sqrt({_NEAREST}) AS near", f"sqrt({_FARTHEST}) AS far"
-    )
+    bounds = (f"sqrt({_NEAREST}) AS near", f"sqrt({_FARTHEST}) AS far")
+    measured = children.selectExpr("request_id", "appid", "n", "reach", *_AXES, "box AS parent", "size", *bounds)
     counted = measured.where(f"near <= reach + {_SLACK}").withColumn(
         "within_far", F.expr("sum(size) OVER (PARTITION BY request_id ORDER BY far ROWS UNBOUNDED PRECEDING)")
     )

@@ -12,7 +12,8 @@ from tastemill.functions.catalog import freshness_smooth
 from tastemill.functions.measures import LOG_LIKELIHOOD, PEARSON, Measure
 from tastemill.functions.numeric import rounded, uniform
 from tastemill.operators import pairs
-from tastemill.operators.pairs import ITEMS, PAIR, USERS
+from tastemill.operators.pairs import ITEMS, PAIR, USERS, CoRatings
+from tastemill.operators.partners import closest_candidates
 from tastemill.operators.ranking import best_scores, top_n
 from tastemill.operators.ratings import TrainingData
 from tastemill.operators.voting import Ballot, best_by_votes
@@ -26,38 +27,38 @@ PRIOR_COUNT = 10
 POSITIVE = 1e-9
 
 
-def supported_item_sums(ratings: DataFrame, min_overlap: int = 1, support: tuple[int, int] = SUPPORT) -> DataFrame:
-    """Co-rating sums among the items that are neither too rare nor too common to tell users apart."""
-    return pairs.pair_sums(ratings, ITEMS, min_overlap, support=support)
+def shrunk_correlation(prior_count: float = PRIOR_COUNT, prior: float = 0.0) -> Measure:
+    """Pearson's correlation, 0 where undefined, pulled toward ``prior`` for pairs with few common raters."""
+    return PEARSON.or_zero().regularized(prior_count, prior)
 
 
-def shrunk_correlations(sums: DataFrame, prior_count: float = PRIOR_COUNT, prior: float = 0.0) -> DataFrame:
-    """Add the Pearson ``score``, 0 where undefined, pulled toward ``prior`` for pairs with few common raters."""
-    return sums.withColumn("score", PEARSON.or_zero().regularized(prior_count, prior).score())
-
-
-def _directed(similarities: DataFrame, *names: str) -> DataFrame:
-    return pairs.symmetrize(similarities.select(*PAIR, "score")).select(*PAIR, "score").toDF("appid", *names)
+def correlation_sums(ratings: DataFrame) -> DataFrame:
+    """Co-rating sums of the supported items with two or more common raters; a single one shows no correlation."""
+    return CoRatings(ratings, ITEMS, SUPPORT).sums(min_overlap=2)
 
 
 def similar_items(
     data: TrainingData,
-    similarities: DataFrame,
+    measure: Measure = LOG_LIKELIHOOD,
     n: int = LIST_LENGTH,
+    support: tuple[int, int] | None = None,
     freshness: int = 0,
-    freshness_unit_seconds: float = 3600,
+    unit_seconds: float = 3600,
 ) -> DataFrame:
     """Each item's ``n`` most similar eligible items. With ``freshness``, scores decay with age before the cut."""
-    offered = data.eligible.selectExpr("appid", "iid AS simiid", "starttime")
-    scored = _directed(similarities.withColumn("score", rounded(F.col("score"))), "iid", "simiid", "score")
-    aged = freshness_smooth(F.col("score"), F.lit(data.at), freshness, freshness_unit_seconds)
-    candidates = scored.join(offered, ["appid", "simiid"]).select("appid", "iid", "simiid", aged.alias("score"))
-    return best_scores(candidates, ["iid", "appid"], n, "simiid")
+    allowed = data.eligible.select("appid", "iid")
+    found = closest_candidates(data.ratings, ITEMS, measure, None if freshness else n, support, allowed)
+    scores = found.withColumnsRenamed({"a": "iid", "b": "simiid"}).withColumn("score", rounded(F.col("score")))
+    if freshness:
+        dated = scores.join(data.items.selectExpr("appid", "iid AS simiid", "starttime"), ["appid", "simiid"])
+        aged = freshness_smooth(F.col("score"), F.lit(data.at), freshness, unit_seconds)
+        scores = dated.withColumn("score", aged).drop("starttime")
+    return best_scores(scores, ["iid", "appid"], n, "simiid")
 
 
 def correlated_items(data: TrainingData, n: int = LIST_LENGTH, prior_count: float = PRIOR_COUNT) -> DataFrame:
     """`similar_items` by shrunk correlation among the supported items."""
-    return similar_items(data, shrunk_correlations(supported_item_sums(data.ratings), prior_count), n)
+    return similar_items(data, shrunk_correlation(prior_count), n, SUPPORT)
 
 
 def _rating_links(data: TrainingData) -> DataFrame:
@@ -73,19 +74,20 @@ def weighted_sum(
 ) -> DataFrame:
     """Score an item by Σsr / Σ|s| over the user's rated items with a non-zero similarity to it.
 
-    The default similarities are shrunk correlations. A single common rater shows no correlation, so
-    only pairs with at least two are formed.
+    ``similarities`` has a ``score`` for pairs ``a`` < ``b``, by default their shrunk correlation.
     """
     if similarities is None:
-        similarities = shrunk_correlations(supported_item_sums(data.ratings, min_overlap=2))
-    offers = stage(data.only_eligible(_directed(similarities.where("score != 0"), "via", "iid", "value")))
+        similarities = correlation_sums(data.ratings).withColumn("score", shrunk_correlation().score())
+    directed = pairs.symmetrize(similarities.select(*PAIR, "score").where("score != 0"))
+    offers = stage(data.only_eligible(directed.selectExpr("appid", "a AS via", "b AS iid", "score AS value")))
     ballot = Ballot("offers", "signed_mean", min_votes=min_rated_similar)
     return best_by_votes(_rating_links(data), offers, ballot, n, data.seen_pairs if unseen_only else None)
 
 
 def blend_known_ratings(data: TrainingData, unrated_lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Let users' own ratings compete with the predictions for their unrated items, marked by ``rated``."""
-    known = data.only_eligible(data.ratings).selectExpr("appid", "uid", "iid", "double(rating) AS score", "true AS rated")
+    eligible = data.only_eligible(data.ratings)
+    known = eligible.selectExpr("appid", "uid", "iid", "double(rating) AS score", "true AS rated")
     predicted = unrated_lists.selectExpr("appid", "uid", "iid", "score", "false AS rated")
     return best_scores(known.unionByName(predicted), ["uid", "appid"], n)
 
@@ -102,10 +104,11 @@ def item_neighbours(
     ratings: DataFrame, measure: Measure = LOG_LIKELIHOOD, k: int | None = 100, include_self: bool = False
 ) -> DataFrame:
     """Each item's ``k`` most similar items. With ``include_self`` it competes too, by the measure's formula."""
-    sums = pairs.pair_sums(ratings, ITEMS)
+    found = closest_candidates(ratings, ITEMS, measure, k)
     if include_self:
-        sums = sums.unionByName(pairs.self_sums(ratings, ITEMS))
-    return nearest(pairs.symmetrize(pairs.score_pairs(sums, ratings, ITEMS, measure)), k)
+        itself = pairs.score_pairs(pairs.self_sums(ratings, ITEMS), ratings, ITEMS, measure)
+        found = found.unionByName(itself.select(found.columns))
+    return nearest(found, k)
 
 
 def item_knn(
@@ -142,7 +145,7 @@ def user_neighbours(
         raise ValueError(f"sampling rate must be above 0 and at most 1: {sampling_rate}")
     if sampling_rate == 1:
         return nearest(pairs.symmetrize(pairs.similarities(ratings, USERS, measure, min_overlap)), k, threshold)
-    sums = pairs.pair_sums(ratings, USERS, min_overlap, partners=uniform(seed, "appid", "b") < sampling_rate)
+    sums = CoRatings(ratings, USERS, partners=uniform(seed, "appid", "b") < sampling_rate).sums(min_overlap)
     return nearest(pairs.score_pairs(sums, ratings, USERS, measure), k, threshold)
 
 
@@ -156,7 +159,9 @@ def user_knn(
     return _vote(data, links, offers, ballot, n, unseen_only)
 
 
-def _vote(data: TrainingData, links: DataFrame, offers: DataFrame, ballot: Ballot, n: int, unseen_only: bool) -> DataFrame:
+def _vote(
+    data: TrainingData, links: DataFrame, offers: DataFrame, ballot: Ballot, n: int, unseen_only: bool
+) -> DataFrame:
     """Count the votes. Negative similarities can carry a mean off the app's rating scale, so it is clamped."""
     scale = data.ratings.groupBy("appid").agg(F.expr("min(rating) AS low"), F.expr("max(rating) AS high"))
     exclude = data.seen_pairs if unseen_only else None

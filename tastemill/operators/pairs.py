@@ -33,7 +33,7 @@ MAX_DEFERRED = 32
 MOMENTS = {"n": "1", "sum_x": "x", "sum_y": "y", "sum_xy": "x * y", "sum_xx": "x * x", "sum_yy": "y * y"}
 
 PAIR = ["appid", "a", "b"]
-_VIA = ["via", "appid"]
+VIA = ["via", "appid"]
 
 
 @dataclass(frozen=True)
@@ -58,62 +58,71 @@ USERS = Axis("uid", "iid")
 
 def find_busy(entries: DataFrame) -> DataFrame | None:
     """The busiest vias with their ``count`` of entries, or None if every via fits in one lane."""
-    return hot_keys(entries, _VIA, LANE_SIZE)
+    return hot_keys(entries, VIA, LANE_SIZE)
 
 
 def meet(left: DataFrame, right: DataFrame, busy: DataFrame | None) -> DataFrame:
     """Join entries ``a`` with the entries ``b`` of the same via; a busy via is joined lane by lane."""
-    key, tasks = _VIA, task_count(left.sparkSession)
+    key, tasks = VIA, task_count(left.sparkSession)
     if busy is not None:
-        key, lanes = [*_VIA, "lane"], F.expr(f"int(ceil(coalesce(count, 1) / {LANE_SIZE}))")
-        left = left.join(busy, _VIA, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("count")
-        right = right.join(busy, _VIA, "left").withColumn("lane", bucket("b", lanes)).drop("count")
+        key, lanes = [*VIA, "lane"], F.expr(f"int(ceil(coalesce(count, 1) / {LANE_SIZE}))")
+        left = left.join(busy, VIA, "left").withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("count")
+        right = right.join(busy, VIA, "left").withColumn("lane", bucket("b", lanes)).drop("count")
     return left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
 
 
 def _busiest_of_each(entries: DataFrame, busy: DataFrame, k: int) -> DataFrame:
     """Each entity's entries on its ``k`` busiest vias, ranked."""
-    return top_n(entries.join(busy, _VIA), ["entity", "appid"], [F.desc("count"), "via"], k)
+    return top_n(entries.join(busy, VIA), ["entity", "appid"], [F.desc("count"), "via"], k)
 
 
 def _sum_terms(met: DataFrame, keys: list[str], terms: Mapping[str, str]) -> DataFrame:
     return met.groupBy(keys).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
 
 
-def pair_sums(
-    ratings: DataFrame,
-    axis: Axis,
-    min_overlap: int = 1,
-    terms: Mapping[str, str] = MOMENTS,
-    support: tuple[int, int] | None = None,
-    partners: Column | None = None,
-) -> DataFrame:
-    """One row per pair ``a`` < ``b`` with ``n`` >= ``min_overlap`` common raters, and the sum of each term.
+class CoRatings:
+    """The pairs ``a`` < ``b`` of one axis that have a common rater, with sums of ``terms`` over those raters.
 
     ``support`` bounds the number of ratings that an entity must have to take part. With ``partners``, a
     condition on ``b``, every ``a`` is paired with just the other entities that meet it, in whatever order.
     """
-    ratings = ratings.select("appid", "uid", "iid", "rating")
-    busy = find_busy(axis.entries(ratings))
-    entries = axis.entries(ratings if support is None else filter_by_support(ratings, axis, *support))
 
-    def co_ratings(own: DataFrame) -> DataFrame:
-        left = own.withColumnsRenamed({"entity": "a", "rating": "x"})
-        right = entries.withColumnsRenamed({"entity": "b", "rating": "y"})
-        if partners is None:
-            return meet(left, right, busy).where("a < b")
-        return meet(left, right.where(partners), busy).where("a != b")
-
-    if busy is None or min_overlap <= 1:
-        return _sum_terms(co_ratings(entries), PAIR, terms).where(f"n >= {min_overlap:d}")
+    def __init__(
+        self, ratings: DataFrame, axis: Axis, support: tuple[int, int] | None = None, partners: Column | None = None
+    ):
+        self.ratings, self.axis, self._partners = ratings.select("appid", "uid", "iid", "rating"), axis, partners
+        self.entries = axis.entries(filter_by_support(self.ratings, axis, *support) if support else self.ratings)
+        self.busy = find_busy(axis.entries(self.ratings))
 
-    deferred = _busiest_of_each(entries, busy, 1).selectExpr("appid", "entity", "via AS deferred", "rating AS deferred_rating")
-    rest = join_summary(entries, deferred, ["appid", "entity"], "left").where("via IS DISTINCT FROM deferred")
-    partial = _sum_terms(co_ratings(rest), [*PAIR, "deferred", "deferred_rating"], terms)
-    held = entries.join(busy, _VIA).selectExpr("appid", "entity AS b", "via AS deferred", "rating AS y")
-    looked_up = partial.withColumnRenamed("deferred_rating", "x").join(held, ["appid", "b", "deferred"], "left")
-    completed = (f"{name} + IF(y IS NULL, 0, {term}) AS {name}" for name, term in terms.items())
-    return looked_up.selectExpr(*PAIR, *completed).where(f"n >= {min_overlap:d}")
+    def _meet(self, own: DataFrame) -> DataFrame:
+        left = own.withColumnsRenamed({"entity": "a", "rating": "x"})
+        right = self.entries.withColumnsRenamed({"entity": "b", "rating": "y"})
+        if self._partners is None:
+            return meet(left, right, self.busy).where("a < b")
+        return meet(left, right.where(self._partners), self.busy).where("a != b")
+
+    def all_sums(self, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
+        """One row for every pair."""
+        return _sum_terms(self._meet(self.entries), PAIR, terms)
+
+    def sums_beyond_busiest(self, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
+        """The same whole sums, but without the pairs that share nothing except the busiest via of ``a``."""
+        if self.busy is None:
+            return self.all_sums(terms)
+        busiest = _busiest_of_each(self.entries, self.busy, 1)
+        deferred = busiest.selectExpr("appid", "entity", "via AS deferred", "rating AS own_rating")
+        rest = join_summary(self.entries, deferred, ["appid", "entity"], "left").where("via IS DISTINCT FROM deferred")
+        partial = _sum_terms(self._meet(rest), [*PAIR, "deferred", "own_rating"], terms)
+        held = self.entries.join(self.busy, VIA).selectExpr("appid", "entity AS b", "via AS deferred", "rating AS y")
+        looked_up = partial.withColumnRenamed("own_rating", "x").join(held, ["appid", "b", "deferred"], "left")
+        completed = (f"{name} + IF(y IS NULL, 0, {term}) AS {name}" for name, term in terms.items())
+        return looked_up.selectExpr(*PAIR, *completed)
+
+    def sums(self, min_overlap: int = 1, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
+        """The pairs with at least ``min_overlap`` common raters, which the term ``n`` must count."""
+        if min_overlap <= 1:
+            return self.all_sums(terms)
+        return self.sums_beyond_busiest(terms).where(f"n >= {min_overlap:d}")
 
 
 def filter_by_support(ratings: DataFrame, axis: Axis, fewest: int, most: int) -> DataFrame:
@@ -144,7 +153,7 @@ def score_pairs(sums: DataFrame, ratings: DataFrame, axis: Axis, measure: Measur
 
 def similarities(ratings: DataFrame, axis: Axis, measure: Measure, min_overlap: int = 1) -> DataFrame:
     """The sums and the ``score`` of every pair ``a`` < ``b`` with at least ``min_overlap`` common raters."""
-    return score_pairs(pair_sums(ratings, axis, min_overlap), ratings, axis, measure)
+    return score_pairs(CoRatings(ratings, axis).sums(min_overlap), ratings, axis, measure)
 
 
 def self_sums(ratings: DataFrame, axis: Axis) -> DataFrame:
@@ -165,21 +174,29 @@ def spearman(ratings: DataFrame, axis: Axis, min_overlap: int = 2) -> DataFrame:
     Ratings take few values, so a pair's ranks follow from the counts of each combination of two values,
     and no pair's ratings are ever gathered or sorted.
     """
-    cells = {f"c{x}{y}": f"int(x = {x} AND y = {y})" for x, y in product(RATING_LEVELS, repeat=2)}
-    ties, ranks = [], []
-    for level in RATING_LEVELS:
-        ties.append(" + ".join(f"c{level}{other}" for other in RATING_LEVELS) + f" AS ties_x{level}")
-        ties.append(" + ".join(f"c{other}{level}" for other in RATING_LEVELS) + f" AS ties_y{level}")
-        for side in "xy":
-            # The count below a value less the count above it is twice its centred mean rank.
-            balance = "".join(f" {'+' if o < level else '-'} ties_{side}{o}" for o in RATING_LEVELS if o != level)
-            ranks.append(f"0D{balance} AS rank_{side}{level}")
-    covariance = " + ".join(f"c{x}{y} * rank_x{x} * rank_y{y}" for x, y in product(RATING_LEVELS, repeat=2))
-    spread_x, spread_y = (" + ".join(f"ties_{s}{v} * rank_{s}{v} * rank_{s}{v}" for v in RATING_LEVELS) for s in "xy")
-    counted = pair_sums(ratings, axis, max(min_overlap, 2), {"n": "1", **cells}).selectExpr("*", *ties)
-    all_ties = ", ".join(f"ties_{side}{level}" for side, level in product("xy", RATING_LEVELS))
-    ranked = counted.where(f"greatest({all_ties}) < n").selectExpr("*", *ranks)
-    return ranked.selectExpr(*PAIR, "n", f"try_divide({covariance}, sqrt(({spread_x}) * ({spread_y}))) + 0D AS score")
+
+    def over_levels(term: str) -> str:
+        return "({})".format(" + ".join(term.format(level=level) for level in RATING_LEVELS))
+
+    def columns(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+        # A generator keeps these from being inlined into one method too large for the JVM to compile.
+        named = ", ".join(f"{value} AS {name}" for name, value in values.items())
+        return rows.selectExpr("*", f"inline(array(struct({named})))")
+
+    cells = {f"c{x}{y}": f"double(x * 10 + y = {x}{y})" for x, y in product(RATING_LEVELS, repeat=2)}
+    ties = {f"ties_x{x}": over_levels(f"c{x}{{level}}") for x in RATING_LEVELS}
+    ties |= {f"ties_y{y}": over_levels(f"c{{level}}{y}") for y in RATING_LEVELS}
+    # The count below a value less the count above it is twice the distance of its mean rank from the middle.
+    ranks = {
+        f"rank_{side}{value}": over_levels(f"sign({value} - {{level}}) * ties_{side}{{level}}")
+        for side, value in product("xy", RATING_LEVELS)
+    }
+    covariance = " + ".join(f"rank_x{x} * " + over_levels(f"c{x}{{level}} * rank_y{{level}}") for x in RATING_LEVELS)
+    spreads = " * ".join(over_levels(f"ties_{side}{{level}} * pow(rank_{side}{{level}}, 2)") for side in "xy")
+
+    tied = columns(CoRatings(ratings, axis).sums(max(min_overlap, 2), {"n": "1", **cells}), ties)
+    ranked = columns(tied.where(f"greatest({', '.join(ties)}) < n"), ranks)
+    return columns(ranked, {"score": f"({covariance}) / sqrt({spreads}) + 0D"}).select(*PAIR, "n", "score")
 
 
 def overlapping_pairs(ratings: DataFrame, axis: Axis, min_share: float, min_overlap: int = 2) -> DataFrame:
@@ -197,8 +214,8 @@ def overlapping_pairs(ratings: DataFrame, axis: Axis, min_share: float, min_over
         return f"{shared} >= {min_overlap:d} AND {shared} >= {float(min_share)}D * (size_a + size_b - ({shared}))"
 
     def count_shared(own: DataFrame, *carried: str) -> DataFrame:
-        left = own.selectExpr(*_VIA, "entity AS a", "size AS size_a", *carried)
-        met = meet(left, entries.selectExpr(*_VIA, "entity AS b", "size AS size_b"), busy)
+        left = own.selectExpr(*VIA, "entity AS a", "size AS size_a", *carried)
+        met = meet(left, entries.selectExpr(*VIA, "entity AS b", "size AS size_b"), busy)
         alike_in_size = met.where("a < b").where(enough("least(size_a, size_b)"))
         return _sum_terms(alike_in_size, [*PAIR, "size_a", "size_b", *carried], {"n": "1"})
 
@@ -210,9 +227,9 @@ def overlapping_pairs(ratings: DataFrame, axis: Axis, min_share: float, min_over
         deferred = stage(spare.groupBy("appid", "entity").agg(F.collect_list("via").alias("deferred")))
         rest = entries.join(deferred, ["appid", "entity"], "left").where("array_contains(deferred, via) IS NOT TRUE")
         partial = count_shared(rest.withColumn("open", F.expr("coalesce(array_size(deferred), 0)")), "open")
-        hopeful = partial.where(enough("n + open")).join(deferred.toDF("appid", "a", "deferred"), ["appid", "a"], "left")
-        on_busy = held.join(busy, _VIA).selectExpr(*_VIA, "entity AS b", "true AS found")
-        looked_up = hopeful.withColumn("via", F.explode_outer("deferred")).join(on_busy, [*_VIA, "b"], "left")
+        hopeful = partial.where(enough("n + open")).join(deferred.withColumnRenamed("entity", "a"), PAIR[:2], "left")
+        on_busy = held.join(busy, VIA).selectExpr(*VIA, "entity AS b", "true AS found")
+        looked_up = hopeful.withColumn("via", F.explode_outer("deferred")).join(on_busy, [*VIA, "b"], "left")
         exact = looked_up.groupBy(*PAIR, "size_a", "size_b").agg(F.expr("max(n) + count(found) AS n"))
     return exact.where(enough("n")).selectExpr(*PAIR, "n", "n / (size_a + size_b - n) AS score")
 
@@ -226,10 +243,10 @@ def pair_sum_changes(old: DataFrame, new: DataFrame, axis: Axis) -> DataFrame:
     both = old.selectExpr(*key, "rating AS old").join(new.selectExpr(*key, "rating AS new"), key, "full")
     entries = stage(axis.entries(both).withColumn("changed", F.expr("old IS DISTINCT FROM new")))
     changed = entries.where("changed")
-    touched = entries.join(changed.select(_VIA), _VIA, "left_semi")
+    touched = entries.join(changed.select(VIA), VIA, "left_semi")
     met = meet(
-        changed.selectExpr(*_VIA, "entity AS a", "struct(old, new) AS of_a"),
-        touched.selectExpr(*_VIA, "entity AS b", "struct(old, new) AS of_b", "changed"),
+        changed.selectExpr(*VIA, "entity AS a", "struct(old, new) AS of_a"),
+        touched.selectExpr(*VIA, "entity AS b", "struct(old, new) AS of_b", "changed"),
         find_busy(touched),
     )
     # Two changed ratings meet from both sides and count once.

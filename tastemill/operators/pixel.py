@@ -15,7 +15,7 @@ _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
 
 def _after_first(text: str, separator: str) -> str:
-    return f"coalesce(get(split({text}, '[{separator}]', 2), 1), '')"
+    return f"substring({text}, length(substring_index({text}, '{separator}', 1)) + 2)"
 
 
 def read_urls(hits: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def read_urls(hits: DataFrame) -> DataFrame:
     resource = f"IF({action} != '', 'actions', nullif(regexp_extract({path}, r'{_ENTITY_PATH}', 1), ''))"
     from_path = f"struct(IF({action} != '', 'action', '') AS name, {action} AS value)"
     name, value = "substring_index(pair, '=', 1)", _after_first("pair", "=")
-    decoded = f"transform(split({query}, '&'), pair -> struct(url_decode({name}) AS name, url_decode({value}) AS value))"
+    entry = f"struct(url_decode({name}) AS name, url_decode({value}) AS value)"
+    decoded = f"transform(split({query}, '&'), pair -> {entry})"
     entries = f"IF({query} RLIKE '{_BROKEN_ESCAPE}', NULL, array_prepend({decoded}, {from_path}))"
     firsts = "filter(entries, (e, i) -> e.name != '' AND array_position(entries.name, e.name) = i + 1)"
     for column, expression in {"resource": resource, "entries": entries, "form": f"map_from_entries({firsts})"}.items():

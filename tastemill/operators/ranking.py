@@ -43,14 +43,19 @@ def with_position(rows: DataFrame, group: str, order: Keys) -> DataFrame:
     ranges meet in a window. ``order`` must tell all rows of a group apart.
     """
     ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    # Range bounds come from a sample, so the numbering is written down before it is read twice.
-    numbered = stage(ranged.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _row"))
-    ranges = numbered.groupBy(group, "_range").agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
-    shifts = ranges.selectExpr(
+    return number_runs(ranged.withColumn("run", F.spark_partition_id()), group)
+
+
+def number_runs(rows: DataFrame, group: str) -> DataFrame:
+    """As `with_position`, for rows that already lie in order: by ``run``, each run unbroken in one partition."""
+    # The numbering within runs is written down, because it is read twice and need not repeat.
+    numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
+    runs = numbered.groupBy(group, "run").agg(F.expr("count(*) AS size"), F.expr("max(_row) AS last_row"))
+    shifts = runs.selectExpr(
         group,
-        "_range",
-        f"sum(size) OVER (PARTITION BY {group} ORDER BY _range) - last_row AS _shift",
+        "run",
+        f"sum(size) OVER (PARTITION BY {group} ORDER BY run) - last_row AS _shift",
         f"sum(size) OVER (PARTITION BY {group}) AS total",
     )
-    placed = numbered.join(settle(shifts), [group, "_range"])
-    return placed.withColumn("position", F.expr("_row + _shift")).drop("_range", "_row", "_shift")
+    placed = numbered.join(settle(shifts), [group, "run"])
+    return placed.withColumn("position", F.expr("_row + _shift")).drop("run", "_row", "_shift")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.catalog import available_for_training, has_wanted_type, is_unset
+from tastemill.functions.catalog import available_for_training, has_wanted_type
 from tastemill.sources.scratch import stage
 
 RATING_LEVELS = range(1, 6)
@@ -20,9 +20,11 @@ CONFLICT_POLICIES = ("latest", "highest", "lowest")
 # An action's time and value as one integer that orders by time, then value. Its maximum is a hash
 # aggregate, whereas the maximum of a struct needs a sort. Times beyond the year 38,000 count as equal.
 _STAMP = f"least(greatest(unix_micros(t), {-(2**60)}), {2**60 - 1}) * 8 + rating"
+_STAMP_TIME = "timestamp_micros(shiftright(stamp, 3))"
+_STAMP_RATING = "int(stamp & 7)"
 
 
-def action_value(values: Mapping[str, Column | int | None]) -> Column:
+def action_value(values: Mapping[str, int | None]) -> Column:
     """The rating of an action: its stars for a valid ``rate``, else its entry in ``values``, else null."""
     value = F.when(F.expr(f"action = 'rate' AND v BETWEEN {RATING_LEVELS[0]} AND {RATING_LEVELS[-1]}"), F.col("v"))
     for action, worth in values.items():
@@ -47,7 +49,7 @@ def rate_actions(actions: DataFrame, values: Mapping[str, int | None] = STANDARD
 def latest_ratings(rated: DataFrame) -> DataFrame:
     """The latest ``rating`` per user and item with its ``t``; at equal times the highest wins."""
     stamps = rated.groupBy("appid", "uid", "iid").agg(F.expr(f"max({_STAMP}) AS stamp"))
-    return stamps.selectExpr("appid", "uid", "iid", "int(stamp & 7) AS rating", "timestamp_micros(stamp >> 3) AS t")
+    return stamps.selectExpr("appid", "uid", "iid", f"{_STAMP_RATING} AS rating", f"{_STAMP_TIME} AS t")
 
 
 def resolve_conflicts(rated: DataFrame, policy: str = "latest") -> DataFrame:
@@ -86,34 +88,44 @@ def engine_items(engines: DataFrame, items: DataFrame) -> DataFrame:
     return covered.select("engineid", *items.columns)
 
 
-def _engine_actions(engines: DataFrame, users: DataFrame, items: DataFrame, actions: DataFrame) -> DataFrame:
-    """Known users' actions, once for each engine that covers the item, with the engine's settings."""
-    by_known = actions.join(users.select("appid", "uid"), ["appid", "uid"], "left_semi")
+def _for_each_engine(pairs: DataFrame, engines: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
+    """Known users' rows, once for each engine that covers the item, with the engine's settings."""
+    by_known = pairs.join(users.select("appid", "uid"), ["appid", "uid"], "left_semi")
     typed = by_known.join(items.selectExpr("appid", "iid", "itypes AS item_types"), ["appid", "iid"])
     return typed.join(engines, "appid").where(has_wanted_type(F.col("item_types"), F.col("itypes")))
 
 
-def _engine_value() -> Column:
-    return action_value({action: F.col(f"{action}_value") for action in STANDARD_VALUES})
-
-
 def engine_ratings(engines: DataFrame, users: DataFrame, items: DataFrame, actions: DataFrame) -> DataFrame:
-    """``engineid``, ``uid``, ``iid``, ``rating`` under each engine's item types, action values and policy."""
-    # Repeats collapse before rows multiply by engine; only the last time of each can matter.
-    distinct = actions.groupBy("appid", "uid", "iid", "action", "v").agg(F.max("t").alias("t"))
-    valued = _engine_actions(engines, users, items, distinct).withColumn("value", _engine_value())
-    rating = """CASE conflict_policy WHEN 'highest' THEN max(value) WHEN 'lowest' THEN min(value)
-                ELSE max(struct(t, value)).value END AS rating"""
-    pairs = valued.where("value IS NOT NULL").groupBy("uid", "iid", "engineid", "conflict_policy")
-    return pairs.agg(F.expr(rating)).select("engineid", "uid", "iid", "rating")
+    """``engineid``, ``uid``, ``iid``, ``rating`` under each engine's item types, action values and policy.
+
+    One shuffle sums up each pair's history in a row from which any settings can be read off, so the
+    actions are never multiplied by the number of engines.
+    """
+    rated = actions.withColumn("rating", action_value({}))
+    history = rated.groupBy("appid", "uid", "iid").agg(
+        *map(F.expr, (f"max({_STAMP}) AS stamp", "min(rating) AS lowest", "max(rating) AS highest")),
+        *(F.expr(f"max(t) FILTER (WHERE action = '{action}') AS last_{action}") for action in STANDARD_VALUES),
+    )
+    values = ", ".join(f"IF(last_{action} IS NULL, NULL, {action}_value)" for action in STANDARD_VALUES)
+    events = [(_STAMP_TIME, _STAMP_RATING), *((f"last_{action}", f"{action}_value") for action in STANDARD_VALUES)]
+    timed = ", ".join(f"IF({t} IS NULL OR {v} IS NULL, NULL, struct({t} AS t, {v} AS v))" for t, v in events)
+    rating = f"""CASE conflict_policy WHEN 'highest' THEN greatest(highest, {values})
+                                      WHEN 'lowest' THEN least(lowest, {values})
+                                      ELSE greatest({timed}).v END AS rating"""
+    covered = _for_each_engine(history, engines, users, items)
+    return covered.selectExpr("engineid", "uid", "iid", rating).where("rating IS NOT NULL")
 
 
 def engine_seen(engines: DataFrame, users: DataFrame, items: DataFrame, actions: DataFrame) -> DataFrame:
     """The pairs that each engine treats as seen: by its ``seen_actions``, else by the actions it trains on."""
-    distinct = actions.selectExpr("appid", "uid", "iid", "action", "int(NULL) AS v").distinct()
-    trains_on = (F.col("action") == "rate") | _engine_value().isNotNull()
-    counts = F.when(is_unset(F.col("seen_actions")), trains_on).otherwise(F.expr("array_contains(seen_actions, action)"))
-    return _engine_actions(engines, users, items, distinct).where(counts).select("engineid", "uid", "iid").distinct()
+    trained_on = ", ".join(f"IF({action}_value IS NULL, 'rate', '{action}')" for action in STANDARD_VALUES)
+    counted = F.expr(f"IF(size(seen_actions) > 0, seen_actions, array('rate', {trained_on}))")
+    engines = engines.withColumn("counted", counted)
+    # Only actions that some engine names are gathered, which bounds each pair's set.
+    named = actions.join(engines.selectExpr("explode(counted) AS action"), "action", "left_semi")
+    history = named.groupBy("appid", "uid", "iid").agg(F.expr("collect_set(action) AS done"))
+    covered = _for_each_engine(history, engines, users, items)
+    return covered.where("arrays_overlap(done, counted)").select("engineid", "uid", "iid")
 
 
 @dataclass(frozen=True)

@@ -19,16 +19,20 @@ def two_hop_pool_sizes(ratings: DataFrame, sketch_bits: int = SKETCH_BITS) -> Da
     held = ratings.select("appid", "uid", "iid")
     # Sketches skip the empty string, which is a valid id.
     of_users = held.groupBy("uid", "appid").agg(F.hll_sketch_agg(F.xxhash64("iid"), sketch_bits).alias("sketch"))
-    of_items = join_summary(held, of_users, ["appid", "uid"]).groupBy("iid", "appid").agg(F.hll_union_agg("sketch").alias("sketch"))
-    pools = join_summary(held, of_items, ["appid", "iid"]).groupBy("uid", "appid").agg(
-        F.expr("count(*) AS own_items"), F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)), count(*)) AS pool_size")
+    holders = join_summary(held, of_users, ["appid", "uid"])
+    of_items = holders.groupBy("iid", "appid").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    reached = join_summary(held, of_items, ["appid", "iid"])
+    pools = reached.groupBy("uid", "appid").agg(
+        F.expr("count(*) AS own_items"),
+        F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)), count(*)) AS pool_size"),
     )
     return pools.select("appid", "uid", "own_items", "pool_size")
 
 
 def open_candidate_counts(users: DataFrame, eligible: DataFrame, seen: DataFrame) -> DataFrame:
-    """Per user: the ``eligible`` items of their app, how many of them they have ``seen``, and the ``candidates`` left."""
+    """Per user: their app's ``eligible`` items, how many of those they have ``seen``, and the ``candidates`` left."""
     offered = eligible.groupBy("appid").agg(F.expr("count(*) AS eligible"))
     used_up = restrict_actions(seen, eligible).groupBy("appid", "uid").agg(F.expr("count(*) AS seen"))
-    counted = join_summary(users.select("appid", "uid"), offered, ["appid"], "left").join(used_up, ["appid", "uid"], "left")
+    everyone = join_summary(users.select("appid", "uid"), offered, ["appid"], "left")
+    counted = everyone.join(used_up, ["appid", "uid"], "left")
     return counted.fillna({"eligible": 0, "seen": 0}).withColumn("candidates", F.expr("eligible - seen"))

@@ -27,7 +27,8 @@ def iteration_grid(results: DataFrame) -> DataFrame:
     cells = join_summary(algorithms, scores.select("evalid", "metricid").distinct(), ["evalid"])
     slots = count_up(cells.withColumn("slots", F.expr("greatest(iterations, 1)")), "slots", "iteration")
     filled = slots.join(scores.select(*_CELL, "iteration", "score"), [*_CELL, "iteration"], "left")
-    return filled.selectExpr(*_CELL, "iterations", "int(iteration) AS iteration", "IF(iterations > 0, score, NULL) AS score")
+    score = "IF(iterations > 0, score, NULL) AS score"
+    return filled.selectExpr(*_CELL, "iterations", "int(iteration) AS iteration", score)
 
 
 def evaluation_means(grid: DataFrame) -> DataFrame:
@@ -42,12 +43,13 @@ def rank_trials(results: DataFrame) -> DataFrame:
     trial = ["tuneid", "tune_loop", "paramset"]
     scores = results.where("tuneid IS NOT NULL").fillna({"tune_loop": 0, "paramset": 0})
     runs = scores.groupBy("tuneid").agg(F.count_distinct("evalid").alias("evaluations"))
-    splitsets = ("validation", "test")
-    sums = [F.expr(f"{of}(score) FILTER (WHERE splitset = '{s}') AS {s}_{of}") for s in splitsets for of in ("sum", "count")]
-    means = [
-        F.expr(f"IF(count({s}_sum) = evaluations, sum({s}_sum) / sum({s}_count), NULL) AS {s}_score") for s in splitsets
-    ]
+    sums, means = [], []
+    for name in ("validation", "test"):
+        sums += [F.expr(f"{of}(score) FILTER (WHERE splitset = '{name}') AS {name}_{of}") for of in ("sum", "count")]
+        mean = f"sum({name}_sum) / sum({name}_count)"
+        means.append(F.expr(f"IF(count({name}_sum) = evaluations, {mean}, NULL) AS {name}_score"))
     per_evaluation = join_summary(scores.groupBy(*trial, "evalid").agg(*sums), runs, ["tuneid"])
     trials = per_evaluation.groupBy(*trial, "evaluations").agg(*means)
     order = [rounded(F.col("validation_score")).desc_nulls_last(), "tune_loop", "paramset"]
-    return with_position(trials, "tuneid", order).selectExpr(*trial, "validation_score", "test_score", "int(position) AS rank")
+    placed = with_position(trials, "tuneid", order)
+    return placed.selectExpr(*trial, "validation_score", "test_score", "int(position) AS rank")

@@ -1,6 +1,6 @@
 """Whole jobs, each a function of ``(spark, data_dir, out_dir=None, **settings)``.
 
 A job reads the input tables in ``data_dir``, writes its tables to the warehouse in ``out_dir`` (a fresh
-folder under ``spark.checkpoint.dir`` by default) and returns its main result. It never changes its input.
+folder under ``spark.checkpoint.dir`` by default) and returns its main result.
 Beside each module, ``<module>_sql`` states in plain DuckDB SQL what its jobs return; the tests compare the two.
 """

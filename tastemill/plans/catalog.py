@@ -11,14 +11,13 @@ from tastemill.defaults import AS_OF
 from tastemill.functions.catalog import available_for_listing, available_for_serving, available_for_training
 from tastemill.operators import entities, nearby
 from tastemill.operators.ratings import engine_items
-from tastemill.plans.ingestion import BY_APP, STORED_TABLES
 from tastemill.session import run_together
-from tastemill.sources.appdata import AppData
-from tastemill.sources.warehouse import Warehouse
+from tastemill.sources.appdata import STORED_TABLES, AppData
+from tastemill.sources.warehouse import BY_APP, Warehouse
 
 
 def _stored_tables(data: AppData) -> dict[str, DataFrame]:
-    return {name: data.read(name) for name in STORED_TABLES.values()}
+    return {name: data.read_whole(name) for name in STORED_TABLES.values()}
 
 
 def app_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +34,11 @@ def purge_deleted_apps(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Publish the three stored tables without the rows of deleted apps, and report the row counts."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
     stored = _stored_tables(data)
-    writes = (partial(out.table(name, BY_APP).replace, entities.keep_live_apps(rows, data.apps)) for name, rows in stored.items())
-    purged = dict(zip(stored, run_together(spark, writes)))
+
+    def purge(name: str) -> DataFrame:
+        return out.table(name, BY_APP).replace(entities.keep_live_apps(stored[name], data.apps))
+
+    purged = dict(zip(stored, run_together(spark, (partial(purge, name) for name in stored))))
     before = entities.rows_per_app(stored).withColumnRenamed("count", "rows_before")
     compared = before.join(entities.rows_per_app(purged), ["table_name", "appid"], "left")
     return compared.selectExpr("table_name", "appid", "rows_before", "coalesce(count, 0) AS rows_after")

@@ -60,7 +60,8 @@ FETCHED_ACTIONS = """
     FROM rec_requests JOIN engines USING (engineid) JOIN user_actions USING (appid, uid) WHERE iid IN iids"""
 
 NEWEST_NAMED_ITEMS = f"""
-    SELECT request_id, (row_number() OVER (PARTITION BY request_id ORDER BY starttime DESC NULLS LAST, iid))::INT AS rank,
+    SELECT request_id,
+        (row_number() OVER (PARTITION BY request_id ORDER BY starttime DESC NULLS LAST, iid))::INT AS rank,
         iid, starttime
     FROM (SELECT DISTINCT request_id, engineid, unnest(iids) AS iid FROM rec_requests)
         JOIN engines USING (engineid) JOIN ({STORED_ITEMS}) USING (appid, iid)"""
@@ -70,5 +71,6 @@ FLAT_ATTRIBUTES = """
         attributes['colour'] AS ca_colour, attributes['description'] AS ca_description,
         IF(len(others) > 0, map_from_entries(others), NULL) AS other_attributes
     FROM (
-        SELECT *, [e FOR e IN map_entries(attributes) IF e.key NOT IN ('title', 'brand', 'colour', 'description')] AS others
+        SELECT *,
+            [e FOR e IN map_entries(attributes) IF e.key NOT IN ('title', 'brand', 'colour', 'description')] AS others
         FROM catalog_items)"""

@@ -15,7 +15,8 @@ def feature_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None =
     """List the item types that each engine can use as features; ``engines_without_features`` have none."""
     data = AppData(spark, data_dir)
     vocabulary = content.engine_vocabulary(data.engines, data.items)
-    lacking = data.engines.select("engineid", "appid", "itypes").join(vocabulary.where("position = 1"), "engineid", "left_anti")
+    engines = data.engines.select("engineid", "appid", "itypes")
+    lacking = engines.join(vocabulary.where("position = 1"), "engineid", "left_anti")
     Warehouse(spark, out_dir).table("engines_without_features").replace(lacking)
     return vocabulary
 

@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from tastemill.defaults import LIST_LENGTH
 from tastemill.operators import models
 from tastemill.operators.ratings import app_ratings, app_seen
-from tastemill.plans.ingestion import BY_APP
 from tastemill.session import run_together
 from tastemill.sources import documents, learnerfiles, textfiles
 from tastemill.sources.appdata import AppData
 from tastemill.sources.livemodels import LiveModels
 from tastemill.sources.textfiles import Sifted
-from tastemill.sources.warehouse import Table, Warehouse
+from tastemill.sources.warehouse import BY_APP, Table, Warehouse
 
 
 def _store(result: Sifted, table: Table, quarantine: Table) -> DataFrame:
-    return run_together(table.spark, [partial(table.replace, result.rows), partial(quarantine.replace, result.rejects)])[0]
+    writes = [partial(table.replace, result.rows), partial(quarantine.replace, result.rejects)]
+    return run_together(table.spark, writes)[0]
 
 
 def load_tab_separated(lines: DataFrame, out: Warehouse, kind: str) -> DataFrame:
@@ -33,7 +33,8 @@ def load_tab_separated(lines: DataFrame, out: Warehouse, kind: str) -> DataFrame
 
 def load_item_documents(lines: DataFrame, out: Warehouse) -> DataFrame:
     """Load a dump of item documents into ``loaded_item_documents`` and ``bad_item_documents``."""
-    return _store(documents.parse_items(lines), out.table("loaded_item_documents", BY_APP), out.table("bad_item_documents"))
+    parsed = documents.parse_items(lines)
+    return _store(parsed, out.table("loaded_item_documents", BY_APP), out.table("bad_item_documents"))
 
 
 def migrate_legacy_actions(lines: DataFrame, out: Warehouse) -> DataFrame:
@@ -93,7 +94,8 @@ def export_appdata(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     tables = {"users.tsv": data.users, "items.tsv": data.items, "actions.tsv": data.actions}
     formatted = [textfiles.format_lines(rows, file_name) for file_name, rows in tables.items()]
     everything = Sifted(*(reduce(DataFrame.union, parts) for parts in zip(*formatted)))
-    return _store(everything, out.table("exported_appdata", ("appid", "file_name"), "text"), out.table("unexportable_rows"))
+    export = out.table("exported_appdata", ("appid", "file_name"), "text")
+    return _store(everything, export, out.table("unexportable_rows"))
 
 
 def export_model(
@@ -114,31 +116,28 @@ def prepare_learner_input(spark: SparkSession, data_dir: str, out_dir: str | Non
     Writes ``users_index``, ``items_index``, and ``indexed_ratings`` and ``indexed_seen`` in those indexes.
     """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    users, items = run_together(
-        spark,
-        [
-            lambda: out.table("users_index").replace(models.index_ids(data.users.select("appid", "uid"), "uid")),
-            lambda: out.table("items_index").replace(models.index_ids(data.items.select("appid", "iid", "itypes"), "iid")),
-        ],
-    )
-
-    def write_indexed(name: str, pairs: DataFrame) -> DataFrame:
-        indexed = pairs.join(users.selectExpr("appid", "uid", "idx AS user_idx"), ["appid", "uid"])
-        indexed = indexed.join(items.selectExpr("appid", "iid", "idx AS item_idx"), ["appid", "iid"])
-        return out.table(name).replace(indexed.select("appid", "user_idx", "item_idx", *pairs.columns[3:]))
-
-    ratings, _ = run_together(
-        spark,
-        [
-            partial(write_indexed, "indexed_ratings", app_ratings(data.users, data.items, data.actions)),
-            partial(write_indexed, "indexed_seen", app_seen(data.actions)),
-        ],
-    )
-
-    def counted(index: DataFrame, side: str, id_column: str) -> DataFrame:
-        counts = ratings.groupBy("appid", F.col(f"{side}_idx").alias("idx")).count()
-        return index.join(counts, ["appid", "idx"], "left").selectExpr(
-            "appid", f"'{side}' AS side", f"{id_column} AS entity_id", "idx", "coalesce(count, 0) AS ratings"
-        )
-
-    return counted(users, "user", "uid").union(counted(items, "item", "iid"))
+
+    def write_index(side: str, entities: DataFrame, id_column: str) -> DataFrame:
+        index = out.table(f"{side}s_index").replace(models.index_ids(entities, id_column))
+        return index.selectExpr("appid", id_column, f"idx AS {side}_idx")
+
+    def write_indexed(name: str, pairs: DataFrame, *values: str) -> DataFrame:
+        indexed = pairs.join(users, ["appid", "uid"]).join(items, ["appid", "iid"])
+        return out.table(name).replace(indexed.select("appid", "user_idx", "item_idx", *values))
+
+    def count_ratings(side: str, index: DataFrame) -> DataFrame:
+        key = ["appid", f"{side}_idx"]
+        counted = index.join(ratings.groupBy(key).count(), key, "left").toDF("appid", "idx", "entity_id", "count")
+        return counted.selectExpr("appid", f"'{side}' AS side", "entity_id", "idx", "coalesce(count, 0) AS ratings")
+
+    indexes = [
+        partial(write_index, "user", data.users.select("appid", "uid"), "uid"),
+        partial(write_index, "item", data.items.select("appid", "iid", "itypes"), "iid"),
+    ]
+    users, items = run_together(spark, indexes)
+    matrices = [
+        partial(write_indexed, "indexed_ratings", app_ratings(data.users, data.items, data.actions), "rating"),
+        partial(write_indexed, "indexed_seen", app_seen(data.actions)),
+    ]
+    ratings, _ = run_together(spark, matrices)
+    return count_ratings("user", users).union(count_ratings("item", items))

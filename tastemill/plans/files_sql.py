@@ -16,17 +16,19 @@ def _lines(file_name: str, table: str, fields: list[str], texts: str, condition:
 
 _TYPES = "coalesce(array_to_string(itypes, ','), '')"
 _ITEM_FIELDS = ["iid", _TYPES, "appid", _millis("starttime"), _millis("ct"), _millis("endtime"), "inactive"]
+_ACTION_FIELDS = ["action", "uid", "iid", _millis("t"), "v", "appid"]
 
 EXPORTED_LINES = " UNION ALL ".join(
     [
         _lines("users.tsv", "app_users", ["uid", "appid", _millis("ct")], "[uid]"),
         _lines("items.tsv", "catalog_items", _ITEM_FIELDS, "[iid] || itypes", "[x FOR x IN itypes IF ',' IN x] = []"),
-        _lines("actions.tsv", "user_actions", ["action", "uid", "iid", _millis("t"), "v", "appid"], "[action, uid, iid]"),
+        _lines("actions.tsv", "user_actions", _ACTION_FIELDS, "[action, uid, iid]"),
     ]
 )
 
 PACKED_MODELS = f"""
-    SELECT engineid, subject, list(iid ORDER BY score DESC, iid) AS iids, list(score ORDER BY score DESC, iid) AS scores,
+    SELECT engineid, subject, list(iid ORDER BY score DESC, iid) AS iids,
+        list(score ORDER BY score DESC, iid) AS scores,
         string_agg('[' || {_TYPES} || ']', ',' ORDER BY score DESC, iid) AS itypes_text
     FROM stored_scores WHERE isfinite(score) GROUP BY ALL"""
 

@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from tastemill.operators import entities, ingest, pixel
 from tastemill.operators.ranking import latest_per_key
+from tastemill.operators.skew import on_all_cores
 from tastemill.session import run_together
-from tastemill.sources.appdata import AppData
+from tastemill.sources.appdata import STORED_TABLES, AppData
 from tastemill.sources.scratch import stage
-from tastemill.sources.warehouse import Warehouse
-
-BY_APP = ("appid",)
-STORED_TABLES = {"users": "app_users", "items": "catalog_items", "actions": "user_actions"}
+from tastemill.sources.warehouse import BY_APP, Warehouse
 
 
 def _ingest(data: AppData, out: Warehouse, resource: str) -> DataFrame:
     """Append the calls on one resource that the warehouse lacks: to its records, or to its quarantine."""
     checked = ingest.check_calls(data.calls, data.apps, [resource])
+    accepted, refused = ingest.RECORDS[resource](checked), ingest.refused_calls(checked)
     writes = [
-        partial(out.table(f"submitted_{resource}", BY_APP).append_missing, ingest.RECORDS[resource](checked), "call_id"),
-        partial(out.table(f"refused_{resource}").append_missing, ingest.refused_calls(checked), "call_id"),
+        partial(out.table(f"submitted_{resource}", BY_APP).append_missing, accepted, "call_id"),
+        partial(out.table(f"refused_{resource}").append_missing, refused, "call_id"),
     ]
     return run_together(data.spark, writes)[0]
 
@@ -54,7 +53,7 @@ def ingest_pixel_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns one row per hit that says whether it was accepted and, if so, what it carried.
     """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    checked = stage(pixel.check_hits(data.hits, data.apps))
+    checked = stage(pixel.check_hits(on_all_cores(data.hits), data.apps))
 
     def accept(resource: str) -> DataFrame:
         records = out.table(f"pixel_{resource}", BY_APP).replace(ingest.RECORDS[resource](checked, "hit_id"))
@@ -71,7 +70,8 @@ def ingest_pixel_log(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def _sync(data: AppData, out: Warehouse, resource: str) -> DataFrame:
     name = STORED_TABLES[resource]
     latest = stage(entities.last_changes(entities.entity_changes(data.calls, data.apps, resource), resource))
-    return out.table(name, BY_APP).replace(entities.upsert_entities(data.read(name), latest, entities.entity_key(resource)))
+    merged = entities.upsert_entities(data.read(name), latest, entities.entity_key(resource))
+    return out.table(name, BY_APP).replace(merged)
 
 
 def sync_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,10 +85,12 @@ def sync_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def sync_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish ``user_actions``: the stored actions plus those accepted from the calls."""
-    data = AppData(spark, data_dir)
-    accepted = ingest.action_records(ingest.check_calls(data.calls, data.apps, ["actions"])).drop("call_id")
-    return Warehouse(spark, out_dir).table("user_actions", BY_APP).replace(data.actions.unionByName(accepted))
+    """Publish ``user_actions``: the stored actions plus the accepted calls, each of which is added only once."""
+    data, table = AppData(spark, data_dir), Warehouse(spark, out_dir).table("user_actions", BY_APP)
+    actions = ingest.action_records(ingest.check_calls(data.calls, data.apps, ["actions"]))
+    if table.exists() and "call_id" in table.read().columns:
+        return table.append_missing(actions, "call_id").drop("call_id")
+    return table.replace(actions.unionByName(data.actions, allowMissingColumns=True)).drop("call_id")
 
 
 def _update_known(data: AppData, out: Warehouse, resource: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """What the ingestion jobs return, in DuckDB SQL."""
 
+_FIELDS = ("uid", "iid", "itypes", "latlng", "inactive", "price", "profit", "startT", "endT", "action", "rate", "t")
 _NUMBER = r"-?[0-9]+(\.[0-9]*)?"
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -22,10 +23,7 @@ def _time(text: str) -> str:
 
 def _checked(submissions: str) -> str:
     """Each submission with its parsed fields and its ``faults``."""
-    given = ", ".join(
-        f"nullif(form['{name}'], '') AS f_{name}"
-        for name in ("uid", "iid", "itypes", "latlng", "inactive", "price", "profit", "startT", "endT", "action", "rate", "t")
-    )
+    given = ", ".join(f"nullif(form['{name}'], '') AS f_{name}" for name in _FIELDS)
     return f"""
     WITH given AS (
         SELECT s.*, appid, coalesce(timezone, 'UTC') AS zone, {given}
@@ -43,7 +41,8 @@ def _checked(submissions: str) -> str:
         IF(appid IS NULL, 'appkey', NULL),
         IF(resource != 'items' AND replace(coalesce(uid, ''), ' ', '') = '', 'uid', NULL),
         IF(resource != 'users' AND replace(coalesce(iid, ''), ' ', '') = '', 'iid', NULL),
-        IF(resource = 'items' AND (itypes IS NULL OR list_contains(itypes, '') OR contains(f_itypes, chr(9))), 'itypes', NULL),
+        IF(resource = 'items' AND (itypes IS NULL OR list_contains(itypes, '') OR contains(f_itypes, chr(9))),
+           'itypes', NULL),
         IF(f_latlng IS NOT NULL AND (latlng.lat >= -90 AND latlng.lat < 90
            AND latlng.lng >= -180 AND latlng.lng < 180) IS NOT TRUE, 'latlng', NULL),
         IF(resource != 'actions' AND f_inactive NOT IN ('true', 'false'), 'inactive', NULL),
@@ -66,7 +65,8 @@ def _attributes(*reserved: str) -> str:
 
 def _users(checked: str, source_id: str) -> str:
     return f"""
-    SELECT {source_id}, appid, uid, ct, latlng, f_inactive = 'true' AS inactive, {_attributes("uid", "latlng", "inactive")}
+    SELECT {source_id}, appid, uid, ct, latlng, f_inactive = 'true' AS inactive,
+        {_attributes("uid", "latlng", "inactive")}
     FROM ({checked}) WHERE resource = 'users' AND faults = []"""
 
 
@@ -112,7 +112,8 @@ _HITS = _checked(rf"""
             IF(action != '', 'actions', nullif(regexp_extract(path, '^/p/(users|items)\.[^/.]+$', 1), '')) AS resource
         FROM pixel_hits
     ), pairs AS (
-        SELECT hit_id, unnest(string_split(query, '&')) AS pair, generate_subscripts(string_split(query, '&'), 1) AS place
+        SELECT hit_id, unnest(string_split(query, '&')) AS pair,
+            generate_subscripts(string_split(query, '&'), 1) AS place
         FROM hits WHERE NOT contains(regexp_replace(query, '%[0-9A-Fa-f]{{2}}', '', 'g'), '%')
     ), entries AS (
         SELECT hit_id, name, arg_min(value, place) AS value FROM (

@@ -24,7 +24,8 @@ RETRAINED_SCORES = f"""
         UNION ALL SELECT appid, iid, simiid, score
         FROM ({correlated_item_lists(_rated_for("similar_items"), "FROM offered")})
     )
-    SELECT appid AS engineid, subject, iid, score, itypes, true AS retrained FROM trained JOIN offered USING (appid, iid)
+    SELECT appid AS engineid, subject, iid, score, itypes, true AS retrained
+    FROM trained JOIN offered USING (appid, iid)
     UNION ALL SELECT engineid, subject, iid, score, itypes, false FROM stored_scores ANTI JOIN due USING (engineid)"""
 
 MERGED_LISTS = best(

@@ -20,7 +20,7 @@ _LIST_COLUMNS = {"itemrec": ("uid", "iid"), "itemsim": ("iid", "simiid")}
 
 def _held_out(data: AppData, test_from: datetime, kind: str | None = None) -> DataFrame:
     engines = data.engines if kind is None else data.engines.where(F.col("kind") == kind)
-    return data.actions.where(F.col("t") >= test_from).join(engines.select("engineid", "appid", "kind", "goal"), "appid")
+    return data.actions.where(F.col("t") >= test_from).join(engines.select("engineid", "appid", "goal"), "appid")
 
 
 def _relevant(data: AppData, test_from: datetime, kind: str) -> DataFrame:
@@ -29,13 +29,14 @@ def _relevant(data: AppData, test_from: datetime, kind: str) -> DataFrame:
 
 def _lists(data: AppData, out: Warehouse, kind: str, k: int) -> DataFrame:
     model = LiveModels(out).read(data.scores).join(data.engines.where(F.col("kind") == kind), "engineid", "left_semi")
-    return stored_lists(model, k).select("engineid", "subject", "iid", "rank").toDF("engineid", *_LIST_COLUMNS[kind], "rank")
+    subject, item = _LIST_COLUMNS[kind]
+    return stored_lists(model, k).selectExpr("engineid", f"subject AS {subject}", f"iid AS {item}", "rank")
 
 
 def relevant_items(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, test_from: datetime = TEST_FROM
 ) -> DataFrame:
-    """Write each engine's ground truth: ``relevant_items`` by user and, for item similarity, ``relevant_users`` by item."""
+    """Write each engine's ground truth: ``relevant_items`` by user and, for ``itemsim``, ``relevant_users`` by item."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
     by_user = metrics.relevant_pairs(_held_out(data, test_from), F.col("goal"), _ENGINE)
     by_item = _relevant(data, test_from, "itemsim").select("engineid", "iid", "uid", "actions")
@@ -101,5 +102,6 @@ def ismap_at_k_ap(
 ) -> DataFrame:
     """Write ``ismap_ap_scores``: each item's list judged by just the users who met the goal on that item."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    scores = metrics.similar_list_precision(_lists(data, out, "itemsim", k), _relevant(data, test_from, "itemsim"), _ENGINE)
+    relevant = _relevant(data, test_from, "itemsim")
+    scores = metrics.similar_list_precision(_lists(data, out, "itemsim", k), relevant, _ENGINE)
     return out.table("ismap_ap_scores").replace(scores)

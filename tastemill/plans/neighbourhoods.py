@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.defaults import AS_OF, LIST_LENGTH, SEED
 from tastemill.functions.measures import MEASURES
-from tastemill.operators import neighbourhoods, pairs
+from tastemill.operators import neighbourhoods
 from tastemill.plans.training_run import TrainingRun
 
 
@@ -52,8 +52,7 @@ def train_similar_log_likelihood(
 ) -> DataFrame:
     """Publish each item's most similar items by log-likelihood, which needs no rating values, or another measure."""
     run = TrainingRun(spark, data_dir, out_dir, at)
-    similarities = pairs.similarities(run.data.ratings, pairs.ITEMS, MEASURES[measure])
-    return run.publish(f"similar_{measure}", neighbourhoods.similar_items(run.data, similarities, n))
+    return run.publish(f"similar_{measure}", neighbourhoods.similar_items(run.data, MEASURES[measure], n))
 
 
 def train_similar_fresh(
@@ -69,8 +68,8 @@ def train_similar_fresh(
 ) -> DataFrame:
     """Publish similar items that favour new arrivals: scores decay with age before the lists are cut."""
     run = TrainingRun(spark, data_dir, out_dir, at)
-    similarities = pairs.similarities(run.data.ratings, pairs.ITEMS, MEASURES[measure])
-    return run.publish("similar_fresh", neighbourhoods.similar_items(run.data, similarities, n, freshness, unit_seconds))
+    lists = neighbourhoods.similar_items(run.data, MEASURES[measure], n, None, freshness, unit_seconds)
+    return run.publish("similar_fresh", lists)
 
 
 def train_item_knn(
@@ -86,8 +85,9 @@ def train_item_knn(
 ) -> DataFrame:
     """Publish ratings predicted from each user's ``k`` nearest rated items, and the ``item_neighbours`` used."""
     run = TrainingRun(spark, data_dir, out_dir, at)
-    neighbours = neighbourhoods.item_neighbours(run.data.ratings, MEASURES[measure], precomputed, include_self=True)
-    return run.publish("item_knn", neighbourhoods.item_knn(run.data, run.out.table("item_neighbours").replace(neighbours), n, k))
+    found = neighbourhoods.item_neighbours(run.data.ratings, MEASURES[measure], precomputed, include_self=True)
+    neighbours = run.out.table("item_neighbours").replace(found)
+    return run.publish("item_knn", neighbourhoods.item_knn(run.data, neighbours, n, k))
 
 
 def train_item_knn_boolean(
@@ -105,7 +105,8 @@ def train_item_knn_boolean(
     run = TrainingRun(spark, data_dir, out_dir, at)
     found = neighbourhoods.item_neighbours(run.data.ratings, MEASURES[measure], precomputed)
     neighbours = run.out.table("other_item_neighbours").replace(found)
-    return run.publish("item_knn_boolean", neighbourhoods.item_knn(run.data, neighbours, n, k, boolean=True, unseen_only=True))
+    lists = neighbourhoods.item_knn(run.data, neighbours, n, k, boolean=True, unseen_only=True)
+    return run.publish("item_knn_boolean", lists)
 
 
 def train_user_knn(
@@ -139,7 +140,9 @@ def train_user_knn_sampled(
 ) -> DataFrame:
     """As `train_user_knn` for all users, but cheaper: neighbours are sought among a random share of them."""
     run = TrainingRun(spark, data_dir, out_dir, at)
-    neighbours = neighbourhoods.user_neighbours(run.data.ratings, MEASURES[measure], k, sampling_rate=sampling_rate, seed=seed)
+    neighbours = neighbourhoods.user_neighbours(
+        run.data.ratings, MEASURES[measure], k, sampling_rate=sampling_rate, seed=seed
+    )
     return run.publish("user_knn_sampled", neighbourhoods.user_knn(run.data, neighbours, n))
 
 

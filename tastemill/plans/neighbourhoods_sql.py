@@ -90,7 +90,8 @@ def mean_vote_lists(votes: str) -> str:
 def _summed_vote_lists(votes: str) -> str:
     scores = f"""
     SELECT appid, uid, iid, round(sum(s), 9) AS score
-    FROM ({votes}) SEMI JOIN ({ELIGIBLE}) USING (appid, iid) ANTI JOIN ({RATINGS}) USING (appid, uid, iid) GROUP BY ALL"""
+    FROM ({votes}) SEMI JOIN ({ELIGIBLE}) USING (appid, iid) ANTI JOIN ({RATINGS}) USING (appid, uid, iid)
+    GROUP BY ALL"""
     return best(scores, "appid, uid")
 
 

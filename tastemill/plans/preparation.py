@@ -16,7 +16,8 @@ def prepare_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write ``engine_ratings``, one rating per engine, user and item, and the ``engine_items`` they are about."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
     rated = ratings.engine_ratings(data.engines, data.users, data.items, data.actions)
-    selected = ratings.engine_items(data.engines, data.items).select("engineid", "iid", "itypes", "starttime", "endtime", "inactive")
+    items = data.items.select("appid", "iid", "itypes", "starttime", "endtime", "inactive")
+    selected = ratings.engine_items(data.engines, items)
     writes = [partial(out.table("engine_ratings").replace, rated), partial(out.table("engine_items").replace, selected)]
     return run_together(spark, writes)[0]
 
@@ -30,4 +31,5 @@ def seen_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_counts(spark: SparkSession, data_dir: str, *, at: datetime = AS_OF) -> DataFrame:
     """Count the eligible items that each user hasn't seen, to find those for whom unseen-only lists run dry."""
     data = AppData(spark, data_dir)
-    return reach.open_candidate_counts(data.users, ratings.eligible_items(data.items, at), ratings.app_seen(data.actions))
+    eligible = ratings.eligible_items(data.items, at)
+    return reach.open_candidate_counts(data.users, eligible, ratings.app_seen(data.actions))

@@ -36,7 +36,9 @@ def ratings(actions: str = "user_actions", users: str = "app_users", items: str
 
 RATINGS = ratings()
 ELIGIBLE = eligible()
-SEEN = "SELECT DISTINCT appid, uid, iid FROM user_actions WHERE action IN ('rate', 'like', 'dislike', 'view', 'conversion')"
+SEEN = """
+    SELECT DISTINCT appid, uid, iid FROM user_actions
+    WHERE action IN ('rate', 'like', 'dislike', 'view', 'conversion')"""
 
 _ENGINE_ACTIONS = f"""
     SELECT engineid, uid, iid, action, t, conflict_policy, seen_actions,

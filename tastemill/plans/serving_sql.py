@@ -6,7 +6,8 @@ from tastemill.plans.preparation_sql import TEST_FROM, best, has_wanted_type
 _SETTINGS = "SELECT engineid, appid, kind, freshness, freshness_unit, serendipity, dedup_attribute FROM engines"
 
 _AGE = "greatest((epoch_us(received) - epoch_us(starttime)) // 1000000 // freshness_unit, 0)"
-_FRESH_SCORE = f"IF(freshness BETWEEN 1 AND 10 AND freshness_unit > 0, score * exp(-({_AGE} // (11 - freshness))), score)"
+_DECAY = f"exp(-({_AGE} // (11 - freshness)))"
+_FRESH_SCORE = f"IF(freshness BETWEEN 1 AND 10 AND freshness_unit > 0, score * {_DECAY}, score)"
 
 
 def _requests(kind: str, requests: str = "rec_requests") -> str:
@@ -41,6 +42,12 @@ def recommendations(model: str = "stored_scores", items: str = "FROM catalog_ite
 RECOMMENDATIONS = recommendations()
 SERENDIPITY_POOLS = recommendations(n="n * (1 + IF(serendipity BETWEEN 1 AND 10, serendipity, 0))")
 
+_LOOKUPS = f"""
+    SELECT *, IF(kind = 'itemsim', IF(len(iids) = 1, iids[1], NULL), uid) AS subject
+    FROM rec_requests JOIN ({_SETTINGS}) USING (engineid) WHERE n BETWEEN 0 AND 100"""
+
+STORED_LISTS = f"SELECT request_id, rank, iid, score FROM ({best(_lists(_LOOKUPS), 'request_id', n='n OR n = 0')})"
+
 _SEEDS = f"SELECT *, unnest(iids) AS subject, generate_subscripts(iids, 1) AS place FROM ({_requests('itemsim')})"
 
 SIMILAR_ITEM_ANSWERS = _answers(f"""
@@ -73,7 +80,8 @@ ALL_ANSWERS = f"""
 ANSWER_ATTRIBUTES = f"""
     SELECT request_id, rank, attribute, iid, attributes[attribute] AS value
     FROM ({ALL_ANSWERS})
-        JOIN (SELECT DISTINCT request_id, engineid, unnest(attributes) AS attribute FROM rec_requests) USING (request_id)
+        JOIN (SELECT DISTINCT request_id, engineid, unnest(attributes) AS attribute FROM rec_requests)
+        USING (request_id)
         JOIN engines USING (engineid) LEFT JOIN catalog_items USING (appid, iid)"""
 
 _PLAIN_REQUESTS = f"""

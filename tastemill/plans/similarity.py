@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tastemill.defaults import AS_OF
 from tastemill.functions import measures
 from tastemill.operators import pairs, reach
-from tastemill.operators.neighbourhoods import SUPPORT, supported_item_sums
+from tastemill.operators.neighbourhoods import PRIOR_COUNT, SUPPORT
 from tastemill.operators.pairs import ITEMS, PAIR, USERS
 from tastemill.operators.ranking import latest_per_key
 from tastemill.operators.ratings import app_ratings
@@ -27,7 +27,7 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_pair_stats(spark: SparkSession, data_dir: str, *, support: tuple[int, int] = SUPPORT) -> DataFrame:
     """Sum the co-ratings of every pair of supported items; each similarity measure follows from these sums."""
     ratings = _ratings(spark, data_dir)
-    return ITEMS.named(pairs.with_raters(supported_item_sums(ratings, support=support), ratings, ITEMS))
+    return ITEMS.named(pairs.with_raters(pairs.CoRatings(ratings, ITEMS, support).sums(), ratings, ITEMS))
 
 
 def stored_pair_sums(out: Warehouse) -> KeyedTable:
@@ -54,8 +54,9 @@ def refresh_pair_stats(
 
     def fill() -> None:
         if not sums.table.exists():
-            early = summed_ratings(0).replace(app_ratings(data.users, data.items, data.actions.where(F.col("t") < since)))
-            sums.table.replace(pairs.pair_sums(early, ITEMS).withColumn("generation", F.lit(0)))
+            early_actions = data.actions.where(F.col("t") < since)
+            early = summed_ratings(0).replace(app_ratings(data.users, data.items, early_actions))
+            sums.table.replace(pairs.CoRatings(early, ITEMS).sums().withColumn("generation", F.lit(0)))
 
     prepare = partial(summed_ratings(stored + 1).replace, app_ratings(data.users, data.items, data.actions))
     current, _ = run_together(spark, [prepare, fill])
@@ -94,6 +95,13 @@ def item_sim_log_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return _item_table(spark, data_dir, measures.LOG_LIKELIHOOD)
 
 
+def item_sim_regularized(
+    spark: SparkSession, data_dir: str, *, measure: str = "pearson", prior_count: float = PRIOR_COUNT, prior: float = 0
+) -> DataFrame:
+    """Compare items by a measure that is pulled toward ``prior`` where few users rated both."""
+    return _item_table(spark, data_dir, measures.MEASURES[measure].or_zero().regularized(prior_count, prior))
+
+
 def item_sim_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate items, both plainly and weighted by the share of the app's users who rated both."""
     pearson = measures.PEARSON.or_zero()

@@ -22,7 +22,8 @@ def pair_sums(rated: str = RATINGS, entity: str = "iid", compare: str = "<") ->
 
 
 def _g_term(observed: str, row: str, column: str) -> str:
-    return f"CASE WHEN {observed} > 0 THEN ({observed}) * ln(({observed}) / (({row}) * ({column}) / population)) ELSE 0 END"
+    expected = f"({row}) * ({column}) / population"
+    return f"CASE WHEN {observed} > 0 THEN ({observed}) * ln(({observed}) / ({expected})) ELSE 0 END"
 
 
 SUPPORTED = "raters_a BETWEEN 3 AND 10000 AND raters_b BETWEEN 3 AND 10000"
@@ -45,6 +46,7 @@ ITEM_JACCARD = _item_table(JACCARD)
 ITEM_EUCLIDEAN = _item_table("1 / (1 + sqrt((sum_xx - 2 * sum_xy + sum_yy) / n))")
 ITEM_CITY_BLOCK = _item_table("1 / (1 + raters_a + raters_b - 2 * n)")
 ITEM_LOG_LIKELIHOOD = _item_table(LOG_LIKELIHOOD)
+ITEM_SHRUNK_CORRELATION = _item_table(f"coalesce({PEARSON}, 0) * n / (n + 10)")
 
 ITEM_WEIGHTED_CORRELATION = f"""
     SELECT appid, iid_a, iid_b, n, pearson, IF(pearson >= 0, 1 - c * (1 - pearson), -1 + c * (1 + pearson)) AS score

@@ -1,61 +1,70 @@
 """Jobs that follow an input table as a stream.
 
-Each runs until the input that is there is used up and returns its table; with ``every``, a trigger
-interval, it keeps running. Started again on the same ``out_dir``, it resumes where it stopped.
-``files_per_batch`` bounds the size of a micro-batch.
+Each runs until the input that is there is used up and returns its table. Started again on the same
+``out_dir``, it resumes where it stopped. All take the settings of `Feed`.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemill.operators import ingest, pixel
 from tastemill.operators.entities import stack_entities
-from tastemill.plans.ingestion import BY_APP
 from tastemill.session import run_together
 from tastemill.sources.appdata import AppData
 from tastemill.sources.livemodels import LiveModels
-from tastemill.sources.warehouse import Warehouse
-from tastemill.streaming import ingestion, ratings, serving
-from tastemill.streaming.batches import BatchHandler, follow
+from tastemill.sources.warehouse import BY_APP, Warehouse
+from tastemill.streaming import entities, ratings, serving, sinks
 
 
-def _run(
-    data: AppData,
-    source: str,
-    handle: BatchHandler,
-    out: Warehouse,
-    name: str,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-) -> None:
-    follow(data.stream(source, files_per_batch), handle, out, name, every).awaitTermination()
+@dataclass(frozen=True)
+class Feed:
+    """A job's input and output. ``files_per_batch`` bounds a micro-batch, and ``every`` keeps the job running."""
+
+    data: AppData
+    out: Warehouse
+    files_per_batch: int | None = None
+    every: str | None = None
+
+    def source(self, table: str) -> DataFrame:
+        """An input table as a stream."""
+        return self.data.stream(table, self.files_per_batch)
+
+    def log(self, name: str, accepted: DataFrame, refused: DataFrame) -> DataFrame:
+        """Append two streams to ``name`` and ``refused_<name>``, and return the first as written."""
+        sinks.await_all(
+            sinks.append_to_log(accepted, self.out, name, self.every),
+            sinks.append_to_log(refused, self.out, f"refused_{name}", self.every),
+        )
+        return self.out.spark.read.schema(accepted.schema).parquet(f"{self.out.folder}/{name}")
+
+    def handle(self, name: str, table: str, handler: sinks.BatchHandler) -> None:
+        """Run the stream called ``name``, which passes each batch of an input table to ``handler``."""
+        sinks.await_all(sinks.for_each_batch(self.source(table), handler, self.out, name, self.every))
 
 
 def stream_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
     """Validate arriving action calls into ``streamed_actions`` and ``refused_streamed_actions``."""
-    data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    actions = out.table("streamed_actions", BY_APP)
-    handle = ingestion.append_called_actions(data.apps, actions, out.table("refused_streamed_actions"))
-    _run(data, "api_calls", handle, out, "actions", **pace)
-    return actions.read()
+    feed = Feed(AppData(spark, data_dir), Warehouse(spark, out_dir), **pace)
+    checked = ingest.check_calls(feed.source("api_calls"), feed.data.apps, ["actions"])
+    return feed.log("streamed_actions", ingest.action_records(checked), ingest.refused_calls(checked))
 
 
 def stream_pixel_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
-    """Turn arriving pixel hits into ``streamed_pixel_actions`` and ``refused_streamed_hits``."""
-    data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    actions = out.table("streamed_pixel_actions", BY_APP)
-    handle = ingestion.append_pixel_actions(data.apps, actions, out.table("refused_streamed_hits"))
-    _run(data, "pixel_hits", handle, out, "pixel_actions", **pace)
-    return actions.read()
+    """Turn arriving pixel hits into ``streamed_pixel_actions`` and ``refused_streamed_pixel_actions``."""
+    feed = Feed(AppData(spark, data_dir), Warehouse(spark, out_dir), **pace)
+    checked = pixel.check_hits(feed.source("pixel_hits"), feed.data.apps)
+    return feed.log("streamed_pixel_actions", ingest.action_records(checked, "hit_id"), pixel.refused_hits(checked))
 
 
 def stream_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
     """Keep ``streamed_users`` and ``streamed_items`` current under arriving creations and deletions."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    users, items = (ingestion.EntityLog(out.table(f"streamed_{name}", BY_APP), name) for name in ("users", "items"))
+    users, items = (entities.EntityLog(out.table(f"streamed_{name}", BY_APP), name) for name in ("users", "items"))
     run_together(spark, [partial(users.start_from, data.users), partial(items.start_from, data.items)])
-    handle = ingestion.merge_entities(data.apps, [users, items], out.table("refused_streamed_entities"))
-    _run(data, "api_calls", handle, out, "entities", **pace)
+    handler = entities.merge_entities(data.apps, [users, items], out.table("refused_streamed_entities"))
+    Feed(data, out, **pace).handle("entities", "api_calls", handler)
     return stack_entities(users.read(), items.read())
 
 
@@ -63,25 +72,25 @@ def stream_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Keep ``streamed_ratings`` current as actions arrive, late and repeated ones included."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
     matrix = ratings.rating_table(out.table("streamed_ratings"))
-    _run(data, "user_actions", ratings.upsert_ratings(data.users, data.items, matrix), out, "ratings", **pace)
+    Feed(data, out, **pace).handle("ratings", "user_actions", ratings.upsert_ratings(data.users, data.items, matrix))
     return matrix.read()
 
 
 def stream_popular_items(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
     """Keep ``item_popularity`` current as actions arrive; a changed rating replaces its earlier contribution."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
+    counted = ratings.rating_table(out.table("counted_ratings"))
     popularity = ratings.popularity_table(out.table("item_popularity"))
-    handle = ratings.update_popularity(data.users, data.items, ratings.rating_table(out.table("counted_ratings")), popularity)
-    _run(data, "user_actions", handle, out, "popularity", **pace)
+    handler = ratings.update_popularity(data.users, data.items, counted, popularity)
+    Feed(data, out, **pace).handle("popularity", "user_actions", handler)
     return popularity.read()
 
 
 def stream_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
     """Answer arriving requests of all kinds into ``streamed_answers``, each batch from the model live then."""
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    answers = out.table("streamed_answers")
-    handle = serving.answer_requests(
-        data.engines, lambda: LiveModels(out).read(data.scores), data.items, answers, out.table("streamed_unanswered")
-    )
-    _run(data, "rec_requests", handle, out, "requests", **pace)
+    answers, set_aside = out.table("streamed_answers"), out.table("streamed_unanswered")
+    live = LiveModels(out)
+    handler = serving.answer_requests(data.engines, lambda: live.read(data.scores), data.items, answers, set_aside)
+    Feed(data, out, **pace).handle("requests", "rec_requests", handler)
     return answers.read()

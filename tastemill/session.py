@@ -31,12 +31,20 @@ def build_session(name: str = "tastemill", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of partitions for a stage whose output is much larger than its input.
 
     Adaptive execution sizes partitions by input bytes and would fold such a stage into a few tasks.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return cores
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

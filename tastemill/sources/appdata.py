@@ -1,10 +1,13 @@
 """The input tables of a recommendation service. Schemas are declared here and never inferred."""
 
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tastemill.sources.folders import is_file
+from tastemill.sources.warehouse import Warehouse
 
 _LATLNG = "latlng struct<lat:double,lng:double>"
 _ENTITY_TAIL = f"{_LATLNG}, inactive boolean, attributes map<string,string>"
@@ -40,14 +43,26 @@ SCHEMAS = {
     ),
 }
 
+# The table that holds each resource of the API.
+STORED_TABLES = {"users": "app_users", "items": "catalog_items", "actions": "user_actions"}
 
-def _table(name: str) -> property:
-    return property(lambda data: data.read(name), doc=f"The ``{name}`` table.")
+
+@cache
+def _schema(name: str) -> StructType:
+    return StructType.fromDDL(SCHEMAS[name])
+
+
+def _table(name: str) -> cached_property:
+    return cached_property(lambda data: data.read(name))
 
 
 @dataclass(frozen=True)
 class AppData:
-    """A folder that holds each input table as ``<name>.parquet``, a single file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, a single file or a folder of files.
+
+    If the folder is also used as a warehouse, a table published there takes the place of the delivered one.
+    That is how one job's output becomes the next one's input.
+    """
 
     spark: SparkSession
     folder: str
@@ -66,7 +81,14 @@ class AppData:
     saves = _table("eval_saves")
 
     def read(self, name: str) -> DataFrame:
-        """Scan one table."""
+        """Scan one table's declared columns."""
+        return self.read_whole(name).selectExpr(*_schema(name).names)
+
+    def read_whole(self, name: str) -> DataFrame:
+        """Scan one table with any further columns that the job which published it added."""
+        published = Warehouse(self.spark, self.folder).table(name)
+        if published.exists():
+            return published.read()
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

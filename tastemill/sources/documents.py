@@ -68,11 +68,12 @@ def _with_documents(lines: DataFrame, file_name: str, typed: Mapping[str, str])
 
 
 def _faults(required: Mapping[str, str], optional: Mapping[str, str]) -> dict[str, str]:
-    return {
-        "not a JSON object": "members IS NULL",
-        **{f"bad {name}": f"doc.{name} IS NULL" for name in required},
-        **{f"bad {name}": f"doc.{name} IS NULL AND schema_of_variant(members['{name}']) != 'VOID'" for name in optional},
-    }
+    faults = {"not a JSON object": "members IS NULL"}
+    for name in required:
+        faults[f"bad {name}"] = f"doc.{name} IS NULL"
+    for name in optional:
+        faults[f"bad {name}"] = f"doc.{name} IS NULL AND schema_of_variant(members['{name}']) != 'VOID'"
+    return faults
 
 
 def _has_app_prefix(name: str) -> str:
@@ -156,5 +157,6 @@ def recode_legacy_actions(actions: DataFrame) -> DataFrame:
 
     opinion = F.expr(f"IF(code = {LEGACY_OPINION}, {named('v', LEGACY_OPINIONS)}, NULL)")
     name = F.coalesce(opinion, F.expr(named("code", LEGACY_ACTIONS)))
-    recoded = {"action": F.coalesce(name, "action"), "v": F.when(opinion.isNull(), F.col("v")), "recoded": name.isNotNull()}
+    value = F.when(opinion.isNull(), F.col("v"))
+    recoded = {"action": F.coalesce(name, "action"), "v": value, "recoded": name.isNotNull()}
     return actions.withColumns(recoded).drop("code")

@@ -2,7 +2,8 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Folders that this process named itself. Nothing else is ever removed.
 _own_folders: set[str] = set()
@@ -36,6 +37,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def scan(spark: SparkSession, paths: list[str], file_format: str, schema: StructType | str, **options) -> DataFrame:
+    """Read folders that may hold no files at all, with a schema that includes their partition columns."""
+    # The text source accepts typed partition columns only where it finds their folders.
+    if file_format == "text" and not spark.read.text(paths).inputFiles():
+        return spark.createDataFrame([], schema)
+    return spark.read.load(paths, file_format, schema, **options)
+
+
 def read_last_match(spark: SparkSession, pattern: str) -> str | None:
     """The text of the small file whose name sorts last among those matching a glob pattern."""
     file_system, location = _locate(spark, pattern)

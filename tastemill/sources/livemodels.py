@@ -18,6 +18,7 @@ class LiveModels:
         self._spark = warehouse.spark
         self._folder = f"{warehouse.folder}/models"
         self.trainings = warehouse.table("trainings")
+        self.retired = warehouse.table("retired_models")
 
     def _live_runs(self) -> dict[str, list[int]]:
         """The engines that each training run still serves. There is one row per engine."""
@@ -33,26 +34,32 @@ class LiveModels:
         live = delivered.where(~F.col("engineid").isin(trained)).withColumn("retrained", F.lit(False))
         for run, engineids in runs.items():
             scores = self._spark.read.schema(SCHEMAS["stored_scores"]).parquet(f"{self._folder}/{run}")
-            live = live.unionByName(scores.where(F.col("engineid").isin(engineids)).withColumn("retrained", F.lit(True)))
+            served = scores.where(F.col("engineid").isin(engineids))
+            live = live.unionByName(served.withColumn("retrained", F.lit(True)))
         return live
 
     def publish(self, scores: DataFrame, engineids: Sequence[int], trained_at: datetime) -> None:
         """Make ``scores`` the whole model of each of these engines, even of one that has no rows in it.
 
         The scores are written beside the live models, and one write of ``trainings`` then switches all the
-        engines. A run that serves no engine any more is removed if this process wrote it.
+        engines. A run that serves no engine any more is dropped: removed if this process wrote it, and
+        otherwise listed in ``retired_models`` for the storage's retention rules.
         """
         before = self._live_runs()
         folder = new_folder(self._folder, "run-")
         scores.select("engineid", "subject", "iid", "score", "itypes").write.partitionBy("engineid").parquet(folder)
-        entries = self._spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(list(engineids)).cast("array<bigint>")).alias("engineid"),
-            F.lit(folder.rpartition("/")[2]).alias("run"),
-            F.lit(trained_at).alias("trained_at"),
-        )
+        run = {"run": F.lit(folder.rpartition("/")[2]), "trained_at": F.lit(trained_at)}
+        entries = self._rows("engineid", engineids, "bigint").withColumns(run)
         if before:
             entries = entries.unionByName(self.trainings.read().where(~F.col("engineid").isin(list(engineids))))
         self.trainings.replace(entries)
-        for run, served in before.items():
-            if set(served) <= set(engineids):
-                remove_own_folder(self._spark, f"{self._folder}/{run}")
+        self._drop([run for run, served in before.items() if set(served) <= set(engineids)], trained_at)
+
+    def _drop(self, runs: Sequence[str], at: datetime) -> None:
+        left = [run for run in runs if not remove_own_folder(self._spark, f"{self._folder}/{run}")]
+        if left:
+            self.retired.append(self._rows("run", left, "string").withColumn("retired_at", F.lit(at)))
+
+    def _rows(self, column: str, values: Sequence, data_type: str) -> DataFrame:
+        listed = F.lit(list(values)).cast(f"array<{data_type}>")
+        return self._spark.range(1, numPartitions=1).select(F.explode(listed).alias(column))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.parsing import computed_once, parse_as, parse_epoch_millis, split_list
-from tastemill.operators.ranking import with_position
+from tastemill.operators.ranking import number_runs
+from tastemill.sources.folders import scan
 
 # Stands for a missing value.
 NONE = "NONE"
@@ -34,18 +35,18 @@ def read_lines(spark: SparkSession, folder: str, numbered: bool = False) -> Data
     are numbered here, in the order of their files and of their places in them.
     """
     schema = "line string, batch_id bigint, appid bigint, file_name string"
-    lines = spark.read.schema(schema).text(folder, lineSep="\n")
+    lines = scan(spark, [folder], "text", schema, lineSep="\n")
     if numbered:
         parts = F.split("line", "\t", 2)
         return lines.withColumns({"line_id": parts[0].cast("bigint"), "line": parts[1]}).select(*LINE_COLUMNS)
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS row) AS place"
-    placed = with_position(lines.selectExpr("*", place, "0 AS everything"), "everything", ["place"])
-    return placed.withColumnRenamed("position", "line_id").select(*LINE_COLUMNS)
+    pieces = lines.selectExpr("*", "struct(_metadata.file_path, _metadata.file_block_start) AS run", "0 AS everything")
+    return number_runs(pieces, "everything").withColumnRenamed("position", "line_id").select(*LINE_COLUMNS)
 
 
 def with_fields(lines: DataFrame, file_name: str) -> DataFrame:
     """The lines of one kind of file, split at every tab into ``fields``."""
-    return lines.where(F.col("file_name") == file_name).withColumn("fields", F.expr(computed_once(r"split(line, '\t')")))
+    fields = computed_once(r"split(line, '\t')")
+    return lines.where(F.col("file_name") == file_name).withColumn("fields", F.expr(fields))
 
 
 def first_fault(faults: Mapping[str, str]) -> Column:
@@ -61,7 +62,8 @@ def bad_lines(judged: DataFrame) -> DataFrame:
 def sift_lines(lines: DataFrame, values: Mapping[str, str], faults: Mapping[str, str]) -> Sifted:
     """Turn each line into the named SQL ``values``, unless it has one of the ``faults``."""
     judged = lines.withColumn("reason", first_fault(faults))
-    rows = judged.where("reason IS NULL").selectExpr("line_id", *(f"{value} AS {name}" for name, value in values.items()))
+    columns = (f"{value} AS {name}" for name, value in values.items())
+    rows = judged.where("reason IS NULL").selectExpr("line_id", *columns)
     return Sifted(rows, bad_lines(judged))
 
 

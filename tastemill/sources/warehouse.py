@@ -12,12 +12,14 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastemill.sources.folders import create_whole, new_folder, read_last_match, remove_own_folder
+from tastemill.sources.folders import create_whole, new_folder, read_last_match, remove_own_folder, scan
 from tastemill.sources.scratch import shared_folder
 
 # A keyed table is rewritten as one piece once it consists of more than this many.
 MAX_PIECES = 16
 
+BY_APP = ("appid",)
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -91,7 +93,7 @@ class Table:
             raise FileNotFoundError(f"no complete write in {self.path}")
         schema = StructType.fromJson(manifest.schema)
         folders = [f"{self.path}/{name}" for name in manifest.live]
-        rows = self.spark.read.load(folders, self.file_format, schema, basePath=self.path)
+        rows = scan(self.spark, folders, self.file_format, schema, basePath=self.path)
         return rows.selectExpr(*("`{}`".format(name.replace("`", "``")) for name in schema.names))
 
 

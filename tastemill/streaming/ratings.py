@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import latest_ratings, rate_actions, restrict_actions
 from tastemill.sources.warehouse import KeyedTable, Table
-from tastemill.streaming.batches import BatchHandler
+from tastemill.streaming.sinks import BatchHandler
 
 _PAIR = ["appid", "uid", "iid"]
 
@@ -30,7 +30,8 @@ def popularity_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """What the latest ``arrived`` ratings add to their items, given the ``stored`` ones that they may replace."""
     before = latest_ratings(stored.join(arrived, _PAIR, "left_semi")).selectExpr(*_PAIR, "struct(t, rating) AS before")
     effective = arrived.join(before, _PAIR, "left").where("before IS NULL OR struct(t, rating) > before")
-    return effective.selectExpr("appid", "iid", "int(before IS NULL) AS raters", "rating - coalesce(before.rating, 0) AS score")
+    changes = ("int(before IS NULL) AS raters", "rating - coalesce(before.rating, 0) AS score")
+    return effective.selectExpr("appid", "iid", *changes)
 
 
 def update_popularity(users: DataFrame, items: DataFrame, ratings: KeyedTable, popularity: KeyedTable) -> BatchHandler:

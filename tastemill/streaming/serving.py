@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tastemill.operators import serving
 from tastemill.sources.warehouse import Table
-from tastemill.streaming.batches import BatchHandler
+from tastemill.streaming.sinks import BatchHandler
 
 
 def answer_requests(

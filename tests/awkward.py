@@ -82,7 +82,8 @@ def _actions(rng: random.Random, appid: int, count: int) -> list[dict]:
         stars = rng.choice([1, 2, 3, 4, 4, 5, 5, 0, 10, None])
         return {"appid": appid, "uid": uid, "iid": iid, "action": name, "v": stars, "t": rng.choice(_TIMES)}
 
-    ordinary = [action(rng.choice([*USER_IDS[:-2], "guest"]), rng.choice([*ITEM_IDS[:-2], "gone"])) for _ in range(count)]
+    actors, targets = [*USER_IDS[:-2], "guest"], [*ITEM_IDS[:-2], "gone"]
+    ordinary = [action(rng.choice(actors), rng.choice(targets)) for _ in range(count)]
     crawler = [action("u0", iid) for iid in ITEM_IDS[:-1] * 2]
     hits = [action(uid, iid) for uid in USER_IDS[:-1] for iid in ("i0", "i0", "i1")]
     return ordinary + crawler + hits + ordinary[:1] * 40
@@ -110,7 +111,8 @@ def _call(rng: random.Random, call_id: int) -> dict:
 def _url(rng: random.Random) -> str:
     paths = ["/p/users.png", "/p/items.gif", "/p/actions/u2i/rate.png", "/p/actions/u2i/view.json"]
     foreign = ["/p/users", "/p/users.png/", "/p/users.a.b", "/p/actions/u2i/.png", "/p/actions/u2i/%76iew.png", ""]
-    endings = ["&uid=second", "&=nameless&&flag", "&x=%", "&x=%zz", "&x=%+1", "&x=%C3+%FF%E2%82", "&%78=1&x=2", "&q=a?b=c"]
+    endings = ["&uid=second", "&=nameless&&flag", "&x=%", "&x=%zz", "&x=%+1", "&x=%C3+%FF%E2%82"]
+    endings += ["&%78=1&x=2", "&q=a?b=c"]
     query = urlencode({name: value for name, value in _form(rng).items() if value is not None})
     return rng.choice(paths * 6 + foreign) + rng.choice(["?" + query] * 30 + ["", "?"]) + rng.choice([""] * 6 + endings)
 
@@ -129,7 +131,7 @@ def _engines() -> list[dict]:
         (4, "itemrec", "weighted_sum", "conversion", {"unseen_only": True, "freshness": 5, "freshness_unit": 0}),
     ]
     return [
-        {"engineid": number, "appid": appid, "engine_name": "e", "kind": kind, "algorithm": algorithm, "goal": goal} | rest
+        dict(engineid=number, appid=appid, engine_name="e", kind=kind, algorithm=algorithm, goal=goal, **rest)
         for number, (appid, kind, algorithm, goal, rest) in enumerate(settings, start=1)
     ]
 
@@ -140,7 +142,7 @@ def _request(rng: random.Random, request_id: int) -> dict:
         "received": rng.choice([*_MOMENTS, AS_OF - rng.random() * 5 * _DAY]),
         "engineid": rng.choice([*range(1, 11), *range(1, 8), None]),
         "uid": rng.choice([*USER_IDS, None, "guest"]),
-        "iids": rng.choice([None, [], *(rng.choices([*ITEM_IDS[:20], "gone"], k=size) for size in (1, 1, 1, 2, 3, 12))]),
+        "iids": rng.choice([None, [], *(rng.choices([*ITEM_IDS[:20], "gone"], k=k) for k in (1, 1, 1, 2, 3, 12))]),
         "n": rng.choice([1, 3, 3, 10, 10, 100, 100, 0, 101, None]),
         "itypes": rng.choice([None, None, None, _types(rng)]),
         "latlng": rng.choice([None, _place(rng)]),

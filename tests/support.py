@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.defaults import AS_OF
-from tastemill.operators import pairs, skew, voting
+from tastemill.operators import pairs, partners, skew, voting
 from tastemill.operators.factors import alternation, search
 from tastemill.operators.ratings import TrainingData
 from tastemill.sources import scratch
@@ -26,6 +26,7 @@ from tastemill.sources.appdata import SCHEMAS
 # Size limits so low that a few dozen rows already count as hot keys, large tiles and long catalogs.
 STRAINED_LIMITS = {
     pairs: {"LANE_SIZE": 6, "MAX_DEFERRED": 2},
+    partners: {"GIANT_VIA": 20},
     skew: {"RUN_LENGTH": 3},
     voting: {"MIN_TILE_VOTES": 20, "MAX_TILE_VOTES": 20, "BATCH_VOTES": 7},
     search: {"FIRST_STRIPE": 4, "LARGEST_STRIPE": 16, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9, "BATCH_SCORES": 30},
@@ -42,7 +43,8 @@ def millis(count: int) -> datetime:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows as dictionaries, where missing columns are null, or as whole tuples."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
@@ -111,7 +113,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     exact = [name for name in actual.column_names if name not in inexact]
 
     def in_order(table: pa.Table) -> tuple[list[str], np.ndarray]:
-        columns = [_plain_values(table[name]) for name in exact] + [table[name].is_null().to_pylist() for name in inexact]
+        columns = [_plain_values(table[name]) for name in exact]
+        columns += [table[name].is_null().to_pylist() for name in inexact]
         rows = sorted(zip(map(repr, zip(*columns)), *(table[name].to_pylist() for name in inexact)), key=itemgetter(0))
         return [row[0] for row in rows], np.array([row[1:] for row in rows], dtype=float)
 

@@ -12,9 +12,10 @@ def named(spark, column, names):
 
 def test_popular_looks_as_deep_as_a_user_has_rated(spark, strain):
     catalog = [f"i{number:02d}" for number in range(40)]
-    data = training_data(spark, {"all": dict.fromkeys(catalog, 1), "most": dict.fromkeys(catalog[:37], 5), "one": {"i00": 5}})
+    matrix = {"all": dict.fromkeys(catalog, 1), "most": dict.fromkeys(catalog[:37], 5), "one": {"i00": 5}}
+    data = training_data(spark, matrix)
     assert ranked(baselines.popular(data, n=2), "uid") == {"most": ["i37", "i38"], "one": ["i01", "i02"]}
-    assert ranked(baselines.popular(data, n=1, unseen_only=False), "uid") == dict.fromkeys(["all", "most", "one"], ["i00"])
+    assert ranked(baselines.popular(data, n=1, unseen_only=False), "uid") == dict.fromkeys(matrix, ["i00"])
 
 
 def test_every_ordered_choice_of_random_items_is_equally_likely(spark):
@@ -48,7 +49,8 @@ def test_random_models_give_everyone_a_full_list_of_eligible_items(spark, awkwar
         offers = by_key(lists, "appid", subject, item, "rank")
         lengths = Counter(key[:2] for key in offers)
         for row in run_sql(awkward_dir, f"SELECT appid, {subject} AS id FROM {table}").to_pylist():
-            others = {iid for appid, iid in eligible if appid == row["appid"]} - {row["id"] if item == "simiid" else None}
+            itself = row["id"] if item == "simiid" else None
+            others = {iid for appid, iid in eligible if appid == row["appid"] and iid != itself}
             assert lengths[row["appid"], row["id"]] == min(10, len(others))
         assert {(appid, iid) for appid, _, iid in offers} <= eligible
         assert lists.where("score != 11 - rank").isEmpty()

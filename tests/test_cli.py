@@ -31,7 +31,8 @@ def test_settings_are_typed(text, value):
 
 def test_a_job_writes_its_tables_with_the_given_settings(run, sample_dir, out):
     run("train_latest", sample_dir, "--set", "n=2")
-    assert {len(entries) for entries in by_key(out.table("latest_model").read(), "appid", "uid", "entries").values()} == {2}
+    lists = by_key(out.table("latest_model").read(), "appid", "uid", "entries")
+    assert set(map(len, lists.values())) == {2}
 
 
 def test_a_result_is_saved_on_request(run, sample_dir, out, capsys):

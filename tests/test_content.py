@@ -13,13 +13,14 @@ ITEM_TYPES = {"i1": "ab", "i2": "", "i3": "ac", "i4": "abc", "i5": "d", "i6": "b
 ITEMS = [{"appid": 1, "iid": iid, "itypes": list(types), "starttime": millis(0)} for iid, types in ITEM_TYPES.items()]
 RETIRED = {"appid": 1, "iid": "i9", "itypes": ["e", "c"], "inactive": True}
 USERS = [{"appid": 1, "uid": uid} for uid in ("u1", "u2", "u3")]
-RATINGS = [("u1", "i1", 4), ("u1", "i1", 5), ("u1", "i3", 4), ("u1", "i5", 3), ("u2", "i5", 4), ("u3", "i2", 5), ("u0", "i1", 4)]
-ACTIONS = [{"appid": 1, "uid": uid, "iid": iid, "action": "rate", "v": v} for uid, iid, v in RATINGS]
+RATINGS = {"u1": [("i1", 4), ("i1", 5), ("i3", 4), ("i5", 3)], "u2": [("i5", 4)], "u3": [("i2", 5)], "u0": [("i1", 4)]}
+ACTIONS = [{"appid": 1, "uid": uid, "iid": iid, "action": "rate", "v": v} for uid in RATINGS for iid, v in RATINGS[uid]]
 
 
 def learn(spark, features=None):
     items = frame(spark, "catalog_items", [*ITEMS, RETIRED])
-    return content.learn_model(frame(spark, "app_users", USERS), items, frame(spark, "user_actions", ACTIONS), features), items
+    users, actions = frame(spark, "app_users", USERS), frame(spark, "user_actions", ACTIONS)
+    return content.learn_model(users, items, actions, features), items
 
 
 def test_profiles_count_types_of_highly_rated_items(spark):
@@ -39,7 +40,7 @@ def test_inactive_items_widen_the_vocabulary_but_are_not_offered(spark):
 def test_items_added_after_training_are_served_from_the_old_profiles(spark, tmp_path, out):
     trained = write_tables(tmp_path / "before", app_users=USERS, catalog_items=ITEMS, user_actions=ACTIONS)
     jobs.train_content_profiles(spark, trained, out.folder)
-    arrivals = [{**ITEMS[0], "iid": "twice", "itypes": ["d", "d"]}, {**ITEMS[0], "iid": "foreign", "itypes": list("wxyz")}]
+    arrivals = [{**ITEMS[0], "iid": iid, "itypes": list(types)} for iid, types in (("twice", "dd"), ("alien", "wxyz"))]
     requests = [{"request_id": n, "received": AS_OF, "engineid": 1, "uid": f"u{n}", "n": 1} for n in (2, 3)]
     engines = [{"engineid": 1, "appid": 1, "kind": "itemrec"}]
     later = write_tables(tmp_path / "after", catalog_items=ITEMS + arrivals, engines=engines, rec_requests=requests)
@@ -54,7 +55,8 @@ def test_an_instant_shares_one_slot_with_exactly_the_intervals_that_hold_it(spar
     bounds = {instant + step for instant in instants for step in (0, 1)} | {first - 10**15, first + span + 10**15}
     intervals = frame(spark, "low bigint, high bigint", [(low, high) for low in bounds for high in [*bounds, None]])
     tiles = by_key(intervals.withColumn("slots", slots.tiling("low", "high")), "low", "high", "slots")
-    paths = by_key(frame(spark, "at bigint", [(at,) for at in instants]).withColumn("slots", slots.holding("at")), "at", "slots")
+    moments = frame(spark, "at bigint", [(at,) for at in instants])
+    paths = by_key(moments.withColumn("slots", slots.holding("at")), "at", "slots")
     for (low, high), tiling in tiles.items():
         for at, path in paths.items():
             assert sum(slot in path for slot in tiling) == (low <= at and (high is None or at < high))

@@ -57,10 +57,9 @@ def load_apps(data_dir):
 
 def best_vectors(target, weight, rated, others):
     """Each row's exact minimiser of its weighted squared error plus its count-weighted penalty."""
-    eye = np.eye(others.shape[1])
-    return np.array(
-        [np.linalg.solve(others.T * w @ others + REG * r.sum() * eye, others.T @ (w * t)) for t, w, r in zip(target, weight, rated)]
-    )
+    ridges = REG * rated.sum(1)[:, None, None] * np.eye(others.shape[1])
+    grams = np.einsum("ro,oi,oj->rij", weight.astype(float), others, others) + ridges
+    return np.linalg.solve(grams, ((weight * target) @ others)[..., None])[..., 0]
 
 
 def sweep(app, target, weight, items):
@@ -105,8 +104,16 @@ def trained(spark, data_dir):
         out = Warehouse(spark)
         return job(spark, data_dir, out.folder).toArrow().to_pylist(), out
 
-    learners = (jobs.train_als_factors, jobs.train_als_lists, jobs.train_als_implicit, jobs.train_biased_mf, jobs.train_svdpp)
-    results = run_all({job: partial(run, job) for job in (*learners, jobs.train_climf, jobs.refit_als_warm_start)})
+    learners = (
+        jobs.train_als_factors,
+        jobs.train_als_lists,
+        jobs.train_als_implicit,
+        jobs.train_biased_mf,
+        jobs.train_svdpp,
+        jobs.train_climf,
+        jobs.refit_als_warm_start,
+    )
+    results = run_all({job: partial(run, job) for job in learners})
     return lambda job: results[job].result()
 
 
@@ -115,10 +122,11 @@ def assert_lists_are_the_best(out, model, data_dir, predict):
     lists = by_key(out.table(f"{model}_model").read(), "appid", "uid", "entries")
     for app in load_apps(data_dir):
         for uid, scores, rated in zip(app.users, predict(app), app.rated):
-            open_items = {iid: s for iid, s, seen in zip(app.items, scores, rated) if not seen and (app.appid, iid) in eligible}
-            entries = lists.pop((app.appid, uid), [])
-            assert [entry["score"] for entry in entries] == approx(sorted(open_items.values())[::-1][:10], abs=1e-8)
-            assert [entry["score"] for entry in entries] == approx([open_items[entry["iid"]] for entry in entries], abs=1e-8)
+            unrated = {iid: score for iid, score, seen in zip(app.items, scores, rated) if not seen}
+            candidates = {iid: score for iid, score in unrated.items() if (app.appid, iid) in eligible}
+            offered = {entry["iid"]: entry["score"] for entry in lists.pop((app.appid, uid), [])}
+            assert list(offered.values()) == approx(sorted(candidates.values(), reverse=True)[:10], abs=1e-8)
+            assert offered == approx({iid: candidates[iid] for iid in offered}, abs=1e-8)
     assert not lists
 
 
@@ -168,7 +176,11 @@ def test_svdpp_beats_biases_alone_and_uses_its_item_terms(trained, data_dir):
 
     assert total(1) < min(total(0), 0.8 * sum(map(lowest_loss_with_biases_alone, apps)))
     assert all(row["y"] is None for row in rows if row["side"] == "user")
-    assert_lists_are_the_best(out, "svdpp", data_dir, lambda app: biased_predictions(app, rows, app.column(rows, "item", "y")))
+
+    def predict(app):
+        return biased_predictions(app, rows, app.column(rows, "item", "y"))
+
+    assert_lists_are_the_best(out, "svdpp", data_dir, predict)
 
 
 def test_climf_lists_offer_only_unrated_eligible_items(trained, data_dir):
@@ -189,7 +201,8 @@ def test_warm_start_is_exactly_three_sweeps_from_the_stored_items(trained, data_
         for _ in range(3):
             users, items = sweep(app, app.ratings, app.rated, items)
         for side, ids, vectors in (("user", app.users, users), ("item", app.items, items)):
-            expected |= {(app.appid, side, ids[row], place + 1): value for (row, place), value in np.ndenumerate(vectors)}
+            for (row, place), value in np.ndenumerate(vectors):
+                expected[app.appid, side, ids[row], place + 1] = value
     assert {tuple(row.values())[:4]: row["value"] for row in rows} == approx(expected, abs=1e-9)
 
 
@@ -200,12 +213,14 @@ def test_results_do_not_depend_on_how_ratings_are_cut_into_blocks(spark, awkward
     def fit(learner):
         return by_key(learner(ratings, sweeps=2), *training.FACTOR_KEY, "features")
 
-    learners = (training.als, training.als_implicit, training.biased_mf, training.svdpp, partial(training.climf, min_relevant=1))
+    climf = partial(training.climf, min_relevant=1)
+    learners = (training.als, training.als_implicit, training.biased_mf, training.svdpp, climf)
     whole = run_all({learner: partial(fit, learner) for learner in learners})
     with under_strain(spark):
         cut = run_all({learner: partial(fit, learner) for learner in learners})
     for learner in learners:
-        assert cut[learner].result() == {key: approx(vector, abs=1e-7) for key, vector in whole[learner].result().items()}
+        expected = {key: approx(vector, abs=1e-7) for key, vector in whole[learner].result().items()}
+        assert cut[learner].result() == expected
 
 
 @pytest.fixture(scope="module")
@@ -233,9 +248,11 @@ def test_every_learner_finds_held_out_items_that_chance_does_not(planted):
         "svdpp": lambda: training.as_plain_vectors(training.svdpp(data.ratings)),
         "climf": partial(training.climf, data.ratings),
     }
-    rates = run_all(
-        {name: lambda fit=fit: hit_rate(search.best_by_dot_product(stage(fit()), data)) for name, fit in learners.items()}
-    )
+
+    def try_learner(fit):
+        return hit_rate(search.best_by_dot_product(stage(fit()), data))
+
+    rates = run_all({name: partial(try_learner, fit) for name, fit in learners.items()})
     assert hit_rate(baselines.random_items(data.users, data.items)) < 0.3
     assert {name: rate.result() for name, rate in rates.items()} == approx(dict.fromkeys(learners, 1), abs=0.15)
 
@@ -253,14 +270,14 @@ def test_each_climf_sweep_raises_its_objective(spark, sample_dir):
                 total -= np.logaddexp(0, -scores).sum() + np.logaddexp(0, scores - scores[:, None]).sum()
         return total
 
-    values = [value.result() for value in run_all({sweeps: partial(objective, sweeps) for sweeps in (0, 1, 2, 6)}).values()]
-    assert np.all(np.diff(values) > 0)
+    values = run_all({sweeps: partial(objective, sweeps) for sweeps in (0, 1, 2, 6)})
+    assert np.all(np.diff([value.result() for value in values.values()]) > 0)
 
 
 def test_seen_items_give_way_to_the_next_best(spark):
     users = {"u1": [1.2, 4.3], "u2": [2.4, 1.1], "u3": [1.1, 2.4], "unknown": [1.0, 1.0]}
     items = {"i1": [2.1, 1.5], "i2": [3.1, 1.2], "i3": [2.6, 1.3], "i4": [1.9, 2.0]}
-    rows = [(1, side, name, vector) for side, vectors in (("user", users), ("item", items)) for name, vector in vectors.items()]
+    rows = [(1, "user", *named) for named in users.items()] + [(1, "item", *named) for named in items.items()]
     data = training_data(spark, {"u1": {"i1": 1, "i2": 1, "i3": 1}, "u2": {"i1": 1, "i4": 1}, "u3": {"i2": 1}})
     lists = search.best_by_dot_product(frame(spark, "stored_factors", rows), data, n=2)
     expected = {("u1", "i4"): 10.88, ("u2", "i2"): 8.76, ("u2", "i3"): 7.67, ("u3", "i4"): 6.89, ("u3", "i3"): 5.98}
@@ -272,11 +289,11 @@ def test_approximate_lists_are_full_truly_scored_and_nearly_the_best(spark, data
     found = jobs.recommend_from_factors_approx(spark, data_dir).toArrow().to_pylist()
     exact = sorted(run_sql(data_dir, DOT_PRODUCT_LISTS).to_pylist(), key=lambda row: row["rank"])
     last_score = {(row["appid"], row["uid"]): row["score"] for row in exact}
-    true_score = {(row["appid"], row["uid"], row["iid"]): row["score"] for row in run_sql(data_dir, DOT_PRODUCTS).to_pylist()}
+    true_score = by_key(spark.createDataFrame(run_sql(data_dir, DOT_PRODUCTS)), "appid", "uid", "iid", "score")
 
     def places(rows):
         return sorted((row["appid"], row["uid"], row["rank"]) for row in rows)
 
     assert places(found) == places(exact)
-    assert [row["score"] for row in found] == approx([true_score[row["appid"], row["uid"], row["iid"]] for row in found], abs=2e-9)
+    assert all(row["score"] == approx(true_score[row["appid"], row["uid"], row["iid"]], abs=2e-9) for row in found)
     assert np.mean([row["score"] >= last_score[row["appid"], row["uid"]] - 2e-9 for row in found]) >= 0.9

@@ -33,7 +33,13 @@ def reasons(out, table):
 
 
 def test_user_lines_are_taken_literally(load, out):
-    bad = {"": "too few fields", "u\t1": "too few fields", "\t1\t5": "bad uid", "u\t-1\t5": "bad appid", "u\t1\t5\r": "bad ct"}
+    bad = {
+        "": "too few fields",
+        "u\t1": "too few fields",
+        "\t1\t5": "bad uid",
+        "u\t-1\t5": "bad appid",
+        "u\t1\t5\r": "bad ct",
+    }
     users = load("users", {"users.tsv": ['"NONE\\ \t007\t-5\textra', "NONE\t1\t0", *bad]})
     assert sorted(map(tuple, users.selectExpr("line_id", "appid", "uid", "unix_millis(ct)").collect())) == [
         (1, 7, '"NONE\\ ', -5),
@@ -43,7 +49,11 @@ def test_user_lines_are_taken_literally(load, out):
 
 
 def test_item_lines_have_lists_and_missing_values(load, out):
-    bad = {"i\ta\t1\tnone\t5\tNONE\tNONE": "bad starttime", "i\ta\t1\t5\tNONE\t5\ttrue": "bad ct", "i\ta\t1\t5\t5\t5\t1": "bad inactive"}
+    bad = {
+        "i\ta\t1\tnone\t5\tNONE\tNONE": "bad starttime",
+        "i\ta\t1\t5\tNONE\t5\ttrue": "bad ct",
+        "i\ta\t1\t5\t5\t5\t1": "bad inactive",
+    }
     items = load("items", {"items.tsv": ["i\t,b,, a,b\t1\tNONE\t5\t9\tTRUE", "j\t\t1\t1\t5\tNONE\tNONE", *bad]})
     assert by_key(items, "iid", "itypes") == {"i": ["b", " a", "b"], "j": []}
     assert by_key(items, "starttime", "endtime", "inactive") == {(None, millis(9)): True, (millis(1), None): None}
@@ -61,10 +71,11 @@ def test_item_documents_must_be_whole_and_well_typed(load, out):
     plain = {"_id": "1_1_x", "appid": 1, "ct": 5, "itypes": []}
     custom = {"ca_a": "flat", "ca_ca_b": "kept", "ca_n": 1, "attributes": {"a": "nested", "ca_b": 2}}
     good = [{**plain, "price": None}, {**plain, "_id": "1_y", "lnglat": [10, 20.5], "price": 1e2, **custom}]
-    changes = {"appid": "1", "ct": 5.0, "itypes": ["a", None], "endtime": 10**13, "lnglat": [1], "price": "1", "attributes": []}
+    changes = dict(appid="1", ct=5.0, itypes=["a", None], endtime=10**13, lnglat=[1], price="1", attributes=[])
     bad = {json.dumps({**plain, name: value}): f"bad {name}" for name, value in changes.items()}
     bad |= {json.dumps({**plain, "_id": "11_x"}): "_id is not of this app"}
-    bad |= dict.fromkeys([json.dumps(plain) + tail for tail in ("x", "]", ",1", "{}")] + ["[]", "{", ""], "not a JSON object")
+    trailing = [json.dumps(plain) + tail for tail in ("x", "]", ",1", "{}")]
+    bad |= dict.fromkeys([*trailing, "[]", "{", ""], "not a JSON object")
 
     items = load("item_documents", {"items.json": [*map(json.dumps, good), *bad]})
     assert by_key(items, "iid", "price", "latlng") == {("1_x", None): None, ("y", 100): {"lat": 20.5, "lng": 10}}
@@ -87,7 +98,7 @@ def test_only_numeric_codes_are_recoded(load, out):
         (0, 2**31, None),
         (True, None, None),
     ]
-    lines = [json.dumps({"appid": 1, "uid": "1_1_u", "iid": "2_i", "t": 0, "action": action, "v": v}) for action, v, _ in cases]
+    lines = [json.dumps(dict(appid=1, uid="1_1_u", iid="2_i", t=0, action=action, v=v)) for action, v, _ in cases]
     migrated = load("legacy_actions", {"old_actions.json": lines}).orderBy("line_id").collect()
     assert [(row.action, row.v, row.recoded) for row in migrated] == [expected for *_, expected in cases if expected]
     assert {(row.uid, row.iid) for row in migrated} == {("1_u", "2_i")}
@@ -104,8 +115,10 @@ INDEXES = {
 def test_predictions_get_their_ids_back(load, out):
     predicted = ["1\t[1:0.5,2:2.0E-4,3:0.75,01:-1,2:NaN,9:1]", "2\t[1:1]", "1 [1:1]", "1\t[]"]
     lists = load("predictions", {**INDEXES, "predicted.tsv": predicted})
-    assert by_key(lists, "uid", "rank", "iid", "score") == {("ann", 1, "a"): 0.75, ("ann", 2, "b"): 2e-4, ("ann", 3, "c"): -1}
-    assert by_key(models.unpack_lists(out.table("imported_predictions").read()), "iid", "itypes") == {"a": ["z"], "b": [], "c": ["x"]}
+    assert ranked(lists, "uid") == {"ann": ["a", "b", "c"]}
+    assert by_key(lists, "iid", "score") == {"a": 0.75, "b": 2e-4, "c": -1}
+    model = models.unpack_lists(out.table("imported_predictions").read())
+    assert by_key(model, "iid", "itypes") == {"a": ["z"], "b": [], "c": ["x"]}
     assert reasons(out, "skipped_predictions") == {
         "2\tbob\textra": "malformed line",
         "1 [1:1]": "malformed line",
@@ -116,7 +129,12 @@ def test_predictions_get_their_ids_back(load, out):
 
 
 def test_similarities_count_in_both_directions(load, out):
-    bad = {"1\t3\t0.9": "same item twice", "1\t9\t0.9": "unknown item index", "1\t2\t.5": "bad score", "1\t2": "malformed line"}
+    bad = {
+        "1\t3\t0.9": "same item twice",
+        "1\t9\t0.9": "unknown item index",
+        "1\t2\t.5": "bad score",
+        "1\t2": "malformed line",
+    }
     lists = load("similarities", {**INDEXES, "similar.tsv": ["1\t2\t0.1", "2\t3\t0.4", "01\t1\t0.2", *bad]})
     assert ranked(lists, "iid", "simiid") == {"a": ["b", "c"], "b": ["a"], "c": ["a"]}
     assert reasons(out, "skipped_similarities") == bad
@@ -136,7 +154,8 @@ def test_exported_rows_read_back_unchanged_or_are_set_aside(spark, awkward_dir,
 
 
 def test_models_survive_an_export_as_json(spark, awkward_dir):
-    assert_same_rows(files.export_model(spark, awkward_dir, file_format="json").toArrow(), run_sql(awkward_dir, PACKED_MODELS))
+    exported = files.export_model(spark, awkward_dir, file_format="json")
+    assert_same_rows(exported.toArrow(), run_sql(awkward_dir, PACKED_MODELS))
 
 
 def test_indexed_ratings_map_back_to_the_ratings(spark, awkward_dir, out):
@@ -144,6 +163,7 @@ def test_indexed_ratings_map_back_to_the_ratings(spark, awkward_dir, out):
     files.prepare_learner_input(spark, awkward_dir, out.folder)
     restored = out.table("indexed_ratings").read()
     for side in ("user", "item"):
-        restored = restored.join(out.table(f"{side}s_index").read().withColumnRenamed("idx", f"{side}_idx"), ["appid", f"{side}_idx"])
+        index = out.table(f"{side}s_index").read().withColumnRenamed("idx", f"{side}_idx")
+        restored = restored.join(index, ["appid", f"{side}_idx"])
     expected = app_ratings(data.users, data.items, data.actions)
     assert_same_rows(restored.select(expected.columns).toArrow(), expected.toArrow())

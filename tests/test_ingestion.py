@@ -4,7 +4,7 @@ import pytest
 
 from tastemill.functions import parsing
 from tastemill.operators import entities, ingest, pixel
-from tastemill.plans import ingestion
+from tastemill.plans import catalog, ingestion
 from tastemill.sources.appdata import AppData
 from tests.support import assert_same_rows, by_key, frame, millis, session_settings, write_tables
 
@@ -92,13 +92,16 @@ def test_a_rerun_appends_only_new_calls(spark, tmp_path, out):
     first = [call(1, "actions", uid="u", iid="i", action="view"), call(2, "actions")]
     more = [call(3, "actions", uid="u", iid="i", action="view"), call(4, "actions")]
     ingestion.ingest_actions(spark, write_tables(tmp_path / "first", apps=APPS, api_calls=first), out.folder)
-    actions = ingestion.ingest_actions(spark, write_tables(tmp_path / "all", apps=APPS, api_calls=first + more), out.folder)
+    grown = write_tables(tmp_path / "all", apps=APPS, api_calls=first + more)
+    actions = ingestion.ingest_actions(spark, grown, out.folder)
     assert by_key(actions, "call_id", "action") == {1: "view", 3: "view"}
-    assert by_key(out.table("refused_actions").read(), "call_id", "form") == dict.fromkeys([2, 4], [("appkey", "test-key")])
+    refused = by_key(out.table("refused_actions").read(), "call_id", "form")
+    assert refused == dict.fromkeys([2, 4], [("appkey", "test-key")])
 
 
 def test_the_last_call_by_receipt_replaces_the_whole_user(spark, tmp_path):
-    stored = [{"appid": 1, "uid": uid, "ct": millis(10**9), "inactive": True} for uid in ("kept", "replaced", "gone", "back")]
+    names = ("kept", "replaced", "gone", "back")
+    stored = [{"appid": 1, "uid": uid, "ct": millis(10**9), "inactive": True} for uid in names]
     calls = [
         call(9, "users", second=1, uid="replaced", inactive="false"),
         call(1, "users", second=2, uid="replaced"),
@@ -123,3 +126,13 @@ def test_deleting_by_app_alone_removes_all_its_rows(spark, awkward_dir):
     users = AppData(spark, awkward_dir).users
     remaining = entities.delete_entities(users, frame(spark, "appid bigint", [(1,)]))
     assert_same_rows(remaining.toArrow(), users.where("appid != 1").toArrow())
+
+
+def test_jobs_chain_when_the_data_folder_is_the_warehouse(spark, tmp_path):
+    stored = [{"appid": appid, "uid": "u", "iid": "i", "action": "like", "t": millis(0)} for appid in (1, 2)]
+    calls = [call(1, "users", uid="u"), call(2, "actions", uid="u", iid="i", action="view")]
+    folder = write_tables(tmp_path, apps=APPS, user_actions=stored, api_calls=calls)
+    for job in (ingestion.sync_users, ingestion.sync_actions, catalog.purge_deleted_apps, ingestion.sync_actions):
+        job(spark, folder, folder)
+    assert by_key(AppData(spark, folder).actions, "action", "appid") == {"like": 1, "view": 1}
+    assert tuple(catalog.app_counts(spark, folder).first()) == (1, 1, 0, 2)

@@ -1,6 +1,7 @@
 """Worked examples for ratings, similarities and neighbourhood recommenders."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pytest import approx
@@ -12,8 +13,19 @@ from tastemill.operators import neighbourhoods, pairs, ratings
 from tastemill.plans import neighbourhoods as jobs
 from tastemill.plans import neighbourhoods_sql, similarity, similarity_sql
 from tastemill.sources.appdata import AppData
+from tastemill.sources.scratch import stage
 from tests import awkward
-from tests.support import assert_same_rows, by_key, frame, millis, run_sql, training_data, write_tables
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    millis,
+    run_all,
+    run_sql,
+    training_data,
+    under_strain,
+    write_tables,
+)
 
 FOUR_USERS = {
     "u0": {"i0": 1, "i1": 2, "i2": 3},
@@ -56,7 +68,7 @@ def test_conflicts_are_settled_among_the_actions_that_count(spark, policy, expec
         ("c", "view", None, -8),
         ("d", "rate", None, 1),
     ]
-    rows = [{"appid": 1, "uid": "u", "iid": iid, "action": action, "v": v, "t": millis(t)} for iid, action, v, t in history]
+    rows = [dict(appid=1, uid="u", iid=iid, action=action, v=v, t=millis(t)) for iid, action, v, t in history]
     resolved = ratings.resolve_conflicts(ratings.rate_actions(frame(spark, "user_actions", rows)), policy)
     assert by_key(resolved, "iid", "rating") == expected
 
@@ -79,13 +91,15 @@ def test_bad_rating_settings_are_refused(spark):
     ],
 )
 def test_item_similarities(spark, measure, expected):
-    found = by_key(pairs.similarities(training_data(spark, FOUR_USERS).ratings, pairs.ITEMS, measure), "a", "b", "score")
+    similarities = pairs.similarities(training_data(spark, FOUR_USERS).ratings, pairs.ITEMS, measure)
+    found = by_key(similarities, "a", "b", "score")
     assert [found[pair] for pair in sorted(found)] == approx(expected)
 
 
 def test_weighted_sum_scores_rated_items_too_unless_told_not_to(spark):
     everything = neighbourhoods.weighted_sum(training_data(spark, FOUR_USERS), unseen_only=False)
-    assert scores(everything) == approx(grid([-3, 3, 0.5, -2 / 3], [-3, 3, 1, 0], [-1, 1, -2 / 3, -0.5], [-3, 3, -3.5, -1.5]))
+    expected = grid([-3, 3, 0.5, -2 / 3], [-3, 3, 1, 0], [-1, 1, -2 / 3, -0.5], [-3, 3, -3.5, -1.5])
+    assert scores(everything) == approx(expected)
 
 
 def test_only_nonzero_similarities_count_as_support(spark):
@@ -95,7 +109,7 @@ def test_only_nonzero_similarities_count_as_support(spark):
 
 
 def test_seen_pairs_can_differ_from_rated_ones(spark):
-    seen = frame(spark, "appid bigint, uid string, iid string", [(1, "u0", "i1"), (1, "u0", "unknown"), (2, "u1", "i1")])
+    seen = frame(spark, "appid bigint, uid string, iid string", [(1, "u0", "i1"), (1, "u0", "gone"), (2, "u1", "i1")])
     best = neighbourhoods.weighted_sum(replace(training_data(spark, FOUR_USERS), seen=seen), n=1)
     assert by_key(best, "uid", "iid") == {"u0": "i2", "u1": "i1", "u2": "i1", "u3": "i1"}
 
@@ -132,11 +146,29 @@ def test_sampled_neighbours_are_the_best_among_the_sample(spark, awkward_dir, st
     users = AppData(spark, awkward_dir).users
     sample = users.where(uniform(SEED, "appid", "uid") < 0.5).select("appid", "uid").toArrow()
     assert 0.3 < len(sample) / users.count() < 0.7
-    votes = neighbourhoods_sql.user_votes(condition="s IS NOT NULL AND (appid, uid_b) IN (SELECT (appid, uid) FROM chosen)")
+    in_sample = "(appid, uid_b) IN (SELECT (appid, uid) FROM chosen)"
+    votes = neighbourhoods_sql.user_votes(condition=f"s IS NOT NULL AND {in_sample}")
     expected = run_sql(awkward_dir, neighbourhoods_sql.mean_vote_lists(votes), chosen=sample)
     assert_same_rows(jobs.train_user_knn_sampled(spark, awkward_dir, sampling_rate=0.5).toArrow(), expected)
 
 
+def test_lone_pairs_of_a_giant_rater_rank_as_if_all_were_formed(spark, awkward_dir):
+    data = AppData(spark, awkward_dir)
+    matrix = stage(ratings.app_ratings(data.users, data.items, data.actions))
+
+    def neighbours_by_each_measure():
+        def neighbours(measure):
+            return neighbourhoods.item_neighbours(matrix, measure, k=12).toArrow()
+
+        return run_all({name: partial(neighbours, measure) for name, measure in measures.MEASURES.items()})
+
+    formed = neighbours_by_each_measure()
+    with under_strain(spark):
+        avoided = neighbours_by_each_measure()
+    for name in measures.MEASURES:
+        assert_same_rows(avoided[name].result(), formed[name].result())
+
+
 def test_refreshed_sums_equal_rebuilt_ones_after_users_are_deleted(spark, awkward_dir, tmp_path, out):
     tables = awkward.tables()
     fewer_users = write_tables(tmp_path / "later", **{**tables, "app_users": tables["app_users"][::2]})
@@ -154,4 +186,5 @@ def test_two_hop_pools_are_estimated_closely(spark, request, folder):
     exact = spark.createDataFrame(run_sql(data_dir, similarity_sql.EXACT_TWO_HOP_POOLS))
     estimated = similarity.two_hop_reach_approx(spark, data_dir)
     assert by_key(estimated, "appid", "uid", "own_items") == by_key(exact, "appid", "uid", "own_items")
-    assert by_key(estimated, "appid", "uid", "pool_size") == approx(by_key(exact, "appid", "uid", "pool_size"), rel=0.02)
+    sizes = by_key(exact, "appid", "uid", "pool_size")
+    assert by_key(estimated, "appid", "uid", "pool_size") == approx(sizes, rel=0.02)

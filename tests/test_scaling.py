@@ -1,13 +1,17 @@
 """The plans do what the operators promise about hot keys."""
 
+from itertools import groupby
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from tastemill.operators import arrays, pairs
+from tastemill.functions import measures
+from tastemill.operators import arrays, neighbourhoods, pairs
 from tastemill.operators.ranking import best_scores, with_position
 from tastemill.operators.ratings import app_ratings
 from tastemill.operators.skew import count_up, join_summary
 from tastemill.sources.appdata import AppData
+from tastemill.sources.scratch import stage
 from tests.support import by_key, frame, session_settings
 
 
@@ -34,14 +38,16 @@ def test_a_hot_key_joined_with_its_own_aggregate_is_split(spark):
 
 def test_best_scores_are_cut_before_the_shuffle(spark):
     scores = spark.range(1000).selectExpr("id % 2 AS uid", "id AS iid", "double(id) AS score")
-    assert any("WindowGroupLimit" in line and "Partial" in line for line in final_plan(best_scores(scores, ["uid"], 3)).splitlines())
+    steps = final_plan(best_scores(scores, ["uid"], 3)).splitlines()
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in steps)
 
 
 def test_positions_run_through_groups_that_span_many_tasks(spark):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id % 40) AS grp", "id")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         placed = with_position(rows, "grp", [F.desc("id")])
-    expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY grp ORDER BY id DESC)", "count(*) OVER (PARTITION BY grp)")
+    in_one_task = ("row_number() OVER (PARTITION BY grp ORDER BY id DESC)", "count(*) OVER (PARTITION BY grp)")
+    expected = rows.selectExpr("*", *in_one_task)
     assert sorted(placed.select("grp", "id", "position", "total").collect()) == sorted(expected.collect())
     assert len(rows_per_task(placed.where("grp = 0"))) > 1
 
@@ -55,7 +61,8 @@ def test_one_long_count_is_shared_by_all_tasks(spark):
 def test_a_busy_users_pairs_are_formed_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(pairs, "LANE_SIZE", 10)
     entries = frame(spark, "appid bigint, via string, entity int", [(1, "crawler", item) for item in range(600)])
-    met = pairs.meet(entries.withColumnRenamed("entity", "a"), entries.withColumnRenamed("entity", "b"), pairs.find_busy(entries))
+    left, right = (entries.withColumnRenamed("entity", member) for member in "ab")
+    met = pairs.meet(left, right, pairs.find_busy(entries))
     counts = rows_per_task(met)
     assert sum(counts) == 600**2 and max(counts) < sum(counts) / 3
 
@@ -64,10 +71,19 @@ def test_users_are_not_paired_through_a_hit_item(spark):
     """Pairing the hit's 200,000 raters would take 20 billion rows; each also shares one more item with a twin."""
     items = "explode(array('hit', string(id div 2))) AS iid"
     ratings = spark.range(200_000).selectExpr("1L AS appid", "string(id) AS uid", items, "3 AS rating")
-    for found in (pairs.pair_sums(ratings, pairs.USERS, min_overlap=2), pairs.overlapping_pairs(ratings, pairs.USERS, 0.25)):
+    for found in (pairs.CoRatings(ratings, pairs.USERS).sums(2), pairs.overlapping_pairs(ratings, pairs.USERS, 0.25)):
         assert by_key(found.groupBy("n").count(), "n", "count") == {2: 100_000}
 
 
+def test_a_crawlers_items_find_their_partners_without_all_being_paired(spark):
+    """Pairing the crawler's 100,000 items would take 5 billion rows; each also has one more rater with a twin."""
+    users = "explode(array('crawler', string(id div 2))) AS uid"
+    ratings = stage(spark.range(100_000).selectExpr("1L AS appid", users, "lpad(id, 5, '0') AS iid", "3 AS rating"))
+    neighbours = neighbourhoods.item_neighbours(ratings, measures.JACCARD, k=2)
+    expected = "IF(rank = 1, int(b) = (int(a) ^ 1) AND score = 1, int(b) = IF(int(a) < 2, 2, 0) AND score = 1 / 3)"
+    assert by_key(neighbours.groupBy(F.expr(expected).alias("right")).count(), "right", "count") == {True: 200_000}
+
+
 def test_ratings_read_only_the_columns_they_need(spark, sample_dir):
     data = AppData(spark, sample_dir)
     plan = final_plan(app_ratings(data.users, data.items, data.actions))
@@ -80,5 +96,5 @@ def test_best_per_row_agrees_with_sorting():
         rows = np.sort(rng.integers(0, 10**6, 30).repeat(rng.integers(1, 20, 30)))
         scores = rng.integers(-3, 4, len(rows)) * rng.choice([scale, 1.0], len(rows))
         in_order = sorted(range(len(rows)), key=lambda index: (rows[index], -scores[index], index))
-        expected = [index for place, index in enumerate(in_order) if place < 4 or rows[in_order[place - 4]] != rows[index]]
+        expected = [index for _, own in groupby(in_order, key=rows.__getitem__) for index in list(own)[:4]]
         assert list(arrays.best_per_row(rows, scores, 4)) == expected

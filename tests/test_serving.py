@@ -28,10 +28,12 @@ PLACES = {
 
 def scenario(spark, engine, scores, items, requests):
     """The addressed requests, the model and the catalog of a single engine."""
-    asked = [{"request_id": n, "engineid": 1, "received": AS_OF, "uid": "me", "n": 10} | r for n, r in enumerate(requests)]
+    usual = {"engineid": 1, "received": AS_OF, "uid": "me", "n": 10}
+    asked = [{"request_id": number} | usual | request for number, request in enumerate(requests)]
     model = [(1, subject, iid, score, []) for subject, offered in scores.items() for iid, score in offered.items()]
+    engines = frame(spark, "engines", [{"engineid": 1, "appid": 1} | engine])
     return (
-        serving.with_engine(frame(spark, "rec_requests", asked), frame(spark, "engines", [{"engineid": 1, "appid": 1} | engine])),
+        serving.with_engine(frame(spark, "rec_requests", asked), engines),
         frame(spark, "stored_scores", model),
         frame(spark, "catalog_items", [{"appid": 1, "iid": iid} | fields for iid, fields in items.items()]),
     )
@@ -66,7 +68,8 @@ def test_a_radius_filters_but_does_not_reorder(spark):
 
 
 def test_deduplication_drops_items_without_the_attribute(spark):
-    items = {"a2": {"attributes": {"foo": "a"}}, "plain": {}, "a1": {"attributes": {"foo": "a"}}, "b1": {"attributes": {"foo": "b"}}}
+    attributes = {"a2": {"foo": "a"}, "plain": None, "a1": {"foo": "a"}, "b1": {"foo": "b"}}
+    items = {iid: {"attributes": own} for iid, own in attributes.items()}
     scores = {"me": dict(zip(items, [4.0, 3.0, 2.0, 1.0]))}
     assert answers(spark, {"kind": "itemrec", "dedup_attribute": "foo"}, scores, items, {}) == [["a2", "b1"]]
 
@@ -87,7 +90,8 @@ def test_a_basket_sums_standardised_lists(spark):
 def test_serendipity_draws_from_exactly_the_allowed_pool(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     pools = ranked(spark.createDataFrame(run_sql(data_dir, serving_sql.SERENDIPITY_POOLS)), "request_id")
-    asked = run_sql(data_dir, "SELECT request_id, n, serendipity FROM rec_requests JOIN engines USING (engineid)").to_pylist()
+    settings = "SELECT request_id, n, serendipity FROM rec_requests JOIN engines USING (engineid)"
+    asked = run_sql(data_dir, settings).to_pylist()
     drawn = spark.createDataFrame(jobs.serve_with_serendipity(spark, data_dir).toArrow())
     lists = ranked(drawn, "request_id")
     assert lists.keys() == pools.keys()
@@ -112,20 +116,27 @@ def test_every_request_is_answered_or_set_aside(spark, awkward_dir, out):
     answered = ranked(jobs.serve_recommendations(spark, awkward_dir, out.folder), "request_id")
     reasons = by_key(out.table("itemrec_unanswered").read(), "request_id", "reason")
     kinds = by_key(serving.with_engine(data.requests, data.engines), "request_id", "kind")
-    assert sorted([*answered, *reasons]) == sorted(number for number, kind in kinds.items() if kind in ("itemrec", None))
+    ours = [number for number, kind in kinds.items() if kind in ("itemrec", None)]
+    assert sorted([*answered, *reasons]) == sorted(ours)
     assert set(reasons.values()) == {"unknown engine", "n must be 1..100", "no user named", "nothing to offer"}
 
 
 def test_nearest_items_are_exact_in_a_deep_and_lopsided_tree(spark, tmp_path):
     rng = random.Random(3)
+    clusters = [(48.2, 16.4, 1e-7), (48.2, 16.4, 0.1), (89.0, 0.0, 180), (0.0, 180.0, 1), (5.0, 5.0, 0)]
 
     def place():
-        lat, lng, spread = rng.choice([(48.2, 16.4, 1e-7), (48.2, 16.4, 0.1), (89.0, 0.0, 180), (0.0, 180.0, 1), (5.0, 5.0, 0)])
-        return min(lat + rng.uniform(-1, 1) * min(spread, 1), 90), (lng + rng.uniform(-spread, spread) + 180) % 360 - 180
+        lat, lng, spread = rng.choice(clusters)
+        return lat + rng.uniform(-1, 1) * min(spread, 1), (lng + rng.uniform(-spread, spread) + 180) % 360 - 180
 
     requests = [
-        {"request_id": number, "engineid": 1, "n": rng.choice([1, 7, 100]), "radius": rng.choice([None, None, 0.0, 9.0])}
-        | {"latlng": rng.choice([place(), (rng.uniform(-90, 90), rng.uniform(-180, 180))])}
+        {
+            "request_id": number,
+            "engineid": 1,
+            "n": rng.choice([1, 7, 100]),
+            "radius": rng.choice([None, None, 0.0, 9.0]),
+            "latlng": rng.choice([place(), (rng.uniform(-90, 90), rng.uniform(-180, 180))]),
+        }
         for number in range(200)
     ]
     items = [{"appid": 1, "iid": str(number), "latlng": place()} for number in range(6000)]

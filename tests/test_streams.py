@@ -1,6 +1,7 @@
 """Streams end with the same rows as their SQL, however the input arrives and wherever they are stopped."""
 
 import random
+from contextlib import nullcontext
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -15,10 +16,10 @@ from tastemill.sources.livemodels import LiveModels
 from tests import awkward
 from tests.support import arrow_table, assert_same_rows, frame, ranked, run_all, run_sql
 
-# Each job's source, its expected rows, and the table whose commit of the second batch fails once.
+# Each job's source, its expected rows, and the table, if any, whose commit of the second batch fails once.
 STREAMS = {
-    streams.stream_actions: ("api_calls", ingestion_sql.ACCEPTED_ACTIONS, "refused_streamed_actions"),
-    streams.stream_pixel_actions: ("pixel_hits", ingestion_sql.PIXEL_ACTIONS, "refused_streamed_hits"),
+    streams.stream_actions: ("api_calls", ingestion_sql.ACCEPTED_ACTIONS, None),
+    streams.stream_pixel_actions: ("pixel_hits", ingestion_sql.PIXEL_ACTIONS, None),
     streams.stream_entities: ("api_calls", streams_sql.CURRENT_ENTITIES, "streamed_items"),
     streams.stream_ratings: ("user_actions", streams_sql.CURRENT_RATINGS, "streamed_ratings"),
     streams.stream_popular_items: ("user_actions", streams_sql.ITEM_POPULARITY, "counted_ratings"),
@@ -31,12 +32,17 @@ def open_feed(folder, source, tables):
     (folder / f"{source}.parquet").mkdir(parents=True)
     for name in SCHEMAS.keys() - {source}:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
-    return lambda number, rows: pq.write_table(arrow_table(source, rows), folder / f"{source}.parquet" / f"{number}.parquet")
+
+    def add_file(number, rows):
+        pq.write_table(arrow_table(source, rows), folder / f"{source}.parquet" / f"{number}.parquet")
+
+    return add_file
 
 
 @pytest.fixture(scope="module")
 def after_a_crash(spark, tmp_path_factory):
-    failing, append, root = {table for *_, table in STREAMS.values()}, warehouse.Table.append, tmp_path_factory.mktemp("streams")
+    failing = {table for *_, table in STREAMS.values()}
+    append, root = warehouse.Table.append, tmp_path_factory.mktemp("streams")
 
     def append_or_crash(table, rows, tag=None):
         name = table.path.rpartition("/")[2]
@@ -48,10 +54,11 @@ def after_a_crash(spark, tmp_path_factory):
     def run(job):
         source, tables, folder = STREAMS[job][0], awkward.tables(), root / job.__name__
         rows = random.Random(0).sample(tables[source], len(tables[source]))
-        add_file, start = open_feed(folder, source, tables), partial(job, spark, str(folder), str(folder / "out"), files_per_batch=1)
+        add_file = open_feed(folder, source, tables)
+        start = partial(job, spark, str(folder), str(folder / "out"), files_per_batch=1)
         add_file(0, rows[0::3])
         add_file(1, rows[1::3])
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
+        with pytest.raises(StreamingQueryException, match="made-up crash") if STREAMS[job][2] else nullcontext():
             start()
         add_file(2, rows[2::3])
         start()

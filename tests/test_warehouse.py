@@ -72,7 +72,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_publishing_switches_only_the_named_engines(spark, out):
-    live, delivered, later = LiveModels(out), scores(spark, e1="outside", e2="outside", e3="outside"), AS_OF + timedelta(hours=1)
+    live, later = LiveModels(out), AS_OF + timedelta(hours=1)
+    delivered = scores(spark, e1="outside", e2="outside", e3="outside")
     live.publish(scores(spark, e1="first", e2="first"), [1, 2], AS_OF)
     live.publish(scores(spark, e1="second"), [1], later)
     assert by_key(live.read(delivered), "engineid", "iid") == {1: "second", 2: "first", 3: "outside"}
@@ -83,6 +84,16 @@ def test_publishing_switches_only_the_named_engines(spark, out):
     assert len(list(Path(out.folder, "models").iterdir())) == 2
 
 
+def test_a_model_from_an_earlier_process_is_listed_as_retired_and_left_in_place(spark, out, monkeypatch):
+    live = LiveModels(out)
+    live.publish(scores(spark, e1="first"), [1], AS_OF)
+    first_run = live.trainings.read().first().run
+    monkeypatch.setattr(folders, "_own_folders", set())
+    live.publish(scores(spark, e1="second"), [1], AS_OF)
+    assert by_key(live.retired.read(), "run", "retired_at") == {first_run: AS_OF}
+    assert Path(out.folder, "models", first_run).exists()
+
+
 def test_a_failed_retraining_keeps_the_live_model_and_can_be_repeated(spark, awkward_dir, out):
     def retrained_engines(**settings):
         live = lifecycle.retrain_engines(spark, awkward_dir, out.folder, **settings)
