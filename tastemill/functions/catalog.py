@@ -4,6 +4,9 @@ The expressions read the columns ``starttime``, ``endtime`` and ``inactive``. A
 active, and a null time bound is open unless a rule says otherwise.
 """
 
+from dataclasses import dataclass
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,10 +71,21 @@ def freshness_stepped(score: Column, at: Column, freshness: Column, unit_seconds
     return F.when(applies, score * F.exp(-steps)).otherwise(score)
 
 
-def freshness_smooth(score: Column, at: Column, freshness: int, unit_seconds: float) -> Column:
-    """As `freshness_stepped`, but decaying continuously with the item's age."""
-    if not 0 <= freshness <= MAX_FRESHNESS or unit_seconds <= 0:
-        raise ValueError(f"freshness must be 0..{MAX_FRESHNESS} and its unit positive")
-    if freshness == 0:
-        return score
-    return score * F.exp(-(_age_micros(at) / (unit_seconds * 1e6)) / (MAX_FRESHNESS + 1 - freshness))
+@dataclass(frozen=True)
+class Freshness:
+    """How strongly a model favours new items as it is built: a ``level`` of 1 to 10, and the unit of their age."""
+
+    level: int
+    unit_seconds: int
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.level <= MAX_FRESHNESS or self.unit_seconds <= 0:
+            raise ValueError(f"the level must be 1..{MAX_FRESHNESS} and the unit positive: {self}")
+
+    def stepped(self, at: datetime) -> Column:
+        """The factor that `freshness_stepped` gives an item's score."""
+        return freshness_stepped(F.lit(1.0), F.lit(at), F.lit(self.level), F.lit(self.unit_seconds))
+
+    def smooth(self, at: datetime) -> Column:
+        """As `stepped`, but falling continuously with the item's age."""
+        return F.exp(-(_age_micros(F.lit(at)) / (self.unit_seconds * 1e6)) / (MAX_FRESHNESS + 1 - self.level))

@@ -1,27 +1,42 @@
 """Similarity measures as expressions over the co-rating sums of a pair.
 
-For two items (or users) a and b, ``n`` counts their common raters; ``sum_x``, ``sum_y``, ``sum_xy``,
-``sum_xx`` and ``sum_yy`` run over those raters only; ``raters_a`` and ``raters_b`` count all raters of
-each; and ``population`` counts everyone in the app with a rating.
+For two items (or users) a and b, a sum runs over their common raters only, x and y being one such rater's
+ratings of the two. ``raters_a`` and ``raters_b`` count all raters of each, and ``population`` counts everyone
+in the app with a rating.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tastemill.defaults import RATING_LEVELS
+
+# The sums that nearly every measure follows from, each with its term in SQL.
+MOMENTS = {"n": "1", "sum_x": "x", "sum_y": "y", "sum_xy": "x * y", "sum_xx": "x * x", "sum_yy": "y * y"}
+
 
 @dataclass(frozen=True)
 class Measure:
-    """A symmetric formula that is null where undefined, and what it reads other than ``n``."""
+    """A symmetric ``score``, null where it is undefined, and what it reads.
+
+    ``terms`` are the sums that it needs, ``n`` among them. Each of its ``steps`` derives further columns.
+    """
 
     score: Callable[[], Column]
-    needs_ratings: bool = True
+    terms: Mapping[str, str] = field(default_factory=lambda: MOMENTS)
+    steps: Sequence[Mapping[str, str]] = ()
     needs_raters: bool = False
     needs_population: bool = False
 
+    @property
+    def needs_ratings(self) -> bool:
+        """Whether the values of the ratings matter, or only who rated."""
+        return set(self.terms) != {"n"}
+
     def or_zero(self) -> "Measure":
         """Count an undefined similarity as 0."""
         return replace(self, score=lambda: F.coalesce(self.score(), F.lit(0.0)))
@@ -44,26 +59,54 @@ class Measure:
         return replace(self, score=score, needs_population=True)
 
 
-def _of_ratings(expression: str) -> Measure:
-    return Measure(partial(F.expr, expression))
+def _of_ratings(score: str) -> Measure:
+    return Measure(partial(F.expr, score))
 
 
-def _of_presence(expression: str, needs_population: bool = False) -> Measure:
-    formula = partial(F.expr, expression)
-    return Measure(formula, needs_ratings=False, needs_raters=True, needs_population=needs_population)
+def _of_presence(score: str) -> Measure:
+    return Measure(partial(F.expr, score), terms={"n": "1"}, needs_raters=True)
 
 
-# The cells of a pair's rated/unrated table: each count with its row total and column total.
-_CONTINGENCY = (
-    ("n", "raters_a", "raters_b"),
-    ("raters_a - n", "raters_a", "population - raters_b"),
-    ("raters_b - n", "population - raters_a", "raters_b"),
-    ("population - raters_a - raters_b + n", "population - raters_a", "population - raters_b"),
-)
-_HALF_G_SQUARED = " + ".join(
-    f"IF({cell} > 0, ({cell}) * ln(try_divide(double({cell}) * population, double({row}) * ({column}))), 0)"
-    for cell, row, column in _CONTINGENCY
-)
+def _log_likelihood() -> Measure:
+    """Dunning's (1993) G-squared statistic of the pair's rated/unrated table, mapped to 0..1."""
+    cells_with_margins = (
+        ("n", "raters_a", "raters_b"),
+        ("raters_a - n", "raters_a", "population - raters_b"),
+        ("raters_b - n", "population - raters_a", "raters_b"),
+        ("population - raters_a - raters_b + n", "population - raters_a", "population - raters_b"),
+    )
+    half_statistic = " + ".join(
+        f"IF({cell} > 0, ({cell}) * ln(try_divide(double({cell}) * population, double({row}) * ({column}))), 0)"
+        for cell, row, column in cells_with_margins
+    )
+    return replace(_of_presence(f"1 - 1 / (1 + greatest(2 * ({half_statistic}), 0))"), needs_population=True)
+
+
+def _rank_correlation() -> Measure:
+    """Spearman's correlation of the ranks within the co-rated set, equal ratings sharing their mean rank.
+
+    Ratings take few values, so the ranks follow from the count of each combination of two values, and no
+    pair's ratings are ever gathered or sorted.
+    """
+
+    def over_levels(term: str) -> str:
+        return "({})".format(" + ".join(term.replace("#", str(level)) for level in RATING_LEVELS))
+
+    counts = {f"c{x}{y}": f"double(x * 10 + y = {x}{y})" for x, y in product(RATING_LEVELS, repeat=2)}
+    ties = {f"ties_x{x}": over_levels(f"c{x}#") for x in RATING_LEVELS}
+    ties |= {f"ties_y{y}": over_levels(f"c#{y}") for y in RATING_LEVELS}
+    # The count below a value less the count above it is twice the distance of its mean rank from the middle.
+    ranks = {
+        f"rank_{side}{value}": over_levels(f"sign({value} - #) * ties_{side}#")
+        for side, value in product("xy", RATING_LEVELS)
+    }
+    moments = {
+        "covariance": " + ".join(f"rank_x{x} * " + over_levels(f"c{x}# * rank_y#") for x in RATING_LEVELS),
+        "spreads": " * ".join(over_levels(f"ties_{side}# * rank_{side}# * rank_{side}#") for side in "xy"),
+    }
+    score = partial(F.expr, "try_divide(covariance, sqrt(spreads)) + 0D")
+    return Measure(score, terms={"n": "1", **counts}, steps=(ties, ranks, moments))
+
 
 PEARSON = _of_ratings(
     "try_divide(double(n) * sum_xy - double(sum_x) * sum_y, "
@@ -71,16 +114,20 @@ PEARSON = _of_ratings(
 )
 COSINE = _of_ratings("try_divide(sum_xy, sqrt(double(sum_xx) * sum_yy))")
 EUCLIDEAN = _of_ratings("1 / (1 + sqrt(greatest(sum_xx - 2 * sum_xy + sum_yy, 0) / n))")
+SPEARMAN = _rank_correlation()
 COOCCURRENCE = _of_presence("double(n)")
 JACCARD = _of_presence("n / (raters_a + raters_b - n)")
 CITY_BLOCK = _of_presence("1 / (1 + raters_a + raters_b - 2 * n)")
-# Dunning's (1993) G-squared statistic, mapped to 0..1.
-LOG_LIKELIHOOD = _of_presence(f"1 - 1 / (1 + greatest(2 * ({_HALF_G_SQUARED}), 0))", needs_population=True)
+LOG_LIKELIHOOD = _log_likelihood()
 
 MEASURES = {
     "pearson": PEARSON,
+    "pearson_weighted": PEARSON.weighted(),
     "cosine": COSINE,
+    "cosine_weighted": COSINE.weighted(),
     "euclidean": EUCLIDEAN,
+    "euclidean_weighted": EUCLIDEAN.weighted(),
+    "spearman": SPEARMAN,
     "cooccurrence": COOCCURRENCE,
     "jaccard": JACCARD,
     "city_block": CITY_BLOCK,

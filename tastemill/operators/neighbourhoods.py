@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.defaults import LIST_LENGTH, SEED
-from tastemill.functions.catalog import freshness_smooth
 from tastemill.functions.measures import LOG_LIKELIHOOD, PEARSON, Measure
 from tastemill.functions.numeric import rounded, uniform
 from tastemill.operators import pairs
@@ -27,14 +26,17 @@ PRIOR_COUNT = 10
 POSITIVE = 1e-9
 
 
-def shrunk_correlation(prior_count: float = PRIOR_COUNT, prior: float = 0.0) -> Measure:
-    """Pearson's correlation, 0 where undefined, pulled toward ``prior`` for pairs with few common raters."""
-    return PEARSON.or_zero().regularized(prior_count, prior)
+def shrunk(measure: Measure = PEARSON, prior_count: float = PRIOR_COUNT, prior: float = 0.0) -> Measure:
+    """A measure, 0 where undefined, pulled toward ``prior`` for pairs with few common raters."""
+    return measure.or_zero().regularized(prior_count, prior)
 
 
-def correlation_sums(ratings: DataFrame) -> DataFrame:
-    """Co-rating sums of the supported items with two or more common raters; a single one shows no correlation."""
-    return CoRatings(ratings, ITEMS, SUPPORT).sums(min_overlap=2)
+def nearest(directed: DataFrame, k: int | None = None, threshold: float | None = None) -> DataFrame:
+    """Neighbours ``b`` of each ``a``: those with a score of at least ``threshold``, and of them the ``k`` best."""
+    close = directed.select(*PAIR, "score")
+    if threshold is not None:
+        close = close.where(rounded(F.col("score")) >= threshold)
+    return close if k is None else top_n(close, ["a", "appid"], [rounded(F.col("score")).desc(), "b"], k)
 
 
 def similar_items(
@@ -42,29 +44,57 @@ def similar_items(
     measure: Measure = LOG_LIKELIHOOD,
     n: int = LIST_LENGTH,
     support: tuple[int, int] | None = None,
-    freshness: int = 0,
-    unit_seconds: float = 3600,
+    threshold: float | None = None,
 ) -> DataFrame:
-    """Each item's ``n`` most similar eligible items. With ``freshness``, scores decay with age before the cut."""
+    """Each item's ``n`` most similar eligible items. Freshness, if any, decays scores smoothly before the cut."""
     allowed = data.eligible.select("appid", "iid")
-    found = closest_candidates(data.ratings, ITEMS, measure, None if freshness else n, support, allowed)
-    scores = found.withColumnsRenamed({"a": "iid", "b": "simiid"}).withColumn("score", rounded(F.col("score")))
-    if freshness:
-        dated = scores.join(data.items.selectExpr("appid", "iid AS simiid", "starttime"), ["appid", "simiid"])
-        aged = freshness_smooth(F.col("score"), F.lit(data.at), freshness, unit_seconds)
-        scores = dated.withColumn("score", aged).drop("starttime")
-    return best_scores(scores, ["iid", "appid"], n, "simiid")
+    found = closest_candidates(data.ratings, ITEMS, measure, None if data.freshness else n, support, allowed)
+    scores = nearest(found, threshold=threshold).toDF("appid", "iid", "simiid", "score")
+    score = rounded(F.col("score"))
+    if data.freshness:
+        scores = scores.join(data.items.selectExpr("appid", "iid AS simiid", "starttime"), ["appid", "simiid"])
+        score *= data.freshness.smooth(data.at)
+    return best_scores(scores.select("appid", "iid", "simiid", score.alias("score")), ["iid", "appid"], n, "simiid")
 
 
-def correlated_items(data: TrainingData, n: int = LIST_LENGTH, prior_count: float = PRIOR_COUNT) -> DataFrame:
+def correlated_items(data: TrainingData, n: int = LIST_LENGTH) -> DataFrame:
     """`similar_items` by shrunk correlation among the supported items."""
-    return similar_items(data, shrunk_correlation(prior_count), n, SUPPORT)
+    return similar_items(data, shrunk(), n, SUPPORT)
 
 
 def _rating_links(data: TrainingData) -> DataFrame:
     return data.ratings.selectExpr("appid", "uid", "iid AS via", "rating AS value")
 
 
+def _item_offers(data: TrainingData, directed: DataFrame) -> DataFrame:
+    return data.only_eligible(directed.selectExpr("appid", "a AS via", "b AS iid", "score AS value"))
+
+
+def _vote(data: TrainingData, links: DataFrame, offers: DataFrame, ballot: Ballot, n: int, unseen: bool) -> DataFrame:
+    """Count the votes. Negative similarities can carry a mean off the app's rating scale, so it is clamped."""
+    scale = None
+    if ballot.combine == "mean":
+        scale = data.ratings.groupBy("appid").agg(F.expr("min(rating) AS low"), F.expr("max(rating) AS high"))
+    if data.freshness:
+        offers = data.with_freshness_factor(offers)
+    return best_by_votes(links, offers, ballot, n, data.seen_pairs if unseen else None, scale)
+
+
+def weighted_sum_similarities(
+    ratings: DataFrame,
+    measure: Measure = PEARSON,
+    prior_count: float = PRIOR_COUNT,
+    prior: float = 0.0,
+    min_overlap: int = 1,
+    support: tuple[int, int] = SUPPORT,
+) -> DataFrame:
+    """Item similarities for `weighted_sum`, which has no use for those that are 0."""
+    if measure is PEARSON and prior == 0:
+        # A single common rater shows no correlation, so such pairs needn't be formed.
+        min_overlap = max(min_overlap, 2)
+    return pairs.similarities(ratings, ITEMS, shrunk(measure, prior_count, prior), min_overlap, support)
+
+
 def weighted_sum(
     data: TrainingData,
     similarities: DataFrame | None = None,
@@ -77,37 +107,27 @@ def weighted_sum(
     ``similarities`` has a ``score`` for pairs ``a`` < ``b``, by default their shrunk correlation.
     """
     if similarities is None:
-        similarities = correlation_sums(data.ratings).withColumn("score", shrunk_correlation().score())
-    directed = pairs.symmetrize(similarities.select(*PAIR, "score").where("score != 0"))
-    offers = stage(data.only_eligible(directed.selectExpr("appid", "a AS via", "b AS iid", "score AS value")))
+        similarities = weighted_sum_similarities(data.ratings)
+    offers = stage(_item_offers(data, pairs.symmetrize(similarities.select(*PAIR, "score").where("score != 0"))))
     ballot = Ballot("offers", "signed_mean", min_votes=min_rated_similar)
-    return best_by_votes(_rating_links(data), offers, ballot, n, data.seen_pairs if unseen_only else None)
+    return _vote(data, _rating_links(data), offers, ballot, n, unseen_only)
 
 
 def blend_known_ratings(data: TrainingData, unrated_lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Let users' own ratings compete with the predictions for their unrated items, marked by ``rated``."""
-    eligible = data.only_eligible(data.ratings)
-    known = eligible.selectExpr("appid", "uid", "iid", "double(rating) AS score", "true AS rated")
+    eligible = data.with_freshness_factor(data.only_eligible(data.ratings))
+    known = eligible.selectExpr("appid", "uid", "iid", "rating * factor AS score", "true AS rated")
     predicted = unrated_lists.selectExpr("appid", "uid", "iid", "score", "false AS rated")
     return best_scores(known.unionByName(predicted), ["uid", "appid"], n)
 
 
-def nearest(directed: DataFrame, k: int | None = None, threshold: float | None = None) -> DataFrame:
-    """Neighbours ``b`` of each ``a``: those with a score of at least ``threshold``, and of them the ``k`` best."""
-    close = directed.select(*PAIR, "score")
-    if threshold is not None:
-        close = close.where(rounded(F.col("score")) >= threshold)
-    return close if k is None else top_n(close, ["a", "appid"], [rounded(F.col("score")).desc(), "b"], k)
-
-
 def item_neighbours(
     ratings: DataFrame, measure: Measure = LOG_LIKELIHOOD, k: int | None = 100, include_self: bool = False
 ) -> DataFrame:
     """Each item's ``k`` most similar items. With ``include_self`` it competes too, by the measure's formula."""
     found = closest_candidates(ratings, ITEMS, measure, k)
     if include_self:
-        itself = pairs.score_pairs(pairs.self_sums(ratings, ITEMS), ratings, ITEMS, measure)
-        found = found.unionByName(itself.select(found.columns))
+        found = found.unionByName(pairs.self_similarities(ratings, ITEMS, measure).select(found.columns))
     return nearest(found, k)
 
 
@@ -125,8 +145,7 @@ def item_knn(
     The score is their similarity-weighted mean rating, given two or more; with ``boolean`` it is the sum
     of the similarities.
     """
-    close = neighbours.where(rounded(F.col("score")) >= threshold)
-    offers = data.only_eligible(close.selectExpr("appid", "a AS via", "b AS iid", "score AS value"))
+    offers = _item_offers(data, nearest(neighbours, threshold=threshold))
     ballot = Ballot("offers", "sum", strongest=k) if boolean else Ballot("offers", "mean", min_votes=2, strongest=k)
     return _vote(data, _rating_links(data), offers, ballot, n, unseen_only)
 
@@ -143,10 +162,14 @@ def user_neighbours(
     """Each user's most similar users. A ``sampling_rate`` below 1 seeks them among that share of the users."""
     if not 0 < sampling_rate <= 1:
         raise ValueError(f"sampling rate must be above 0 and at most 1: {sampling_rate}")
-    if sampling_rate == 1:
-        return nearest(pairs.symmetrize(pairs.similarities(ratings, USERS, measure, min_overlap)), k, threshold)
-    sums = CoRatings(ratings, USERS, partners=uniform(seed, "appid", "b") < sampling_rate).sums(min_overlap)
-    return nearest(pairs.score_pairs(sums, ratings, USERS, measure), k, threshold)
+    if sampling_rate < 1:
+        with_sample = CoRatings(ratings, USERS, partners=uniform(seed, "appid", "b") < sampling_rate)
+        found = pairs.score_pairs(with_sample.sums(min_overlap, measure.terms), ratings, USERS, measure)
+    elif min_overlap <= 1:
+        found = closest_candidates(ratings, USERS, measure, k)
+    else:
+        found = pairs.symmetrize(pairs.similarities(ratings, USERS, measure, min_overlap).select(*PAIR, "score"))
+    return nearest(found, k, threshold)
 
 
 def user_knn(
@@ -157,12 +180,3 @@ def user_knn(
     offers = data.only_eligible(data.ratings).selectExpr("appid", "uid AS via", "iid", "rating AS value")
     ballot = Ballot("links", "sum") if boolean else Ballot("links", "mean", min_votes=2)
     return _vote(data, links, offers, ballot, n, unseen_only)
-
-
-def _vote(
-    data: TrainingData, links: DataFrame, offers: DataFrame, ballot: Ballot, n: int, unseen_only: bool
-) -> DataFrame:
-    """Count the votes. Negative similarities can carry a mean off the app's rating scale, so it is clamped."""
-    scale = data.ratings.groupBy("appid").agg(F.expr("min(rating) AS low"), F.expr("max(rating) AS high"))
-    exclude = data.seen_pairs if unseen_only else None
-    return best_by_votes(links, offers, ballot, n, exclude, scale if ballot.combine == "mean" else None)

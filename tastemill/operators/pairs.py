@@ -10,29 +10,21 @@ so the work follows the co-ratings and not the square of the catalog. Two device
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.measures import Measure
+from tastemill.functions.measures import MOMENTS, Measure
 from tastemill.functions.numeric import bucket
 from tastemill.operators.ranking import top_n
-from tastemill.operators.ratings import RATING_LEVELS
 from tastemill.operators.skew import hot_keys, join_summary
 from tastemill.session import task_count
-from tastemill.sources.scratch import stage
 
 # A via with more entries than this is busy.
 LANE_SIZE = 500
 
-# The most busy vias that an entity leaves out of an overlap search. The others are joined as usual.
-MAX_DEFERRED = 32
-
-# Terms in SQL over the two ratings x and y that a common rater gave. Every measure follows from their sums.
-MOMENTS = {"n": "1", "sum_x": "x", "sum_y": "y", "sum_xy": "x * y", "sum_xx": "x * x", "sum_yy": "y * y"}
-
 PAIR = ["appid", "a", "b"]
+ENTITY = ["appid", "entity"]
 VIA = ["via", "appid"]
 
 
@@ -71,12 +63,13 @@ def meet(left: DataFrame, right: DataFrame, busy: DataFrame | None) -> DataFrame
     return left.repartition(tasks, *key).join(right.repartition(tasks, *key).hint("merge"), key)
 
 
-def _busiest_of_each(entries: DataFrame, busy: DataFrame, k: int) -> DataFrame:
+def busiest_of_each(entries: DataFrame, busy: DataFrame, k: int) -> DataFrame:
     """Each entity's entries on its ``k`` busiest vias, ranked."""
     return top_n(entries.join(busy, VIA), ["entity", "appid"], [F.desc("count"), "via"], k)
 
 
-def _sum_terms(met: DataFrame, keys: list[str], terms: Mapping[str, str]) -> DataFrame:
+def sum_terms(met: DataFrame, keys: list[str], terms: Mapping[str, str]) -> DataFrame:
+    """Sum each SQL term under its name, per key."""
     return met.groupBy(keys).agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
 
 
@@ -103,16 +96,16 @@ class CoRatings:
 
     def all_sums(self, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
         """One row for every pair."""
-        return _sum_terms(self._meet(self.entries), PAIR, terms)
+        return sum_terms(self._meet(self.entries), PAIR, terms)
 
     def sums_beyond_busiest(self, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
         """The same whole sums, but without the pairs that share nothing except the busiest via of ``a``."""
         if self.busy is None:
             return self.all_sums(terms)
-        busiest = _busiest_of_each(self.entries, self.busy, 1)
+        busiest = busiest_of_each(self.entries, self.busy, 1)
         deferred = busiest.selectExpr("appid", "entity", "via AS deferred", "rating AS own_rating")
-        rest = join_summary(self.entries, deferred, ["appid", "entity"], "left").where("via IS DISTINCT FROM deferred")
-        partial = _sum_terms(self._meet(rest), [*PAIR, "deferred", "own_rating"], terms)
+        rest = join_summary(self.entries, deferred, ENTITY, "left").where("via IS DISTINCT FROM deferred")
+        partial = sum_terms(self._meet(rest), [*PAIR, "deferred", "own_rating"], terms)
         held = self.entries.join(self.busy, VIA).selectExpr("appid", "entity AS b", "via AS deferred", "rating AS y")
         looked_up = partial.withColumnRenamed("own_rating", "x").join(held, ["appid", "b", "deferred"], "left")
         completed = (f"{name} + IF(y IS NULL, 0, {term}) AS {name}" for name, term in terms.items())
@@ -148,119 +141,27 @@ def score_pairs(sums: DataFrame, ratings: DataFrame, axis: Axis, measure: Measur
     if measure.needs_population:
         population = ratings.groupBy("appid").agg(F.count_distinct(axis.via).alias("population"))
         sums = join_summary(sums, population, ["appid"])
+    for step in measure.steps:
+        # A generator keeps the steps from being inlined into one method too large for the JVM to compile.
+        columns = ", ".join(f"{value} AS {name}" for name, value in step.items())
+        sums = sums.selectExpr("*", f"inline(array(struct({columns})))")
     return sums.withColumn("score", measure.score()).where("score IS NOT NULL")
 
 
-def similarities(ratings: DataFrame, axis: Axis, measure: Measure, min_overlap: int = 1) -> DataFrame:
+def similarities(
+    ratings: DataFrame, axis: Axis, measure: Measure, min_overlap: int = 1, support: tuple[int, int] | None = None
+) -> DataFrame:
     """The sums and the ``score`` of every pair ``a`` < ``b`` with at least ``min_overlap`` common raters."""
-    return score_pairs(CoRatings(ratings, axis).sums(min_overlap), ratings, axis, measure)
+    return score_pairs(CoRatings(ratings, axis, support).sums(min_overlap, measure.terms), ratings, axis, measure)
 
 
-def self_sums(ratings: DataFrame, axis: Axis) -> DataFrame:
-    """The rows that `pair_sums` would give for each entity paired with itself."""
+def self_similarities(ratings: DataFrame, axis: Axis, measure: Measure) -> DataFrame:
+    """The same for each entity paired with itself, by the measure's formula, which need not give 1."""
     diagonal = ratings.selectExpr("appid", f"{axis.entity} AS a", f"{axis.entity} AS b", "rating AS x", "rating AS y")
-    return _sum_terms(diagonal, PAIR, MOMENTS)
+    return score_pairs(sum_terms(diagonal, PAIR, measure.terms), ratings, axis, measure)
 
 
 def symmetrize(pairs: DataFrame) -> DataFrame:
     """Each pair in both directions, in one pass; a pair of an entity with itself stays single."""
     directions = "inline(slice(array(struct(a, b), struct(b AS a, a AS b)), 1, IF(a = b, 1, 2)))"
     return pairs.selectExpr(*(name for name in pairs.columns if name not in ("a", "b")), directions)
-
-
-def spearman(ratings: DataFrame, axis: Axis, min_overlap: int = 2) -> DataFrame:
-    """``n`` and the rank correlation ``score`` of each pair for which it is defined.
-
-    Ratings take few values, so a pair's ranks follow from the counts of each combination of two values,
-    and no pair's ratings are ever gathered or sorted.
-    """
-
-    def over_levels(term: str) -> str:
-        return "({})".format(" + ".join(term.format(level=level) for level in RATING_LEVELS))
-
-    def columns(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
-        # A generator keeps these from being inlined into one method too large for the JVM to compile.
-        named = ", ".join(f"{value} AS {name}" for name, value in values.items())
-        return rows.selectExpr("*", f"inline(array(struct({named})))")
-
-    cells = {f"c{x}{y}": f"double(x * 10 + y = {x}{y})" for x, y in product(RATING_LEVELS, repeat=2)}
-    ties = {f"ties_x{x}": over_levels(f"c{x}{{level}}") for x in RATING_LEVELS}
-    ties |= {f"ties_y{y}": over_levels(f"c{{level}}{y}") for y in RATING_LEVELS}
-    # The count below a value less the count above it is twice the distance of its mean rank from the middle.
-    ranks = {
-        f"rank_{side}{value}": over_levels(f"sign({value} - {{level}}) * ties_{side}{{level}}")
-        for side, value in product("xy", RATING_LEVELS)
-    }
-    covariance = " + ".join(f"rank_x{x} * " + over_levels(f"c{x}{{level}} * rank_y{{level}}") for x in RATING_LEVELS)
-    spreads = " * ".join(over_levels(f"ties_{side}{{level}} * pow(rank_{side}{{level}}, 2)") for side in "xy")
-
-    tied = columns(CoRatings(ratings, axis).sums(max(min_overlap, 2), {"n": "1", **cells}), ties)
-    ranked = columns(tied.where(f"greatest({', '.join(ties)}) < n"), ranks)
-    return columns(ranked, {"score": f"({covariance}) / sqrt({spreads}) + 0D"}).select(*PAIR, "n", "score")
-
-
-def overlapping_pairs(ratings: DataFrame, axis: Axis, min_share: float, min_overlap: int = 2) -> DataFrame:
-    """All pairs with ``n`` >= ``min_overlap`` and a Jaccard ``score`` >= ``min_share``, by prefix filtering.
-
-    An entity of size d needs k = max(min_overlap, min_share * d) vias in common with a partner, so the
-    two must still meet when its k - 1 busiest vias are left out (Chaudhuri, Ganti and Kaushik 2006).
-    Those are looked up afterwards, and only for pairs that can still reach the threshold.
-    """
-    held = axis.entries(ratings.select("appid", "uid", "iid"))
-    busy = find_busy(held)
-    entries = join_summary(held, held.groupBy("appid", "entity").agg(F.expr("count(*) AS size")), ["appid", "entity"])
-
-    def enough(shared: str) -> str:
-        return f"{shared} >= {min_overlap:d} AND {shared} >= {float(min_share)}D * (size_a + size_b - ({shared}))"
-
-    def count_shared(own: DataFrame, *carried: str) -> DataFrame:
-        left = own.selectExpr(*VIA, "entity AS a", "size AS size_a", *carried)
-        met = meet(left, entries.selectExpr(*VIA, "entity AS b", "size AS size_b"), busy)
-        alike_in_size = met.where("a < b").where(enough("least(size_a, size_b)"))
-        return _sum_terms(alike_in_size, [*PAIR, "size_a", "size_b", *carried], {"n": "1"})
-
-    if busy is None:
-        exact = count_shared(entries)
-    else:
-        needed = f"greatest({min_overlap:d}, size * {float(min_share)}D)"
-        spare = _busiest_of_each(entries, busy, MAX_DEFERRED).where(f"rank < {needed}")
-        deferred = stage(spare.groupBy("appid", "entity").agg(F.collect_list("via").alias("deferred")))
-        rest = entries.join(deferred, ["appid", "entity"], "left").where("array_contains(deferred, via) IS NOT TRUE")
-        partial = count_shared(rest.withColumn("open", F.expr("coalesce(array_size(deferred), 0)")), "open")
-        hopeful = partial.where(enough("n + open")).join(deferred.withColumnRenamed("entity", "a"), PAIR[:2], "left")
-        on_busy = held.join(busy, VIA).selectExpr(*VIA, "entity AS b", "true AS found")
-        looked_up = hopeful.withColumn("via", F.explode_outer("deferred")).join(on_busy, [*VIA, "b"], "left")
-        exact = looked_up.groupBy(*PAIR, "size_a", "size_b").agg(F.expr("max(n) + count(found) AS n"))
-    return exact.where(enough("n")).selectExpr(*PAIR, "n", "n / (size_a + size_b - n) AS score")
-
-
-def pair_sum_changes(old: DataFrame, new: DataFrame, axis: Axis) -> DataFrame:
-    """By how much each pair's sums move when the ratings go from ``old`` to ``new``.
-
-    Only ratings that were added, changed or removed are paired, with the other ratings of their via.
-    """
-    key = ["appid", "uid", "iid"]
-    both = old.selectExpr(*key, "rating AS old").join(new.selectExpr(*key, "rating AS new"), key, "full")
-    entries = stage(axis.entries(both).withColumn("changed", F.expr("old IS DISTINCT FROM new")))
-    changed = entries.where("changed")
-    touched = entries.join(changed.select(VIA), VIA, "left_semi")
-    met = meet(
-        changed.selectExpr(*VIA, "entity AS a", "struct(old, new) AS of_a"),
-        touched.selectExpr(*VIA, "entity AS b", "struct(old, new) AS of_b", "changed"),
-        find_busy(touched),
-    )
-    # Two changed ratings meet from both sides and count once.
-    ordered = met.where("a < b OR NOT changed").selectExpr(
-        "appid", "least(a, b) AS a", "greatest(a, b) AS b", "IF(a < b, of_a, of_b) AS p", "IF(a < b, of_b, of_a) AS q"
-    )
-    states = "inline(array(struct(-1 AS sign, p.old AS x, q.old AS y), struct(1 AS sign, p.new AS x, q.new AS y)))"
-    signed = ordered.selectExpr(*PAIR, states).where("x IS NOT NULL AND y IS NOT NULL")
-    terms = {name: f"sign * {term}" for name, term in MOMENTS.items()}
-    return _sum_terms(signed, PAIR, terms).where(" OR ".join(f"{name} != 0" for name in terms))
-
-
-def apply_pair_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new sums of the changed pairs, with ``is_new`` for those that had no common rater before."""
-    before = stored.select(*PAIR, F.struct(*MOMENTS).alias("before"))
-    moved = (f"{name} + coalesce(before.{name}, 0) AS {name}" for name in MOMENTS)
-    return changes.join(before, PAIR, "left").selectExpr(*PAIR, *moved, "coalesce(before.n, 0) = 0 AS is_new")

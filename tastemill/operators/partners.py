@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.measures import Measure
 from tastemill.functions.numeric import rounded
 from tastemill.operators import pairs
-from tastemill.operators.pairs import MOMENTS, PAIR, VIA, Axis, CoRatings
+from tastemill.operators.pairs import ENTITY, PAIR, VIA, Axis, CoRatings
 from tastemill.operators.ranking import with_position
 from tastemill.operators.skew import count_up, join_summary
 from tastemill.sources.scratch import stage
@@ -20,8 +20,6 @@ from tastemill.sources.scratch import stage
 # Up to this many entries, forming a via's pairs is cheaper than avoiding them.
 GIANT_VIA = 3000
 
-_ENTITY = ["appid", "entity"]
-
 
 def _only(rows: DataFrame, column: str, allowed: DataFrame | None) -> DataFrame:
     return rows if allowed is None else rows.join(allowed.toDF("appid", column), ["appid", column], "left_semi")
@@ -29,9 +27,9 @@ def _only(rows: DataFrame, column: str, allowed: DataFrame | None) -> DataFrame:
 
 def _with_peers(source: CoRatings, measure: Measure) -> DataFrame:
     """The entries of the busy vias, each with the group of ``peers`` that the measure can't tell from it."""
-    raters = source.entries.groupBy(_ENTITY).agg(F.expr("count(*) AS raters"))
+    raters = source.entries.groupBy(ENTITY).agg(F.expr("count(*) AS raters"))
     traits = ["rating"] * measure.needs_ratings + ["raters"] * measure.needs_raters
-    entries = join_summary(source.entries.join(source.busy, VIA, "left_semi"), raters, _ENTITY)
+    entries = join_summary(source.entries.join(source.busy, VIA, "left_semi"), raters, ENTITY)
     return entries.select(*VIA, "entity", "rating", F.struct(*VIA, *traits).alias("peers"))
 
 
@@ -39,7 +37,7 @@ def _best_groups(askers: DataFrame, offered: DataFrame, source: CoRatings, measu
     """For each group of ``peers``, the ``others`` it may draw on, their ``score``, and how many come ``ahead``."""
     left = askers.groupBy(*VIA, "peers").agg(*map(F.expr, ("min(entity) a", "min(rating) x", "max(depth) deepest")))
     right = offered.where("position = 1").selectExpr(*VIA, "peers AS others", "entity AS b", "rating AS y", "total")
-    lone_sums = {name: F.expr(term) for name, term in MOMENTS.items()}
+    lone_sums = {name: F.expr(term) for name, term in measure.terms.items()}
     sums = pairs.meet(left, right, source.busy).withColumns(lone_sums)
     scored = pairs.score_pairs(sums, source.ratings, source.axis, measure).withColumn("level", rounded(F.col("score")))
     size_from = "sum(total) OVER (PARTITION BY peers ORDER BY level DESC RANGE BETWEEN {} AND CURRENT ROW)".format
@@ -54,7 +52,7 @@ def _lone_pairs(source: CoRatings, known: DataFrame, measure: Measure, k: int, a
     # An entity may have to pass over itself and every partner that it already knows.
     passed_over = known.groupBy("appid", F.col("a").alias("entity")).count()
     depth = F.expr(f"coalesce(count, 0) + {k + 1:d}")
-    askers = join_summary(members, passed_over, _ENTITY, "left").withColumn("depth", depth)
+    askers = join_summary(members, passed_over, ENTITY, "left").withColumn("depth", depth)
     draws = join_summary(askers, _best_groups(askers, offered, source, measure), ["peers"]).where("ahead < depth")
     wanted = draws.selectExpr("entity AS a", "others AS peers", "score", "least(total, depth - ahead) AS wanted")
     drawn = count_up(wanted, "wanted", "position").join(offered.withColumnRenamed("entity", "b"), ["peers", "position"])
@@ -75,8 +73,8 @@ def closest_candidates(
     """
     source = CoRatings(ratings, axis, support)
     if k is None or source.busy is None or source.busy.where(f"count > {GIANT_VIA}").isEmpty():
-        scored = pairs.score_pairs(source.all_sums(), ratings, axis, measure).select(*PAIR, "score")
+        scored = pairs.score_pairs(source.all_sums(measure.terms), ratings, axis, measure).select(*PAIR, "score")
         return _only(pairs.symmetrize(scored), "b", allowed)
-    known = pairs.symmetrize(stage(source.sums_beyond_busiest()))
+    known = pairs.symmetrize(stage(source.sums_beyond_busiest(measure.terms)))
     scored = _only(pairs.score_pairs(known, ratings, axis, measure), "b", allowed).select(*PAIR, "score")
     return scored.union(_lone_pairs(source, known, measure, k, allowed))

@@ -1,19 +1,19 @@
 """From raw actions to the rating matrix: what an action is worth, and which of several counts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.catalog import available_for_training, has_wanted_type
+from tastemill.defaults import RATING_LEVELS
+from tastemill.functions.catalog import Freshness, available_for_training, has_wanted_type
 from tastemill.sources.scratch import stage
 
-RATING_LEVELS = range(1, 6)
-
 # The rating that each action other than ``rate`` stands for, unless an engine says otherwise.
 STANDARD_VALUES = {"view": 3, "like": 4, "dislike": 1, "conversion": 5}
+RATED_ACTIONS = ("rate", *STANDARD_VALUES)
 
 CONFLICT_POLICIES = ("latest", "highest", "lowest")
 
@@ -76,7 +76,7 @@ def app_ratings(
     return restrict_actions(resolve_conflicts(rate_actions(actions, values), policy), items, users)
 
 
-def app_seen(actions: DataFrame, seen_actions: tuple[str, ...] = ("rate", *STANDARD_VALUES)) -> DataFrame:
+def app_seen(actions: DataFrame, seen_actions: Sequence[str] = RATED_ACTIONS) -> DataFrame:
     """The distinct ``appid``, ``uid``, ``iid`` with any of the named actions."""
     return actions.where(F.col("action").isin(*seen_actions)).select("appid", "uid", "iid").distinct()
 
@@ -133,6 +133,7 @@ class TrainingData:
     """What a model is built from: users, the catalog, ratings, and the instant it is built for.
 
     ``seen`` lists the pairs that an unseen-only model must not offer, if they aren't just the rated ones.
+    With ``freshness``, learned scores decay with the item's age before lists are cut.
     """
 
     users: DataFrame
@@ -140,6 +141,7 @@ class TrainingData:
     ratings: DataFrame
     at: datetime
     seen: DataFrame | None = None
+    freshness: Freshness | None = None
 
     @classmethod
     def from_actions(cls, users: DataFrame, items: DataFrame, actions: DataFrame, at: datetime) -> "TrainingData":
@@ -160,6 +162,13 @@ class TrainingData:
         """Keep the rows whose ``item`` may be offered. Models do this before they cut their lists."""
         return scores.join(self.eligible.selectExpr("appid", f"iid AS {item}"), ["appid", item], "left_semi")
 
+    def with_freshness_factor(self, rows: DataFrame) -> DataFrame:
+        """Add the ``factor`` by which freshness scales the scores of each row's item."""
+        if self.freshness is None:
+            return rows.withColumn("factor", F.lit(1.0))
+        factors = self.items.select("appid", "iid", self.freshness.stepped(self.at).alias("factor"))
+        return rows.join(factors, ["appid", "iid"])
+
 
 def eligible_items(items: DataFrame, at: datetime) -> DataFrame:
     """The items that are active and on offer when a model is built at ``at``."""

@@ -1,61 +1,43 @@
-"""Jobs that train and publish the popular, newest and random baselines."""
-
-from datetime import datetime
+"""Jobs that publish the popular, newest and random baselines. ``common`` are the settings of `TrainingRun`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.defaults import AS_OF, LIST_LENGTH, SEED
+from tastemill.defaults import SEED
 from tastemill.operators import baselines
 from tastemill.plans.training_run import TrainingRun
 
 
 def train_popular(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at: datetime = AS_OF, n: int = LIST_LENGTH
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, unseen_only: bool = True, **common
 ) -> DataFrame:
     """Publish each user's most popular unrated items, popularity being the sum of an item's ratings."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish("popular", baselines.popular(run.data, n))
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    return run.publish("popular", baselines.popular(run.data, run.n, unseen_only))
 
 
-def train_latest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at: datetime = AS_OF, n: int = LIST_LENGTH
-) -> DataFrame:
+def train_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **common) -> DataFrame:
     """Publish each app's newest items as the list of every one of its users."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish("latest", baselines.latest(run.tables.users, run.eligible, n))
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    return run.publish("latest", baselines.latest(run.tables.users, run.eligible, run.n))
 
 
-def train_similar_latest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at: datetime = AS_OF, n: int = LIST_LENGTH
-) -> DataFrame:
-    """Publish the newest other items as the similar items of every item."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish("similar_latest", baselines.similar_latest(run.tables.items, run.eligible, n))
+def train_similar_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None, **common) -> DataFrame:
+    """Publish the newest other items as the similar items of every item, also of those outside ``itypes``."""
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    return run.publish("similar_latest", baselines.similar_latest(run.tables.items, run.eligible, run.n))
 
 
 def train_random(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
-    seed: int = SEED,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED, **common
 ) -> DataFrame:
     """Publish random items for every user: the score that any real model has to beat."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish("random", baselines.random_items(run.tables.users, run.eligible, n, seed))
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    return run.publish("random", baselines.random_items(run.tables.users, run.eligible, run.n, seed))
 
 
 def train_similar_random(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
-    seed: int = SEED,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = SEED, **common
 ) -> DataFrame:
     """Publish random other items as the similar items of every item."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish("similar_random", baselines.similar_random(run.tables.items, run.eligible, n, seed))
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    return run.publish("similar_random", baselines.similar_random(run.items, run.eligible, run.n, seed))

@@ -1,11 +1,14 @@
 """Jobs that learn users' tastes for item types, and recommend by them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.defaults import AS_OF, LIST_LENGTH
+from tastemill.defaults import LIST_LENGTH
 from tastemill.operators import content, serving
 from tastemill.plans.training_run import TrainingRun
 from tastemill.sources.appdata import AppData
+from tastemill.sources.scratch import stage
 from tastemill.sources.warehouse import Warehouse
 
 _MODEL = "content_profiles"
@@ -45,11 +48,13 @@ def train_content_lists(
     out_dir: str | None = None,
     *,
     n: int = LIST_LENGTH,
+    itypes: Sequence[str] = (),
     features: list[str] | None = None,
 ) -> DataFrame:
-    """Publish each user's best active items by how well their types match the user's profile."""
-    run = TrainingRun(spark, data_dir, out_dir, AS_OF)
-    return run.publish("content", content.recommend(_publish_model(run.tables, run.out, features), run.tables.items, n))
+    """Publish each user's best active items, of the given ``itypes`` if any, by how well they match the profile."""
+    run = TrainingRun(spark, data_dir, out_dir, itypes=itypes)
+    model = content.learn_model(run.tables.users, run.items, run.tables.actions, features)
+    return run.publish("content", content.recommend(stage(model), run.items, n))
 
 
 def serve_content_live(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,44 +1,66 @@
-"""Jobs that train and publish neighbourhood models, from raw actions to one list per user or item."""
+"""Jobs that train and publish neighbourhood models, from raw actions to one list per user or item.
 
-from datetime import datetime, timedelta
+``measure`` is a name from `MEASURES`, and ``common`` are the settings of `TrainingRun`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.defaults import AS_OF, LIST_LENGTH, SEED
+from tastemill.defaults import SEED
 from tastemill.functions.measures import MEASURES
 from tastemill.operators import neighbourhoods
+from tastemill.operators.neighbourhoods import POSITIVE, PRIOR_COUNT, SUPPORT
 from tastemill.plans.training_run import TrainingRun
 
+WEEK_SECONDS = 7 * 24 * 3600
+
 
 def train_weighted_sum(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at: datetime = AS_OF, n: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    measure: str = "pearson",
+    prior_count: float = PRIOR_COUNT,
+    prior: float = 0.0,
+    min_overlap: int = 1,
+    support: tuple[int, int] = SUPPORT,
+    min_rated_similar: int = 1,
+    unseen_only: bool = True,
+    **common,
 ) -> DataFrame:
     """Publish each user's best unrated items, predicted from their own ratings of correlated items."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish("weighted_sum", neighbourhoods.weighted_sum(run.data, n=n), "itypes")
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    similarities = neighbourhoods.weighted_sum_similarities(
+        run.data.ratings, MEASURES[measure], prior_count, prior, min_overlap, support
+    )
+    lists = neighbourhoods.weighted_sum(run.data, similarities, run.n, min_rated_similar, unseen_only)
+    return run.publish("weighted_sum", lists, "itypes")
 
 
 def train_weighted_sum_merged(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
-    min_rated_similar: int = 3,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, min_rated_similar: int = 3, **common
 ) -> DataFrame:
     """Publish lists in which users' own ratings compete with the well-supported predictions for other items."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    unrated = neighbourhoods.weighted_sum(run.data, n=n, min_rated_similar=min_rated_similar)
-    return run.publish("weighted_sum_merged", neighbourhoods.blend_known_ratings(run.data, unrated, n), "rated")
+    run = TrainingRun(spark, data_dir, out_dir, seen_actions=(), **common)
+    unrated = neighbourhoods.weighted_sum(run.data, n=run.n, min_rated_similar=min_rated_similar)
+    return run.publish("weighted_sum_merged", neighbourhoods.blend_known_ratings(run.data, unrated, run.n), "rated")
 
 
 def train_similar_items(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at: datetime = AS_OF, n: int = LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    measure: str = "pearson",
+    prior_count: float = PRIOR_COUNT,
+    prior: float = 0.0,
+    support: tuple[int, int] = SUPPORT,
+    **common,
 ) -> DataFrame:
     """Publish each item's most similar items by correlation, shrunk where few users rated both."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish("similar_items", neighbourhoods.correlated_items(run.data, n), "itypes")
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    shrunk = neighbourhoods.shrunk(MEASURES[measure], prior_count, prior)
+    return run.publish("similar_items", neighbourhoods.similar_items(run.data, shrunk, run.n, support), "itypes")
 
 
 def train_similar_log_likelihood(
@@ -46,30 +68,22 @@ def train_similar_log_likelihood(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
     measure: str = "log_likelihood",
+    threshold: float | None = None,
+    **common,
 ) -> DataFrame:
     """Publish each item's most similar items by log-likelihood, which needs no rating values, or another measure."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    return run.publish(f"similar_{measure}", neighbourhoods.similar_items(run.data, MEASURES[measure], n))
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    lists = neighbourhoods.similar_items(run.data, MEASURES[measure], run.n, threshold=threshold)
+    return run.publish(f"similar_{measure}", lists)
 
 
 def train_similar_fresh(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
-    measure: str = "log_likelihood",
-    freshness: int = 5,
-    unit_seconds: float = timedelta(weeks=1).total_seconds(),
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, measure: str = "log_likelihood", **common
 ) -> DataFrame:
     """Publish similar items that favour new arrivals: scores decay with age before the lists are cut."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    lists = neighbourhoods.similar_items(run.data, MEASURES[measure], n, None, freshness, unit_seconds)
-    return run.publish("similar_fresh", lists)
+    run = TrainingRun(spark, data_dir, out_dir, **{"freshness": 5, "freshness_unit": WEEK_SECONDS, **common})
+    return run.publish("similar_fresh", neighbourhoods.similar_items(run.data, MEASURES[measure], run.n))
 
 
 def train_item_knn(
@@ -77,17 +91,19 @@ def train_item_knn(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
     measure: str = "log_likelihood",
     k: int = 10,
     precomputed: int | None = 100,
+    threshold: float = POSITIVE,
+    unseen_only: bool = False,
+    **common,
 ) -> DataFrame:
     """Publish ratings predicted from each user's ``k`` nearest rated items, and the ``item_neighbours`` used."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
+    run = TrainingRun(spark, data_dir, out_dir, **common)
     found = neighbourhoods.item_neighbours(run.data.ratings, MEASURES[measure], precomputed, include_self=True)
     neighbours = run.out.table("item_neighbours").replace(found)
-    return run.publish("item_knn", neighbourhoods.item_knn(run.data, neighbours, n, k))
+    lists = neighbourhoods.item_knn(run.data, neighbours, run.n, k, threshold, unseen_only=unseen_only)
+    return run.publish("item_knn", lists)
 
 
 def train_item_knn_boolean(
@@ -95,17 +111,18 @@ def train_item_knn_boolean(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
     measure: str = "log_likelihood",
     k: int = 10,
     precomputed: int | None = 100,
+    threshold: float = POSITIVE,
+    unseen_only: bool = True,
+    **common,
 ) -> DataFrame:
     """Publish the unseen items closest to what each user already has, whatever they rated it."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
+    run = TrainingRun(spark, data_dir, out_dir, **common)
     found = neighbourhoods.item_neighbours(run.data.ratings, MEASURES[measure], precomputed)
     neighbours = run.out.table("other_item_neighbours").replace(found)
-    lists = neighbourhoods.item_knn(run.data, neighbours, n, k, boolean=True, unseen_only=True)
+    lists = neighbourhoods.item_knn(run.data, neighbours, run.n, k, threshold, boolean=True, unseen_only=unseen_only)
     return run.publish("item_knn_boolean", lists)
 
 
@@ -114,16 +131,17 @@ def train_user_knn(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
     measure: str = "pearson",
     k: int = 10,
-    min_similarity: float | None = None,
+    threshold: float | None = None,
+    min_overlap: int = 2,
+    unseen_only: bool = False,
+    **common,
 ) -> DataFrame:
     """Publish ratings predicted from each user's ``k`` most similar users."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    neighbours = neighbourhoods.user_neighbours(run.data.ratings, MEASURES[measure], k, min_similarity)
-    return run.publish("user_knn", neighbourhoods.user_knn(run.data, neighbours, n))
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    neighbours = neighbourhoods.user_neighbours(run.data.ratings, MEASURES[measure], k, threshold, min_overlap)
+    return run.publish("user_knn", neighbourhoods.user_knn(run.data, neighbours, run.n, unseen_only=unseen_only))
 
 
 def train_user_knn_sampled(
@@ -131,19 +149,19 @@ def train_user_knn_sampled(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
     measure: str = "pearson",
-    k: int = 10,
+    k: int | None = 10,
+    threshold: float | None = None,
     sampling_rate: float = 0.3,
     seed: int = SEED,
+    **common,
 ) -> DataFrame:
     """As `train_user_knn` for all users, but cheaper: neighbours are sought among a random share of them."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
+    run = TrainingRun(spark, data_dir, out_dir, **common)
     neighbours = neighbourhoods.user_neighbours(
-        run.data.ratings, MEASURES[measure], k, sampling_rate=sampling_rate, seed=seed
+        run.data.ratings, MEASURES[measure], k, threshold, sampling_rate=sampling_rate, seed=seed
     )
-    return run.publish("user_knn_sampled", neighbourhoods.user_knn(run.data, neighbours, n))
+    return run.publish("user_knn_sampled", neighbourhoods.user_knn(run.data, neighbours, run.n))
 
 
 def train_user_threshold(
@@ -151,15 +169,15 @@ def train_user_threshold(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
     measure: str = "pearson",
-    threshold: float = neighbourhoods.POSITIVE,
+    threshold: float = POSITIVE,
+    unseen_only: bool = False,
+    **common,
 ) -> DataFrame:
     """Publish ratings predicted from all users who are similar enough, however many they are."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
+    run = TrainingRun(spark, data_dir, out_dir, **common)
     neighbours = neighbourhoods.user_neighbours(run.data.ratings, MEASURES[measure], k=None, threshold=threshold)
-    return run.publish("user_threshold", neighbourhoods.user_knn(run.data, neighbours, n))
+    return run.publish("user_threshold", neighbourhoods.user_knn(run.data, neighbours, run.n, unseen_only=unseen_only))
 
 
 def train_user_boolean(
@@ -167,12 +185,14 @@ def train_user_boolean(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    at: datetime = AS_OF,
-    n: int = LIST_LENGTH,
     measure: str = "jaccard",
-    k: int = 10,
+    k: int | None = 10,
+    threshold: float | None = None,
+    unseen_only: bool = True,
+    **common,
 ) -> DataFrame:
     """Publish the unseen items that the users with the most similar holdings have, whatever they rated them."""
-    run = TrainingRun(spark, data_dir, out_dir, at)
-    neighbours = neighbourhoods.user_neighbours(run.data.ratings, MEASURES[measure], k)
-    return run.publish("user_boolean", neighbourhoods.user_knn(run.data, neighbours, n, boolean=True, unseen_only=True))
+    run = TrainingRun(spark, data_dir, out_dir, **common)
+    neighbours = neighbourhoods.user_neighbours(run.data.ratings, MEASURES[measure], k, threshold)
+    lists = neighbourhoods.user_knn(run.data, neighbours, run.n, boolean=True, unseen_only=unseen_only)
+    return run.publish("user_boolean", lists)

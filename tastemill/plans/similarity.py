@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastemill.defaults import AS_OF
 from tastemill.functions import measures
-from tastemill.operators import pairs, reach
+from tastemill.operators import overlaps, pair_updates, pairs, reach
 from tastemill.operators.neighbourhoods import PRIOR_COUNT, SUPPORT
 from tastemill.operators.pairs import ITEMS, PAIR, USERS
 from tastemill.operators.ranking import latest_per_key
@@ -60,8 +60,8 @@ def refresh_pair_stats(
 
     prepare = partial(summed_ratings(stored + 1).replace, app_ratings(data.users, data.items, data.actions))
     current, _ = run_together(spark, [prepare, fill])
-    changes = pairs.pair_sum_changes(summed_ratings(stored).read(), current, ITEMS)
-    changed = stage(pairs.apply_pair_changes(sums.read(), changes))
+    changes = pair_updates.pair_sum_changes(summed_ratings(stored).read(), current, ITEMS)
+    changed = stage(pair_updates.apply_pair_changes(sums.read(), changes))
     sums.merge(changed.drop("is_new").withColumn("generation", F.lit(stored + 1)), tag=str(stored + 1))
     return ITEMS.named(changed.where("n > 0"))
 
@@ -109,15 +109,19 @@ def item_sim_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     return ITEMS.named(scored.select(*PAIR, "n", pearson.score().alias("pearson"), "score"))
 
 
+def _user_table(spark: SparkSession, data_dir: str, measure: measures.Measure) -> DataFrame:
+    scored = pairs.similarities(_ratings(spark, data_dir), USERS, measure, min_overlap=2)
+    return USERS.named(scored.select(*PAIR, "n", "score"))
+
+
 def user_sim_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate users' ratings over the items that they share, where a correlation is defined."""
-    scored = pairs.similarities(_ratings(spark, data_dir), USERS, measures.PEARSON, min_overlap=2)
-    return USERS.named(scored.select(*PAIR, "n", "score"))
+    return _user_table(spark, data_dir, measures.PEARSON)
 
 
 def user_sim_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate how users rank the items that they share, which ignores how generous each of them is."""
-    return USERS.named(pairs.spearman(_ratings(spark, data_dir), USERS))
+    return _user_table(spark, data_dir, measures.SPEARMAN)
 
 
 def similar_users_approx(spark: SparkSession, data_dir: str, *, min_share: float = 0.25) -> DataFrame:
@@ -125,7 +129,7 @@ def similar_users_approx(spark: SparkSession, data_dir: str, *, min_share: float
 
     Users aren't compared merely for sharing a popular item. The filter that avoids it loses no pair.
     """
-    found = pairs.overlapping_pairs(_ratings(spark, data_dir), USERS, min_share)
+    found = overlaps.overlapping_pairs(_ratings(spark, data_dir), USERS, min_share)
     return USERS.named(found).withColumnRenamed("n", "shared")
 
 

@@ -1,42 +1,85 @@
 """What every training job does before and after its algorithm: prepare ratings, and publish a model."""
 
+from collections.abc import Mapping, Sequence
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastemill.defaults import AS_OF, LIST_LENGTH
+from tastemill.functions.catalog import Freshness
 from tastemill.operators import models
-from tastemill.operators.ratings import TrainingData, app_ratings, eligible_items
+from tastemill.operators.ratings import STANDARD_VALUES, TrainingData, app_ratings, app_seen, eligible_items
 from tastemill.sources.appdata import AppData
+from tastemill.sources.scratch import stage
 from tastemill.sources.warehouse import Warehouse
 
 
+@dataclass
 class TrainingRun:
-    """The input tables and the warehouse of one training job, for a model built at the instant ``at``."""
+    """One training job's input and output, and the settings that all training jobs take as ``**common``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, at: datetime):
-        self.tables = AppData(spark, data_dir)
-        self.out = Warehouse(spark, out_dir)
-        self.at = at
+    at: the instant that the model is built for.
+    n: the length of its lists.
+    itypes: train on, and offer, only items with one of these types.
+    values: the rating that each action other than ``rate`` stands for.
+    conflict_policy: which of a user's several ratings of an item counts.
+    seen_actions: the actions after which an unseen-only model withholds an item; by default, any rating.
+    freshness, freshness_unit: from 0 to 10, how much new items are favoured, and the seconds in a unit of age.
+    """
+
+    spark: SparkSession
+    data_dir: str
+    out_dir: str | None = None
+    _: KW_ONLY
+    at: datetime = AS_OF
+    n: int = LIST_LENGTH
+    itypes: Sequence[str] = ()
+    values: Mapping[str, int | None] = field(default_factory=lambda: STANDARD_VALUES)
+    conflict_policy: str = "latest"
+    seen_actions: Sequence[str] = ()
+    freshness: int = 0
+    freshness_unit: int = 3600
+
+    def __post_init__(self) -> None:
+        self.tables = AppData(self.spark, self.data_dir)
+        self.out = Warehouse(self.spark, self.out_dir)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """The items that the model is about."""
+        items = self.tables.items
+        return items.where(F.arrays_overlap("itypes", F.lit(list(self.itypes)))) if self.itypes else items
 
     @property
     def eligible(self) -> DataFrame:
-        """The items that the model may offer."""
-        return eligible_items(self.tables.items, self.at)
+        """The items that it may offer."""
+        return eligible_items(self.items, self.at)
+
+    @property
+    def ratings(self) -> DataFrame:
+        """The plan for the ratings under these settings."""
+        return app_ratings(self.tables.users, self.items, self.tables.actions, self.values, self.conflict_policy)
+
+    def with_ratings(self, ratings: DataFrame) -> TrainingData:
+        """The training data under these settings, with the given ratings."""
+        seen = stage(app_seen(self.tables.actions, self.seen_actions)) if self.seen_actions else None
+        freshness = Freshness(self.freshness, self.freshness_unit) if self.freshness else None
+        return TrainingData(self.tables.users, self.items, ratings, self.at, seen, freshness)
 
     @cached_property
     def data(self) -> TrainingData:
-        """Users, items and the standard ratings, which are written to the ``ratings`` table on first use."""
-        users, items = self.tables.users, self.tables.items
-        ratings = self.out.table("ratings").replace(app_ratings(users, items, self.tables.actions))
-        return TrainingData(users, items, ratings, self.at)
+        """The training data, whose ratings are written to the ``ratings`` table on first use."""
+        return self.with_ratings(self.out.table("ratings").replace(self.ratings))
 
     def publish(self, name: str, lists: DataFrame, *extra: str) -> DataFrame:
-        """Replace the model ``name`` with one list per user or item, each entry with its item's types.
+        """Replace ``<name>_model`` with one list per user or item, each entry with its item's types.
 
         Returns the published entries with their rank and score, and any ``extra`` columns.
         """
         subject, item = models.list_columns(lists)
-        packed = models.pack_lists(models.with_item_types(lists, self.tables.items, item), [subject, "appid"])
+        packed = models.pack_lists(models.with_item_types(lists, self.items, item), [subject, "appid"])
         live = models.unpack_lists(self.out.table(f"{name}_model").replace(packed))
         return live.select("appid", subject, "rank", item, "score", *extra)

@@ -56,8 +56,9 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back."""
+        written = self._write(rows)
         old = self.manifest()
-        return self._switch(Manifest(old.version + 1, rows.schema.jsonValue(), [self._write(rows)], old.live, tag))
+        return self._switch(Manifest(old.version + 1, rows.schema.jsonValue(), [written], old.live, tag))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add ``rows`` and return the whole table. Repeating the last write under the same tag does nothing."""

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.defaults import AS_OF
-from tastemill.operators import pairs, partners, skew, voting
+from tastemill.operators import overlaps, pairs, partners, skew, voting
 from tastemill.operators.factors import alternation, search
 from tastemill.operators.ratings import TrainingData
 from tastemill.sources import scratch
@@ -25,7 +25,8 @@ from tastemill.sources.appdata import SCHEMAS
 
 # Size limits so low that a few dozen rows already count as hot keys, large tiles and long catalogs.
 STRAINED_LIMITS = {
-    pairs: {"LANE_SIZE": 6, "MAX_DEFERRED": 2},
+    pairs: {"LANE_SIZE": 6},
+    overlaps: {"MAX_DEFERRED": 2},
     partners: {"GIANT_VIA": 20},
     skew: {"RUN_LENGTH": 3},
     voting: {"MIN_TILE_VOTES": 20, "MAX_TILE_VOTES": 20, "BATCH_VOTES": 7},

@@ -9,9 +9,11 @@ from tastemill.operators import content
 from tastemill.plans import content as jobs
 from tests.support import by_key, frame, millis, ranked, write_tables
 
-ITEM_TYPES = {"i1": "ab", "i2": "", "i3": "ac", "i4": "abc", "i5": "d", "i6": "bc", "i7": "bd"}
-ITEMS = [{"appid": 1, "iid": iid, "itypes": list(types), "starttime": millis(0)} for iid, types in ITEM_TYPES.items()]
-RETIRED = {"appid": 1, "iid": "i9", "itypes": ["e", "c"], "inactive": True}
+# A worked example: items with their types, and each user's star ratings. u0 is not a known user.
+ITEM_TYPES = {"i1": "t1 t2", "i2": "", "i3": "t1 t3", "i4": "t1 t2 t3", "i5": "t4", "i6": "t2 t3", "i7": "t2 t4"}
+ITEMS = [{"appid": 1, "iid": iid, "itypes": types.split(), "starttime": millis(0)} for iid, types in ITEM_TYPES.items()]
+RETIRED = {"appid": 1, "iid": "i9", "itypes": ["t5", "t3"], "inactive": True}
+FEATURES = ["t1", "t2", "t3", "t4"]
 USERS = [{"appid": 1, "uid": uid} for uid in ("u1", "u2", "u3")]
 RATINGS = {"u1": [("i1", 4), ("i1", 5), ("i3", 4), ("i5", 3)], "u2": [("i5", 4)], "u3": [("i2", 5)], "u0": [("i1", 4)]}
 ACTIONS = [{"appid": 1, "uid": uid, "iid": iid, "action": "rate", "v": v} for uid in RATINGS for iid, v in RATINGS[uid]]
@@ -24,9 +26,9 @@ def learn(spark, features=None):
 
 
 def test_profiles_count_types_of_highly_rated_items(spark):
-    model, _ = learn(spark, features=list("abcd"))
-    expected = {("u1", "a"): 1 / 2, ("u1", "b"): 1 / 3, ("u1", "c"): 1 / 6, ("u2", "d"): 1}
-    expected |= {("u3", itype): 1 / 4 for itype in "abcd"}
+    model, _ = learn(spark, FEATURES)
+    expected = {("u1", "t1"): 1 / 2, ("u1", "t2"): 1 / 3, ("u1", "t3"): 1 / 6, ("u2", "t4"): 1}
+    expected |= {("u3", itype): 1 / 4 for itype in FEATURES}
     assert by_key(content.user_profiles(model), "uid", "itype", "weight") == approx(expected)
 
 
@@ -40,7 +42,8 @@ def test_inactive_items_widen_the_vocabulary_but_are_not_offered(spark):
 def test_items_added_after_training_are_served_from_the_old_profiles(spark, tmp_path, out):
     trained = write_tables(tmp_path / "before", app_users=USERS, catalog_items=ITEMS, user_actions=ACTIONS)
     jobs.train_content_profiles(spark, trained, out.folder)
-    arrivals = [{**ITEMS[0], "iid": iid, "itypes": list(types)} for iid, types in (("twice", "dd"), ("alien", "wxyz"))]
+    new_types = {"twice": ["t4", "t4"], "alien": ["w", "x", "y", "z"]}
+    arrivals = [{**ITEMS[0], "iid": iid, "itypes": itypes} for iid, itypes in new_types.items()]
     requests = [{"request_id": n, "received": AS_OF, "engineid": 1, "uid": f"u{n}", "n": 1} for n in (2, 3)]
     engines = [{"engineid": 1, "appid": 1, "kind": "itemrec"}]
     later = write_tables(tmp_path / "after", catalog_items=ITEMS + arrivals, engines=engines, rec_requests=requests)

@@ -27,6 +27,7 @@ from tests.support import (
     write_tables,
 )
 
+# Two rating matrices, by user and then item.
 FOUR_USERS = {
     "u0": {"i0": 1, "i1": 2, "i2": 3},
     "u1": {"i1": 4, "i2": 4, "i3": 2},
@@ -34,16 +35,18 @@ FOUR_USERS = {
     "u3": {"i0": 2, "i2": 1, "i3": 5},
 }
 SPARSE_USERS = {
-    "u0": {"i0": 3, "i1": 3, "i2": 4},
-    "u1": {"i2": 4, "i3": 2},
-    "u2": {"i1": 2, "i2": 2, "i3": 3},
-    "u3": {"i0": 5, "i1": 4, "i3": 2},
+    "1": {"1": 3, "2": 3, "3": 4},
+    "2": {"3": 4, "4": 2},
+    "3": {"2": 2, "3": 2, "4": 3},
+    "4": {"1": 5, "2": 4, "4": 2},
 }
 
 
-def grid(*rows):
-    """Scores by user and item from one row per user; None stands for no score."""
-    return {(f"u{u}", f"i{i}"): score for u, row in enumerate(rows) for i, score in enumerate(row) if score is not None}
+def grid(matrix, rows):
+    """Scores by user and item, from one row for each user of the matrix; None stands for no score."""
+    items = sorted({iid for rated in matrix.values() for iid in rated})
+    cells = {(uid, iid): score for uid, row in zip(matrix, rows) for iid, score in zip(items, row)}
+    return approx({pair: score for pair, score in cells.items() if score is not None})
 
 
 def scores(lists):
@@ -98,14 +101,15 @@ def test_item_similarities(spark, measure, expected):
 
 def test_weighted_sum_scores_rated_items_too_unless_told_not_to(spark):
     everything = neighbourhoods.weighted_sum(training_data(spark, FOUR_USERS), unseen_only=False)
-    expected = grid([-3, 3, 0.5, -2 / 3], [-3, 3, 1, 0], [-1, 1, -2 / 3, -0.5], [-3, 3, -3.5, -1.5])
-    assert scores(everything) == approx(expected)
+    expected = [[-3, 3, 0.5, -2 / 3], [-3, 3, 1, 0], [-1, 1, -2 / 3, -0.5], [-3, 3, -3.5, -1.5]]
+    assert scores(everything) == grid(FOUR_USERS, expected)
 
 
 def test_only_nonzero_similarities_count_as_support(spark):
     data = training_data(spark, FOUR_USERS)
     blended = neighbourhoods.blend_known_ratings(data, neighbourhoods.weighted_sum(data, min_rated_similar=3))
-    assert scores(blended) == approx(grid([1, 2, 3, -2 / 3], [None, 4, 4, 2], [3, 2, -2 / 3, 1], [2, None, 1, 5]))
+    expected = [[1, 2, 3, -2 / 3], [None, 4, 4, 2], [3, 2, -2 / 3, 1], [2, None, 1, 5]]
+    assert scores(blended) == grid(FOUR_USERS, expected)
 
 
 def test_seen_pairs_can_differ_from_rated_ones(spark):
@@ -117,22 +121,25 @@ def test_seen_pairs_can_differ_from_rated_ones(spark):
 def test_item_knn_counts_a_rated_item_as_its_own_neighbour(spark):
     data = training_data(spark, SPARSE_USERS)
     lists = neighbourhoods.item_knn(data, neighbourhoods.item_neighbours(data.ratings, include_self=True))
-    assert scores(lists) == approx(
-        grid(
-            [3.2995765, 3.2180138, 3.4408236, 3.2805154],
-            [3, 3, 3.338186, 2.661814],
-            [2.3333333, 2.2486327, 2.2486327, 2.5027347],
-            [3.8016937, 3.905135, 3.8779385, 3.4595158],
-        )
-    )
+    expected = [
+        [3.2995765, 3.2180138, 3.4408236, 3.2805154],
+        [3, 3, 3.338186, 2.661814],
+        [2.3333333, 2.2486327, 2.2486327, 2.5027347],
+        [3.8016937, 3.905135, 3.8779385, 3.4595158],
+    ]
+    assert scores(lists) == grid(SPARSE_USERS, expected)
 
 
 def test_user_knn_needs_two_neighbours_per_item(spark):
-    data = training_data(spark, {**SPARSE_USERS, "u0": {"i0": 3, "i1": 3, "i2": 5}, "u1": {"i2": 1, "i3": 2}})
+    data = training_data(spark, {**SPARSE_USERS, "1": {"1": 3, "2": 3, "3": 5}, "2": {"3": 1, "4": 2}})
     neighbours = neighbourhoods.user_neighbours(data.ratings, measures.LOG_LIKELIHOOD, min_overlap=1)
-    assert scores(neighbourhoods.user_knn(data, neighbours)) == approx(
-        grid([None, 3, 1.3898838, 2.2805154], [4, 3, 3.5, 2.5], [4, 3.5, 2.559535, 2], [None, 2.5, 2.402577, 2.3898838])
-    )
+    expected = [
+        [None, 3, 1.3898838, 2.2805154],
+        [4, 3, 3.5, 2.5],
+        [4, 3.5, 2.559535, 2],
+        [None, 2.5, 2.402577, 2.3898838],
+    ]
+    assert scores(neighbourhoods.user_knn(data, neighbours)) == grid(SPARSE_USERS, expected)
 
 
 def test_opposed_neighbours_are_clamped_or_cancel(spark):

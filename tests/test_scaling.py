@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tastemill.functions import measures
-from tastemill.operators import arrays, neighbourhoods, pairs
+from tastemill.operators import arrays, neighbourhoods, overlaps, pairs
 from tastemill.operators.ranking import best_scores, with_position
 from tastemill.operators.ratings import app_ratings
 from tastemill.operators.skew import count_up, join_summary
@@ -71,7 +71,8 @@ def test_users_are_not_paired_through_a_hit_item(spark):
     """Pairing the hit's 200,000 raters would take 20 billion rows; each also shares one more item with a twin."""
     items = "explode(array('hit', string(id div 2))) AS iid"
     ratings = spark.range(200_000).selectExpr("1L AS appid", "string(id) AS uid", items, "3 AS rating")
-    for found in (pairs.CoRatings(ratings, pairs.USERS).sums(2), pairs.overlapping_pairs(ratings, pairs.USERS, 0.25)):
+    sums = pairs.CoRatings(ratings, pairs.USERS).sums(min_overlap=2)
+    for found in (sums, overlaps.overlapping_pairs(ratings, pairs.USERS, 0.25)):
         assert by_key(found.groupBy("n").count(), "n", "count") == {2: 100_000}
 
 

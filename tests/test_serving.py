@@ -17,12 +17,13 @@ AGES = {"z": None, "h": 6, "d": 7, "g": 4, "e": 1, "f": 10, "x": 2, "y": 8, "b":
 AGED_SCORES = {"me": {iid: 11.0 - place for place, iid in enumerate(AGES)}}
 AGED_ITEMS = {iid: {"starttime": AS_OF - timedelta(hours=age)} for iid, age in AGES.items() if age}
 
+# A position, and four places 1 to 4 km from it.
 HERE = (37.3229978, -122.0321823)
 PLACES = {
-    "north": (37.3370801, -122.0493201),
-    "west": (37.3154153, -122.0566829),
-    "south": (37.2997029, -122.0034684),
-    "close": (37.3197611, -122.0466141),
+    "hsh": (37.3370801, -122.0493201),
+    "mvh": (37.3154153, -122.0566829),
+    "lbh": (37.2997029, -122.0034684),
+    "dac": (37.3197611, -122.0466141),
 }
 
 
@@ -59,7 +60,7 @@ def test_a_radius_filters_but_does_not_reorder(spark):
     items = {name: {"latlng": place} for name, place in PLACES.items()} | {"nowhere": {}}
     scores = {"me": dict(zip(items, [4.0, 3.0, 2.0, 1.0, 0.0]))}
     requests = [{"latlng": HERE, "radius": 2.2}, {"latlng": HERE, "radius": 2.2, "unit": "mi"}, {"latlng": HERE}]
-    expected = [["north", "close"], ["north", "west", "close"], list(PLACES)]
+    expected = [["hsh", "dac"], ["hsh", "mvh", "dac"], list(PLACES)]
     assert answers(spark, {"kind": "itemrec"}, scores, items, *requests) == expected
 
     asked, _, located = scenario(spark, {}, {}, items, requests[2:])
@@ -68,22 +69,23 @@ def test_a_radius_filters_but_does_not_reorder(spark):
 
 
 def test_deduplication_drops_items_without_the_attribute(spark):
-    attributes = {"a2": {"foo": "a"}, "plain": None, "a1": {"foo": "a"}, "b1": {"foo": "b"}}
+    attributes = {"fooA2": {"foo": "a"}, "noFoo1": None, "fooA1": {"foo": "a"}, "fooB1": {"foo": "b"}}
     items = {iid: {"attributes": own} for iid, own in attributes.items()}
     scores = {"me": dict(zip(items, [4.0, 3.0, 2.0, 1.0]))}
-    assert answers(spark, {"kind": "itemrec", "dedup_attribute": "foo"}, scores, items, {}) == [["a2", "b1"]]
+    assert answers(spark, {"kind": "itemrec", "dedup_attribute": "foo"}, scores, items, {}) == [["fooA2", "fooB1"]]
 
 
 def test_a_basket_sums_standardised_lists(spark):
     scores = {
-        "1": {"2": 1.0, "3": 0.5, "4": 0.2},
-        "2": {"3": 100.0, "5": 200.0},
-        "3": {"1": -0.5, "2": -0.2, "4": -0.4},
-        "4": {"5": 2.0, "6": 3.0},
+        "i1": {"i2": 1.0, "i3": 0.5, "i4": 0.2},
+        "i2": {"i3": 100.0, "i5": 200.0},
+        "i3": {"i1": -0.5, "i2": -0.2, "i4": -0.4},
+        "i4": {"i5": 2.0, "i6": 3.0},
     }
-    requests = [{"iids": list(seeds)} for seeds in ("14", "12", "1234", "3")]
-    expected = [list("2635"), list("534"), list("65"), list("241")]
-    assert answers(spark, {"kind": "itemsim"}, scores, dict.fromkeys("123456", {}), *requests) == expected
+    items = {f"i{number}": {} for number in range(1, 7)}
+    requests = [{"iids": seeds.split()} for seeds in ("i1 i4", "i1 i2", "i1 i2 i3 i4", "i3")]
+    expected = [answer.split() for answer in ("i2 i6 i3 i5", "i5 i3 i4", "i6 i5", "i2 i4 i1")]
+    assert answers(spark, {"kind": "itemsim"}, scores, items, *requests) == expected
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
