@@ -98,6 +98,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, settings = jobs()[options.job], dict(options.set)
     if "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = options.out
+    elif not options.show:
+        options.save = options.save or options.job
     spark = build_session(f"tastemill {options.job}")
     try:
         result = job(spark, options.data_dir, **settings)

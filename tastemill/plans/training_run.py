@@ -13,7 +13,6 @@ from tastemill.functions.catalog import Freshness
 from tastemill.operators import models
 from tastemill.operators.ratings import STANDARD_VALUES, TrainingData, app_ratings, app_seen, eligible_items
 from tastemill.sources.appdata import AppData
-from tastemill.sources.scratch import stage
 from tastemill.sources.warehouse import Warehouse
 
 
@@ -65,7 +64,7 @@ class TrainingRun:
 
     def with_ratings(self, ratings: DataFrame) -> TrainingData:
         """The training data under these settings, with the given ratings."""
-        seen = stage(app_seen(self.tables.actions, self.seen_actions)) if self.seen_actions else None
+        seen = app_seen(self.tables.actions, self.seen_actions) if self.seen_actions else None
         freshness = Freshness(self.freshness, self.freshness_unit) if self.freshness else None
         return TrainingData(self.tables.users, self.items, ratings, self.at, seen, freshness)
 

@@ -37,6 +37,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def folder_size(spark: SparkSession, path: str) -> int:
+    """The number of bytes under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def scan(spark: SparkSession, paths: list[str], file_format: str, schema: StructType | str, **options) -> DataFrame:
     """Read folders that may hold no files at all, with a schema that includes their partition columns."""
     # The text source accepts typed partition columns only where it finds their folders.

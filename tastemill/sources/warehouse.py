@@ -7,19 +7,21 @@ very table it is reading.
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastemill.sources.folders import create_whole, new_folder, read_last_match, remove_own_folder, scan
+from tastemill.sources.folders import create_whole, folder_size, new_folder, read_last_match, remove_own_folder, scan
 from tastemill.sources.scratch import shared_folder
 
-# A keyed table is rewritten as one piece once it consists of more than this many.
+# The most folders that a table consists of.
 MAX_PIECES = 16
 
 BY_APP = ("appid",)
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -60,25 +62,34 @@ class Table:
         old = self.manifest()
         return self._switch(Manifest(old.version + 1, rows.schema.jsonValue(), [written], old.live, tag))
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add ``rows`` and return the whole table. Repeating the last write under the same tag does nothing."""
+    def append(self, rows: DataFrame, tag: str | None = None, fold: Fold = lambda rows: rows) -> DataFrame:
+        """Add ``rows`` and return the whole table. Repeating the last write under the same tag does nothing.
+
+        When the table has too many pieces, the newest are rewritten as one, reduced by ``fold``.
+        """
         old = self.manifest()
         if tag is not None and tag == old.tag:
             return self._scan(old)
-        live = [*old.live, self._write(rows)]
-        return self._switch(Manifest(old.version + 1, rows.schema.jsonValue(), live, tag=tag))
+        new = Manifest(old.version + 1, rows.schema.jsonValue(), [*old.live, self._write(rows)], tag=tag)
+        whole = self._switch(new)
+        return self._compact(new, fold) if len(new.live) > MAX_PIECES else whole
 
     def append_missing(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows whose unique ``key`` the table lacks, so that a rerun adds nothing twice."""
         return self.append(rows.join(self.read().select(key), key, "left_anti") if self.exists() else rows)
 
-    def drop_replaced(self) -> None:
-        """Remove the folders that the last write replaced, as far as this process wrote them.
-
-        Folders of earlier runs stay named in the manifests, for the storage's own retention rules.
-        """
-        for name in self.manifest().replaced:
+    def _compact(self, old: Manifest, fold: Fold) -> DataFrame:
+        """A piece is rewritten only along with at least as much newer data, so a large table rarely is."""
+        sizes = [folder_size(self.spark, f"{self.path}/{name}") for name in old.live]
+        first = 0
+        while first < len(sizes) - 2 and sizes[first] > sum(sizes[first + 1 :]):
+            first += 1
+        kept, merged = old.live[:first], old.live[first:]
+        written = self._write(fold(self._scan(replace(old, live=merged))))
+        whole = self._switch(replace(old, version=old.version + 1, live=[*kept, written], replaced=merged))
+        for name in merged:
             remove_own_folder(self.spark, f"{self.path}/{name}")
+        return whole
 
     def _write(self, rows: DataFrame) -> str:
         folder = new_folder(self.path, "write=w")
@@ -107,7 +118,7 @@ class KeyedTable:
     """
 
     table: Table
-    fold: Callable[[DataFrame], DataFrame]
+    fold: Fold
 
     def read(self) -> DataFrame:
         """One row per key."""
@@ -116,10 +127,7 @@ class KeyedTable:
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> None:
         """Upsert ``changes``. Repeating the last merge under the same tag does nothing."""
-        self.table.append(self.fold(changes), tag)
-        if len(self.table.manifest().live) > MAX_PIECES:
-            self.table.replace(self.read(), tag)
-            self.table.drop_replaced()
+        self.table.append(self.fold(changes), tag, self.fold)
 
 
 class Warehouse:

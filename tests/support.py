@@ -30,7 +30,7 @@ STRAINED_LIMITS = {
     partners: {"GIANT_VIA": 20},
     skew: {"RUN_LENGTH": 3},
     voting: {"MIN_TILE_VOTES": 20, "MAX_TILE_VOTES": 20, "BATCH_VOTES": 7},
-    search: {"FIRST_STRIPE": 4, "LARGEST_STRIPE": 16, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9, "BATCH_SCORES": 30},
+    search: {"STRIPE_ITEMS": 12, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9, "BATCH_SCORES": 30},
     alternation: {"MIN_BLOCK_RATINGS": 25, "MAX_BLOCK_RATINGS": 25, "MAX_DIRECT_BLOCKS": 2},
     scratch: {"MAX_BROADCAST_ROWS": 4},
 }

@@ -284,8 +284,9 @@ def test_seen_items_give_way_to_the_next_best(spark):
     assert by_key(lists, "uid", "iid", "score") == approx(expected)
 
 
-def test_approximate_lists_are_full_truly_scored_and_nearly_the_best(spark, data_dir, strain, monkeypatch):
+def test_approximate_lists_are_full_truly_scored_and_nearly_the_best(spark, data_dir, monkeypatch):
     monkeypatch.setattr(search, "PILOT_USERS", 15)
+    monkeypatch.setattr(search, "MIN_SHORTLIST", 18)
     found = jobs.recommend_from_factors_approx(spark, data_dir).toArrow().to_pylist()
     exact = sorted(run_sql(data_dir, DOT_PRODUCT_LISTS).to_pylist(), key=lambda row: row["rank"])
     last_score = {(row["appid"], row["uid"]): row["score"] for row in exact}
@@ -297,3 +298,21 @@ def test_approximate_lists_are_full_truly_scored_and_nearly_the_best(spark, data
     assert places(found) == places(exact)
     assert all(row["score"] == approx(true_score[row["appid"], row["uid"], row["iid"]], abs=2e-9) for row in found)
     assert np.mean([row["score"] >= last_score[row["appid"], row["uid"]] - 2e-9 for row in found]) >= 0.9
+
+
+@pytest.mark.parametrize("equal_lengths", [False, True])
+def test_the_shortlist_is_as_long_as_the_vectors_need(spark, equal_lengths):
+    rng = np.random.default_rng(0)
+    users, items = rng.normal(size=(1200, 8)), rng.normal(size=(3000, 8))
+    if equal_lengths:
+        items *= rng.uniform(1, 1.001, (len(items), 1)) / np.linalg.norm(items, axis=1, keepdims=True)
+    rows = [(1, "user", str(number), list(vector)) for number, vector in enumerate(users)]
+    rows += [(1, "item", str(number), list(vector)) for number, vector in enumerate(items)]
+    nobody_rated = {str(user): {} for user in range(len(users))}
+    data = training_data(spark, {**nobody_rated, "stocktaker": {str(item): 1 for item in range(len(items))}})
+
+    lists = search.best_by_dot_product(frame(spark, "stored_factors", rows), data, recall=0.95)
+    found = by_key(lists, "uid", "iid", "rank")
+    best = np.argsort(-users @ items.T)[:, :10]
+    assert len(found) == best.size
+    assert np.mean([int(iid) in best[int(uid)] for uid, iid in found]) == approx(0.95, abs=0.03)

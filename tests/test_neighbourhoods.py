@@ -163,15 +163,13 @@ def test_lone_pairs_of_a_giant_rater_rank_as_if_all_were_formed(spark, awkward_d
     data = AppData(spark, awkward_dir)
     matrix = stage(ratings.app_ratings(data.users, data.items, data.actions))
 
-    def neighbours_by_each_measure():
-        def neighbours(measure):
-            return neighbourhoods.item_neighbours(matrix, measure, k=12).toArrow()
+    def neighbours(measure):
+        return neighbourhoods.item_neighbours(matrix, measure, k=12).toArrow()
 
-        return run_all({name: partial(neighbours, measure) for name, measure in measures.MEASURES.items()})
-
-    formed = neighbours_by_each_measure()
+    searches = {name: partial(neighbours, measure) for name, measure in measures.MEASURES.items()}
+    formed = run_all(searches)
     with under_strain(spark):
-        avoided = neighbours_by_each_measure()
+        avoided = run_all(searches)
     for name in measures.MEASURES:
         assert_same_rows(avoided[name].result(), formed[name].result())
 

@@ -53,6 +53,16 @@ def test_a_replayed_merge_counts_once_even_after_compaction(spark, out, monkeypa
     assert len(list(Path(totals.table.path).glob("write=*"))) == 1
 
 
+def test_small_appends_do_not_rewrite_a_large_table(spark, out, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_PIECES", 2)
+    table = out.table("numbers")
+    table.append(spark.range(3, 50_000))
+    (large,) = table.manifest().live
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    assert table.manifest().live[:-1] == [large] and ids(table) == list(range(50_000))
+
+
 def test_of_two_writers_only_the_first_commits(spark, tmp_path):
     folders.create_whole(spark, f"{tmp_path}/1.json", "first")
     with pytest.raises(FileExistsError):
