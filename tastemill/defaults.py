@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 # The instant at which a model is trained: it decides which items are on offer and how old they are.
 AS_OF = datetime(2024, 7, 1, tzinfo=UTC)
 
-# Actions from this instant on are held out when a live model is judged.
+# Actions from this instant on are held out when a live model is scored.
 TEST_FROM = datetime(2024, 6, 1, tzinfo=UTC)
 
 RATING_LEVELS = range(1, 6)

@@ -1,7 +1,7 @@
 """Validation of submitted forms, and the typed users, items and actions that they describe.
 
 A submission is a row with ``received``, ``resource`` and a ``form`` of text fields. `check_forms`
-judges it; the other functions pick the accepted records or the refusals out of its result. Every step
+validates it; the other functions pick the accepted records or the refusals out of its result. Every step
 works row by row, so the same code runs on tables and on streams.
 """
 
@@ -65,7 +65,7 @@ def with_app(calls: DataFrame, apps: DataFrame) -> DataFrame:
 
 
 def check_forms(submissions: DataFrame, apps: DataFrame, resources: Sequence[str] = RESOURCES) -> DataFrame:
-    """Judge submissions by the fields of the given resources.
+    """Check submissions against the fields of the given resources.
 
     Adds ``appid``, one typed column per form field, and ``faults``: the sorted names of the fields that
     are required but missing or empty, or given but invalid.

@@ -38,7 +38,7 @@ def read_urls(hits: DataFrame) -> DataFrame:
 
 
 def check_hits(hits: DataFrame, apps: DataFrame, resources: Sequence[str] = RESOURCES) -> DataFrame:
-    """Judge every hit as `check_forms` does, and add the ``reason`` why it is refused, or null."""
+    """Check every hit as `check_forms` does, and add the ``reason`` why it is refused, or null."""
     reason = """CASE WHEN resource IS NULL THEN 'unknown path'
                      WHEN form IS NULL THEN 'broken percent escape'
                      WHEN size(faults) > 0 THEN concat('invalid fields: ', array_join(faults, ', ')) END"""

@@ -1,4 +1,4 @@
-"""Jobs that judge the engines' live models against the actions from ``test_from`` on, by each engine's goal."""
+"""Jobs that score the engines' live models against the actions from ``test_from`` on, by each engine's goal."""
 
 from datetime import datetime
 from functools import partial

@@ -23,10 +23,10 @@ _INDEX_WIDTHS = {"users_index.tsv": 2, "items_index.tsv": 3}
 def read_index(lines: DataFrame, file_name: str) -> Sifted:
     """``batch_id``, ``index`` and the ``entity`` it stands for, as (id, itypes). An index's first line holds."""
     malformed = f"size(fields) != {_INDEX_WIDTHS[file_name]} OR array_contains(slice(fields, 1, 2), '')"
-    judged = with_fields(lines, file_name).withColumn("reason", first_fault({"malformed line": malformed}))
+    checked = with_fields(lines, file_name).withColumn("reason", first_fault({"malformed line": malformed}))
     entity = f"struct(fields[1] AS id, {split_list('get(fields, 2)')} AS itypes) AS entity"
-    entries = judged.where("reason IS NULL").selectExpr("batch_id", "fields[0] AS index", entity, "line_id")
-    return Sifted(top_n(entries, ["index", "batch_id"], ["line_id"], 1).drop("line_id", "rank"), bad_lines(judged))
+    entries = checked.where("reason IS NULL").selectExpr("batch_id", "fields[0] AS index", entity, "line_id")
+    return Sifted(top_n(entries, ["index", "batch_id"], ["line_id"], 1).drop("line_id", "rank"), bad_lines(checked))
 
 
 def _look_up(rows: DataFrame, index: DataFrame, key: str, name: str) -> DataFrame:
@@ -78,7 +78,7 @@ def read_similarities(lines: DataFrame, n: int) -> Sifted:
         "same item twice": "a.id = b.id",
         "bad score": "score IS NULL",
     }
-    judged = stated.withColumn("reason", first_fault(faults))
-    directed = symmetrize(judged.where("reason IS NULL").select("batch_id", "a", "b", "score"))
+    checked = stated.withColumn("reason", first_fault(faults))
+    directed = symmetrize(checked.where("reason IS NULL").select("batch_id", "a", "b", "score"))
     usable = directed.selectExpr("batch_id", "a.id AS iid", "b.id AS simiid", "score", "b.itypes")
-    return Sifted(_best_distinct(usable, ["iid", "batch_id"], "simiid", n), items.rejects.union(bad_lines(judged)))
+    return Sifted(_best_distinct(usable, ["iid", "batch_id"], "simiid", n), items.rejects.union(bad_lines(checked)))

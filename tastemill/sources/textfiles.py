@@ -54,17 +54,17 @@ def first_fault(faults: Mapping[str, str]) -> Column:
     return F.expr("CASE " + " ".join(f"WHEN {holds} THEN '{name}'" for name, holds in faults.items()) + " END")
 
 
-def bad_lines(judged: DataFrame) -> DataFrame:
+def bad_lines(checked: DataFrame) -> DataFrame:
     """The lines that have a ``reason`` to be set aside."""
-    return judged.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
+    return checked.where("reason IS NOT NULL").select(*LINE_COLUMNS, "reason")
 
 
 def sift_lines(lines: DataFrame, values: Mapping[str, str], faults: Mapping[str, str]) -> Sifted:
     """Turn each line into the named SQL ``values``, unless it has one of the ``faults``."""
-    judged = lines.withColumn("reason", first_fault(faults))
+    checked = lines.withColumn("reason", first_fault(faults))
     columns = (f"{value} AS {name}" for name, value in values.items())
-    rows = judged.where("reason IS NULL").selectExpr("line_id", *columns)
-    return Sifted(rows, bad_lines(judged))
+    rows = checked.where("reason IS NULL").selectExpr("line_id", *columns)
+    return Sifted(rows, bad_lines(checked))
 
 
 @dataclass(frozen=True)
@@ -124,9 +124,9 @@ def format_lines(rows: DataFrame, file_name: str) -> Sifted:
     layout = {**LAYOUTS[file_name], "appid": _APPID}
     fields = ", ".join(f"coalesce(string({codec.write(name)}), '{NONE}')" for name, codec in layout.items())
     faults = {f"unwritable {name}": codec.unwritable(name) for name, codec in layout.items()}
-    judged = rows.withColumns({"file_name": F.lit(file_name), "reason": first_fault(faults)})
+    checked = rows.withColumns({"file_name": F.lit(file_name), "reason": first_fault(faults)})
     as_json = f"to_json(struct({', '.join(layout)})) AS row"
     return Sifted(
-        judged.where("reason IS NULL").selectExpr("file_name", "appid", rf"concat_ws('\t', {fields}) AS line"),
-        judged.where("reason IS NOT NULL").selectExpr("file_name", "appid", as_json, "reason"),
+        checked.where("reason IS NULL").selectExpr("file_name", "appid", rf"concat_ws('\t', {fields}) AS line"),
+        checked.where("reason IS NOT NULL").selectExpr("file_name", "appid", as_json, "reason"),
     )

@@ -44,12 +44,12 @@ def after_a_crash(spark, tmp_path_factory):
     failing = {table for *_, table in STREAMS.values()}
     append, root = warehouse.Table.append, tmp_path_factory.mktemp("streams")
 
-    def append_or_crash(table, rows, tag=None):
+    def append_or_crash(table, rows, tag, *fold):
         name = table.path.rpartition("/")[2]
         if name in failing and tag.endswith("-1"):
             failing.remove(name)
             raise OSError("made-up crash")
-        return append(table, rows, tag)
+        return append(table, rows, tag, *fold)
 
     def run(job):
         source, tables, folder = STREAMS[job][0], awkward.tables(), root / job.__name__

@@ -56,8 +56,29 @@ def test_every_named_recommender_can_be_evaluated(spark, awkward_dir):
     assert best.keys() == algorithms.RECOMMENDERS.keys() and all(0 < score <= 1 for score in best.values())
 
 
+def test_similar_item_models_can_be_evaluated_by_repeated_holdout(spark, awkward_dir):
+    names, scorers = list(algorithms.SIMILAR_ITEM_MODELS), {"value": experiments.similar_list_value("view")}
+    means = experiments.evaluate_repeated_holdout(spark, awkward_dir, algorithms=names, scorers=scorers, iterations=1)
+    scores = by_key(means.where("appid = 1"), "algorithm", "mean_score")
+    assert sorted(scores) == sorted(names) and all(0 < score < 1 for score in scores.values())
+
+
+def test_tuned_parameters_change_the_lists(spark, awkward_dir):
+    data = TrainingRun(spark, awkward_dir).data
+
+    def two_trials(tunable):
+        train = tunable.prepare(data)
+        trials = (train(**experiments.draw_parameters(tunable.ranges, seed=1, loop=loop)) for loop in (1, 2))
+        return [by_key(lists, "appid", "uid", "iid", "score") for lists in trials]
+
+    names = ("item_knn", "user_knn", "als")
+    for outcome in run_all({name: partial(two_trials, algorithms.TUNABLES[name]) for name in names}).values():
+        first, second = outcome.result()
+        assert first and second and first != second
+
+
 def test_unknown_names_and_levels_are_refused():
     with pytest.raises(ValueError, match="unknown algorithms"):
-        algorithms.choose(["popular", "oracle"])
+        algorithms.choose(["popular", "horoscope"])
     with pytest.raises(ValueError, match="level"):
         Freshness(11, 60)
