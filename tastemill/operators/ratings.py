@@ -158,9 +158,9 @@ class TrainingData:
         """``appid``, ``uid``, ``iid`` of what each user already knows."""
         return (self.ratings if self.seen is None else self.seen).select("appid", "uid", "iid")
 
-    def only_eligible(self, scores: DataFrame, item: str = "iid") -> DataFrame:
-        """Keep the rows whose ``item`` may be offered. Models do this before they cut their lists."""
-        return scores.join(self.eligible.selectExpr("appid", f"iid AS {item}"), ["appid", item], "left_semi")
+    def only_eligible(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose item may be offered. Models do this before they cut their lists."""
+        return rows.join(self.eligible.select("appid", "iid"), ["appid", "iid"], "left_semi")
 
     def with_freshness_factor(self, rows: DataFrame) -> DataFrame:
         """Add the ``factor`` by which freshness scales the scores of each row's item."""
