@@ -92,7 +92,7 @@ def _rank_correlation() -> Measure:
     def over_levels(term: str) -> str:
         return "({})".format(" + ".join(term.replace("#", str(level)) for level in RATING_LEVELS))
 
-    counts = {f"c{x}{y}": f"double(x * 10 + y = {x}{y})" for x, y in product(RATING_LEVELS, repeat=2)}
+    counts = {f"c{x}{y}": f"IF(x = {x} AND y = {y}, 1D, 0D)" for x, y in product(RATING_LEVELS, repeat=2)}
     ties = {f"ties_x{x}": over_levels(f"c{x}#") for x in RATING_LEVELS}
     ties |= {f"ties_y{y}": over_levels(f"c#{y}") for y in RATING_LEVELS}
     # The count below a value less the count above it is twice the distance of its mean rank from the middle.

@@ -35,12 +35,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame
     return F.broadcast(spark.createDataFrame(hottest)) if len(hottest) else None
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan of just a few files over the cluster before costly work per row; leave a large one alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
-
-
 def count_up(rows: DataFrame, limit: str, name: str) -> DataFrame:
     """Repeat each row with ``name`` running from 1 to its column ``limit``, which is at least 1.
 
