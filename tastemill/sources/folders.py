@@ -31,6 +31,12 @@ def remove_own_folder(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that names its file system, for code outside the JVM."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     file_system, location = _locate(spark, path)
