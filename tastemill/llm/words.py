@@ -81,21 +81,23 @@ class Words:
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> "Words":
         """Runs of anything but ASCII white space, as they are written."""
-        return cls._between_gaps(*_spaced(texts, _SPACE_AS_GAP))
+        data, text_starts = _spaced(texts, _SPACE_AS_GAP)
+        return cls._between_gaps(data, text_starts, data == _SPACE)
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> "Words":
         """Runs of letters and digits, in lower case."""
         data, text_starts = _spaced(pc.utf8_lower(texts), _PUNCTUATION_AS_GAP)
+        gaps = data == _SPACE
         for first, low, high, length in _WIDE_GAPS:
             found = np.flatnonzero(data == first)
             found = found[(data[found + 1] >= low) & (data[found + 1] <= high)]
-            data[found[:, None] + np.arange(length)] = _SPACE
-        return cls._between_gaps(data, text_starts)
+            gaps[found[:, None] + np.arange(length)] = True
+        return cls._between_gaps(data, text_starts, gaps)
 
     @classmethod
-    def _between_gaps(cls, data: np.ndarray, text_starts: np.ndarray) -> "Words":
-        edges = np.flatnonzero(np.diff(data != _SPACE, prepend=False))
+    def _between_gaps(cls, data: np.ndarray, text_starts: np.ndarray, gaps: np.ndarray) -> "Words":
+        edges = np.flatnonzero(np.diff(gaps, prepend=True))
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
         return cls(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
