@@ -1,5 +1,6 @@
 """Tagging toxic spans with a conditional random field, and scoring documents from its marginals."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +12,7 @@ from tastemill.llm.crf import FEATURE_BITS, Chains, Crf, fit_crf
 from tastemill.llm.fitting import fit_logistic, labelled_sample, sigmoid, soften
 from tastemill.llm.frames import map_texts
 from tastemill.llm.words import Words, lists, mix, text_runs
-from tastemill.operators.arrays import run_starts, ship_with_tasks
+from tastemill.operators.arrays import ship_with_tasks
 from tastemill.sources.scratch import stage
 
 BATCH_BYTES = 1 << 16
@@ -19,8 +20,8 @@ BATCH_BYTES = 1 << 16
 STEM_BYTES = (4, 5)
 # A cue, which is a word or a stem, can mark tokens as toxic if this share of its documents are.
 CUE_PRECISION = 0.9
-# A cue that may be a coincidence must be the only explanation for this many toxic documents.
-MIN_EXPLAINED = 2
+# It must also occur in two toxic documents, or this often in a single one.
+MIN_LONE_USES = 3
 # Documents that share one of this many minwise shingles count as one witness for a cue.
 WITNESS_HASHES = 4
 
@@ -66,7 +67,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that ``text`` is toxic, and its offending ``spans``, in one pass without a shuffle.
+    """Add ``score``, the probability that ``text`` is toxic, and its offending ``spans``, without a shuffle.
 
     Spans have ``start`` and ``end`` in code points, the end exclusive. A null or empty text has no spans and the score
     of a text without any evidence. Long texts are tagged whole. Every row is kept, repeated or not, and equal texts
@@ -76,7 +77,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     # The weights are a table of fixed size.
     crf, calibration = docs.sparkSession.sparkContext.broadcast(vars(model.crf)), model.calibration
     result_type = "score double, spans array<struct<start: int, end: int>>"
-    tagged = map_texts(F.col("text"), lambda texts: ToxicityModel(Crf(**crf.value), calibration).tag(texts), result_type)
+    tagged = map_texts(F.col("text"), lambda run: ToxicityModel(Crf(**crf.value), calibration).tag(run), result_type)
     return docs.withColumns({"score": tagged["score"], "spans": tagged["spans"]})
 
 
@@ -129,11 +130,11 @@ class _Batch:
             seen.update(smallest)
         return cls(_chains(words), words.counts, toxic, witness)
 
-    def witnesses(self) -> list[tuple[np.ndarray, bool]]:
-        """The distinct cues and the label of each witness."""
+    def witnesses(self) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+        """Each witness's distinct cues, how often it uses them, and its label."""
         each = np.split(self.chains.features[:_CUES], np.cumsum(self.counts)[:-1], axis=1)
-        ordered = [(np.sort(each[number], axis=None), self.toxic[number]) for number in np.flatnonzero(self.witness)]
-        return [(cues[run_starts(cues)], toxic) for cues, toxic in ordered]
+        for number in np.flatnonzero(self.witness):
+            yield *np.unique(each[number], return_counts=True), self.toxic[number]
 
     def token_labels(self, toxic_cues: np.ndarray) -> np.ndarray:
         return toxic_cues[self.chains.features[:_CUES]].any(axis=0) & np.repeat(self.toxic, self.counts)
@@ -145,16 +146,17 @@ def _toxic_cues(batches: list[_Batch]) -> np.ndarray:
     Among the precise cues, those too frequent to be a coincidence are taken. Then the cue that explains most of the
     toxic documents still without one is added, again and again.
     """
-    in_toxic, in_any = np.zeros((2, 1 << FEATURE_BITS), np.int32)
+    in_toxic, in_any, toxic_uses = np.zeros((3, 1 << FEATURE_BITS), np.int32)
     toxic_docs, witnesses = [], 0
-    for cues, toxic in (witness for batch in batches for witness in batch.witnesses()):
+    for cues, uses, toxic in (witness for batch in batches for witness in batch.witnesses()):
         witnesses += 1
         in_any[cues] += 1
         if toxic:
             in_toxic[cues] += 1
+            toxic_uses[cues] += uses
             toxic_docs.append(cues)
     chosen, precise = np.zeros((2, len(in_any)), bool)
-    possible = np.flatnonzero(in_toxic >= MIN_EXPLAINED)
+    possible = np.flatnonzero((in_toxic > 1) | (toxic_uses >= MIN_LONE_USES))
     possible = possible[in_toxic[possible] >= CUE_PRECISION * in_any[possible]]
     precise[possible] = True
     toxic_share = (len(toxic_docs) + 1) / (witnesses + 2)
@@ -162,10 +164,7 @@ def _toxic_cues(batches: list[_Batch]) -> np.ndarray:
     unexplained = [cues[precise[cues]] for cues in toxic_docs]
     while unexplained := [cues for cues in unexplained if len(cues) and not chosen[cues].any()]:
         cues, explained = np.unique(np.concatenate(unexplained), return_counts=True)
-        best = np.lexsort((in_toxic[cues], explained))[-1]
-        if explained[best] < MIN_EXPLAINED:
-            break
-        chosen[cues[best]] = True
+        chosen[cues[np.lexsort((toxic_uses[cues], explained))[-1]]] = True
     return chosen
 
 
