@@ -25,7 +25,7 @@ class Chains:
 
 @dataclass
 class Crf:
-    """A tagging scores ``bias`` plus the feature ``weights`` for each token inside, and ``transitions`` between tags."""
+    """A tagging scores ``bias`` and the feature ``weights`` of each token inside, plus its ``transitions``."""
 
     weights: np.ndarray
     bias: np.ndarray

@@ -130,7 +130,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
 
 def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """One column of the labels, without the documents held out for it."""
-    return read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT[label]})").selectExpr("doc_id", f"{label} label")
+    usable = read_table(spark, data_dir, "labels").where(~F.expr(HELD_OUT[label]))
+    return usable.select("doc_id", F.col(label).alias("label"))
 
 
 def source_weights(sources: Sequence[str | None]) -> list[int]:

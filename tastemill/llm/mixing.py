@@ -127,7 +127,7 @@ def _solve(measured: DataFrame, weights: Weights, volume: float, max_copies: int
 
 
 def _balance(mix: _Mix, histogram: DataFrame) -> None:
-    """Set each source's ``multiplier`` by Newton's method on the dual, and the words that rounding down leaves ``owed``.
+    """Set each source's ``multiplier`` by Newton's method on the dual, and the words ``owed`` after rounding down.
 
     The dual's gradient is the words taken less the target, and its Hessian is diagonal. Each step gets both from one
     aggregation over the counts of documents by source and size. A step that leaves the interval known to hold the

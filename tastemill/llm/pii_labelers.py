@@ -132,7 +132,8 @@ def labelers() -> dict[str, Column]:
     placeholder = F.col("digits").rlike(r"^([0-9])\1{5,}+$") | (
         (F.col("kind") == "name") & (F.size(F.array_distinct(words)) < F.size(words))
     )
-    cued = {kind.name: before.rlike(rf"(?iu)(?<!\p{{L}})(?:{kind.cue})(?: number| is| at)*\W{{1,4}}$") for kind in KINDS}
+    filler = r"(?: number| is| at)*\W{1,4}$"
+    cued = {kind.name: before.rlike(rf"(?iu)(?<!\p{{L}})(?:{kind.cue}){filler}") for kind in KINDS}
     technical = before.rlike(r"(?i)\b(?:version|isbn|order|invoice|commit|checksum|sha[0-9]*|md5|serial)\W{1,4}$")
     verdicts = {
         "format": F.col("well_formed"),

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tastemill.llm.words import bounds_of
 from tastemill.operators.arrays import run_starts, ship_with_tasks

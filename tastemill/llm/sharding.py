@@ -57,7 +57,7 @@ def shuffle_into_shards(
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, **settings) -> DataFrame:
-    """Write `shuffle_into_shards` to a new folder, ``shard=N`` by ``shard=N``, each file in slot order; read it back."""
+    """Write `shuffle_into_shards` under a new folder as ``shard=N``, each file in slot order, and read it back."""
     sharded = shuffle_into_shards(rows, shards, **settings)
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
     return rows.sparkSession.read.schema(sharded.schema).parquet(folder).select(*map(_quoted, sharded.columns))

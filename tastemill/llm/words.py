@@ -70,7 +70,7 @@ def utf8_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: word ``i`` is ``data[starts[i]:ends[i]]``, text ``t`` has ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``, and text ``t`` has the words ``bounds[t]:bounds[t + 1]``."""
 
     data: np.ndarray
     text_starts: np.ndarray
