@@ -47,13 +47,14 @@ def similar_items(
     threshold: float | None = None,
 ) -> DataFrame:
     """Each item's ``n`` most similar eligible items. Freshness, if any, decays scores smoothly before the cut."""
-    allowed = data.eligible.select("appid", "iid")
-    found = closest_candidates(data.ratings, ITEMS, measure, None if data.freshness else n, support, allowed)
+    decay = [data.freshness.smooth(data.at).alias("factor")] if data.freshness else []
+    allowed = data.eligible.select("appid", F.col("iid").alias("entity"), *decay)
+    found = closest_candidates(CoRatings(data.ratings, ITEMS, support), measure, n, allowed)
     scores = nearest(found, threshold=threshold).toDF("appid", "iid", "simiid", "score")
     score = rounded(F.col("score"))
     if data.freshness:
-        scores = scores.join(data.items.selectExpr("appid", "iid AS simiid", "starttime"), ["appid", "simiid"])
-        score *= data.freshness.smooth(data.at)
+        scores = scores.join(allowed.withColumnRenamed("entity", "simiid"), ["appid", "simiid"])
+        score *= F.col("factor")
     return best_scores(scores.select("appid", "iid", "simiid", score.alias("score")), ["iid", "appid"], n, "simiid")
 
 
@@ -125,7 +126,7 @@ def item_neighbours(
     ratings: DataFrame, measure: Measure = LOG_LIKELIHOOD, k: int | None = 100, include_self: bool = False
 ) -> DataFrame:
     """Each item's ``k`` most similar items. With ``include_self`` it competes too, by the measure's formula."""
-    found = closest_candidates(ratings, ITEMS, measure, k)
+    found = closest_candidates(CoRatings(ratings, ITEMS), measure, k)
     if include_self:
         found = found.unionByName(pairs.self_similarities(ratings, ITEMS, measure).select(found.columns))
     return nearest(found, k)
@@ -162,13 +163,8 @@ def user_neighbours(
     """Each user's most similar users. A ``sampling_rate`` below 1 seeks them among that share of the users."""
     if not 0 < sampling_rate <= 1:
         raise ValueError(f"sampling rate must be above 0 and at most 1: {sampling_rate}")
-    if sampling_rate < 1:
-        with_sample = CoRatings(ratings, USERS, partners=uniform(seed, "appid", "b") < sampling_rate)
-        found = pairs.score_pairs(with_sample.sums(min_overlap, measure.terms), ratings, USERS, measure)
-    elif min_overlap <= 1:
-        found = closest_candidates(ratings, USERS, measure, k)
-    else:
-        found = pairs.symmetrize(pairs.similarities(ratings, USERS, measure, min_overlap).select(*PAIR, "score"))
+    sampled = uniform(seed, "appid", "b") < sampling_rate if sampling_rate < 1 else None
+    found = closest_candidates(CoRatings(ratings, USERS, partners=sampled), measure, k, min_overlap=min_overlap)
     return nearest(found, k, threshold)
 
 

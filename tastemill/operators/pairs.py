@@ -19,6 +19,7 @@ from tastemill.functions.numeric import bucket
 from tastemill.operators.ranking import top_n
 from tastemill.operators.skew import hot_keys, join_summary
 from tastemill.session import task_count
+from tastemill.sources.scratch import stage
 
 # A via with more entries than this is busy.
 LANE_SIZE = 500
@@ -39,6 +40,10 @@ class Axis:
         """The ratings with the neutral column names ``entity`` and ``via``."""
         return ratings.withColumnsRenamed({self.entity: "entity", self.via: "via"})
 
+    def ratings(self, entries: DataFrame) -> DataFrame:
+        """The inverse of `entries`."""
+        return entries.withColumnsRenamed({"entity": self.entity, "via": self.via})
+
     def named(self, pairs: DataFrame) -> DataFrame:
         """Rename ``a`` and ``b`` after the entity, as in ``iid_a``."""
         return pairs.withColumnsRenamed({"a": f"{self.entity}_a", "b": f"{self.entity}_b"})
@@ -49,7 +54,7 @@ USERS = Axis("uid", "iid")
 
 
 def find_busy(entries: DataFrame) -> DataFrame | None:
-    """The busiest vias with their ``count`` of entries, or None if every via fits in one lane."""
+    """All busy vias with their ``count`` of entries, or None if every via fits in one lane."""
     return hot_keys(entries, VIA, LANE_SIZE)
 
 
@@ -87,12 +92,18 @@ class CoRatings:
         self.entries = axis.entries(filter_by_support(self.ratings, axis, *support) if support else self.ratings)
         self.busy = find_busy(axis.entries(self.ratings))
 
+    def only_partners(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows whose ``b`` may be a partner."""
+        return rows if self._partners is None else rows.where(self._partners)
+
+    def directed(self, found: DataFrame) -> DataFrame:
+        """Pairs that were found here, once for each ``a`` whose partner ``b`` may be."""
+        return symmetrize(found) if self._partners is None else found
+
     def _meet(self, own: DataFrame) -> DataFrame:
         left = own.withColumnsRenamed({"entity": "a", "rating": "x"})
-        right = self.entries.withColumnsRenamed({"entity": "b", "rating": "y"})
-        if self._partners is None:
-            return meet(left, right, self.busy).where("a < b")
-        return meet(left, right.where(self._partners), self.busy).where("a != b")
+        right = self.only_partners(self.entries.withColumnsRenamed({"entity": "b", "rating": "y"}))
+        return meet(left, right, self.busy).where("a < b" if self._partners is None else "a != b")
 
     def all_sums(self, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
         """One row for every pair."""
@@ -111,6 +122,17 @@ class CoRatings:
         completed = (f"{name} + IF(y IS NULL, 0, {term}) AS {name}" for name, term in terms.items())
         return looked_up.selectExpr(*PAIR, *completed)
 
+    def sums_beyond_busy(self, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
+        """The same whole sums, but only of the pairs that share a via which isn't busy."""
+        if self.busy is None:
+            return self.all_sums(terms)
+        partial = stage(sum_terms(self._meet(self.entries.join(self.busy, VIA, "left_anti")), PAIR, terms))
+        held = self.entries.join(self.busy, VIA, "left_semi")
+        of_a = partial.select(PAIR).join(held.selectExpr(*VIA, "entity AS a", "rating AS x"), ["appid", "a"])
+        shared = of_a.join(held.selectExpr(*VIA, "entity AS b", "rating AS y"), [*VIA, "b"])
+        looked_up = shared.selectExpr(*PAIR, *(f"{term} AS {name}" for name, term in terms.items()))
+        return sum_terms(partial.unionByName(looked_up), PAIR, {name: name for name in terms})
+
     def sums(self, min_overlap: int = 1, terms: Mapping[str, str] = MOMENTS) -> DataFrame:
         """The pairs with at least ``min_overlap`` common raters, which the term ``n`` must count."""
         if min_overlap <= 1:

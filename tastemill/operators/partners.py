@@ -1,9 +1,10 @@
 """Candidates for each entity's most similar partners, without pairing everything that a giant via holds.
 
 A crawler that has visited a million items makes half a trillion pairs, and in nearly all of them it is the
-only common rater. Such lone pairs score alike whenever their members are peers, that is, have the same
-rating from the via and the same number of raters. So groups of peers are scored against each other, and
-each entity draws from its best groups only as many partners, smallest id first, as could reach its list.
+only common rater. Two hit items do the same to their users. Such pairs score alike whenever their members
+are peers, that is, have the same ratings from the busy vias and the same number of raters. So groups of peers
+are scored against each other, and each entity draws from its best groups only as many partners as could
+reach its list.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.measures import Measure
 from tastemill.functions.numeric import rounded
 from tastemill.operators import pairs
-from tastemill.operators.pairs import ENTITY, PAIR, VIA, Axis, CoRatings
+from tastemill.operators.pairs import ENTITY, PAIR, VIA, CoRatings
 from tastemill.operators.ranking import with_position
 from tastemill.operators.skew import count_up, join_summary
 from tastemill.sources.scratch import stage
@@ -21,60 +22,100 @@ from tastemill.sources.scratch import stage
 GIANT_VIA = 3000
 
 
+def closest_candidates(
+    source: CoRatings, measure: Measure, k: int | None, allowed: DataFrame | None = None, min_overlap: int = 1
+) -> DataFrame:
+    """Scored pairs ``a``, ``b`` with ``min_overlap`` common raters that include each ``a``'s ``k`` best (None: all).
+
+    ``allowed`` has the ``appid`` and ``entity`` of those that may be a ``b``. If it also gives each a ``factor`` of
+    0 or more, the best are those with the highest product of that and the rounded score.
+    """
+    # Pairs that must share two vias are never formed through the busiest one, so a single giant costs them nothing.
+    harmless = 0 if min_overlap <= 1 else 1
+    if k is None or source.busy is None or len(source.busy.where(f"count > {GIANT_VIA}").take(2)) <= harmless:
+        return _only(_scored(source, source.sums(min_overlap, measure.terms), measure), "b", allowed)
+    split = _split_by_one_via if min_overlap <= 1 else _split_by_all_busy_vias
+    sums, members, group_sums = split(source, measure)
+    enough = F.col("n") >= min_overlap
+    groups = pairs.score_pairs(group_sums.where(enough), source.ratings, source.axis, measure)
+    drawn = _draw_peers(source, members, groups.select("peers", "others", "score"), source.directed(sums), k, allowed)
+    return _only(_scored(source, sums.where(enough), measure), "b", allowed).unionByName(drawn)
+
+
+def _scored(source: CoRatings, sums: DataFrame, measure: Measure) -> DataFrame:
+    return source.directed(pairs.score_pairs(sums, source.ratings, source.axis, measure).select(*PAIR, "score"))
+
+
 def _only(rows: DataFrame, column: str, allowed: DataFrame | None) -> DataFrame:
-    return rows if allowed is None else rows.join(allowed.toDF("appid", column), ["appid", column], "left_semi")
+    key = ["appid", column]
+    return rows if allowed is None else rows.join(allowed.select(ENTITY).toDF(*key), key, "left_semi")
 
 
-def _with_peers(source: CoRatings, measure: Measure) -> DataFrame:
-    """The entries of the busy vias, each with the group of ``peers`` that the measure can't tell from it."""
+def _busy_entries(source: CoRatings) -> DataFrame:
     raters = source.entries.groupBy(ENTITY).agg(F.expr("count(*) AS raters"))
+    return join_summary(source.entries.join(source.busy, VIA, "left_semi"), raters, ENTITY)
+
+
+def _split_by_one_via(source: CoRatings, measure: Measure) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sums of the pairs that are formed, each entity's ``peers``, and the sums of ``peers`` with ``others``.
+
+    Here an entity has peers on each of its busy vias, and the groups stand for pairs that share that via alone.
+    """
     traits = ["rating"] * measure.needs_ratings + ["raters"] * measure.needs_raters
-    entries = join_summary(source.entries.join(source.busy, VIA, "left_semi"), raters, ENTITY)
-    return entries.select(*VIA, "entity", "rating", F.struct(*VIA, *traits).alias("peers"))
+    members = stage(_busy_entries(source).select(*VIA, "entity", "rating", F.struct(*VIA, *traits).alias("peers")))
+    groups = members.groupBy(*VIA, "peers").agg(F.min("entity"), F.min("rating"))
+    met = pairs.meet(groups.toDF(*VIA, "peers", "a", "x"), groups.toDF(*VIA, "others", "b", "y"), source.busy)
+    group_sums = met.withColumns({name: F.expr(term) for name, term in measure.terms.items()})
+    return stage(source.sums_beyond_busiest(measure.terms)), members, group_sums
 
 
-def _best_groups(askers: DataFrame, offered: DataFrame, source: CoRatings, measure: Measure) -> DataFrame:
-    """For each group of ``peers``, the ``others`` it may draw on, their ``score``, and how many come ``ahead``."""
-    left = askers.groupBy(*VIA, "peers").agg(*map(F.expr, ("min(entity) a", "min(rating) x", "max(depth) deepest")))
-    right = offered.where("position = 1").selectExpr(*VIA, "peers AS others", "entity AS b", "rating AS y", "total")
-    lone_sums = {name: F.expr(term) for name, term in measure.terms.items()}
-    sums = pairs.meet(left, right, source.busy).withColumns(lone_sums)
-    scored = pairs.score_pairs(sums, source.ratings, source.axis, measure).withColumn("level", rounded(F.col("score")))
-    size_from = "sum(total) OVER (PARTITION BY peers ORDER BY level DESC RANGE BETWEEN {} AND CURRENT ROW)".format
-    placed = scored.withColumn("ahead", F.expr(f"{size_from('UNBOUNDED PRECEDING')} - {size_from('CURRENT ROW')}"))
-    return placed.where("ahead < deepest").select("peers", "others", "total", "score", "ahead")
+def _split_by_all_busy_vias(source: CoRatings, measure: Measure) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As `_split_by_one_via`, where peers agree on all busy vias and the groups stand for pairs that share no other."""
+    entries = stage(_busy_entries(source))
+    entry = F.struct("via", *["rating"] * measure.needs_ratings, *["raters"] * measure.needs_raters)
+    habits = entries.groupBy(ENTITY).agg(F.sha2(F.to_json(F.sort_array(F.collect_list(entry))), 256).alias("habit"))
+    members = stage(habits.select(*ENTITY, F.struct("appid", "habit").alias("peers")))
+    leaders = stage(members.groupBy("appid", "peers").agg(F.min("entity").alias("entity")))
+    theirs = entries.join(leaders, ENTITY, "left_semi")
+    between = CoRatings(source.axis.ratings(theirs), source.axis).sums_beyond_busiest(measure.terms)
+    itself = theirs.selectExpr("appid", "entity AS a", "entity AS b", "rating AS x", "rating AS y")
+    group_sums = pairs.symmetrize(between.unionByName(pairs.sum_terms(itself, PAIR, measure.terms)))
+    for group, leader in (("peers", "a"), ("others", "b")):
+        group_sums = group_sums.join(leaders.toDF("appid", group, leader), ["appid", leader])
+    return stage(source.sums_beyond_busy(measure.terms)), members, group_sums
 
 
-def _lone_pairs(source: CoRatings, known: DataFrame, measure: Measure, k: int, allowed: DataFrame | None) -> DataFrame:
+def _draw_peers(
+    source: CoRatings, members: DataFrame, groups: DataFrame, known: DataFrame, k: int, allowed: DataFrame | None
+) -> DataFrame:
     """The pairs missing from ``known`` that can be among the ``k`` best of their ``a``."""
-    members = stage(_with_peers(source, measure))
-    offered = with_position(_only(members, "entity", allowed), "peers", ["entity"])
     # An entity may have to pass over itself and every partner that it already knows.
     passed_over = known.groupBy("appid", F.col("a").alias("entity")).count()
-    depth = F.expr(f"coalesce(count, 0) + {k + 1:d}")
-    askers = join_summary(members, passed_over, ENTITY, "left").withColumn("depth", depth)
-    draws = join_summary(askers, _best_groups(askers, offered, source, measure), ["peers"]).where("ahead < depth")
-    wanted = draws.selectExpr("entity AS a", "others AS peers", "score", "least(total, depth - ahead) AS wanted")
-    drawn = count_up(wanted, "wanted", "position").join(offered.withColumnRenamed("entity", "b"), ["peers", "position"])
+    askers = join_summary(members, passed_over, ENTITY, "left").selectExpr(
+        "peers", "entity AS a", f"coalesce(count, 0) + {k + 1:d} AS depth"
+    )
+    groups = join_summary(groups, askers.groupBy("peers").agg(F.expr("max(depth) AS deepest")), ["peers"])
+    offered = source.only_partners(members.withColumn("b", F.col("entity")))
+    offered = offered if allowed is None else offered.join(allowed, ENTITY)
+    queues = _queues(groups.withColumn("level", rounded(F.col("score"))), offered)
+    drawn = count_up(askers, "depth", "position").join(queues, ["peers", "position"])
     return drawn.where("a != b").join(known, PAIR, "left_anti").select(*PAIR, "score")
 
 
-def closest_candidates(
-    ratings: DataFrame,
-    axis: Axis,
-    measure: Measure,
-    k: int | None,
-    support: tuple[int, int] | None = None,
-    allowed: DataFrame | None = None,
-) -> DataFrame:
-    """Scored pairs ``a``, ``b`` with a common rater that include each ``a``'s ``k`` best, or all for None.
-
-    ``allowed`` lists the app and id of the entities that may be a ``b``; ``support`` is as in `CoRatings`.
-    """
-    source = CoRatings(ratings, axis, support)
-    if k is None or source.busy is None or source.busy.where(f"count > {GIANT_VIA}").isEmpty():
-        scored = pairs.score_pairs(source.all_sums(measure.terms), ratings, axis, measure).select(*PAIR, "score")
-        return _only(pairs.symmetrize(scored), "b", allowed)
-    known = pairs.symmetrize(stage(source.sums_beyond_busiest(measure.terms)))
-    scored = _only(pairs.score_pairs(known, ratings, axis, measure), "b", allowed).select(*PAIR, "score")
-    return scored.union(_lone_pairs(source, known, measure, k, allowed))
+def _queues(groups: DataFrame, offered: DataFrame) -> DataFrame:
+    """For each group of ``peers``, at least its ``deepest`` best partners ``b``, numbered by ``position``."""
+    weighted = "factor" in offered.columns
+    # High factors come first under a positive score and last under a negative one; under 0 the id decides.
+    signs, factor = ("array(-1D, 0D, 1D)", "factor") if weighted else ("array(0D)", "1D AS factor")
+    offered = offered.selectExpr("appid", "b", "peers", factor, f"explode({signs}) AS sign")
+    offered = offered.withColumn("line", F.expr("struct(peers AS others, sign)")).drop("peers")
+    lines = with_position(offered, "line", [F.expr("-sign * factor + 0D"), "b"])
+    groups = groups.withColumn("line", F.expr(f"struct(others, IF({weighted}, sign(level), 0D) AS sign)"))
+    groups = groups.join(lines.where("position = 1").select("line", "total"), "line")
+    size_from = "sum(total) OVER (PARTITION BY peers ORDER BY level DESC RANGE BETWEEN {} AND CURRENT ROW)".format
+    # Without factors, all members of a better group come first.
+    ahead = "0" if weighted else f"{size_from('UNBOUNDED PRECEDING')} - {size_from('CURRENT ROW')}"
+    wanted = groups.selectExpr("peers", "line", "score", "level", f"least(total, deepest - ({ahead})) AS wanted")
+    fronts = count_up(wanted.where("wanted > 0"), "wanted", "position").join(lines, ["line", "position"])
+    order = [F.expr("level * factor + 0D").desc(), "b"]
+    return with_position(fronts.select("peers", "appid", "b", "score", "level", "factor"), "peers", order)

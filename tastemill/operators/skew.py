@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.session import task_count
+from tastemill.sources.scratch import settle
 
 # The most rows that one input row is expanded to within a task.
 RUN_LENGTH = 10_000
 
-HOT_KEYS_PER_TASK = 4
-
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join an aggregate back to detailed rows whose keys may be hot.
@@ -24,15 +23,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame | None:
-    """The most frequent keys with their ``count``, as far as they have ``more_than`` rows; None if none has.
-
-    There are at most a few per task, so the table can be broadcast. A key that misses the cut is too rare
-    to make up more than a fraction of one task's share.
-    """
-    spark = rows.sparkSession
-    frequent = rows.groupBy(*keys).count().where(f"count > {more_than:d}")
-    hottest = frequent.orderBy(F.desc("count"), *keys).limit(HOT_KEYS_PER_TASK * task_count(spark)).toArrow()
-    return F.broadcast(spark.createDataFrame(hottest)) if len(hottest) else None
+    """Every key with ``more_than`` rows, and its ``count``; None if there is none. Only a short table is broadcast."""
+    frequent = settle(rows.groupBy(*keys).count().where(f"count > {more_than:d}"))
+    return None if frequent.isEmpty() else frequent
 
 
 def count_up(rows: DataFrame, limit: str, name: str) -> DataFrame:
