@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.defaults import SEED
-from tastemill.functions.numeric import is_finite, uniform
+from tastemill.functions.numeric import is_finite, rounded, uniform
 from tastemill.operators.factors import learners
 from tastemill.operators.factors.alternation import Alternation, Learner
 from tastemill.operators.skew import join_summary
+from tastemill.sources.scratch import stage
 
 FACTOR_KEY = ("appid", "side", "entity_id")
 
@@ -113,10 +114,17 @@ def climf(
     """``features`` that put some relevant item, one rated at least ``min_relevant``, high in each user's list.
 
     ``reg`` is charged once per vector and not once per rating, which is why it is larger than elsewhere.
+    Everyone with a rating gets a vector. An item that nobody found relevant has zeros, as the objective demands.
+    A user who found nothing relevant has the mean vector of their app's other users, and so its usual list.
     """
     relevant = ratings.where(F.col("rating") >= min_relevant)
     fitted = _fit(relevant, learners.ReciprocalRank(reg, rank), _noise(rank, seed), sweeps)
-    return fitted.selectExpr(*FACTOR_KEY, f"slice(values, 1, {rank:d}) AS features")
+    fitted = stage(fitted.selectExpr(*FACTOR_KEY, f"slice(values, 1, {rank:d}) AS features"))
+    mean = F.array(*(rounded(F.avg(F.col("features")[dimension])) for dimension in range(rank)))
+    usual = fitted.where("side = 'user'").groupBy("appid", "side").agg(mean.alias("usual"))
+    everyone = ratings.selectExpr("appid", "stack(2, 'user', uid, 'item', iid) AS (side, entity_id)").distinct()
+    filled = join_summary(everyone.join(fitted, list(FACTOR_KEY), "left"), usual, ["appid", "side"], "left")
+    return filled.selectExpr(*FACTOR_KEY, f"coalesce(features, usual, array_repeat(0D, {rank:d})) AS features")
 
 
 def as_plain_vectors(factors: DataFrame) -> DataFrame:
