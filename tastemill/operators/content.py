@@ -22,8 +22,13 @@ from tastemill.sources.scratch import stage
 # A rating above this shows a taste for the item's types.
 LIKED_ABOVE = 3
 
+# Items with up to this many types are indexed under every subset of them.
+MAX_INDEXED_TYPES = 4
+
 _ASK = ["ask", "appid"]
 _SHARED_LIST = ["slot", "appid", "undecided", "filter"]
+_ITEM_FILTERS = "explode(array_append(transform(array_distinct(itypes), itype -> array(itype)), array()))"
+_WANTED_FILTERS = "explode(IF(size(wanted) > 0, transform(wanted, itype -> array(itype)), array(array())))"
 
 
 def app_types(items: DataFrame) -> DataFrame:
@@ -80,7 +85,53 @@ def _shelve(offers: DataFrame, depth: int) -> DataFrame:
     return front.groupBy(key).agg(F.expr("min(iid) AS first"), F.expr("sort_array(collect_list(iid)) AS iids"))
 
 
-def _matching_taste(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame:
+def _subset_index(shelves: DataFrame, depth: int) -> DataFrame:
+    """Per slot, ``filter`` (one wanted type or none) and ``subset`` of types, the first items that have them."""
+    masks = "sequence(1, shiftleft(1, size(itypes)) - 1)"
+    subsets = F.expr(f"array_distinct(transform({masks}, bits -> filter(itypes, (_, i) -> getbit(bits, i) = 1)))")
+    key = ["appid", "slot", "filter", "subset"]
+    listed = shelves.withColumn("subset", F.explode(subsets)).withColumn("filter", F.expr(_ITEM_FILTERS))
+    front = top_n(listed.select(*key, F.explode("iids").alias("iid")), key, ["iid"], depth)
+    return front.groupBy(key).agg(F.expr("sort_array(collect_list(iid)) AS iids"))
+
+
+def matching_subsets(asks: DataFrame, index: DataFrame, model: DataFrame, levels: int) -> DataFrame:
+    """Each subset of a user's types that the index has, with its ``iids`` and the sum of its ``weight``.
+
+    Subsets grow by one type at a time, and only while some item still has them. A type may repeat, as in an item.
+    """
+    tastes = model.where("uid IS NOT NULL AND itype IS NOT NULL").groupBy("appid", "uid")
+    tastes = tastes.agg(F.expr("sort_array(collect_list(struct(itype, weight))) AS further"))
+    asking = join_summary(asks, tastes, ["appid", "uid"]).repartition(task_count(asks.sparkSession), *_ASK)
+    carried = [*_ASK, "n", "slot", "filter"]
+    found = asking.withColumn("filter", F.expr(_WANTED_FILTERS)).selectExpr(
+        *carried, "CAST(array() AS array<string>) AS subset", "0D AS weight", "further"
+    )
+    # Each level passes its matches on as finished, beside the subsets that are one type longer.
+    finished = "slice(array(struct(subset, weight, slice(further, 1, 0) AS further)), 1, size(subset))"
+    longer = f"""transform(further, (next, i) -> struct(array_append(subset, next.itype) AS subset,
+        weight + next.weight AS weight,
+        slice(further, i + 1, IF(size(subset) + 1 < {levels:d}, size(further), 0)) AS further))"""
+    for _ in range(levels):
+        grown = found.selectExpr(*carried, f"inline(concat({finished}, {longer}))")
+        found = grown.join(index, ["appid", "slot", "filter", "subset"])
+    return found.drop("further")
+
+
+def _matching_few_types(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int, levels: int) -> DataFrame:
+    """Candidates among items with few types, at a cost that doesn't grow with the catalog.
+
+    An item scores the weight of the subset that it shares with the user. All items with that subset score at least
+    as much, so only the first of them by id can reach the list.
+    """
+    matched = matching_subsets(asks, stage(_subset_index(shelves, depth)), model, levels)
+    scored = matched.withColumn("score", rounded(F.col("weight")))
+    assured = F.expr("max(IF(size(iids) >= n, score, 0)) OVER (PARTITION BY ask, appid)")
+    best = scored.withColumn("assured", assured).where("score >= assured")
+    return best.selectExpr(*_ASK, "n", "explode(slice(iids, 1, n)) AS iid", "score")
+
+
+def _matching_many_types(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame:
     """Candidates from the best shelves that have a type the user has shown a taste for."""
     by_type = shelves.selectExpr("appid", "slot", "first", "itypes", "explode(itypes) AS itype")
     tastes = asks.join(model, ["appid", "uid"]).repartition(task_count(asks.sparkSession), *_ASK)
@@ -99,10 +150,9 @@ def _shared_lists(shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame
     shelf = ["appid", "slot", "first"]
     typed = shelves.selectExpr(*shelf, "explode(itypes) AS itype")
     known = typed.join(_vocabulary(model), ["appid", "itype"], "left_semi").groupBy(shelf).count()
-    filters = "array_append(transform(array_distinct(itypes), itype -> array(itype)), array())"
     listed = (
         join_summary(shelves, known, shelf, "left")
-        .withColumn("filter", F.expr(f"explode({filters})"))
+        .withColumn("filter", F.expr(_ITEM_FILTERS))
         .withColumn("undecided", F.expr("explode(array(true, false))"))
         .selectExpr(*_SHARED_LIST, "IF(undecided, coalesce(count, 0), 0) AS score", "explode(iids) AS iid")
     )
@@ -112,8 +162,7 @@ def _shared_lists(shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame
 
 def _regardless_of_taste(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int) -> DataFrame:
     """Candidates from the `_shared_lists` of each wanted type."""
-    filters = F.expr("explode(IF(size(wanted) > 0, transform(wanted, itype -> array(itype)), array(array())))")
-    asking = asks.withColumn("undecided", F.expr("even_weight > 0")).withColumn("filter", filters)
+    asking = asks.withColumn("undecided", F.expr("even_weight > 0")).withColumn("filter", F.expr(_WANTED_FILTERS))
     matched = join_summary(asking, _shared_lists(shelves, model, depth), _SHARED_LIST)
     offered = matched.selectExpr(*_ASK, "n", "even_weight", "inline(slice(entries, 1, n))")
     return offered.select(*_ASK, "n", "iid", rounded(F.expr("types * even_weight")).alias("score"))
@@ -123,7 +172,13 @@ def _best_by_content(asks: DataFrame, offers: DataFrame, model: DataFrame, depth
     """Rank the ``n`` <= ``depth`` best offers for each ``ask``, which has a row for every slot it draws on."""
     shelves, tasks = stage(_shelve(offers, depth)), task_count(asks.sparkSession)
     asks = join_summary(asks, shelves.select("appid", "slot").distinct(), ["appid", "slot"], "left_semi")
-    candidates = _matching_taste(asks, shelves, model, depth).union(_regardless_of_taste(asks, shelves, model, depth))
+    few = F.size("itypes") <= MAX_INDEXED_TYPES
+    levels, others = shelves.select(F.max(F.when(few, F.size("itypes"))), F.count_if(~few)).first()
+    candidates = _regardless_of_taste(asks, shelves, model, depth)
+    if levels:
+        candidates = candidates.union(_matching_few_types(asks, shelves.where(few), model, depth, levels))
+    if others:
+        candidates = candidates.union(_matching_many_types(asks, shelves.where(~few), model, depth))
     scores = candidates.repartition(tasks, *_ASK).groupBy(*_ASK, "n", "iid").agg(F.expr("max(score) AS score"))
     return best_scores(scores, _ASK, depth).where("rank <= n")
 
