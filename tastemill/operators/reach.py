@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tastemill.operators.ratings import restrict_actions
 from tastemill.operators.skew import join_summary
+from tastemill.sources.scratch import stage
 
 # Sketches have 2 ** 11 registers: at most 2 KB each, with a standard error of 2.3%.
 SKETCH_BITS = 11
 
+BROADCAST_SKETCHES = 10_000
+
 
 def two_hop_pool_sizes(ratings: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Each user's ``own_items``, and an estimate ``pool_size`` of the items held by anyone who shares one.
@@ -18,17 +21,30 @@ def two_hop_pool_sizes(ratings: DataFrame, sketch_bits: int = SKETCH_BITS) -> Da
     """
     held = ratings.select("appid", "uid", "iid")
     # Sketches skip the empty string, which is a valid id.
-    of_users = held.groupBy("uid", "appid").agg(F.hll_sketch_agg(F.xxhash64("iid"), sketch_bits).alias("sketch"))
-    holders = join_summary(held, of_users, ["appid", "uid"])
-    of_items = holders.groupBy("iid", "appid").agg(F.expr("hll_union_agg(sketch) AS sketch"))
-    reached = join_summary(held, of_items, ["appid", "iid"])
-    pools = reached.groupBy("uid", "appid").agg(
+    own, uses = F.hll_sketch_agg(F.xxhash64("iid"), sketch_bits).alias("sketch"), F.expr("count(*) AS uses")
+    of_users = held.groupBy("uid", "appid").agg(own, uses)
+    holders = _with_sketches(held, of_users, "uid", "iid")
+    of_items = holders.groupBy("iid", "appid").agg(F.expr("hll_union_agg(sketch) AS sketch"), uses)
+    pools = _with_sketches(held, of_items, "iid", "uid").groupBy("uid", "appid").agg(
         F.expr("count(*) AS own_items"),
         F.expr("greatest(hll_sketch_estimate(hll_union_agg(sketch)), count(*)) AS pool_size"),
     )
     return pools.select("appid", "uid", "own_items", "pool_size")
 
 
+def _with_sketches(held: DataFrame, sketches: DataFrame, source: str, target: str) -> DataFrame:
+    """Add the ``sketch`` of each row's ``source``, and bring the rows of each ``target`` together.
+
+    The most used sketches are also the largest. They stay out of the shuffle and are broadcast instead.
+    """
+    key, sketches = ["appid", source], stage(sketches)
+    most_used = sketches.orderBy(F.desc("uses"), *key).limit(BROADCAST_SKETCHES)
+    shared = F.broadcast(stage(most_used.selectExpr(*key, "sketch AS shared")))
+    rare = sketches.join(shared, key, "left_anti").drop("uses")
+    arrived = held.join(rare, key, "left").hint("rebalance", target, "appid").join(shared, key, "left")
+    return arrived.withColumn("sketch", F.coalesce("sketch", "shared"))
+
+
 def open_candidate_counts(users: DataFrame, eligible: DataFrame, seen: DataFrame) -> DataFrame:
     """Per user: their app's ``eligible`` items, how many of those they have ``seen``, and the ``candidates`` left."""
     offered = eligible.groupBy("appid").agg(F.expr("count(*) AS eligible"))
