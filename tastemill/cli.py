@@ -12,10 +12,12 @@ from tastemill.plans import (
     baselines,
     catalog,
     content,
+    deployment,
     experiments,
     factors,
     files,
     ingestion,
+    intake,
     lifecycle,
     metrics,
     neighbourhoods,
@@ -42,6 +44,8 @@ _AREAS = (
     content,
     baselines,
     lifecycle,
+    deployment,
+    intake,
     serving,
     splits,
     metrics,

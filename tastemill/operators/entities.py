@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.catalog import ATTRIBUTE_PREFIX, null_if_empty
 from tastemill.operators.ingest import RECORDS, check_calls, with_app
-from tastemill.operators.ranking import latest_per_key
+from tastemill.operators.ranking import latest_per_key, with_position
+from tastemill.operators.skew import join_summary
 
 ID_COLUMNS = {"users": "uid", "items": "iid"}
 CALL_ORDER = ("received", "call_id")
@@ -30,7 +31,18 @@ def entity_changes(calls: DataFrame, apps: DataFrame, resource: str) -> DataFram
     deleted = deletions.where("appid IS NOT NULL AND entity_id IS NOT NULL").selectExpr(
         "appid", f"entity_id AS {ID_COLUMNS[resource]}", *CALL_ORDER, "true AS deleted"
     )
-    return written.selectExpr("*", "ct AS received", "false AS deleted").unionByName(deleted, allowMissingColumns=True)
+    return as_writes(written).unionByName(deleted, allowMissingColumns=True)
+
+
+def as_writes(records: DataFrame) -> DataFrame:
+    """Accepted users or items as changes."""
+    return records.selectExpr("*", "ct AS received", "false AS deleted")
+
+
+def add_missing(stored: DataFrame, loaded: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the loaded entities that ``stored`` lacks, each from its last line."""
+    new = latest_per_key(loaded, key, ["line_id"]).join(stored.select(*key), list(key), "left_anti")
+    return stored.unionByName(new.drop("line_id"), allowMissingColumns=True)
 
 
 def last_changes(changes: DataFrame, resource: str) -> DataFrame:
@@ -92,6 +104,19 @@ def fetch_actions(requests: DataFrame, engines: DataFrame, actions: DataFrame) -
     return history.select("request_id", "uid", "iid", "action", "t", "v")
 
 
+def fetch_item_actions(requests: DataFrame, engines: DataFrame, actions: DataFrame) -> DataFrame:
+    """Every action on an item that any request names, with the ``user_rank`` of its user among that item's users.
+
+    A hit item's users are numbered across many tasks.
+    """
+    named = _named_items(requests, engines).select("appid", "iid").distinct()
+    history = join_summary(actions, named, ["appid", "iid"], "left_semi").withColumn("item", F.struct("appid", "iid"))
+    ranks = with_position(history.select("item", "uid").distinct(), "item", ["uid"])
+    return history.join(ranks, ["item", "uid"]).selectExpr(
+        "appid", "iid", "position AS user_rank", "uid", "action", "t", "latlng", "v", "price"
+    )
+
+
 def newest_first(requests: DataFrame, engines: DataFrame, items: DataFrame) -> DataFrame:
     """The known items that each request names, ranked by start time, latest first."""
     known = _named_items(requests, engines).join(items.select("appid", "iid", "starttime"), ["appid", "iid"])

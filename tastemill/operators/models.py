@@ -20,6 +20,12 @@ def with_item_types(lists: DataFrame, items: DataFrame, item: str = "iid") -> Da
     return lists.join(items.selectExpr("appid", f"iid AS {item}", "itypes"), ["appid", item])
 
 
+def as_scores(lists: DataFrame, items: DataFrame) -> DataFrame:
+    """Lists of either kind with the columns of a live model, except that they have ``appid`` for the engine."""
+    subject, item = list_columns(lists)
+    return with_item_types(lists.selectExpr("appid", f"{subject} AS subject", f"{item} AS iid", "score"), items)
+
+
 def pack_lists(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with its ranked rows as the best-first array ``entries``."""
     entry = F.struct("rank", *(name for name in lists.columns if name not in (*keys, "rank")))
@@ -67,6 +73,6 @@ def reconcile_predictions(
     return best_scores(data.only_eligible(unseen.unionByName(known)), ["uid", "engineid"], n)
 
 
-def index_ids(entities: DataFrame, id_column: str) -> DataFrame:
-    """Add ``idx``, which numbers each app's entities from 1 in the order of their ids."""
-    return with_position(entities, "appid", [id_column]).withColumnRenamed("position", "idx").drop("total")
+def index_ids(entities: DataFrame, id_column: str, owner: str = "appid") -> DataFrame:
+    """Add ``idx``, which numbers the entities of each ``owner`` from 1 in the order of their ids."""
+    return with_position(entities, owner, [id_column]).withColumnRenamed("position", "idx").drop("total")

@@ -1,13 +1,37 @@
 """Bringing stored co-rating sums up to date, at a cost that follows the changed ratings."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.measures import MOMENTS
 from tastemill.operators.pairs import PAIR, VIA, Axis, find_busy, meet, sum_terms
+from tastemill.operators.ratings import latest_ratings, restrict_actions
 from tastemill.sources.scratch import stage
 
 
+class Known(NamedTuple):
+    """The ids of the users and items that exist at some time."""
+
+    users: DataFrame
+    items: DataFrame
+
+
+def touched_ratings(logged: DataFrame, arrived: DataFrame, before: Known, now: Known) -> tuple[DataFrame, ...]:
+    """The old and the new ratings of just the users for whom anything changes, and the ``arrived`` ones not yet logged.
+
+    ``logged`` and ``arrived`` have ratings with their ``t``, also of unknown users and items, who may become known.
+    """
+    user = ["appid", "uid"]
+    users, items = (old.subtract(new).union(new.subtract(old)) for old, new in zip(before, now))
+    touched = arrived.select(user).union(users).union(restrict_actions(logged, items).select(user)).distinct()
+    old = stage(latest_ratings(logged.join(stage(touched), user, "left_semi")))
+    new = latest_ratings(old.union(arrived))
+    counted = restrict_actions(old, before.items, before.users), restrict_actions(new, now.items, now.users)
+    return *counted, new.subtract(old)
+
+
 def pair_sum_changes(old: DataFrame, new: DataFrame, axis: Axis) -> DataFrame:
     """By how much each pair's sums move when the ratings go from ``old`` to ``new``.
 

@@ -1,7 +1,7 @@
 """From raw actions to the rating matrix: what an action is worth, and which of several counts."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,17 @@ CONFLICT_POLICIES = ("latest", "highest", "lowest")
 
 # An action's time and value as one integer that orders by time, then value. Its maximum is a hash
 # aggregate, whereas the maximum of a struct needs a sort. Times beyond the year 38,000 count as equal.
-_STAMP = f"least(greatest(unix_micros(t), {-(2**60)}), {2**60 - 1}) * 8 + rating"
+STAMP_VALUES = 8
+_STAMP = f"least(greatest(unix_micros(t), {-(2**60)}), {2**60 - 1}) * {STAMP_VALUES} + rating"
 _STAMP_TIME = "timestamp_micros(shiftright(stamp, 3))"
 _STAMP_RATING = "int(stamp & 7)"
 
 
+def rating_stamp() -> Column:
+    """An integer that is highest for a pair's deciding action; its remainder by `STAMP_VALUES` is the rating."""
+    return F.expr(_STAMP)
+
+
 def action_value(values: Mapping[str, int | None]) -> Column:
     """The rating of an action: its stars for a valid ``rate``, else its entry in ``values``, else null."""
     value = F.when(F.expr(f"action = 'rate' AND v BETWEEN {RATING_LEVELS[0]} AND {RATING_LEVELS[-1]}"), F.col("v"))
@@ -148,6 +154,11 @@ class TrainingData:
         """Prepare the standard ratings once, for any number of passes over them."""
         return cls(users, items, stage(app_ratings(users, items, actions)), at)
 
+    def of_apps(self, appids: Sequence[int]) -> "TrainingData":
+        """The same for just some of the apps."""
+        own = F.col("appid").isin(list(appids))
+        return replace(self, users=self.users.where(own), items=self.items.where(own), ratings=self.ratings.where(own))
+
     @property
     def eligible(self) -> DataFrame:
         """The items that a model may offer."""

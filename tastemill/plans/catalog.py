@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +12,19 @@ from tastemill.functions.catalog import available_for_listing, available_for_ser
 from tastemill.operators import entities, nearby
 from tastemill.operators.ratings import engine_items
 from tastemill.session import run_together
-from tastemill.sources.appdata import STORED_TABLES, AppData
+from tastemill.sources.appdata import AppData
+from tastemill.sources.scratch import stage
 from tastemill.sources.warehouse import BY_APP, Warehouse
 
 
-def _stored_tables(data: AppData) -> dict[str, DataFrame]:
-    return {name: data.read_whole(name) for name in STORED_TABLES.values()}
+def _all_rows(data: AppData) -> dict[str, DataFrame]:
+    return {"app_users": data.users, "catalog_items": data.items, "user_actions": data.actions}
 
 
 def app_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each app's users, items and actions."""
     data = AppData(spark, data_dir)
-    counts = data.apps.join(entities.rows_per_app(_stored_tables(data)), "appid", "left")
+    counts = data.apps.join(entities.rows_per_app(_all_rows(data)), "appid", "left")
     columns = {"app_users": "user_count", "catalog_items": "item_count", "user_actions": "action_count"}
     return counts.groupBy("appid").agg(
         *(F.expr(f"sum(IF(table_name = '{table}', count, 0)) AS {column}") for table, column in columns.items())
@@ -31,17 +32,29 @@ def app_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_deleted_apps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the three stored tables without the rows of deleted apps, and report the row counts."""
+    """Publish the three stored tables without the rows of deleted apps, and report the row counts.
+
+    A table that has no such rows isn't rewritten. The apps are noted in ``purged_apps``, which also hides the actions
+    that were submitted, streamed or loaded for them. No file is deleted here: ``purge_leftovers`` lists the files that
+    still hold their rows.
+    """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    stored = _stored_tables(data)
+    out.build_on(data_dir)
+    counts = entities.rows_per_app(_all_rows(data)).join(data.apps.selectExpr("appid", "true AS live"), "appid", "left")
+    counts = stage(counts.selectExpr("table_name", "appid", "count AS rows_before", "IF(live, count, 0) AS rows_after"))
+    deleted = counts.where("rows_after = 0")
 
     def purge(name: str) -> DataFrame:
-        return out.table(name, BY_APP).replace(entities.keep_live_apps(stored[name], data.apps))
+        return out.table(name, BY_APP).replace(entities.keep_live_apps(data.read_whole(name), data.apps))
 
-    purged = dict(zip(stored, run_together(spark, (partial(purge, name) for name in stored))))
-    before = entities.rows_per_app(stored).withColumnRenamed("count", "rows_before")
-    compared = before.join(entities.rows_per_app(purged), ["table_name", "appid"], "left")
-    return compared.selectExpr("table_name", "appid", "rows_before", "coalesce(count, 0) AS rows_after")
+    affected = [row.table_name for row in deleted.select("table_name").distinct().collect()]
+    if affected:
+        scans = (data.users, data.items, *data.action_parts())
+        placed = reduce(DataFrame.union, (rows.selectExpr("appid", "_metadata.file_path AS file") for rows in scans))
+        out.table("purge_leftovers").append(placed.distinct().join(data.apps, "appid", "left_anti"))
+        run_together(spark, (partial(purge, name) for name in affected))
+        out.table("purged_apps").append_missing(deleted.select("appid").distinct(), "appid")
+    return counts
 
 
 def catalog_availability(spark: SparkSession, data_dir: str, *, at: datetime = AS_OF) -> DataFrame:
@@ -74,6 +87,12 @@ def lookup_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.fetch_actions(data.requests, data.engines, data.actions)
 
 
+def lookup_item_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the whole history of each item that a similar-item request names, its users numbered in order of id."""
+    data = AppData(spark, data_dir)
+    return entities.fetch_item_actions(data.requests, data.engines.where("kind = 'itemsim'"), data.actions)
+
+
 def recent_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order the known items that each request names, newest first."""
     data = AppData(spark, data_dir)

@@ -59,6 +59,13 @@ FETCHED_ACTIONS = """
     SELECT request_id, uid, iid, action, timezone('UTC', t) AS t, v
     FROM rec_requests JOIN engines USING (engineid) JOIN user_actions USING (appid, uid) WHERE iid IN iids"""
 
+ITEM_HISTORIES = """
+    SELECT appid, iid, dense_rank() OVER (PARTITION BY appid, iid ORDER BY uid) AS user_rank, uid, action,
+        timezone('UTC', t) AS t, latlng, v, price
+    FROM user_actions SEMI JOIN (
+        SELECT appid, unnest(iids) AS iid FROM rec_requests JOIN engines USING (engineid) WHERE kind = 'itemsim')
+    USING (appid, iid)"""
+
 NEWEST_NAMED_ITEMS = f"""
     SELECT request_id,
         (row_number() OVER (PARTITION BY request_id ORDER BY starttime DESC NULLS LAST, iid))::INT AS rank,

@@ -50,9 +50,10 @@ def train_content_lists(
     n: int = LIST_LENGTH,
     itypes: Sequence[str] = (),
     features: list[str] | None = None,
+    engineids: Sequence[int] = (),
 ) -> DataFrame:
     """Publish each user's best active items, of the given ``itypes`` if any, by how well they match the profile."""
-    run = TrainingRun(spark, data_dir, out_dir, itypes=itypes)
+    run = TrainingRun(spark, data_dir, out_dir, itypes=itypes, engineids=engineids)
     model = content.learn_model(run.tables.users, run.items, run.tables.actions, features)
     return run.publish("content", content.recommend(stage(model), run.items, n))
 

@@ -4,14 +4,15 @@ The loaders take a table of lines, such as `tastemill.sources.textfiles.read_lin
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.defaults import LIST_LENGTH
+from tastemill.defaults import AS_OF, LIST_LENGTH
 from tastemill.operators import models
-from tastemill.operators.ratings import app_ratings, app_seen
+from tastemill.operators.ratings import app_ratings, app_seen, eligible_items, engine_items, engine_ratings, engine_seen
 from tastemill.session import run_together
 from tastemill.sources import documents, learnerfiles, textfiles
 from tastemill.sources.appdata import AppData
@@ -52,7 +53,7 @@ def migrate_legacy_actions(lines: DataFrame, out: Warehouse) -> DataFrame:
 def import_predictions(lines: DataFrame, out: Warehouse, n: int = LIST_LENGTH) -> DataFrame:
     """Import a learner's predictions as ``imported_predictions``, one list per line, and ``skipped_predictions``."""
     lists, rejects = learnerfiles.read_predictions(lines, n)
-    packed = Sifted(models.pack_lists(lists, ["line_id", "appid", "uid"]), rejects)
+    packed = Sifted(models.pack_lists(lists.drop("batch_id"), ["line_id", "appid", "uid"]), rejects)
     model = _store(packed, out.table("imported_predictions"), out.table("skipped_predictions"))
     return models.unpack_lists(model).select("line_id", "rank", "appid", "uid", "iid", "score")
 
@@ -88,14 +89,15 @@ def load_files(
 def export_appdata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each app's users, items and actions as tab-separated text in ``exported_appdata``, and read it back.
 
-    Rows that the format can't carry go to ``unexportable_rows``.
+    The folder holds only the latest export, and `load_files` reads it. Rows that the format can't carry go to
+    ``unexportable_rows``.
     """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
     tables = {"users.tsv": data.users, "items.tsv": data.items, "actions.tsv": data.actions}
     formatted = [textfiles.format_lines(rows, file_name) for file_name, rows in tables.items()]
     everything = Sifted(*(reduce(DataFrame.union, parts) for parts in zip(*formatted)))
-    export = out.table("exported_appdata", ("appid", "file_name"), "text")
-    return _store(everything, export, out.table("unexportable_rows"))
+    export = partial(out.export, "exported_appdata", everything.rows, ("appid", "file_name"), "text")
+    return run_together(spark, [export, partial(out.table("unexportable_rows").replace, everything.rejects)])[0]
 
 
 def export_model(
@@ -107,13 +109,14 @@ def export_model(
     """
     out = Warehouse(spark, out_dir)
     live = LiveModels(out).read(AppData(spark, data_dir).scores)
-    return out.table("exported_models", ("engineid",), file_format).replace(models.parallel_lists(live))
+    return out.export("exported_models", models.parallel_lists(live), ("engineid",), file_format)
 
 
 def prepare_learner_input(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give users and items dense indexes for a matrix learner, and count each one's ratings.
 
     Writes ``users_index``, ``items_index``, and ``indexed_ratings`` and ``indexed_seen`` in those indexes.
+    `export_learner_files` writes the same per engine as text, which the importers read back.
     """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
 
@@ -141,3 +144,51 @@ def prepare_learner_input(spark: SparkSession, data_dir: str, out_dir: str | Non
     ]
     ratings, _ = run_together(spark, matrices)
     return count_ratings("user", users).union(count_ratings("item", items))
+
+
+def export_learner_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, at: datetime = AS_OF
+) -> DataFrame:
+    """Export to ``learner_files`` the text that an outside learner trains on, a folder per ``external`` engine.
+
+    ``users_index.tsv`` and ``items_index.tsv`` number the engine's users and items, and the importers read them as they
+    are. In those indexes follow its ``ratings.csv``, its ``seen.csv``, and in ``recommend_items.csv`` the items offered
+    at ``at``. Users and items that the format can't carry go to ``unindexed_rows``. Returns each line as read back,
+    with the ids that it stands for.
+    """
+    data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
+    engines, folder = data.engines.where("algorithm = 'external'"), ["engineid", "appid"]
+    users = textfiles.writable_rows(data.users.join(engines.select(folder), "appid"), "users.tsv")
+    items = textfiles.writable_rows(engine_items(engines, data.items.drop("attributes")), "items.tsv")
+    steps = [
+        partial(models.index_ids, users.rows.select(*folder, "uid"), "uid", "engineid"),
+        partial(models.index_ids, items.rows, "iid", "engineid"),
+        partial(out.table("unindexed_rows").replace, users.rejects.union(items.rejects).distinct()),
+    ]
+    users, items, _ = run_together(spark, steps)
+    user_ids = users.selectExpr("engineid", "uid", "idx AS user")
+    item_ids = items.selectExpr(*folder, "iid", "idx AS item")
+
+    def csv(file_name: str, rows: DataFrame, *fields: str) -> DataFrame:
+        return rows.select(*folder, F.lit(file_name), F.concat_ws(",", *fields))
+
+    def indexed(prepare: Callable[..., DataFrame]) -> DataFrame:
+        pairs = prepare(engines, data.users, data.items, data.actions)
+        return pairs.join(user_ids, ["engineid", "uid"]).join(item_ids, ["engineid", "iid"])
+
+    files = [
+        learnerfiles.index_files(users, items, folder),
+        csv("ratings.csv", indexed(engine_ratings), "user", "item", "rating"),
+        csv("seen.csv", indexed(engine_seen), "user", "item"),
+        csv("recommend_items.csv", eligible_items(items, at), "idx"),
+    ]
+    lines = out.export("learner_files", reduce(DataFrame.union, files), (*folder, "file_name"), "text")
+    fields = lines.withColumn("f", F.expr(r"split(line, IF(file_name LIKE '%.tsv', '\t', ','))")).selectExpr(
+        "*",
+        "IF(file_name IN ('users_index.tsv', 'ratings.csv', 'seen.csv'), bigint(f[0]), NULL) AS user",
+        "IF(file_name = 'users_index.tsv', NULL, bigint(f[int(file_name IN ('ratings.csv', 'seen.csv'))])) AS item",
+        "IF(file_name = 'ratings.csv', int(f[2]), NULL) AS rating",
+        "IF(file_name = 'items_index.tsv', f[2], NULL) AS itypes_text",
+    )
+    named = fields.join(user_ids, ["engineid", "user"], "left").join(item_ids, [*folder, "item"], "left")
+    return named.select("engineid", "file_name", "uid", "iid", "rating", "itypes_text", "line")

@@ -1,6 +1,7 @@
 """What the export jobs return, in DuckDB SQL."""
 
-from tastemill.plans.preparation_sql import RATINGS
+from tastemill.plans.catalog_sql import AVAILABILITY
+from tastemill.plans.preparation_sql import ENGINE_RATINGS, ENGINE_SEEN_PAIRS, RATINGS
 
 
 def _millis(time: str) -> str:
@@ -39,3 +40,28 @@ INDEXED_ENTITIES = " UNION ALL ".join(
     FROM {table} LEFT JOIN ({RATINGS}) USING (appid, {key}) GROUP BY appid, {key}"""
     for side, table, key in (("user", "app_users", "uid"), ("item", "catalog_items", "iid"))
 )
+
+LEARNER_LINES = rf"""
+    WITH fed AS (
+        SELECT engineid, appid FROM engines WHERE algorithm = 'external'
+    ), users AS (
+        SELECT engineid, uid, row_number() OVER (PARTITION BY engineid ORDER BY uid) AS u
+        FROM fed JOIN app_users USING (appid) WHERE regexp_full_match(uid, '[^\t\r\n]+')
+    ), items AS (
+        SELECT engineid, iid, {_TYPES} AS itypes_text, for_training,
+            row_number() OVER (PARTITION BY engineid ORDER BY iid) AS i
+        FROM fed JOIN ({AVAILABILITY}) USING (engineid) JOIN catalog_items USING (appid, iid)
+        WHERE regexp_full_match(iid, '[^\t\r\n]+')
+            AND [x FOR x IN itypes IF NOT regexp_full_match(x, '[^\t\r\n,]+')] = []
+    )
+    SELECT engineid, 'users_index.tsv' AS file_name, uid, concat_ws(chr(9), u, uid) AS line FROM users
+    UNION ALL BY NAME
+    SELECT engineid, 'items_index.tsv' AS file_name, iid, itypes_text, concat_ws(chr(9), i, iid, itypes_text) AS line
+    FROM items
+    UNION ALL BY NAME
+    SELECT engineid, 'ratings.csv' AS file_name, uid, iid, rating, concat_ws(',', u, i, rating) AS line
+    FROM ({ENGINE_RATINGS}) JOIN users USING (engineid, uid) JOIN items USING (engineid, iid)
+    UNION ALL BY NAME SELECT engineid, 'seen.csv' AS file_name, uid, iid, concat_ws(',', u, i) AS line
+    FROM ({ENGINE_SEEN_PAIRS}) JOIN users USING (engineid, uid) JOIN items USING (engineid, iid)
+    UNION ALL BY NAME SELECT engineid, 'recommend_items.csv' AS file_name, iid, i::VARCHAR AS line
+    FROM items WHERE for_training"""

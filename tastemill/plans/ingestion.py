@@ -15,7 +15,7 @@ from tastemill.sources.warehouse import BY_APP, Warehouse
 
 def _ingest(data: AppData, out: Warehouse, resource: str) -> DataFrame:
     """Append the calls on one resource that the warehouse lacks: to its records, or to its quarantine."""
-    checked = ingest.check_calls(data.calls, data.apps, [resource])
+    checked = stage(ingest.check_calls(data.calls, data.apps, [resource]))
     accepted, refused = ingest.RECORDS[resource](checked), ingest.refused_calls(checked)
     writes = [
         partial(out.table(f"submitted_{resource}", BY_APP).append_missing, accepted, "call_id"),
@@ -84,12 +84,14 @@ def sync_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def sync_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish ``user_actions``: the stored actions plus the accepted calls, each of which is added only once."""
-    data, table = AppData(spark, data_dir), Warehouse(spark, out_dir).table("user_actions", BY_APP)
-    actions = ingest.action_records(ingest.check_calls(data.calls, data.apps, ["actions"]))
-    if table.exists() and "call_id" in table.read().columns:
-        return table.append_missing(actions, "call_id").drop("call_id")
-    return table.replace(actions.unionByName(data.actions, allowMissingColumns=True)).drop("call_id")
+    """Return the stored actions, as they are now, plus the accepted calls, each of which counts once.
+
+    Only the calls are written, as by `ingest_actions`. Jobs that take ``out_dir`` as their data folder see both.
+    """
+    out = Warehouse(spark, out_dir)
+    out.build_on(data_dir)
+    _ingest(AppData(spark, data_dir), out, "actions")
+    return AppData(spark, out.folder).actions
 
 
 def _update_known(data: AppData, out: Warehouse, resource: str) -> DataFrame:

@@ -4,7 +4,8 @@ from tastemill.plans.preparation_sql import AS_OF, ELIGIBLE, RATINGS, best
 from tastemill.plans.similarity_sql import JACCARD, LOG_LIKELIHOOD, PEARSON, SUPPORTED, pair_sums
 
 
-def _correlations(rated: str, prior_count: int = 10, min_overlap: int = 1) -> str:
+def correlations(rated: str, prior_count: int = 10, min_overlap: int = 1) -> str:
+    """The shrunk correlation ``s`` of supported items, in both directions."""
     return f"""
     SELECT appid, iid_a, iid_b, coalesce({PEARSON}, 0) * n / (n + {prior_count}) AS s
     FROM ({pair_sums(rated, compare="!=")}) WHERE {SUPPORTED} AND n >= {min_overlap}"""
@@ -14,7 +15,7 @@ def _predictions(rated: str, offered: str, min_votes: int = 1, **shrinkage: int)
     return f"""
     SELECT appid, uid, iid, score, itypes FROM (
         SELECT r.appid, uid, iid_b AS iid, round(sum(s * rating) / sum(abs(s)), 9) + 0 AS score
-        FROM ({rated}) r JOIN ({_correlations(rated, **shrinkage)}) c ON r.appid = c.appid AND r.iid = iid_a
+        FROM ({rated}) r JOIN ({correlations(rated, **shrinkage)}) c ON r.appid = c.appid AND r.iid = iid_a
         WHERE s != 0 GROUP BY ALL HAVING count(*) >= {min_votes})
     JOIN ({offered}) USING (appid, iid) ANTI JOIN ({rated}) USING (appid, uid, iid)"""
 
@@ -28,7 +29,7 @@ def correlated_item_lists(rated: str = RATINGS, offered: str = ELIGIBLE) -> str:
     """Each item's most correlated items."""
     scores = f"""
     SELECT c.appid, iid_a AS iid, iid_b AS simiid, round(s, 9) + 0 AS score, itypes
-    FROM ({_correlations(rated)}) c JOIN ({offered}) o ON c.appid = o.appid AND iid_b = o.iid"""
+    FROM ({correlations(rated)}) c JOIN ({offered}) o ON c.appid = o.appid AND iid_b = o.iid"""
     return best(scores, "appid, iid", "simiid")
 
 

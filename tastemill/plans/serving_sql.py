@@ -43,10 +43,12 @@ RECOMMENDATIONS = recommendations()
 SERENDIPITY_POOLS = recommendations(n="n * (1 + IF(serendipity BETWEEN 1 AND 10, serendipity, 0))")
 
 _LOOKUPS = f"""
-    SELECT *, IF(kind = 'itemsim', IF(len(iids) = 1, iids[1], NULL), uid) AS subject
-    FROM rec_requests JOIN ({_SETTINGS}) USING (engineid) WHERE n BETWEEN 0 AND 100"""
+    SELECT DISTINCT request_id, engineid, n, itypes, unnest(IF(kind = 'itemsim', iids, [uid])) AS subject
+    FROM rec_requests JOIN ({_SETTINGS}) USING (engineid)"""
 
-STORED_LISTS = f"SELECT request_id, rank, iid, score FROM ({best(_lists(_LOOKUPS), 'request_id', n='n OR n = 0')})"
+STORED_LISTS = f"""
+    SELECT request_id, subject, rank, iid, score
+    FROM ({best(_lists(_LOOKUPS), "request_id, subject", n="n OR coalesce(n, 0) <= 0")})"""
 
 _SEEDS = f"SELECT *, unnest(iids) AS subject, generate_subscripts(iids, 1) AS place FROM ({_requests('itemsim')})"
 

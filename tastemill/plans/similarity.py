@@ -1,7 +1,7 @@
 """Jobs that tabulate how alike two items, or two users, are. Only pairs with something in common get a row."""
 
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from tastemill.operators import overlaps, pair_updates, pairs, reach
 from tastemill.operators.neighbourhoods import PRIOR_COUNT, SUPPORT
 from tastemill.operators.pairs import ITEMS, PAIR, USERS
 from tastemill.operators.ranking import latest_per_key
-from tastemill.operators.ratings import app_ratings
+from tastemill.operators.ratings import app_ratings, latest_ratings, rate_actions, restrict_actions
 from tastemill.session import run_together
 from tastemill.sources.appdata import AppData
 from tastemill.sources.scratch import stage
@@ -40,32 +40,55 @@ def refresh_pair_stats(
 ) -> DataFrame:
     """Bring the stored ``item_pair_sums`` up to date by pairing only the ratings that changed; return those pairs.
 
-    Each generation of the sums keeps the ratings it reflects under ``summed_ratings``, so late actions and
-    deleted users are caught too. An empty warehouse is first filled from the actions before ``since``.
-    A pair that has lost all its common raters stays in the table with ``n`` 0.
+    Only action files that are new since the last run are read, and only the users they touch are worked on, along with
+    those affected by a user or item that came or went. An empty warehouse is first filled from the actions before
+    ``since``. A pair that has lost all its common raters stays in the table with ``n`` 0.
     """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    sums = stored_pair_sums(out)
+    sums, log = stored_pair_sums(out), out.table("summed_ratings")
     stored = int(sums.table.manifest().tag or 0)
 
-    def summed_ratings(generation: int) -> Table:
+    def summed(name: str, generation: int) -> Table:
         # Two tables take turns, so the one that the live sums reflect is never being replaced.
-        return out.table(f"summed_ratings/{generation % 2}")
-
-    def fill() -> None:
-        if not sums.table.exists():
-            early_actions = data.actions.where(F.col("t") < since)
-            early = summed_ratings(0).replace(app_ratings(data.users, data.items, early_actions))
-            sums.table.replace(pairs.CoRatings(early, ITEMS).sums().withColumn("generation", F.lit(0)))
-
-    prepare = partial(summed_ratings(stored + 1).replace, app_ratings(data.users, data.items, data.actions))
-    current, _ = run_together(spark, [prepare, fill])
-    changes = pair_updates.pair_sum_changes(summed_ratings(stored).read(), current, ITEMS)
-    changed = stage(pair_updates.apply_pair_changes(sums.read(), changes))
+        return out.table(f"summed_{name}/{generation % 2}")
+
+    def note(generation: int, **tables: DataFrame) -> list[DataFrame]:
+        return run_together(spark, (partial(summed(name, generation).replace, rows) for name, rows in tables.items()))
+
+    known = {"users": data.users.select("appid", "uid"), "items": data.items.select("appid", "iid")}
+    users, items, files = note(stored + 1, **known, files=_action_files(data))
+    if not sums.table.exists():
+        note(0, users=users, items=items, files=files.limit(0))
+        early = latest_ratings(rate_actions(data.actions.where(F.col("t") < since)))
+        early = restrict_actions(log.replace(early.withColumn("generation", F.lit(0))), items, users)
+        sums.table.replace(pairs.CoRatings(early, ITEMS).sums().withColumn("generation", F.lit(0)))
+
+    (oldest,) = files.subtract(summed("files", stored).read()).select(F.unix_micros(F.min("modified"))).first()
+    is_new = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest).cast("bigint"))
+    arrived = stage(latest_ratings(rate_actions(data.actions_from(lambda part: part.where(is_new)))))
+    before = pair_updates.Known(summed("users", stored).read(), summed("items", stored).read())
+    old, new, news = pair_updates.touched_ratings(
+        log.read().where(f"generation <= {stored}"), arrived, before, pair_updates.Known(users, items)
+    )
+    changes = stage(pair_updates.pair_sum_changes(old, new, ITEMS))
+    changed = stage(pair_updates.apply_pair_changes(sums.read(changes.select(PAIR)), changes))
+    log.append(news.withColumn("generation", F.lit(stored + 1)))
     sums.merge(changed.drop("is_new").withColumn("generation", F.lit(stored + 1)), tag=str(stored + 1))
     return ITEMS.named(changed.where("n > 0"))
 
 
+def _action_files(data: AppData) -> DataFrame:
+    described = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time AS modified")
+    return reduce(DataFrame.union, (part.selectExpr(*described) for part in data.action_parts())).distinct()
+
+
+def unsupported_items(spark: SparkSession, data_dir: str, *, support: tuple[int, int] = SUPPORT) -> DataFrame:
+    """List the rated items that the correlation models leave out for having too few or too many ``raters``."""
+    data, (fewest, most) = AppData(spark, data_dir), support
+    counts = app_ratings(data.users, data.items, data.actions).groupBy("appid", "iid").agg(F.expr("count(*) AS raters"))
+    return counts.where(~F.col("raters").between(fewest, most)).withColumn("too_many", F.col("raters") > most)
+
+
 def _item_table(spark: SparkSession, data_dir: str, measure: measures.Measure) -> DataFrame:
     return ITEMS.named(pairs.similarities(_ratings(spark, data_dir), ITEMS, measure).select(*PAIR, "n", "score"))
 

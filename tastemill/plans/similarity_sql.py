@@ -89,3 +89,7 @@ EXACT_TWO_HOP_POOLS = f"""
     )
     SELECT appid, uid, count(DISTINCT iid) AS own_items, count(DISTINCT reached) AS pool_size
     FROM rated JOIN together USING (appid, iid) GROUP BY ALL"""
+
+UNSUPPORTED_ITEMS = f"""
+    SELECT appid, iid, count(*) AS raters, count(*) > 10000 AS too_many
+    FROM ({RATINGS}) GROUP BY ALL HAVING raters NOT BETWEEN 3 AND 10000"""

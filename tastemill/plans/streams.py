@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastemill.operators import ingest, pixel
 from tastemill.operators.entities import stack_entities
-from tastemill.session import run_together
+from tastemill.operators.ratings import rate_actions, restrict_actions
+from tastemill.session import run_together, task_count
 from tastemill.sources.appdata import AppData
 from tastemill.sources.livemodels import LiveModels
 from tastemill.sources.warehouse import BY_APP, Warehouse
 from tastemill.streaming import entities, ratings, serving, sinks
 
+STATE_GROUPS_PER_TASK = 128
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -76,13 +79,23 @@ def stream_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return matrix.read()
 
 
-def stream_popular_items(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
-    """Keep ``item_popularity`` current as actions arrive; a changed rating replaces its earlier contribution."""
+def stream_popular_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, state_groups: int | None = None, **pace
+) -> DataFrame:
+    """Keep ``item_popularity`` current as actions arrive; a changed rating replaces its earlier contribution.
+
+    A batch reads only those of the ``state_groups`` of ratings that it touches. A group should hold some thousands of
+    ratings; the default follows the number of shuffle partitions. The first run fixes the number for good.
+    """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
-    counted = ratings.rating_table(out.table("counted_ratings"))
+    feed, settings = Feed(data, out, **pace), out.table("item_popularity_settings")
+    if not settings.exists():
+        groups = state_groups or STATE_GROUPS_PER_TASK * task_count(spark)
+        settings.replace(spark.range(groups, groups + 1, numPartitions=1).toDF("state_groups"))
+    rated = restrict_actions(rate_actions(feed.source("user_actions")), data.items, data.users)
+    changes = ratings.popularity_changes(rated, settings.read().first().state_groups)
     popularity = ratings.popularity_table(out.table("item_popularity"))
-    handler = ratings.update_popularity(data.users, data.items, counted, popularity)
-    Feed(data, out, **pace).handle("popularity", "user_actions", handler)
+    sinks.await_all(sinks.for_each_batch(changes, sinks.consuming(popularity.merge), out, "popularity", feed.every))
     return popularity.read()
 
 
@@ -91,6 +104,6 @@ def stream_requests(spark: SparkSession, data_dir: str, out_dir: str | None = No
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
     answers, set_aside = out.table("streamed_answers"), out.table("streamed_unanswered")
     live = LiveModels(out)
-    handler = serving.answer_requests(data.engines, lambda: live.read(data.scores), data.items, answers, set_aside)
+    handler = serving.answer_requests(data.engines, partial(live.read, data.scores), data.items, answers, set_aside)
     Feed(data, out, **pace).handle("requests", "rec_requests", handler)
     return answers.read()

@@ -13,6 +13,7 @@ from tastemill.functions.catalog import Freshness
 from tastemill.operators import models
 from tastemill.operators.ratings import STANDARD_VALUES, TrainingData, app_ratings, app_seen, eligible_items
 from tastemill.sources.appdata import AppData
+from tastemill.sources.livemodels import LiveModels
 from tastemill.sources.warehouse import Warehouse
 
 
@@ -27,6 +28,7 @@ class TrainingRun:
     conflict_policy: which of a user's several ratings of an item counts.
     seen_actions: the actions after which an unseen-only model withholds an item; by default, any rating.
     freshness, freshness_unit: from 0 to 10, how much new items are favoured, and the seconds in a unit of age.
+    engineids: the engines that serve their app's new lists from now on.
     """
 
     spark: SparkSession
@@ -41,6 +43,7 @@ class TrainingRun:
     seen_actions: Sequence[str] = ()
     freshness: int = 0
     freshness_unit: int = 3600
+    engineids: Sequence[int] = ()
 
     def __post_init__(self) -> None:
         self.tables = AppData(self.spark, self.data_dir)
@@ -81,4 +84,18 @@ class TrainingRun:
         subject, item = models.list_columns(lists)
         packed = models.pack_lists(models.with_item_types(lists, self.items, item), [subject, "appid"])
         live = models.unpack_lists(self.out.table(f"{name}_model").replace(packed))
+        if self.engineids:
+            self._go_live(live.selectExpr("appid", f"{subject} AS subject", f"{item} AS iid", "score", "itypes"), item)
         return live.select("appid", subject, "rank", item, "score", *extra)
+
+    def _go_live(self, scores: DataFrame, item: str) -> None:
+        suited = (F.col("kind") == "itemsim") == (item == "simiid")
+        engines = self.tables.engines.where(suited & F.col("engineid").isin(list(self.engineids)))
+        if unsuited := set(self.engineids) - set(engine_ids(engines)):
+            raise ValueError(f"these engines are unknown or can't serve such lists: {sorted(unsuited)}")
+        LiveModels(self.out).publish(scores.join(engines.select("engineid", "appid"), "appid"), self.engineids, self.at)
+
+
+def engine_ids(engines: DataFrame) -> list[int]:
+    """The ids of some engines. Engines are configuration, and their table doesn't grow with the data."""
+    return [engine.engineid for engine in engines.select("engineid").collect()]

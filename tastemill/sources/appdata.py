@@ -1,12 +1,13 @@
 """The input tables of a recommendation service. Schemas are declared here and never inferred."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastemill.sources.folders import is_file
+from tastemill.sources.folders import exists, is_file
 from tastemill.sources.warehouse import Warehouse
 
 _LATLNG = "latlng struct<lat:double,lng:double>"
@@ -46,6 +47,13 @@ SCHEMAS = {
 # The table that holds each resource of the API.
 STORED_TABLES = {"users": "app_users", "items": "catalog_items", "actions": "user_actions"}
 
+# The tables to which jobs add actions, by the id that tells a submission which several of them have taken in.
+ADDED_ACTIONS = {
+    "call_id": ("submitted_actions", "streamed_actions"),
+    "hit_id": ("pixel_actions", "streamed_pixel_actions"),
+    None: ("loaded_actions", "migrated_actions"),
+}
+
 
 @cache
 def _schema(name: str) -> StructType:
@@ -60,8 +68,9 @@ def _table(name: str) -> cached_property:
 class AppData:
     """A folder that holds each input table as ``<name>.parquet``, a single file or a folder of files.
 
-    If the folder is also used as a warehouse, a table published there takes the place of the delivered one.
-    That is how one job's output becomes the next one's input.
+    If the folder is also used as a warehouse, a table published there takes the place of the delivered one, and the
+    actions include all that were submitted, streamed or loaded there. That is how one job's output becomes the next
+    one's input. A warehouse that builds on another folder takes that folder's tables as the delivered ones.
     """
 
     spark: SparkSession
@@ -71,7 +80,6 @@ class AppData:
     engines = _table("engines")
     users = _table("app_users")
     items = _table("catalog_items")
-    actions = _table("user_actions")
     calls = _table("api_calls")
     hits = _table("pixel_hits")
     requests = _table("rec_requests")
@@ -80,19 +88,69 @@ class AppData:
     lines = _table("file_lines")
     saves = _table("eval_saves")
 
+    @cached_property
+    def actions(self) -> DataFrame:
+        """The stored actions and all that were added to them."""
+        return self.actions_from(lambda part: part)
+
+    @cached_property
+    def _store(self) -> Warehouse:
+        return Warehouse(self.spark, self.folder)
+
+    @cached_property
+    def _origin(self) -> "AppData | None":
+        folder = self._store.origin()
+        return folder and AppData(self.spark, folder)
+
     def read(self, name: str) -> DataFrame:
         """Scan one table's declared columns."""
         return self.read_whole(name).selectExpr(*_schema(name).names)
 
     def read_whole(self, name: str) -> DataFrame:
         """Scan one table with any further columns that the job which published it added."""
-        published = Warehouse(self.spark, self.folder).table(name)
-        if published.exists():
-            return published.read()
+        published = self._store.table(name)
+        return published.read() if published.exists() else self.delivered(name)
+
+    def delivered(self, name: str) -> DataFrame:
+        """Scan one table as it came from outside this folder's jobs."""
+        if self._origin:
+            return self._origin.read(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def added_actions(self, source_id: str | None) -> list[DataFrame]:
+        """The tables of `ADDED_ACTIONS` under one id that exist, here or in the origin."""
+        parts = self._origin.added_actions(source_id) if self._origin else []
+        for table in map(self._store.table, ADDED_ACTIONS[source_id]):
+            if not exists(self.spark, table.path):
+                continue
+            if table.exists():
+                parts.append(table.read())
+            elif exists(self.spark, f"{table.path}/_spark_metadata"):
+                schema = f"{source_id} bigint, {SCHEMAS['user_actions']}"
+                parts.append(self.spark.read.schema(schema).parquet(table.path))
+        return parts
+
+    def action_parts(self) -> list[DataFrame]:
+        """The scan of every table that holds actions."""
+        return [self.read("user_actions"), *(part for key in ADDED_ACTIONS for part in self.added_actions(key))]
+
+    def actions_from(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The actions that ``narrow`` leaves of each of the `action_parts`, a submission counting once."""
+        actions, purged = narrow(self.read("user_actions")), self._store.table("purged_apps")
+        nothing = actions.limit(0)
+        for source_id in ADDED_ACTIONS:
+            parts = [nothing.unionByName(narrow(part), True) for part in self.added_actions(source_id)]
+            if source_id and len(parts) > 1:
+                parts = [reduce(DataFrame.unionByName, parts).dropDuplicates([source_id])]
+            for part in parts:
+                part = part.join(purged.read(), "appid", "left_anti") if purged.exists() else part
+                actions = actions.union(part.select(actions.columns))
+        return actions
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow one table as a stream, taking in files as they appear."""
+        if self._origin:
+            return self._origin.stream(name, files_per_batch)
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

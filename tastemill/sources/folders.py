@@ -37,6 +37,19 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a folder a name that isn't taken."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, to)
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"could not rename {path} to {to}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     file_system, location = _locate(spark, path)

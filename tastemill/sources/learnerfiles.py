@@ -5,6 +5,8 @@ iid, types). Scores come in ``predicted.tsv`` (user index, ``[item index:score,
 (two item indexes, score).
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tastemill.functions.parsing import parse_as, split_list
 from tastemill.operators.pairs import symmetrize
 from tastemill.operators.ranking import best_scores, top_n
 from tastemill.operators.skew import join_summary
+from tastemill.sources.scratch import stage
 from tastemill.sources.textfiles import Sifted, bad_lines, first_fault, with_fields
 
 # How learners print a finite score.
@@ -20,13 +23,18 @@ _SCORE = r"-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]{1,2})?"
 _INDEX_WIDTHS = {"users_index.tsv": 2, "items_index.tsv": 3}
 
 
-def read_index(lines: DataFrame, file_name: str) -> Sifted:
-    """``batch_id``, ``index`` and the ``entity`` it stands for, as (id, itypes). An index's first line holds."""
+def _index_lines(lines: DataFrame, file_name: str) -> Sifted:
     malformed = f"size(fields) != {_INDEX_WIDTHS[file_name]} OR array_contains(slice(fields, 1, 2), '')"
     checked = with_fields(lines, file_name).withColumn("reason", first_fault({"malformed line": malformed}))
     entity = f"struct(fields[1] AS id, {split_list('get(fields, 2)')} AS itypes) AS entity"
     entries = checked.where("reason IS NULL").selectExpr("batch_id", "fields[0] AS index", entity, "line_id")
-    return Sifted(top_n(entries, ["index", "batch_id"], ["line_id"], 1).drop("line_id", "rank"), bad_lines(checked))
+    return Sifted(entries, bad_lines(checked))
+
+
+def read_index(lines: DataFrame, file_name: str) -> Sifted:
+    """``batch_id``, ``index`` and the ``entity`` it stands for, as (id, itypes). An index's first line holds."""
+    entries, rejects = _index_lines(lines, file_name)
+    return Sifted(top_n(entries, ["index", "batch_id"], ["line_id"], 1).drop("line_id", "rank"), rejects)
 
 
 def _look_up(rows: DataFrame, index: DataFrame, key: str, name: str) -> DataFrame:
@@ -38,13 +46,16 @@ def _with_score(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("score", F.expr(parse_as(text, _SCORE, "double")))
 
 
-def _best_distinct(scores: DataFrame, keys: list[str], item: str, n: int) -> DataFrame:
-    """Rank items by their highest score, should one be given several times."""
-    return best_scores(top_n(scores, [*keys, item], [F.desc("score"), "itypes"], 1), keys, n, item)
+def _highest(scores: DataFrame, keys: list[str]) -> DataFrame:
+    """The highest score of each key, should one be given several times."""
+    return top_n(scores, keys, [F.desc("score"), "itypes"], 1).drop("rank")
 
 
-def read_predictions(lines: DataFrame, n: int) -> Sifted:
-    """The ``n`` best items of each prediction line, under their real ids. A skipped entry is a reject of its own."""
+def read_predictions(lines: DataFrame, n: int | None) -> Sifted:
+    """The ``n`` best items of each prediction line, ranked and under their real ids; all of them, unranked, for None.
+
+    A skipped entry is a reject of its own.
+    """
     users, items = read_index(lines, "users_index.tsv"), read_index(lines, "items_index.tsv")
     line_faults = {
         "malformed line": "size(fields) != 2 OR get(fields, 1) NOT LIKE '[%]'",
@@ -60,10 +71,11 @@ def read_predictions(lines: DataFrame, n: int) -> Sifted:
     entries = _with_score(entries, "substring_index(line, ':', -1)").withColumn("reason", first_fault(entry_faults))
 
     usable = entries.where("reason IS NULL").selectExpr(
-        "line_id", "appid", "asker.id AS uid", "item.id AS iid", "score", "item.itypes"
+        "line_id", "batch_id", "appid", "asker.id AS uid", "item.id AS iid", "score", "item.itypes"
     )
     rejects = users.rejects.union(items.rejects).union(bad_lines(predicted)).union(bad_lines(entries))
-    return Sifted(_best_distinct(usable, ["line_id", "appid", "uid"], "iid", n), rejects)
+    distinct = _highest(usable, ["line_id", "iid"])
+    return Sifted(distinct if n is None else best_scores(distinct, ["line_id"], n), rejects)
 
 
 def read_similarities(lines: DataFrame, n: int) -> Sifted:
@@ -81,4 +93,40 @@ def read_similarities(lines: DataFrame, n: int) -> Sifted:
     checked = stated.withColumn("reason", first_fault(faults))
     directed = symmetrize(checked.where("reason IS NULL").select("batch_id", "a", "b", "score"))
     usable = directed.selectExpr("batch_id", "a.id AS iid", "b.id AS simiid", "score", "b.itypes")
-    return Sifted(_best_distinct(usable, ["iid", "batch_id"], "simiid", n), items.rejects.union(bad_lines(checked)))
+    lists = best_scores(_highest(usable, ["iid", "batch_id", "simiid"]), ["iid", "batch_id"], n, "simiid")
+    return Sifted(lists, items.rejects.union(bad_lines(checked)))
+
+
+def newest_models(lines: DataFrame, n: int) -> Sifted:
+    """Each subject's newest list for each ``kind`` of engine: ``appid, kind, subject, iid, score, itypes``.
+
+    A batch of similarities belongs to the smallest app that its lines name. An item has the types of the first line
+    that names it in its batch's index.
+    """
+    predicted, similar = read_predictions(lines, None), read_similarities(lines, n)
+
+    def newest(lists: DataFrame, version: str) -> DataFrame:
+        lists, key = stage(lists), ["appid", "subject"]
+        last = lists.groupBy(key).agg(F.max(version).alias(version))
+        return join_summary(lists, last, [*key, version]).select(*key, "batch_id", "iid", "score")
+
+    owners = lines.groupBy("batch_id").agg(F.min("appid").alias("appid"))
+    of_items = join_summary(similar.rows, owners, ["batch_id"]).withColumnRenamed("iid", "subject")
+    of_users = newest(predicted.rows.withColumnRenamed("uid", "subject"), "line_id")
+    by_kind = {
+        "itemrank": of_users,
+        "itemrec": best_scores(of_users, ["subject", "appid"], n).drop("rank"),
+        "itemsim": newest(of_items.withColumnRenamed("simiid", "iid"), "batch_id"),
+    }
+    scores = reduce(DataFrame.union, (rows.withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items()))
+    indexed = _index_lines(lines, "items_index.tsv").rows.selectExpr("*", "entity.id AS iid", "entity.itypes")
+    types = top_n(indexed, ["iid", "batch_id"], ["line_id"], 1).select("batch_id", "iid", "itypes")
+    rejects = predicted.rejects.union(similar.rejects.where("file_name = 'similar.tsv'"))
+    return Sifted(join_summary(scores, types, ["batch_id", "iid"]).drop("batch_id"), rejects)
+
+
+def index_files(users: DataFrame, items: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys``, ``file_name`` and ``line`` of the two index files, from users and items that have an ``idx``."""
+    user_lines = users.selectExpr(*keys, "'users_index.tsv' AS file_name", r"concat_ws('\t', idx, uid) AS line")
+    item_line = r"concat_ws('\t', idx, iid, array_join(itypes, ','))"
+    return user_lines.union(items.selectExpr(*keys, "'items_index.tsv'", item_line))

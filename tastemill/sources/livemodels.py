@@ -2,14 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.operators.pair_scoring import PairModel
+from tastemill.session import run_together
 from tastemill.sources.appdata import SCHEMAS
 from tastemill.sources.folders import new_folder, remove_own_folder
 from tastemill.sources.warehouse import Warehouse
 
+_PAIR_RUN = "pairs-"
+
 
 class LiveModels:
     """Trained models lie side by side in ``models/``; the small ``trainings`` table names each engine's live one."""
@@ -19,6 +24,7 @@ class LiveModels:
         self._folder = f"{warehouse.folder}/models"
         self.trainings = warehouse.table("trainings")
         self.retired = warehouse.table("retired_models")
+        self._parameters = warehouse.table("engine_parameters")
 
     def _live_runs(self) -> dict[str, list[int]]:
         """The engines that each training run still serves. There is one row per engine."""
@@ -27,15 +33,25 @@ class LiveModels:
             runs.setdefault(training.run, []).append(training.engineid)
         return runs
 
-    def read(self, delivered: DataFrame) -> DataFrame:
-        """Every live score, with ``retrained`` false for those that come from ``delivered``."""
+    def read(self, delivered: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+        """Every live score, with ``retrained`` false for those that come from ``delivered``.
+
+        A `PairModel` has no lists. It gives the scores of the pairs that ``requests`` name, without types.
+        """
         runs = self._live_runs()
         trained = [engineid for engineids in runs.values() for engineid in engineids]
         live = delivered.where(~F.col("engineid").isin(trained)).withColumn("retrained", F.lit(False))
         for run, engineids in runs.items():
-            scores = self._spark.read.schema(SCHEMAS["stored_scores"]).parquet(f"{self._folder}/{run}")
-            served = scores.where(F.col("engineid").isin(engineids))
-            live = live.unionByName(served.withColumn("retrained", F.lit(True)))
+            folder, served = f"{self._folder}/{run}", F.col("engineid").isin(engineids)
+            if not run.startswith(_PAIR_RUN):
+                scores = self._spark.read.schema(SCHEMAS["stored_scores"]).parquet(folder)
+            elif requests is None:
+                continue
+            else:
+                model = PairModel(*(self._spark.read.parquet(f"{folder}/{part}") for part in PairModel._fields))
+                scores = model.score(requests.where(served)).withColumnRenamed("uid", "subject")
+                scores = scores.withColumn("itypes", F.array().cast("array<string>"))
+            live = live.unionByName(scores.where(served).withColumn("retrained", F.lit(True)))
         return live
 
     def publish(self, scores: DataFrame, engineids: Sequence[int], trained_at: datetime) -> None:
@@ -45,9 +61,32 @@ class LiveModels:
         engines. A run that serves no engine any more is dropped: removed if this process wrote it, and
         otherwise listed in ``retired_models`` for the storage's retention rules.
         """
+        if engineids:
+            folder = new_folder(self._folder, "run-")
+            scores.select("engineid", "subject", "iid", "score", "itypes").write.partitionBy("engineid").parquet(folder)
+            self._switch(folder, engineids, trained_at)
+
+    def publish_pair_model(self, model: PairModel, engineids: Sequence[int], trained_at: datetime) -> None:
+        """As `publish`, for a model that scores on demand."""
+        if engineids:
+            folder = new_folder(self._folder, _PAIR_RUN)
+            writes = (partial(rows.write.parquet, f"{folder}/{part}") for part, rows in model._asdict().items())
+            run_together(self._spark, writes)
+            self._switch(folder, engineids, trained_at)
+
+    def parameters(self) -> dict[tuple[int, str], str]:
+        """The parameters chosen for each engine and algorithm, as a JSON object."""
+        rows = self._parameters.read().collect() if self._parameters.exists() else []
+        return {(row.engineid, row.algorithm): row.parameters for row in rows}
+
+    def choose_parameters(self, chosen: DataFrame) -> None:
+        """Store ``engineid``, ``algorithm`` and ``parameters`` for later retraining, in place of earlier choices."""
+        if self._parameters.exists():
+            chosen = chosen.unionByName(self._parameters.read().join(chosen, ["engineid", "algorithm"], "left_anti"))
+        self._parameters.replace(chosen)
+
+    def _switch(self, folder: str, engineids: Sequence[int], trained_at: datetime) -> None:
         before = self._live_runs()
-        folder = new_folder(self._folder, "run-")
-        scores.select("engineid", "subject", "iid", "score", "itypes").write.partitionBy("engineid").parquet(folder)
         run = {"run": F.lit(folder.rpartition("/")[2]), "trained_at": F.lit(trained_at)}
         entries = self._rows("engineid", engineids, "bigint").withColumns(run)
         if before:

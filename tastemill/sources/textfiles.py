@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.parsing import computed_once, parse_as, parse_epoch_millis, split_list
 from tastemill.operators.ranking import number_runs
-from tastemill.sources.folders import scan
+from tastemill.sources.appdata import SCHEMAS
 
 # Stands for a missing value.
 NONE = "NONE"
@@ -31,11 +31,15 @@ class Sifted(NamedTuple):
 def read_lines(spark: SparkSession, folder: str, numbered: bool = False) -> DataFrame:
     """The lines of the text files under ``folder/batch_id=…/appid=…/file_name=…/``.
 
+    Exports have ``engineid=…`` in place of the batch, or no such level, which makes them batch 0.
     In ``numbered`` files each line starts with its id and a tab, as ``cat -n`` writes them. Otherwise lines
     are numbered here, in the order of their files and of their places in them.
     """
-    schema = "line string, batch_id bigint, appid bigint, file_name string"
-    lines = scan(spark, [folder], "text", schema, lineSep="\n")
+    text = spark.read.text(folder, lineSep="\n")
+    if not text.inputFiles():
+        return spark.createDataFrame([], SCHEMAS["file_lines"])
+    batch = next((level for level in ("batch_id", "engineid") if level in text.columns), "0")
+    lines = text.selectExpr("value AS line", f"bigint({batch}) AS batch_id", "bigint(appid) AS appid", "file_name")
     if numbered:
         parts = F.split("line", "\t", 2)
         return lines.withColumns({"line_id": parts[0].cast("bigint"), "line": parts[1]}).select(*LINE_COLUMNS)
@@ -116,17 +120,23 @@ def parse_lines(lines: DataFrame, file_name: str) -> Sifted:
     return sift_lines(with_fields(lines, file_name), values, faults)
 
 
+def writable_rows(rows: DataFrame, file_name: str) -> Sifted:
+    """The rows that one kind of file can carry. Rejects keep their row as JSON."""
+    layout = {**LAYOUTS[file_name], "appid": _APPID}
+    faults = {f"unwritable {name}": codec.unwritable(name) for name, codec in layout.items()}
+    checked = rows.withColumn("reason", first_fault(faults))
+    described = (f"'{file_name}' AS file_name", "appid", f"to_json(struct({', '.join(layout)})) AS row", "reason")
+    rejects = checked.where("reason IS NOT NULL").selectExpr(*described)
+    return Sifted(checked.where("reason IS NULL").drop("reason"), rejects)
+
+
 def format_lines(rows: DataFrame, file_name: str) -> Sifted:
     """``file_name``, ``appid`` and the ``line`` for each row that `parse_lines` would read back unchanged.
 
-    Every line names its app, at the end if the layout has no place for it. Rejects keep their row as JSON.
+    Every line names its app, at the end if the layout has no place for it.
     """
     layout = {**LAYOUTS[file_name], "appid": _APPID}
     fields = ", ".join(f"coalesce(string({codec.write(name)}), '{NONE}')" for name, codec in layout.items())
-    faults = {f"unwritable {name}": codec.unwritable(name) for name, codec in layout.items()}
-    checked = rows.withColumns({"file_name": F.lit(file_name), "reason": first_fault(faults)})
-    as_json = f"to_json(struct({', '.join(layout)})) AS row"
-    return Sifted(
-        checked.where("reason IS NULL").selectExpr("file_name", "appid", rf"concat_ws('\t', {fields}) AS line"),
-        checked.where("reason IS NOT NULL").selectExpr("file_name", "appid", as_json, "reason"),
-    )
+    writable, rejects = writable_rows(rows, file_name)
+    lines = writable.selectExpr(f"'{file_name}' AS file_name", "appid", rf"concat_ws('\t', {fields}) AS line")
+    return Sifted(lines, rejects)

@@ -2,7 +2,7 @@
 
 Every write goes to a new folder. Only when Spark has finished it does a small numbered manifest name
 that folder as live, so a job that stops midway leaves the table as it was, and a job may replace the
-very table it is reading.
+very table it is reading. Folders that are no longer live stay on disk for the readers that still use them.
 """
 
 import json
@@ -12,7 +12,16 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tastemill.sources.folders import create_whole, folder_size, new_folder, read_last_match, remove_own_folder, scan
+from tastemill.sources.folders import (
+    create_whole,
+    exists,
+    folder_size,
+    full_uri,
+    move,
+    new_folder,
+    read_last_match,
+    scan,
+)
 from tastemill.sources.scratch import shared_folder
 
 # The most folders that a table consists of.
@@ -86,10 +95,7 @@ class Table:
             first += 1
         kept, merged = old.live[:first], old.live[first:]
         written = self._write(fold(self._scan(replace(old, live=merged))))
-        whole = self._switch(replace(old, version=old.version + 1, live=[*kept, written], replaced=merged))
-        for name in merged:
-            remove_own_folder(self.spark, f"{self.path}/{name}")
-        return whole
+        return self._switch(replace(old, version=old.version + 1, live=[*kept, written], replaced=merged))
 
     def _write(self, rows: DataFrame) -> str:
         folder = new_folder(self.path, "write=w")
@@ -120,9 +126,9 @@ class KeyedTable:
     table: Table
     fold: Fold
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        rows = self.table.read()
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """One row per key. Given ``keys``, some of the key columns, only the rows that match are folded."""
+        rows = self.table.read() if keys is None else self.table.read().join(keys, keys.columns, "left_semi")
         return self.fold(rows) if len(self.table.manifest().live) > 1 else rows
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> None:
@@ -140,3 +146,28 @@ class Warehouse:
     def table(self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Table:
         """The table called ``name``, whether or not it has been written."""
         return Table(self.spark, f"{self.folder}/{name}", partition_by, file_format)
+
+    def export(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> DataFrame:
+        """Make ``rows`` all that the plain folder ``name`` holds, for readers that know no manifests; read them back.
+
+        The folder is swapped in once it is complete, and the export before it is kept under ``_exports``.
+        """
+        path, draft = f"{self.folder}/{name}", new_folder(f"{self.folder}/_exports", f"{name}-")
+        rows.write.format(file_format).partitionBy(*partition_by).save(draft)
+        if exists(self.spark, path):
+            move(self.spark, path, f"{draft}-previous")
+        move(self.spark, draft, path)
+        return scan(self.spark, [path], file_format, rows.schema).select(rows.columns)
+
+    def origin(self) -> str | None:
+        """The data folder that this warehouse builds on, if it isn't one itself."""
+        text = read_last_match(self.spark, f"{self.folder}/_origin/*.json")
+        return text and json.loads(text)["folder"]
+
+    def build_on(self, data_dir: str) -> None:
+        """Let this warehouse serve as a data folder: tables that it lacks are read from ``data_dir``."""
+        if full_uri(self.spark, data_dir) != full_uri(self.spark, self.folder) and data_dir != self.origin():
+            last = read_last_match(self.spark, f"{self.folder}/_origin/*.json")
+            version = json.loads(last)["version"] + 1 if last else 1
+            note = json.dumps({"version": version, "folder": data_dir})
+            create_whole(self.spark, f"{self.folder}/_origin/{version:012d}.json", note)

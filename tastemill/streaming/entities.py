@@ -1,10 +1,11 @@
 """Keeping the users and the catalog current under a stream of calls."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tastemill.operators import entities, ingest
+from tastemill.operators import entities, ingest, pixel
 from tastemill.session import run_together
 from tastemill.sources.warehouse import KeyedTable, Table
 from tastemill.streaming.sinks import BatchHandler
@@ -19,7 +20,7 @@ class EntityLog:
 
     def __init__(self, table: Table, resource: str):
         self.resource = resource
-        self._log = KeyedTable(table, partial(entities.last_changes, resource=resource))
+        self._log = change_log(table, resource)
 
     def start_from(self, stored: DataFrame) -> None:
         """Begin with ``stored``, which counts as older than any call, unless the log has begun already."""
@@ -45,3 +46,31 @@ def merge_entities(apps: DataFrame, logs: list[EntityLog], quarantine: Table) ->
         run_together(calls.sparkSession, [set_aside, *(partial(log.apply, calls, apps, tag) for log in logs)])
 
     return handle
+
+
+def log_call_changes(apps: DataFrame, logs: Mapping[str, KeyedTable], quarantine: Table) -> BatchHandler:
+    """Merge each batch's writes and deletions into the log of their resource, without any stored entities."""
+
+    def handle(calls: DataFrame, tag: str) -> None:
+        refused = ingest.refused_calls(ingest.check_calls(calls, apps, list(logs)))
+        merges = (partial(log.merge, entities.entity_changes(calls, apps, name), tag) for name, log in logs.items())
+        run_together(calls.sparkSession, [partial(quarantine.append, refused, tag), *merges])
+
+    return handle
+
+
+def log_hit_changes(apps: DataFrame, logs: Mapping[str, KeyedTable]) -> BatchHandler:
+    """The same for the users and items that pixel hits submit; a hit's id stands in ``call_id``."""
+
+    def handle(hits: DataFrame, tag: str) -> None:
+        checked = pixel.check_hits(hits.withColumnRenamed("hit_id", "call_id"), apps, list(logs))
+        writes = {name: entities.as_writes(ingest.RECORDS[name](checked)) for name in logs}
+        merges = (partial(log.merge, writes[name], tag) for name, log in logs.items())
+        run_together(hits.sparkSession, merges)
+
+    return handle
+
+
+def change_log(table: Table, resource: str) -> KeyedTable:
+    """A table that keeps the deciding change of each user or item."""
+    return KeyedTable(table, partial(entities.last_changes, resource=resource))

@@ -1,13 +1,21 @@
-"""Batch handlers that keep the rating matrix and item popularity current as actions arrive."""
+"""Keeping the rating matrix and item popularity current as actions arrive."""
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
-from tastemill.operators.ratings import latest_ratings, rate_actions, restrict_actions
+from tastemill.functions.numeric import bucket
+from tastemill.operators.arrays import ship_with_tasks
+from tastemill.operators.ratings import STAMP_VALUES, latest_ratings, rate_actions, rating_stamp, restrict_actions
 from tastemill.sources.warehouse import KeyedTable, Table
 from tastemill.streaming.sinks import BatchHandler
 
 _PAIR = ["appid", "uid", "iid"]
+_STATE = pa.schema({"appid": pa.int64(), "uid": pa.string(), "iid": pa.string(), "stamp": pa.int64()})
 
 
 def rating_table(table: Table) -> KeyedTable:
@@ -26,25 +34,37 @@ def upsert_ratings(users: DataFrame, items: DataFrame, ratings: KeyedTable) -> B
     return lambda actions, tag: ratings.merge(restrict_actions(rate_actions(actions), items, users), tag)
 
 
-def popularity_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """What the latest ``arrived`` ratings add to their items, given the ``stored`` ones that they may replace."""
-    before = latest_ratings(stored.join(arrived, _PAIR, "left_semi")).selectExpr(*_PAIR, "struct(t, rating) AS before")
-    effective = arrived.join(before, _PAIR, "left").where("before IS NULL OR struct(t, rating) > before")
-    changes = ("int(before IS NULL) AS raters", "rating - coalesce(before.rating, 0) AS score")
-    return effective.selectExpr("appid", "iid", *changes)
+def popularity_changes(rated: DataFrame, state_groups: int) -> DataFrame:
+    """Turn a stream of rated actions into a stream of what they add to each item's ``raters`` and ``score``.
+
+    The deciding rating of each user and item is kept in Spark's streaming state, spread over ``state_groups`` by a
+    hash of the pair. A batch loads only the groups that it touches, and no user or item makes a group large.
+    """
+    group = bucket(F.struct(*_PAIR), F.lit(state_groups)).alias("group")
+    stamped = rated.select(*_PAIR, rating_stamp().alias("stamp"), group)
+    return stamped.groupBy("group").applyInPandasWithState(
+        _replace_ratings,
+        outputStructType="appid bigint, iid string, raters bigint, score bigint",
+        stateStructType="ratings binary",
+        outputMode="update",
+        timeoutConf="NoTimeout",
+    )
 
 
-def update_popularity(users: DataFrame, items: DataFrame, ratings: KeyedTable, popularity: KeyedTable) -> BatchHandler:
-    """Move ``popularity`` by the difference that each batch makes to ``ratings``."""
+def _replace_ratings(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the highest stamp of each pair in one group, and report the pairs whose stamp has risen."""
+    stored = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _STATE.empty_table()
+    arrived = pa.concat_tables(pa.table([rows[name] for name in _STATE.names], schema=_STATE) for rows in arrivals)
+    both = pa.concat_tables([stored.append_column("before", stored["stamp"]), arrived], promote_options="default")
+    merged = both.group_by(_PAIR, use_threads=False).aggregate([("stamp", "max"), ("before", "max")])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, _STATE) as writer:
+        writer.write(merged.select([*_PAIR, "stamp_max"]).rename_columns(_STATE.names))
+    state.update((sink.getvalue().to_pybytes(),))
+    is_new = merged["before_max"].is_null().to_numpy()
+    gain = merged["stamp_max"].to_numpy() % STAMP_VALUES - merged["before_max"].fill_null(0).to_numpy() % STAMP_VALUES
+    changes = {name: merged[name].to_numpy() for name in ("appid", "iid")} | {"raters": is_new * 1, "score": gain}
+    yield pd.DataFrame({name: values[gain != 0] for name, values in changes.items()})
 
-    def handle(actions: DataFrame, tag: str) -> None:
-        arrived = restrict_actions(latest_ratings(rate_actions(actions)), items, users).persist()
-        try:
-            stored = ratings.table.read() if ratings.table.exists() else arrived.limit(0)
-            # Popularity is committed first: a replay then finds either that commit or the ratings unchanged.
-            popularity.merge(popularity_changes(arrived, stored), tag)
-            ratings.merge(arrived, tag)
-        finally:
-            arrived.unpersist()
 
-    return handle
+ship_with_tasks(__name__)

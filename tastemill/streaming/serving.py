@@ -10,13 +10,13 @@ from tastemill.streaming.sinks import BatchHandler
 
 
 def answer_requests(
-    engines: DataFrame, live_model: Callable[[], DataFrame], items: DataFrame, answers: Table, set_aside: Table
+    engines: DataFrame, live_model: Callable[[DataFrame], DataFrame], items: DataFrame, answers: Table, set_aside: Table
 ) -> BatchHandler:
-    """Answer each batch from the model that ``live_model`` returns at that moment."""
+    """Answer each batch from the model that ``live_model`` returns for it at that moment."""
 
     def handle(batch: DataFrame, tag: str) -> None:
         requests = serving.with_engine(batch, engines)
-        answered = serving.answer(requests, live_model(), items).persist()
+        answered = serving.answer(requests, live_model(batch), items).persist()
         try:
             answers.append(answered, tag)
             set_aside.append(serving.unanswered(requests, answered), tag)

@@ -29,10 +29,23 @@ def for_each_batch(
     rows: DataFrame, handle: BatchHandler, out: Warehouse, name: str, every: str | None = None
 ) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, for work that a plain append can't do."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
     return _start(writer, out, name, every)
 
 
+def consuming(handle: BatchHandler) -> BatchHandler:
+    """Compute every batch even where ``handle`` skips a replay, since only that commits a stateful stream's state."""
+
+    def consume_and_handle(batch: DataFrame, tag: str) -> None:
+        batch.persist().count()
+        try:
+            handle(batch, tag)
+        finally:
+            batch.unpersist()
+
+    return consume_and_handle
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all the streams have ended; if one fails, stop the others and raise its error."""
     try:
