@@ -129,6 +129,8 @@ def _engines() -> list[dict]:
         (2, "itemsim", None, "view", {"itypes": [], "dedup_attribute": "brand", "freshness": 1, "freshness_unit": 1}),
         (2, "itemrank", "popular", "rate5", {"itypes": ["none"], "freshness": 11, "freshness_unit": 60}),
         (4, "itemrec", "weighted_sum", "conversion", {"unseen_only": True, "freshness": 5, "freshness_unit": 0}),
+        (1, "itemrank", "weighted_sum", None, {**standard, "training_disabled": True}),
+        (2, "itemrank", "popular", None, {"view_value": 2, "training_disabled": True}),
     ]
     return [
         dict(engineid=number, appid=appid, engine_name="e", kind=kind, algorithm=algorithm, goal=goal, **rest)
@@ -140,7 +142,7 @@ def _request(rng: random.Random, request_id: int) -> dict:
     return {
         "request_id": request_id,
         "received": rng.choice([*_MOMENTS, AS_OF - rng.random() * 5 * _DAY]),
-        "engineid": rng.choice([*range(1, 11), *range(1, 8), None]),
+        "engineid": rng.choice([*range(1, 13), *range(1, 6), None]),
         "uid": rng.choice([*USER_IDS, None, "guest"]),
         "iids": rng.choice([None, [], *(rng.choices([*ITEM_IDS[:20], "gone"], k=k) for k in (1, 1, 1, 2, 3, 12))]),
         "n": rng.choice([1, 3, 3, 10, 10, 100, 100, 0, 101, None]),

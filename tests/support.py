@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.defaults import AS_OF
-from tastemill.operators import overlaps, pairs, partners, skew, voting
-from tastemill.operators.factors import alternation, search
+from tastemill.operators import content, overlaps, pairs, partners, skew, voting
+from tastemill.operators.factors import alternation, cells, search
 from tastemill.operators.ratings import TrainingData
 from tastemill.sources import scratch
 from tastemill.sources.appdata import SCHEMAS
@@ -26,11 +26,13 @@ from tastemill.sources.appdata import SCHEMAS
 # Size limits so low that a few dozen rows already count as hot keys, large tiles and long catalogs.
 STRAINED_LIMITS = {
     pairs: {"LANE_SIZE": 6},
+    content: {"MAX_INDEXED_TYPES": 2},
     overlaps: {"MAX_DEFERRED": 2},
     partners: {"GIANT_VIA": 20},
     skew: {"RUN_LENGTH": 3},
     voting: {"MIN_TILE_VOTES": 20, "MAX_TILE_VOTES": 20, "BATCH_VOTES": 7},
-    search: {"STRIPE_ITEMS": 12, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9, "BATCH_SCORES": 30},
+    search: {"STRIPE_ITEMS": 12, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9},
+    cells: {"MIN_CELL_ITEMS": 2, "BATCH_SCORES": 30},
     alternation: {"MIN_BLOCK_RATINGS": 25, "MAX_BLOCK_RATINGS": 25, "MAX_DIRECT_BLOCKS": 2},
     scratch: {"MAX_BROADCAST_ROWS": 4},
 }

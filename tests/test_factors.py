@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from tastemill.operators import baselines
-from tastemill.operators.factors import search, training
+from tastemill.operators.factors import cells, search, training
 from tastemill.operators.ratings import app_ratings
 from tastemill.plans import factors as jobs
 from tastemill.plans.factors_sql import DOT_PRODUCT_LISTS, DOT_PRODUCTS
@@ -16,7 +16,7 @@ from tastemill.plans.preparation_sql import ELIGIBLE, RATINGS
 from tastemill.sources.appdata import AppData
 from tastemill.sources.scratch import stage
 from tastemill.sources.warehouse import Warehouse
-from tests.support import by_key, frame, ranked, run_all, run_sql, training_data, under_strain
+from tests.support import by_key, frame, ranked, run_all, run_sql, session_settings, training_data, under_strain
 
 REG = 0.1
 
@@ -286,7 +286,7 @@ def test_seen_items_give_way_to_the_next_best(spark):
 
 def test_approximate_lists_are_full_truly_scored_and_nearly_the_best(spark, data_dir, monkeypatch):
     monkeypatch.setattr(search, "PILOT_USERS", 15)
-    monkeypatch.setattr(search, "MIN_SHORTLIST", 18)
+    monkeypatch.setattr(cells, "MIN_CELL_ITEMS", 2)
     found = jobs.recommend_from_factors_approx(spark, data_dir).toArrow().to_pylist()
     exact = sorted(run_sql(data_dir, DOT_PRODUCT_LISTS).to_pylist(), key=lambda row: row["rank"])
     last_score = {(row["appid"], row["uid"]): row["score"] for row in exact}
@@ -301,7 +301,7 @@ def test_approximate_lists_are_full_truly_scored_and_nearly_the_best(spark, data
 
 
 @pytest.mark.parametrize("equal_lengths", [False, True])
-def test_the_shortlist_is_as_long_as_the_vectors_need(spark, equal_lengths):
+def test_the_wanted_recall_is_met_alike_under_any_partitioning(spark, equal_lengths, monkeypatch):
     rng = np.random.default_rng(0)
     users, items = rng.normal(size=(1200, 8)), rng.normal(size=(3000, 8))
     if equal_lengths:
@@ -311,8 +311,32 @@ def test_the_shortlist_is_as_long_as_the_vectors_need(spark, equal_lengths):
     nobody_rated = {str(user): {} for user in range(len(users))}
     data = training_data(spark, {**nobody_rated, "stocktaker": {str(item): 1 for item in range(len(items))}})
 
-    lists = search.best_by_dot_product(frame(spark, "stored_factors", rows), data, recall=0.95)
-    found = by_key(lists, "uid", "iid", "rank")
+    def approximate():
+        lists = search.best_by_dot_product(frame(spark, "stored_factors", rows), data, recall=0.95)
+        return by_key(lists, "uid", "iid", "rank")
+
+    monkeypatch.setattr(search, "MIN_BLOCK_USERS", 100)
+    found = approximate()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "11"}):
+        assert approximate() == found
     best = np.argsort(-users @ items.T)[:, :10]
     assert len(found) == best.size
     assert np.mean([int(iid) in best[int(uid)] for uid, iid in found]) == approx(0.95, abs=0.03)
+
+
+def test_an_exact_search_among_unit_vectors_scores_few_of_the_pairs():
+    rng = np.random.default_rng(0)
+    users, items = rng.normal(size=(200, 8)), rng.normal(size=(50_000, 8))
+    users[0] = 0
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    best = np.argsort(-(users @ items.T).round(9), kind="stable")[:, :11]
+    index = cells.Cells(items, 10)
+    found = index.search(users, (np.arange(200), best[:, 0]), np.full(200, -np.inf), margin=0)
+    assert found.item.tolist() == best[:, 1:].ravel().tolist()
+    assert index.scored < 0.25 * len(users) * len(items)
+
+
+def test_climf_has_a_vector_for_everyone_with_a_rating(spark):
+    data = training_data(spark, {"fan": {"a": 5, "b": 4}, "other": {"b": 5}, "grump": {"a": 1, "dud": 2}})
+    vectors = by_key(training.climf(data.ratings, rank=2, reg=0.1), "entity_id", "features")
+    assert vectors["grump"] == approx(np.mean([vectors["fan"], vectors["other"]], axis=0)) and vectors["dud"] == [0, 0]

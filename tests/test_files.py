@@ -1,6 +1,7 @@
 """Text formats. The malformed lines in here are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,6 @@ from tastemill.operators import models
 from tastemill.operators.ratings import app_ratings
 from tastemill.plans import files
 from tastemill.plans.files_sql import PACKED_MODELS
-from tastemill.sources import textfiles
 from tastemill.sources.appdata import AppData
 from tests.support import assert_same_rows, by_key, millis, ranked, run_sql, session_settings
 
@@ -142,17 +142,39 @@ def test_similarities_count_in_both_directions(load, out):
 
 def test_exported_rows_read_back_unchanged_or_are_set_aside(spark, awkward_dir, out):
     data = AppData(spark, awkward_dir)
-    lines = files.export_appdata(spark, awkward_dir, out.folder).selectExpr("*", "0L AS line_id", "0L AS batch_id")
+    files.export_appdata(spark, awkward_dir, out.folder)
     set_aside = by_key(out.table("unexportable_rows").read().groupBy("file_name").count(), "file_name", "count")
-    for file_name, original in {"users.tsv": data.users, "items.tsv": data.items, "actions.tsv": data.actions}.items():
-        rows, rejects = textfiles.parse_lines(lines, file_name)
-        rows = rows.drop("line_id")
+    for kind, original in {"users": data.users, "items": data.items, "actions": data.actions}.items():
+        rows = files.load_files(spark, f"{out.folder}/exported_appdata", out.folder, kind=kind).drop("line_id")
+        rejects, file_name = out.table(f"bad_{kind}_lines").read(), f"{kind}.tsv"
         times = {name: F.timestamp_millis(F.unix_millis(name)) for name, kind in rows.dtypes if kind == "timestamp"}
         original = original.withColumns(times).select(rows.columns)
         assert rejects.isEmpty() and rows.exceptAll(original).isEmpty()
         assert original.exceptAll(rows).count() == set_aside[file_name]
 
 
+@pytest.mark.parametrize(
+    ("export", "folder", "file_format"),
+    [(files.export_appdata, "exported_appdata", "text"), (files.export_model, "exported_models", "parquet")],
+)
+def test_a_plain_reader_sees_only_the_latest_export(spark, sample_dir, awkward_dir, out, export, folder, file_format):
+    export(spark, sample_dir, out.folder)
+    latest = export(spark, awkward_dir, out.folder).count()
+    assert spark.read.load(f"{out.folder}/{folder}", file_format).count() == latest
+    assert latest == export(spark, awkward_dir).count()
+
+
+def test_predictions_made_beside_the_exported_indexes_can_be_imported(spark, awkward_dir, out):
+    lines = files.export_learner_files(spark, awkward_dir, out.folder)
+    rated = lines.where("file_name = 'ratings.csv'").first()
+    user, item, _ = rated.line.split(",")
+    delivery = Path(out.folder, "learner_files", "engineid=4", "appid=1", "file_name=predicted.tsv")
+    delivery.mkdir()
+    (delivery / "part").write_text(f"{user}\t[{item}:0.5]\n")
+    imported = files.load_files(spark, f"{out.folder}/learner_files", kind="predictions")
+    assert by_key(imported, "uid", "iid", "score") == {(rated.uid, rated.iid): 0.5}
+
+
 def test_models_survive_an_export_as_json(spark, awkward_dir):
     exported = files.export_model(spark, awkward_dir, file_format="json")
     assert_same_rows(exported.toArrow(), run_sql(awkward_dir, PACKED_MODELS))

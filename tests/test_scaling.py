@@ -3,12 +3,15 @@
 from itertools import groupby
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tastemill.defaults import AS_OF
 from tastemill.functions import measures
-from tastemill.operators import arrays, neighbourhoods, overlaps, pairs
+from tastemill.functions.catalog import Freshness
+from tastemill.operators import arrays, content, neighbourhoods, overlaps, pairs, serving
 from tastemill.operators.ranking import best_scores, with_position
-from tastemill.operators.ratings import app_ratings
+from tastemill.operators.ratings import TrainingData, app_ratings
 from tastemill.operators.skew import count_up, join_summary
 from tastemill.sources.appdata import AppData
 from tastemill.sources.scratch import stage
@@ -67,11 +70,12 @@ def test_a_busy_users_pairs_are_formed_by_many_tasks(spark, monkeypatch):
     assert sum(counts) == 600**2 and max(counts) < sum(counts) / 3
 
 
-def test_users_are_not_paired_through_a_hit_item(spark):
-    """Pairing the hit's 200,000 raters would take 20 billion rows; each also shares one more item with a twin."""
-    items = "explode(array('hit', string(id div 2))) AS iid"
+@pytest.mark.parametrize("hits", [1, 100])
+def test_users_are_not_paired_through_hit_items(spark, hits):
+    """Pairing one hit's 200,000 raters would take 20 billion rows; each also shares one more item with a twin."""
+    items = f"explode(array(concat('hit', id div 2 % {hits}), string(id div 2))) AS iid"
     ratings = spark.range(200_000).selectExpr("1L AS appid", "string(id) AS uid", items, "3 AS rating")
-    sums = pairs.CoRatings(ratings, pairs.USERS).sums(min_overlap=2)
+    sums = pairs.CoRatings(ratings, pairs.USERS).sums_beyond_busiest()
     for found in (sums, overlaps.overlapping_pairs(ratings, pairs.USERS, 0.25)):
         assert by_key(found.groupBy("n").count(), "n", "count") == {2: 100_000}
 
@@ -85,6 +89,41 @@ def test_a_crawlers_items_find_their_partners_without_all_being_paired(spark):
     assert by_key(neighbours.groupBy(F.expr(expected).alias("right")).count(), "right", "count") == {True: 200_000}
 
 
+def test_a_crawlers_items_find_the_freshest_partners_without_all_being_paired(spark):
+    """The crawler's 60,000 items would make 1.8 billion pairs; a higher id is newer."""
+    ids = spark.range(60_000).selectExpr("1L AS appid", "lpad(id, 5, '0') AS iid", "timestamp_seconds(id) AS starttime")
+    items = ids.selectExpr("*", "timestamp(NULL) AS endtime", "false AS inactive")
+    ratings = stage(ids.selectExpr("appid", "'crawler' AS uid", "iid", "3 AS rating"))
+    data = TrainingData(ratings, items, ratings, AS_OF, freshness=Freshness(1, 10**8))
+    offered = neighbourhoods.similar_items(data, measures.JACCARD, n=1).groupBy("simiid").count()
+    assert by_key(offered, "simiid", "count") == {"59999": 59_999, "59998": 1}
+
+
+def test_users_of_two_hit_items_find_their_neighbours_without_all_being_paired(spark):
+    """The hits' 60,000 raters would make 1.8 billion pairs; each also shares one more item with a twin."""
+    items = "explode(array('hit', 'other hit', string(id div 2))) AS iid"
+    ratings = stage(spark.range(60_000).selectExpr("1L AS appid", "lpad(id, 5, '0') AS uid", items, "3 AS rating"))
+    neighbours = neighbourhoods.user_neighbours(ratings, measures.JACCARD, k=2)
+    expected = "IF(rank = 1, int(b) = (int(a) ^ 1) AND score = 1, int(b) = IF(int(a) < 2, 2, 0) AND score = 0.5)"
+    assert by_key(neighbours.groupBy(F.expr(expected).alias("right")).count(), "right", "count") == {True: 120_000}
+
+
+def test_a_taste_meets_only_its_own_subsets_however_many_type_sets_share_a_type(spark):
+    offers = spark.range(5000).selectExpr("1L appid", "0L slot", "string(id) iid", "array('common', string(id)) itypes")
+    tastes = [(1, "me", itype, 0.25) for itype in ("common", "1", "2", "unknown")]
+    model = frame(spark, "appid bigint, uid string, itype string, weight double", tastes)
+    asks = model.limit(1).selectExpr("appid", "uid", "uid AS ask", "0L AS slot", "3 AS n", "array() AS wanted")
+    matched = content.matching_subsets(asks, content._subset_index(content._shelve(offers, 3), 3), model, levels=2)
+    assert sorted("+".join(row.subset) for row in matched.collect()) == ["1", "1+common", "2", "2+common", "common"]
+
+
+def test_candidates_are_shuffled_once_to_deduplicate_and_rank_them(spark, sample_dir, strain):
+    data = AppData(spark, sample_dir)
+    answers = serving.answer(serving.with_engine(data.requests, data.engines), data.scores, data.items, ["itemrec"])
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Join")].count("Exchange") == 1
+
+
 def test_ratings_read_only_the_columns_they_need(spark, sample_dir):
     data = AppData(spark, sample_dir)
     plan = final_plan(app_ratings(data.users, data.items, data.actions))

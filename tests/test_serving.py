@@ -144,3 +144,26 @@ def test_nearest_items_are_exact_in_a_deep_and_lopsided_tree(spark, tmp_path):
     items = [{"appid": 1, "iid": str(number), "latlng": place()} for number in range(6000)]
     data_dir = write_tables(tmp_path, engines=[{"engineid": 1, "appid": 1}], catalog_items=items, rec_requests=requests)
     assert_same_rows(catalog.items_near(spark, data_dir).toArrow(), run_sql(data_dir, catalog_sql.NEAREST_ITEMS))
+
+
+def test_stored_lists_are_looked_up_for_any_n_and_for_each_item_of_a_basket(spark):
+    scores = {"long": {f"i{number:03d}": -float(number) for number in range(200)}, "short": {"y": 1.0, "x": 1.0}}
+    asked = [{"iids": ["long"], "n": n} for n in (150, None, 0)] + [{"iids": ["long", "short", "long"], "n": 1}]
+    requests, model, _ = scenario(spark, {"kind": "itemsim"}, scores, {}, asked)
+    found = serving.stored_answers(requests, model)
+    everything = list(scores["long"])
+    assert ranked(found.where("request_id < 3"), "request_id") == {0: everything[:150], 1: everything, 2: everything}
+    assert ranked(found.where("request_id = 3"), "subject") == {"long": ["i000"], "short": ["x"]}
+
+
+def test_similar_items_for_a_basket_are_drawn_from_its_pool(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        engines=[{"engineid": 1, "appid": 1, "kind": "itemsim", "serendipity": 2}],
+        catalog_items=[(1, iid) for iid in "abcdefg"],
+        stored_scores=[(1, seed, iid, -float(place), []) for seed in "ab" for place, iid in enumerate("abcdefg")],
+        rec_requests=[(number, AS_OF, 1, None, ["a", "b"], 1) for number in range(300)],
+    )
+    drawn = jobs.serve_similar_with_serendipity(spark, data_dir).groupBy("iid", "pool_rank", "pool_size").count()
+    expected = {("c", 1, 3): 100, ("d", 2, 3): 100, ("e", 3, 3): 100}
+    assert by_key(drawn, "iid", "pool_rank", "pool_size", "count") == approx(expected, abs=30)

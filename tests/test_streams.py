@@ -14,7 +14,7 @@ from tastemill.sources import warehouse
 from tastemill.sources.appdata import SCHEMAS
 from tastemill.sources.livemodels import LiveModels
 from tests import awkward
-from tests.support import arrow_table, assert_same_rows, frame, ranked, run_all, run_sql
+from tests.support import arrow_table, assert_same_rows, frame, millis, ranked, run_all, run_sql
 
 # Each job's source, its expected rows, and the table, if any, whose commit of the second batch fails once.
 STREAMS = {
@@ -22,7 +22,7 @@ STREAMS = {
     streams.stream_pixel_actions: ("pixel_hits", ingestion_sql.PIXEL_ACTIONS, None),
     streams.stream_entities: ("api_calls", streams_sql.CURRENT_ENTITIES, "streamed_items"),
     streams.stream_ratings: ("user_actions", streams_sql.CURRENT_RATINGS, "streamed_ratings"),
-    streams.stream_popular_items: ("user_actions", streams_sql.ITEM_POPULARITY, "counted_ratings"),
+    streams.stream_popular_items: ("user_actions", streams_sql.ITEM_POPULARITY, "item_popularity"),
     streams.stream_requests: ("rec_requests", serving_sql.ALL_ANSWERS, "streamed_unanswered"),
 }
 
@@ -90,3 +90,21 @@ def test_each_batch_is_answered_from_the_model_live_then(spark, tmp_path, out):
     assert ask(1) == {1: ["old"]}
     LiveModels(out).publish(frame(spark, "stored_scores", [(1, "me", "new", 1.0, [])]), [1], AS_OF)
     assert ask(2) == {1: ["old"], 2: ["new"]}
+
+
+def test_a_batch_replayed_after_its_popularity_was_written_counts_once(spark, tmp_path, out, monkeypatch):
+    tables = {"app_users": [(1, "me")], "catalog_items": [(1, "thing")]}
+    add_file, merge = open_feed(tmp_path / "in", "user_actions", tables), warehouse.KeyedTable.merge
+
+    def rate(number, stars):
+        add_file(number, [{"appid": 1, "uid": "me", "iid": "thing", "action": "rate", "v": stars, "t": millis(number)}])
+        return list(map(tuple, streams.stream_popular_items(spark, str(tmp_path / "in"), out.folder).collect()))
+
+    def merge_then_crash(*arguments):
+        merge(*arguments)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
+        patch.setattr(warehouse.KeyedTable, "merge", merge_then_crash)
+        rate(1, stars=5)
+    assert rate(2, stars=2) == [(1, "thing", 1, 2)]

@@ -50,7 +50,14 @@ def test_a_replayed_merge_counts_once_even_after_compaction(spark, out, monkeypa
     for tag in "aabcc":
         totals.merge(spark.range(2).withColumn("n", F.lit(1)), tag)
     assert by_key(totals.read(), "id", "n") == {0: 3, 1: 3}
-    assert len(list(Path(totals.table.path).glob("write=*"))) == 1
+    assert len(totals.table.manifest().live) == 1
+
+
+def test_an_open_reader_survives_compaction(spark, out, monkeypatch):
+    monkeypatch.setattr(warehouse, "MAX_PIECES", 2)
+    table = out.table("numbers")
+    readers = [table.append(spark.range(number, number + 1)) for number in range(3)]
+    assert len(table.manifest().live) == 1 and [reader.count() for reader in readers] == [1, 2, 3]
 
 
 def test_small_appends_do_not_rewrite_a_large_table(spark, out, monkeypatch):
