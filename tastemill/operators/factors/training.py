@@ -29,20 +29,29 @@ def _noise(rank: int, seed: int, around: float = 0.0) -> list[Column]:
     return [uniform(seed, "appid", "iid", F.lit(dimension)) + (around - 0.5) for dimension in range(rank)]
 
 
-def _fit(ratings: DataFrame, learner: Learner, start: Sequence[Column], sweeps: int) -> DataFrame:
+def _fit(ratings: DataFrame, learner: Learner, start: Sequence[Column], sweeps: int | None) -> DataFrame:
+    """Fit in so many ``sweeps``, or for None until the loss has converged."""
     alternation = Alternation(ratings, learner)
-    items = alternation.sweep(alternation.start(lambda rows: rows.withColumn("values", F.array(*start))), sweeps)
+    items = alternation.start(lambda rows: rows.withColumn("values", F.array(*start)))
+    items = alternation.converge(items) if sweeps is None else alternation.sweep(items, sweeps)
     return alternation.parameters(items, users_fitted_to=items)
 
 
-def als(ratings: DataFrame, rank: int = RANK, reg: float = REG, sweeps: int = SWEEPS, seed: int = SEED) -> DataFrame:
+def als(
+    ratings: DataFrame, rank: int = RANK, reg: float = REG, sweeps: int | None = None, seed: int = SEED
+) -> DataFrame:
     """``features`` whose dot products approximate the ratings, by alternating least squares."""
     fitted = _fit(ratings, learners.LeastSquares(reg), _noise(rank, seed, around=0.6), sweeps)
     return fitted.withColumnRenamed("values", "features")
 
 
 def als_implicit(
-    ratings: DataFrame, rank: int = RANK, reg: float = REG, alpha: float = 10.0, sweeps: int = 7, seed: int = SEED
+    ratings: DataFrame,
+    rank: int = RANK,
+    reg: float = REG,
+    alpha: float = 10.0,
+    sweeps: int | None = None,
+    seed: int = SEED,
 ) -> DataFrame:
     """``features`` whose dot products tell rated pairs from unrated ones, a rating being the confidence."""
     fitted = _fit(ratings, learners.ImplicitFeedback(reg, alpha), _noise(rank, seed, around=0.3), sweeps)
@@ -76,7 +85,7 @@ def _fit_around_mean(ratings: DataFrame, learner: Learner, start: Sequence[Colum
 
 
 def biased_mf(
-    ratings: DataFrame, rank: int = BIASED_RANK, reg: float = REG, sweeps: int = SWEEPS, seed: int = SEED
+    ratings: DataFrame, rank: int = BIASED_RANK, reg: float = REG, sweeps: int | None = None, seed: int = SEED
 ) -> DataFrame:
     """``app_mean``, ``bias`` and ``features``: a rating is the mean plus both biases plus the dot product."""
     fitted = _fit_around_mean(ratings, learners.Biased(reg), _noise(rank, seed), sweeps)

@@ -5,10 +5,12 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tastemill.operators import baselines
-from tastemill.operators.factors import cells, search, training
+from tastemill.operators.factors import alternation, cells, search, training
+from tastemill.operators.factors.learners import ImplicitFeedback, LeastSquares
 from tastemill.operators.ratings import app_ratings
 from tastemill.plans import factors as jobs
 from tastemill.plans.factors_sql import DOT_PRODUCT_LISTS, DOT_PRODUCTS
@@ -142,6 +144,19 @@ def test_als_fits_the_ratings_and_has_converged(trained, data_dir):
     assert after > 0.98 * now
 
 
+@pytest.mark.parametrize("learner", [LeastSquares(REG), ImplicitFeedback(REG, 10)])
+def test_the_loss_that_decides_when_to_stop_is_the_objective(spark, awkward_dir, learner):
+    data = AppData(spark, awkward_dir)
+    fitting = alternation.Alternation(app_ratings(data.users, data.items, data.actions), learner)
+    first = fitting.start(lambda rows: rows.withColumn("values", F.expr("array(1D, double(length(iid)))")))
+    second = fitting.sweep(first)
+    rows, expected = fitting.parameters(second, users_fitted_to=first).toArrow().to_pylist(), 0
+    for app in load_apps(awkward_dir):
+        aims = (app.rated, 1 + 10 * app.ratings) if learner.common else (app.ratings, app.rated)
+        expected += loss(app, *aims, *app.both(rows, "values"))
+    assert fitting.loss(second) == approx(expected)
+
+
 def test_als_lists_follow_from_the_written_vectors(trained, data_dir):
     _, out = trained(jobs.train_als_lists)
     rows = out.table("als_factors").read().toArrow().to_pylist()
