@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.parsing import computed_once, parse_as, parse_epoch_millis, split_list
 from tastemill.operators.ranking import number_runs
 from tastemill.sources.appdata import SCHEMAS
+from tastemill.sources.scratch import stage
 
 # Stands for a missing value.
 NONE = "NONE"
@@ -64,11 +65,14 @@ def bad_lines(checked: DataFrame) -> DataFrame:
 
 
 def sift_lines(lines: DataFrame, values: Mapping[str, str], faults: Mapping[str, str]) -> Sifted:
-    """Turn each line into the named SQL ``values``, unless it has one of the ``faults``."""
-    checked = lines.withColumn("reason", first_fault(faults))
-    columns = (f"{value} AS {name}" for name, value in values.items())
-    rows = checked.where("reason IS NULL").selectExpr("line_id", *columns)
-    return Sifted(rows, bad_lines(checked))
+    """Turn each line into the named SQL ``values``, unless it has one of the ``faults``. Every line is parsed once."""
+    row = ", ".join(f"{value} AS {name}" for name, value in values.items())
+    parsed = lines.withColumn("reason", first_fault(faults)).selectExpr(
+        f"IF(reason IS NULL, struct(line_id, {row}), NULL) AS good",
+        f"IF(reason IS NULL, NULL, struct({', '.join(LINE_COLUMNS)}, reason)) AS bad",
+    )
+    parsed = stage(parsed)
+    return Sifted(*(parsed.where(f"{part} IS NOT NULL").select(f"{part}.*") for part in parsed.columns))
 
 
 @dataclass(frozen=True)
