@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -54,11 +55,11 @@ _AREAS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(areas: Sequence[ModuleType] = _AREAS) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes ``spark`` and ``data_dir``, by name."""
     return {
         name: function
-        for area in _AREAS
+        for area in areas
         for name, function in vars(area).items()
         if inspect.isfunction(function)
         and not name.startswith("_")
@@ -82,10 +83,10 @@ def parse_setting(text: str) -> tuple[str, object]:
     return name, instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(known: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tastemill", description="Recommendation analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in known.items():
         purpose = inspect.getdoc(job).replace("`", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -96,10 +97,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then remove its intermediate results."""
-    options = _parser().parse_args(arguments)
-    job, settings = jobs()[options.job], dict(options.set)
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = _AREAS) -> None:
+    """Run one job of these modules, then remove its intermediate results."""
+    known = jobs(areas)
+    options = _parser(known).parse_args(arguments)
+    job, settings = known[options.job], dict(options.set)
     if "out_dir" in inspect.signature(job).parameters:
         settings["out_dir"] = options.out
     elif not options.show:
