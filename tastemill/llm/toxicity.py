@@ -53,15 +53,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_docs: int = 10_000, max
     """Learn a `ToxicityModel` from ``docs(doc_id, text)`` and ``labels(doc_id, label)``.
 
     It is fitted on a sample of at most ``max_docs`` whole labelled texts of at most ``max_bytes`` together; see
-    `labelled_sample` for null and repeated rows. The labels are per document, so tokens are labelled first: those
-    words of toxic documents whose spelling or stem hardly occurs in clean ones. Without labels every score is 0.5.
+    `labelled_sample` for null and repeated rows. Without labels every score is 0.5.
+
+    If ``labels`` also has ``spans``, like those of `score_toxicity`, the words that they touch are the toxic tokens.
+    Otherwise those are the words of toxic documents whose spelling or stem hardly occurs in clean ones.
     """
     sample = _collect_sample(docs, labels, max_docs, max_bytes)
     texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
     seen: set[int] = set()
-    batches = [_Batch.of(texts[run], toxic[run], seen) for run in text_runs(texts, BATCH_BYTES)]
-    cues = _toxic_cues(batches)
-    crf = fit_crf([(batch.chains, batch.token_labels(cues)) for batch in batches], seed)
+    runs = list(text_runs(texts, BATCH_BYTES))
+    batches = [_Batch.of(texts[run], toxic[run], seen) for run in runs]
+    if "spans" in sample.column_names:
+        tags = [_touched_words(texts[run], sample["spans"][run].to_pylist()) for run in runs]
+    else:
+        cues = _toxic_cues(batches)
+        tags = [batch.token_labels(cues) for batch in batches]
+    crf = fit_crf([(batch.chains, own) for batch, own in zip(batches, tags)], seed)
     evidence = [_evidence(crf.marginals(batch.chains), batch.counts) for batch in batches]
     return ToxicityModel(crf, fit_logistic(np.concatenate([np.zeros((0, 3)), *evidence]), soften(toxic), ridge=0.1))
 
@@ -86,9 +93,22 @@ def _collect_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
     sample = stage(sample.where(F.col("bytes") <= max_bytes))
     filling = sample.selectExpr("doc_id", "sum(bytes) OVER (ORDER BY draw, doc_id) AS filled")
     fitting = sample.join(F.broadcast(filling.where(F.col("filled") <= max_bytes)), "doc_id")
+    if dict(labels.dtypes).get("spans", "").startswith("array<struct"):
+        marked = labels.groupBy("doc_id").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+        fitting = fitting.join(marked, "doc_id")
     return fitting.toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
 
 
+def _touched_words(texts: pa.Array, spans: list[list[dict]]) -> np.ndarray:
+    words = Words.normalised(texts)
+    starts, ends = words.code_points(np.stack([words.starts, words.ends]))
+    touched = np.zeros(len(words), bool)
+    for own, marked in zip(map(slice, words.bounds, words.bounds[1:]), spans):
+        for span in marked:
+            touched[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
+    return touched
+
+
 def _chains(words: Words) -> Chains:
     """Each word's features: first its cues, then its ending and the pair it forms with the word before."""
     opens, hashes, lengths = words.opens_text(), words.hashes(), words.ends - words.starts
