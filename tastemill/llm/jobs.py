@@ -1,8 +1,6 @@
 """Each corpus operator applied to its whole table with the production settings, as a function of the data folder."""
 
 import os
-from collections.abc import Sequence
-from itertools import cycle, islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +12,7 @@ from tastemill.llm import (
     near_duplicates,
     pii,
     quality,
+    recipe,
     search,
     sharding,
     token_files,
@@ -21,19 +20,7 @@ from tastemill.llm import (
 )
 from tastemill.llm.pii_labelers import KINDS
 from tastemill.llm.tables import read_table
-from tastemill.sources.folders import new_folder
-from tastemill.sources.scratch import shared_folder
-
-TOKENIZER_NAME = "byte_bpe_50k.json"
-END_ID = 2
-QUALITY_THRESHOLD = 0.3
-TOXICITY_THRESHOLD = 0.7
-# Documents whose labels are never learned from, so that a classifier can be judged on them.
-HELD_OUT = {"quality": "crc32(string(doc_id)) % 5 = 0", "toxic": "crc32(string(doc_id)) % 3 = 1"}
-SOURCE_WEIGHTS = (3, 1, 2)
-MIX_VOLUME = 1.5
-MAX_COPIES = 2
-SHARDS = 8
+from tastemill.sources.warehouse import Warehouse
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,11 +34,11 @@ def export_tokens(
 ) -> DataFrame:
     """Write the documents as token files and read them back: ``doc_id, start, n_tokens, ids_crc32``.
 
-    ``out_dir`` defaults to a new shared folder, and the tokenizer to `TOKENIZER_NAME` in ``$TOKENIZER_DIR``.
+    The files go to the folder ``tokens``. The tokenizer defaults to the recipe's, in ``$TOKENIZER_DIR``.
     """
-    folder = out_dir or new_folder(shared_folder(spark), "tokens-")
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file, END_ID)
+    folder = f"{Warehouse(spark, out_dir).folder}/tokens"
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], recipe.TOKENIZER_NAME)
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file, recipe.END_ID)
     return token_files.token_checksums(spark, folder)
 
 
@@ -69,13 +56,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity: ``doc_id, held_out, score, predicted`` and the offending ``spans``."""
     docs = read_table(spark, data_dir, "documents")
-    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir, "toxic"))
-    return toxicity.score_toxicity(docs, model).select(*_verdict("toxic", TOXICITY_THRESHOLD), "spans")
+    model = toxicity.fit_toxicity(docs, recipe.training_labels(spark, data_dir, "toxic"))
+    return toxicity.score_toxicity(docs, model).select(*_verdict("toxic", recipe.TOXICITY_THRESHOLD), "spans")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted, beside its source's size and target."""
-    planned = mixing.plan_mix(read_table(spark, data_dir, "documents"), source_weights, MIX_VOLUME, MAX_COPIES)
+    docs = read_table(spark, data_dir, "documents")
+    planned = mixing.plan_mix(docs, recipe.source_weights, recipe.MIX_VOLUME, recipe.MAX_COPIES)
     return planned.selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
     )
@@ -104,9 +92,9 @@ def clean_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the documents as shuffled shards of equal row counts, and list each one's place, size and CRC-32."""
-    folder = out_dir or new_folder(shared_folder(spark), "shards-")
-    return sharding.write_shards(read_table(spark, data_dir, "documents"), folder, SHARDS).selectExpr(
+    """Write the documents as shuffled ``shards`` of equal row counts, and list each one's place, size and CRC-32."""
+    folder = f"{Warehouse(spark, out_dir).folder}/shards"
+    return sharding.write_shards(read_table(spark, data_dir, "documents"), folder, recipe.SHARDS).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
         "crc32(coalesce(text, '')) AS text_crc32",
@@ -119,26 +107,10 @@ def shuffled_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality: ``doc_id, held_out, score, predicted``."""
-    scored = quality.score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
-    return scored.select(*_verdict("quality", QUALITY_THRESHOLD))
-
-
-def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
-    """The quality classifier, trained on the folder's documents and labels."""
-    return quality.fit_quality(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality"))
-
-
-def training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """One column of the labels, without the documents held out for it."""
-    usable = read_table(spark, data_dir, "labels").where(~F.expr(HELD_OUT[label]))
-    return usable.select("doc_id", F.col(label).alias("label"))
-
-
-def source_weights(sources: Sequence[str | None]) -> list[int]:
-    """`SOURCE_WEIGHTS`, repeated along the sources."""
-    return list(islice(cycle(SOURCE_WEIGHTS), len(sources)))
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), recipe.quality_model(spark, data_dir))
+    return scored.select(*_verdict("quality", recipe.QUALITY_THRESHOLD))
 
 
 def _verdict(label: str, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return ["doc_id", F.expr(HELD_OUT[label]).alias("held_out"), "score", predicted]
+    return ["doc_id", F.expr(recipe.HELD_OUT[label]).alias("held_out"), "score", predicted]

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tastemill.llm import jobs, mixing
+from tastemill.llm import jobs, mixing, recipe
 from tests.llm.corpus import documents, odd_rows, tuples, words_of, write_corpus
 from tests.support import by_key
 
@@ -49,10 +49,10 @@ def test_rounding_follows_the_rates(docs):
 def test_odd_rows(spark):
     rows = [(*row, [None, "", "a"][len(row[1] or "") % 3]) for row in odd_rows()]
     docs = documents(spark, rows)
-    plan = mixing.plan_mix(docs, jobs.source_weights, volume=1.5)
+    plan = mixing.plan_mix(docs, recipe.source_weights, volume=1.5)
     assert tuples(plan, "doc_id", "size") == Counter((doc_id, len(words_of(text))) for doc_id, text, _ in rows)
     assert tuples(plan.where("size = 0"), "copies") == {(0,): 4}
-    mixed = mixing.mix_sources(docs, jobs.source_weights, volume=1.5)
+    mixed = mixing.mix_sources(docs, recipe.source_weights, volume=1.5)
     assert mixed.columns == docs.columns
     assert tuples(mixed, "doc_id") == Counter((row.doc_id,) for row in plan.collect() for _ in range(row.copies))
     assert mixing.plan_mix(docs.limit(0), {}).isEmpty()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from tastemill.llm import jobs, tokenizing
+from tastemill.llm import jobs, recipe, tokenizing
 from tastemill.llm.elias_fano import EliasFano
 from tastemill.llm.token_files import TokenFile, read_token_files, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose, read_rows, tuples
@@ -20,16 +20,16 @@ from tests.llm.corpus import documents, odd_rows, prose, read_rows, tuples
 PARTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "é", "я", "世", "1", "'s", "!", "<|endoftext|>"]
 
 
-def tokenizer_file(name=jobs.TOKENIZER_NAME):
+def tokenizer_file(name=recipe.TOKENIZER_NAME):
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 
 @cache
-def encoder(name=jobs.TOKENIZER_NAME):
+def encoder(name=recipe.TOKENIZER_NAME):
     return tokenizing.Encoder(Tokenizer.from_file(tokenizer_file(name)).to_str())
 
 
-def plain_ids(text, name=jobs.TOKENIZER_NAME):
+def plain_ids(text, name=recipe.TOKENIZER_NAME):
     return encoder(name).tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -52,7 +52,7 @@ def test_boundaries_take_close_to_the_least_possible_space():
         EliasFano.encode([2, 1])
 
 
-@pytest.mark.parametrize("name", [jobs.TOKENIZER_NAME, "word_bpe_49k.json"])
+@pytest.mark.parametrize("name", [recipe.TOKENIZER_NAME, "word_bpe_49k.json"])
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_encoding_piece_by_piece_gives_the_ids_of_the_whole_text(name, texts):
