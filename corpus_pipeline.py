@@ -7,7 +7,7 @@ through every stage.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.llm import decontamination, jobs, mixing, near_duplicates, quality, sharding
+from tastemill.llm import decontamination, mixing, near_duplicates, quality, recipe, sharding
 from tastemill.llm.tables import read_table
 from tastemill.sources.scratch import stage
 
@@ -17,7 +17,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Only the text decides, a null text being empty, and a score exactly at the threshold passes.
     """
-    return quality.keep_good(docs, jobs.quality_model(spark, sf_dir), jobs.QUALITY_THRESHOLD)
+    return quality.keep_good(docs, recipe.quality_model(spark, sf_dir), recipe.QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out rows until each source, null included, has its share. Rows without words go."""
-    return mixing.mix_sources(docs, jobs.source_weights, jobs.MIX_VOLUME, jobs.MAX_COPIES)
+    return mixing.mix_sources(docs, recipe.source_weights, recipe.MIX_VOLUME, recipe.MAX_COPIES)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, and each copy of it, a random ``shard`` and ``slot``, replacing any columns of those names."""
-    return sharding.shuffle_into_shards(docs, jobs.SHARDS).sortWithinPartitions("shard", "slot")
+    return sharding.shuffle_into_shards(docs, recipe.SHARDS).sortWithinPartitions("shard", "slot")
 
 
 STAGES = [
