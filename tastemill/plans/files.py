@@ -20,6 +20,8 @@ from tastemill.sources.livemodels import LiveModels
 from tastemill.sources.textfiles import Sifted
 from tastemill.sources.warehouse import BY_APP, Table, Warehouse
 
+_INDEXED = {"users": ["uid"], "items": ["iid", "itypes"]}
+
 
 def _store(result: Sifted, table: Table, quarantine: Table) -> DataFrame:
     writes = [partial(table.replace, result.rows), partial(quarantine.replace, result.rejects)]
@@ -116,7 +118,8 @@ def prepare_learner_input(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Give users and items dense indexes for a matrix learner, and count each one's ratings.
 
     Writes ``users_index``, ``items_index``, and ``indexed_ratings`` and ``indexed_seen`` in those indexes.
-    `export_learner_files` writes the same per engine as text, which the importers read back.
+    ``learner_indexes`` has both indexes as the text files that the importers read, one batch per app, without the ids
+    that such files can't carry.
     """
     data, out = AppData(spark, data_dir), Warehouse(spark, out_dir)
 
@@ -128,6 +131,11 @@ def prepare_learner_input(spark: SparkSession, data_dir: str, out_dir: str | Non
         indexed = pairs.join(users, ["appid", "uid"]).join(items, ["appid", "iid"])
         return out.table(name).replace(indexed.select("appid", "user_idx", "item_idx", *values))
 
+    def write_index_files() -> None:
+        written = (out.table(f"{name}_index").read().where(textfiles.can_carry(*own)) for name, own in _INDEXED.items())
+        lines = learnerfiles.index_files(*written, ["appid"]).withColumn("batch_id", F.col("appid"))
+        out.export("learner_indexes", lines, ("batch_id", "appid", "file_name"), "text")
+
     def count_ratings(side: str, index: DataFrame) -> DataFrame:
         key = ["appid", f"{side}_idx"]
         counted = index.join(ratings.groupBy(key).count(), key, "left").toDF("appid", "idx", "entity_id", "count")
@@ -142,7 +150,7 @@ def prepare_learner_input(spark: SparkSession, data_dir: str, out_dir: str | Non
         partial(write_indexed, "indexed_ratings", app_ratings(data.users, data.items, data.actions), "rating"),
         partial(write_indexed, "indexed_seen", app_seen(data.actions)),
     ]
-    ratings, _ = run_together(spark, matrices)
+    ratings, *_ = run_together(spark, [*matrices, write_index_files])
     return count_ratings("user", users).union(count_ratings("item", items))
 
 

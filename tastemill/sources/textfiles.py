@@ -124,6 +124,12 @@ def parse_lines(lines: DataFrame, file_name: str) -> Sifted:
     return sift_lines(with_fields(lines, file_name), values, faults)
 
 
+def can_carry(*fields: str) -> Column:
+    """Whether text files can hold these fields of a row."""
+    codecs = {name: codec for layout in LAYOUTS.values() for name, codec in layout.items()}
+    return first_fault({name: codecs[name].unwritable(name) for name in fields}).isNull()
+
+
 def writable_rows(rows: DataFrame, file_name: str) -> Sifted:
     """The rows that one kind of file can carry. Rejects keep their row as JSON."""
     layout = {**LAYOUTS[file_name], "appid": _APPID}

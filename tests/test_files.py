@@ -10,6 +10,7 @@ from tastemill.operators import models
 from tastemill.operators.ratings import app_ratings
 from tastemill.plans import files
 from tastemill.plans.files_sql import PACKED_MODELS
+from tastemill.sources import learnerfiles, textfiles
 from tastemill.sources.appdata import AppData
 from tests.support import assert_same_rows, by_key, millis, ranked, run_sql, session_settings
 
@@ -187,5 +188,9 @@ def test_indexed_ratings_map_back_to_the_ratings(spark, awkward_dir, out):
     for side in ("user", "item"):
         index = out.table(f"{side}s_index").read().withColumnRenamed("idx", f"{side}_idx")
         restored = restored.join(index, ["appid", f"{side}_idx"])
+    index = learnerfiles.read_index(textfiles.read_lines(spark, f"{out.folder}/learner_indexes"), "users_index.tsv")
+    as_text = index.rows.selectExpr("batch_id", "bigint(index)", "entity.id")
+    assert index.rejects.isEmpty() and not as_text.isEmpty()
+    assert as_text.subtract(out.table("users_index").read().select("appid", "idx", "uid")).isEmpty()
     expected = app_ratings(data.users, data.items, data.actions)
     assert_same_rows(restored.select(expected.columns).toArrow(), expected.toArrow())
