@@ -78,7 +78,7 @@ def candidate_pairs(forest: Forest, members: DataFrame, signatures: DataFrame) -
     """Pairs worth an exact comparison, possibly repeated, with the columns of `PAIRS`.
 
     ``members(node, doc_id)`` are the trees' first nodes, ``signatures`` has ``doc_id, n_shingles, signature``.
-    A set gets at most `LEAF_SIZE` partners per tree and `PIVOTS` per node above, however large its group is.
+    Large nodes are split and never cut short, so the pairs grow with a group's size and not with its square.
     """
     subtrees, pairs = [], []
     while True:

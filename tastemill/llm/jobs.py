@@ -57,7 +57,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity: ``doc_id, held_out, score, predicted`` and the offending ``spans``."""
     docs = read_table(spark, data_dir, "documents")
     model = toxicity.fit_toxicity(docs, recipe.training_labels(spark, data_dir, "toxic"))
-    return toxicity.score_toxicity(docs, model).select(*_verdict("toxic", recipe.TOXICITY_THRESHOLD), "spans")
+    return toxicity.score_toxicity(docs, model).select(*_prediction("toxic", recipe.TOXICITY_THRESHOLD), "spans")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +108,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality: ``doc_id, held_out, score, predicted``."""
     scored = quality.score_quality(read_table(spark, data_dir, "documents"), recipe.quality_model(spark, data_dir))
-    return scored.select(*_verdict("quality", recipe.QUALITY_THRESHOLD))
+    return scored.select(*_prediction("quality", recipe.QUALITY_THRESHOLD))
 
 
-def _verdict(label: str, threshold: float) -> list[Column | str]:
+def _prediction(label: str, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", F.expr(recipe.HELD_OUT[label]).alias("held_out"), "score", predicted]

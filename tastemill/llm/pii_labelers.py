@@ -135,7 +135,7 @@ def labelers() -> dict[str, Column]:
     filler = r"(?: number| is| at)*\W{1,4}$"
     cued = {kind.name: before.rlike(rf"(?iu)(?<!\p{{L}})(?:{kind.cue}){filler}") for kind in KINDS}
     technical = before.rlike(r"(?i)\b(?:version|isbn|order|invoice|commit|checksum|sha[0-9]*|md5|serial)\W{1,4}$")
-    verdicts = {
+    opinions = {
         "format": F.col("well_formed"),
         "placeholder": F.when(placeholder, False),
         "known_start": _by_kind(known_start),
@@ -144,7 +144,7 @@ def labelers() -> dict[str, Column]:
         "announced": F.when(_by_kind(cued), True),
         "technical": F.when(technical, False),
     }
-    return {name: F.coalesce(2 * verdict.cast("int") - 1, F.lit(0)) for name, verdict in verdicts.items()}
+    return {name: F.coalesce(2 * opinion.cast("int") - 1, F.lit(0)) for name, opinion in opinions.items()}
 
 
 def traits() -> dict[str, Column]:
@@ -160,8 +160,8 @@ def traits() -> dict[str, Column]:
     return {name: fact.cast("int") for name, fact in facts.items()}
 
 
-def _by_kind(verdicts: Mapping[str, Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("kind") == name, verdict) for name, verdict in verdicts.items()))
+def _by_kind(opinions: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("kind") == name, opinion) for name, opinion in opinions.items()))
 
 
 def _any_of(words: Column, gazetteer: list[str]) -> Column:
