@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.defaults import AS_OF
-from tastemill.operators import content, overlaps, pairs, partners, skew, voting
+from tastemill.operators import content, overlaps, pairs, partners, skew, splits, voting
 from tastemill.operators.factors import alternation, cells, search
 from tastemill.operators.ratings import TrainingData
 from tastemill.sources import scratch
@@ -30,6 +30,7 @@ STRAINED_LIMITS = {
     overlaps: {"MAX_DEFERRED": 2},
     partners: {"GIANT_VIA": 20},
     skew: {"RUN_LENGTH": 3},
+    splits: {"MAX_TASK_SORT_ROWS": 5},
     voting: {"MIN_TILE_VOTES": 20, "MAX_TILE_VOTES": 20, "BATCH_VOTES": 7},
     search: {"STRIPE_ITEMS": 12, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9},
     cells: {"MIN_CELL_ITEMS": 2, "BATCH_SCORES": 30},
