@@ -85,37 +85,44 @@ def _shelve(offers: DataFrame, depth: int) -> DataFrame:
     return front.groupBy(key).agg(F.expr("min(iid) AS first"), F.expr("sort_array(collect_list(iid)) AS iids"))
 
 
+def _with_type(subset: str, itype: str) -> str:
+    """SQL for the name of a subset of types after one more is added. Lengths keep the names apart."""
+    return f"concat({subset}, length({itype}), ':', {itype})"
+
+
 def _subset_index(shelves: DataFrame, depth: int) -> DataFrame:
     """Per slot, ``filter`` (one wanted type or none) and ``subset`` of types, the first items that have them."""
-    masks = "sequence(1, shiftleft(1, size(itypes)) - 1)"
-    subsets = F.expr(f"array_distinct(transform({masks}, bits -> filter(itypes, (_, i) -> getbit(bits, i) = 1)))")
+    doubled = f"(names, itype) -> concat(names, transform(names, name -> {_with_type('name', 'itype')}))"
+    subsets = F.expr(f"array_except(aggregate(itypes, array(''), {doubled}), array(''))")
     key = ["appid", "slot", "filter", "subset"]
-    listed = shelves.withColumn("subset", F.explode(subsets)).withColumn("filter", F.expr(_ITEM_FILTERS))
+    listed = shelves.withColumn("subset", F.explode(subsets))
     front = top_n(listed.select(*key, F.explode("iids").alias("iid")), key, ["iid"], depth)
     return front.groupBy(key).agg(F.expr("sort_array(collect_list(iid)) AS iids"))
 
 
-def matching_subsets(asks: DataFrame, index: DataFrame, model: DataFrame, levels: int) -> DataFrame:
-    """Each subset of a user's types that the index has, with its ``iids`` and the sum of its ``weight``.
+def matching_subsets(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int, levels: int) -> DataFrame:
+    """Each subset of a user's types that some item has, with its first ``iids`` and the sum of its ``weight``.
 
     Subsets grow by one type at a time, and only while some item still has them. A type may repeat, as in an item.
     """
+    asks = asks.withColumn("filter", F.expr(_WANTED_FILTERS))
+    filtered = shelves.withColumn("filter", F.expr(_ITEM_FILTERS))
+    in_demand = join_summary(filtered, asks.select("appid", "filter").distinct(), ["appid", "filter"], "left_semi")
+    index = stage(_subset_index(in_demand, depth))
     tastes = model.where("uid IS NOT NULL AND itype IS NOT NULL").groupBy("appid", "uid")
-    tastes = tastes.agg(F.expr("sort_array(collect_list(struct(itype, weight))) AS further"))
+    tastes = tastes.agg(F.expr("sort_array(collect_list(struct(itype, weight))) AS tastes"))
     asking = join_summary(asks, tastes, ["appid", "uid"]).repartition(task_count(asks.sparkSession), *_ASK)
-    carried = [*_ASK, "n", "slot", "filter"]
-    found = asking.withColumn("filter", F.expr(_WANTED_FILTERS)).selectExpr(
-        *carried, "CAST(array() AS array<string>) AS subset", "0D AS weight", "further"
-    )
-    # Each level passes its matches on as finished, beside the subsets that are one type longer.
-    finished = "slice(array(struct(subset, weight, slice(further, 1, 0) AS further)), 1, size(subset))"
-    longer = f"""transform(further, (next, i) -> struct(array_append(subset, next.itype) AS subset,
-        weight + next.weight AS weight,
-        slice(further, i + 1, IF(size(subset) + 1 < {levels:d}, size(further), 0)) AS further))"""
+    found = asking.selectExpr("*", "'' AS subset", "0D AS weight", "0 AS last")
+    # A step past the user's last type leaves the subset as it is, so matches of every size reach the end.
     for _ in range(levels):
-        grown = found.selectExpr(*carried, f"inline(concat({finished}, {longer}))")
+        grown = found.withColumn("last", F.expr("explode(sequence(last, size(tastes)))")).selectExpr(
+            *_ASK,
+            *("n", "slot", "filter", "tastes", "last"),
+            f"coalesce({_with_type('subset', 'get(tastes, last).itype')}, subset) AS subset",
+            "weight + coalesce(get(tastes, last).weight, 0) AS weight",
+        )
         found = grown.join(index, ["appid", "slot", "filter", "subset"])
-    return found.drop("further")
+    return found.drop("tastes", "last")
 
 
 def _matching_few_types(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int, levels: int) -> DataFrame:
@@ -124,7 +131,7 @@ def _matching_few_types(asks: DataFrame, shelves: DataFrame, model: DataFrame, d
     An item scores the weight of the subset that it shares with the user. All items with that subset score at least
     as much, so only the first of them by id can reach the list.
     """
-    matched = matching_subsets(asks, stage(_subset_index(shelves, depth)), model, levels)
+    matched = matching_subsets(asks, shelves, model, depth, levels)
     scored = matched.withColumn("score", rounded(F.col("weight")))
     assured = F.expr("max(IF(size(iids) >= n, score, 0)) OVER (PARTITION BY ask, appid)")
     best = scored.withColumn("assured", assured).where("score >= assured")

@@ -113,8 +113,8 @@ def test_a_taste_meets_only_its_own_subsets_however_many_type_sets_share_a_type(
     tastes = [(1, "me", itype, 0.25) for itype in ("common", "1", "2", "unknown")]
     model = frame(spark, "appid bigint, uid string, itype string, weight double", tastes)
     asks = model.limit(1).selectExpr("appid", "uid", "uid AS ask", "0L AS slot", "3 AS n", "array() AS wanted")
-    matched = content.matching_subsets(asks, content._subset_index(content._shelve(offers, 3), 3), model, levels=2)
-    assert sorted("+".join(row.subset) for row in matched.collect()) == ["1", "1+common", "2", "2+common", "common"]
+    matched = content.matching_subsets(asks, content._shelve(offers, 3), model, depth=3, levels=2)
+    assert sorted(row.subset for row in matched.collect()) == ["1:1", "1:16:common", "1:2", "1:26:common", "6:common"]
 
 
 def test_candidates_are_shuffled_once_to_deduplicate_and_rank_them(spark, sample_dir, strain):
