@@ -15,7 +15,9 @@ from tastemill.sources.warehouse import BY_APP, Warehouse
 
 def _ingest(data: AppData, out: Warehouse, resource: str) -> DataFrame:
     """Append the calls on one resource that the warehouse lacks: to its records, or to its quarantine."""
-    checked = stage(ingest.check_calls(data.calls, data.apps, [resource]))
+    # Accepted actions have no custom attributes, and so no further use for their form.
+    needed_form = F.expr("IF(resource = 'actions' AND size(faults) = 0, NULL, form)")
+    checked = stage(ingest.check_calls(data.calls, data.apps, [resource]).withColumn("form", needed_form))
     accepted, refused = ingest.RECORDS[resource](checked), ingest.refused_calls(checked)
     writes = [
         partial(out.table(f"submitted_{resource}", BY_APP).append_missing, accepted, "call_id"),
