@@ -115,7 +115,11 @@ def _branch_across_tasks(forest: Forest, members: DataFrame) -> tuple[DataFrame,
     steps = stage(steps.select("node", "doc_id", "n_shingles", "signature", "step.*"))
     central = top_n(steps, ["node"], [F.desc("agreement"), "doc_id", "signature"], PIVOTS)
     pivots = stage(central.selectExpr("node", "doc_id AS partner", "signature AS other"))
-    pairs = steps.join(pivots, "node").where("doc_id != partner").where(alike("signature", "other"))
+    # A group has much the same pivots in every tree, and a member meets each of them once.
+    seated = join_summary(steps, pivots.groupBy("node").agg(F.collect_list("partner").alias("pivots")), ["node"])
+    met = seated.groupBy("doc_id", "n_shingles", "signature").agg(F.flatten(F.collect_list("pivots")).alias("pivots"))
+    met = met.withColumn("partner", F.expr("explode(array_except(pivots, array(doc_id)))"))
+    pairs = join_summary(met, pivots.drop("node").distinct(), ["partner"]).where(alike("signature", "other"))
     return pairs.select("doc_id", "n_shingles", "partner"), _children(steps)
 
 
