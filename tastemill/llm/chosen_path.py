@@ -39,7 +39,8 @@ PLANNED_DEPTH = 3
 # A pair is let go if its signatures agree by this many standard deviations less than the threshold promises.
 DEVIATIONS = 4.5
 
-PAIRS = "doc_id bigint, n_shingles bigint, partner bigint"
+# ``crowded`` marks the pairs of a larger node, whose members meet only its pivots.
+PAIRS = "doc_id bigint, n_shingles bigint, partner bigint, crowded boolean"
 
 
 @dataclass(frozen=True)
@@ -120,17 +121,17 @@ def _branch_across_tasks(forest: Forest, members: DataFrame) -> tuple[DataFrame,
     met = seated.groupBy("doc_id", "n_shingles", "signature").agg(F.flatten(F.collect_list("pivots")).alias("pivots"))
     met = met.withColumn("partner", F.expr("explode(array_except(pivots, array(doc_id)))"))
     pairs = join_summary(met, pivots.drop("node").distinct(), ["partner"]).where(alike("signature", "other"))
-    return pairs.select("doc_id", "n_shingles", "partner"), _children(steps)
+    return pairs.selectExpr("doc_id", "n_shingles", "partner", "true AS crowded"), _children(steps)
 
 
 def _finish_subtrees(forest: Forest, members: pa.Table) -> pa.RecordBatch:
     """Grow the subtrees below some whole nodes, level by level."""
     ids, signatures = members["doc_id"].to_numpy(), _matrix(members["signature"].combine_chunks())
-    nodes, rows, found = members["node"].to_numpy(), np.arange(len(members)), [np.zeros((2, 0), np.int64)]
+    nodes, rows, found = members["node"].to_numpy(), np.arange(len(members)), [np.zeros((3, 0), np.int64)]
 
-    def compare(own: np.ndarray, other: np.ndarray) -> None:
+    def compare(own: np.ndarray, other: np.ndarray, crowded: bool) -> None:
         close = (ids[own] != ids[other]) & forest.alike(signatures[own], signatures[other])
-        found.append(np.stack([own[close], other[close]]))
+        found.append(np.stack([own, other, np.full(len(own), crowded)])[:, close])
 
     while len(rows):
         order = np.lexsort((ids[rows], nodes))
@@ -141,19 +142,19 @@ def _finish_subtrees(forest: Forest, members: pa.Table) -> pa.RecordBatch:
         for distance in range(1, LEAF_SIZE):
             later = later[later >= distance]
             later = later[nodes[later] == nodes[later - distance]]
-            compare(rows[later], rows[later - distance])
+            compare(rows[later], rows[later - distance], crowded=False)
         goes_on = np.zeros(len(rows), bool)
         for start, size in zip(starts[sizes > LEAF_SIZE], sizes[sizes > LEAF_SIZE]):
             node = slice(start, start + size)
             own = signatures[rows[node]]
             nodes[node], agreement = _branch(nodes[start : start + 1], own, _majority(own))
             pivots = rows[node][np.argsort(-agreement, kind="stable")[:PIVOTS]]
-            compare(np.repeat(rows[node], len(pivots)), np.tile(pivots, size))
+            compare(np.repeat(rows[node], len(pivots)), np.tile(pivots, size), crowded=True)
             goes_on[node] = agreement < TOKENS
         nodes, rows = nodes[goes_on], rows[goes_on]
-    own, other = np.concatenate(found, axis=1)
-    sizes = members["n_shingles"].to_numpy()
-    return pa.record_batch({"doc_id": ids[own], "n_shingles": sizes[own], "partner": ids[other]})
+    own, other, crowded = np.concatenate(found, axis=1)
+    sizes = members["n_shingles"].to_numpy()[own]
+    return pa.record_batch({"doc_id": ids[own], "n_shingles": sizes, "partner": ids[other], "crowded": crowded > 0})
 
 
 def _children(steps: DataFrame) -> DataFrame:

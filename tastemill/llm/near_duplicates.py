@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tastemill.llm.chosen_path import Forest, candidate_pairs
 from tastemill.llm.components import connected_components
+from tastemill.llm.crowds import missing_links
 from tastemill.llm.frames import filter_by_keys, map_groups, map_texts
-from tastemill.llm.words import Words, bounds_of, mix, text_runs
+from tastemill.llm.words import Words, bounds_of, lists, mix, text_runs
 from tastemill.operators.arrays import from_matrix, ship_with_tasks
 from tastemill.operators.ranking import top_n
 from tastemill.operators.skew import join_summary
@@ -36,7 +37,8 @@ def near_duplicate_groups(
     A document is the set of its runs of ``shingle_words`` words, each held as a 64-bit hash. Words lie between ASCII
     white space, with A to Z in lower case; a shorter text is one shingle. Documents are linked if their Jaccard
     similarity reaches ``threshold``. ``component_id`` is the smallest id that links lead to, and that one is ``kept``.
-    Every link is confirmed on the whole sets; ``recall`` sets how many trees look for them.
+    Every link is confirmed on the whole sets; ``recall`` sets how many trees look for them. Within a crowd of alike
+    texts, where a tree is least sure to bring a pair together, the search is completed exactly.
 
     Null and blank texts have no shingles and no links. Long texts are shingled whole. Rows that share an id, repeated
     rows among them, are one vertex with the links of all their texts. A row without an id has no links, a null
@@ -55,9 +57,16 @@ def near_duplicate_groups(
 
     members = top_n(linkable, _FINGERPRINT, ["doc_id"], 1).select(F.explode("nodes").alias("node"), "doc_id")
     candidates = candidate_pairs(sets.forest, members, linkable.select("doc_id", "n_shingles", "signature").distinct())
-    links = map_groups(_comparison_blocks(candidates, texts), "block", sets.confirm, "a bigint, b bigint")
+    partners = _partner_lists(candidates)
+    links = map_groups(_comparison_blocks(partners, texts), "block", sets.confirm, "a bigint, b bigint")
 
     roots = connected_components(links.unionByName(copies)).toDF("doc_id", "root")
+    unsettled = _split_crowds(partners, roots)
+    if not unsettled.isEmpty():
+        crowds = filter_by_keys(texts, F.col("doc_id"), unsettled.select("doc_id"), keep=True).join(unsettled, "doc_id")
+        shingles = map_texts(F.col("text"), sets.listed, "array<bigint>").alias("shingles")
+        links = missing_links(crowds.select("doc_id", "root", shingles), sets.threshold)
+        roots = connected_components(links.union(roots)).toDF("doc_id", "root")
     return sketches.join(roots, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
@@ -78,16 +87,34 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return single.union(top_n(repeated.select(F.struct("*").alias("row")), ["row.doc_id"], order, 1).select("row.*"))
 
 
-def _comparison_blocks(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _partner_lists(candidates: DataFrame) -> DataFrame:
+    """Each document's ``partners``, the ``pivots`` of crowds among them, and the shingles to compare as ``work``."""
+    pairs = candidates.repartition("doc_id").groupBy("doc_id", "n_shingles", "partner")
+    partners = pairs.agg(F.max("crowded").alias("crowded")).groupBy("doc_id").agg(
+        F.collect_set("partner").alias("partners"),
+        F.expr("collect_set(partner) FILTER (WHERE crowded) AS pivots"),
+        F.expr("sum(n_shingles) + max(n_shingles) AS work"),
+    )
+    return stage(partners)
+
+
+def _split_crowds(partners: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of crowds in which some member is not connected to a pivot that it resembles: ``doc_id, root``."""
+    met = partners.select("doc_id", F.explode("pivots").alias("pivot"))
+    members = met.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct().join(roots, "doc_id", "left")
+    members = stage(members.selectExpr("doc_id", "coalesce(root, doc_id) AS root"))
+    missed = met.join(members, "doc_id").join(members.toDF("pivot", "pivot_root"), "pivot").where("root != pivot_root")
+    return stage(join_summary(members, missed.selectExpr("explode(array(root, pivot_root)) root").distinct(), ["root"]))
+
+
+def _comparison_blocks(partners: DataFrame, texts: DataFrame) -> DataFrame:
     """Deal the comparisons into bounded blocks, each with the texts it needs: ``block, doc_id, partners, text``.
 
     Documents with the same smallest partner share a block, so a text travels about once and not once per pair.
     """
-    lists = candidates.repartition("doc_id").distinct().groupBy("doc_id")
-    lists = lists.agg(F.collect_set("partner").alias("partners"), F.expr("sum(n_shingles) + max(n_shingles) AS work"))
-    lists = stage(lists.withColumn("anchor", F.expr("least(doc_id, array_min(partners))")))
-    lanes = lists.groupBy("anchor").agg(F.expr(f"ceil(sum(work) / {BLOCK_SHINGLES}) AS lanes"))
-    blocks = join_summary(lists, lanes, ["anchor"]).selectExpr(
+    anchored = partners.withColumn("anchor", F.expr("least(doc_id, array_min(partners))"))
+    lanes = anchored.groupBy("anchor").agg(F.expr(f"ceil(sum(work) / {BLOCK_SHINGLES}) AS lanes"))
+    blocks = join_summary(anchored, lanes, ["anchor"]).selectExpr(
         "xxhash64(anchor, pmod(xxhash64(doc_id), lanes)) AS block", "doc_id", "partners"
     )
     named = blocks.selectExpr("block", "explode(partners) AS doc_id", "NULL AS partners")
@@ -103,6 +130,10 @@ class _ShingleSets:
     words: int
     forest: Forest
 
+    @property
+    def threshold(self) -> Fraction:
+        return Fraction(str(self.forest.threshold))
+
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's distinct shingles in ascending order, and the texts' bounds among them."""
         shingles, bounds = Words.between_spaces(pc.ascii_lower(texts)).ngrams(self.words, keep_short=True)
@@ -113,6 +144,11 @@ class _ShingleSets:
         fresh[bounds] = True
         return shingles[fresh[:-1]], bounds_of(fresh[:-1])[bounds]
 
+    def listed(self, texts: pa.Array) -> pa.Array:
+        """Each text's distinct shingles as a list."""
+        shingles, bounds = self.of(texts)
+        return lists(bounds, shingles.view(np.int64))
+
     def sketch(self, texts: pa.Array) -> pa.Array:
         """What the search needs to know of each text, with the fields of `_SKETCH`."""
         shingles, bounds = self.of(texts)
@@ -129,7 +165,7 @@ class _ShingleSets:
             shingles, bounds = self.of(texts[run])
             for doc_id, own in zip(ids[run], np.split(shingles, bounds[1:-1])):
                 sets[doc_id][own.sum()] = own
-        parents, threshold = {doc_id: doc_id for doc_id in ids}, Fraction(str(self.forest.threshold))
+        parents, threshold = {doc_id: doc_id for doc_id in ids}, self.threshold
 
         def root(doc_id: int) -> int:
             while parents[doc_id] != doc_id:

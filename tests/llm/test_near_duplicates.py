@@ -1,11 +1,12 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tastemill.llm import chosen_path, frames, jobs, jobs_sql, near_duplicates
+from tastemill.llm import chosen_path, crowds, frames, jobs, jobs_sql, near_duplicates
 from tastemill.llm.components import connected_components
 from tastemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, odd_rows, prose, run_sql, tuples
@@ -57,6 +58,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, texts, across_tasks, m
         request.getfixturevalue("strain")
         monkeypatch.setattr(chosen_path, "TASK_SIZE", 40)
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 5000)
+        monkeypatch.setattr(crowds, "TILE_SHINGLES", 5000)
         monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
     groups = near_duplicate_groups(documents(spark, enumerate(texts)).repartition(3))
     assert tuples(groups, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts)
@@ -83,6 +85,37 @@ def test_a_huge_group_needs_only_a_few_comparisons_per_member(spark, monkeypatch
     assert counted[0] < 60 * 6000
 
 
+def test_borderline_links_in_a_crowd_are_found_without_comparing_the_crowd(spark, monkeypatch):
+    rng, compared, lay_out = random.Random(4), [], crowds._tiles
+    passage = prose(rng, 304)
+    # Any two texts have a similarity of 300 / 402, or of 301 / 401 if the same word follows the passage.
+    partners = {number: number - number % 2 if number < 60 else number for number in range(400)}
+    rows = [(number, f"{passage} word{first} own{number} {prose(rng, 49)}") for number, first in partners.items()]
+    monkeypatch.setattr(crowds, "_tiles", lambda sets: compared.append(sets.count()) or lay_out(sets))
+    assert by_key(near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id") == partners
+    assert 0 < sum(compared) <= 60
+
+
+def test_the_links_of_a_crowd_are_exact_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "TILE_SHINGLES", 700)
+    rng, threshold = random.Random(5), Fraction(2, 3)
+    sets = [{*rng.sample(range(24), rng.randrange(9, 17)), rng.randrange(24, 200)} for _ in range(300)]
+    known = np.array([0 if number < 100 else number for number in range(300)])
+
+    def connect(links):
+        groups = known.copy()
+        for a, b in links:
+            groups[groups == max(groups[a], groups[b])] = min(groups[a], groups[b])
+        return groups.tolist()
+
+    pairs = combinations(enumerate(sets), 2)
+    expected = connect((a, b) for (a, own), (b, other) in pairs if len(own & other) >= threshold * len(own | other))
+    rows = zip(range(300), known.tolist(), map(sorted, sets))
+    found = crowds.missing_links(frame(spark, "doc_id bigint, root bigint, shingles array<bigint>", rows), threshold)
+    assert 20 < len(set(expected)) < 180
+    assert connect(tuples(found, "a", "b")) == expected
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (8, "TWO different texts"), (9, "one id with"), (10, "a text without any id")]
     rows.append((11, f"{dict(rows)[7]} and a little more"))
