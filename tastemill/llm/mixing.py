@@ -23,6 +23,8 @@ from tastemill.sources.scratch import stage
 MAX_SOURCES = 100_000
 MAX_NEWTON_STEPS = 100
 TOLERANCE = 1e-7
+# Where the next document to round up is too long for its source's target, this many are tried in its place.
+RESERVE = 32
 # A multiplier that takes every rate to its upper bound, or to 0 if negated.
 _SATURATED = 1e3
 
@@ -36,8 +38,8 @@ def plan_mix(docs: DataFrame, weights: Weights, volume: float = 1.0, max_copies:
     Sizes count words between ASCII white space. The sources share ``volume`` times all words by their ``weights``: a
     mapping, where a missing source weighs 0, or a function of the sources in code point order, null last. A target
     stops at ``max_copies`` times its source, and the excess is shared among the others. ``copies`` is the rate rounded
-    up or down at random, so that each source ends within half a document of its target. Reruns agree, however the
-    rows are partitioned.
+    up or down at random. Each source ends within half a document of its target, and mostly within a short one. Reruns
+    agree, however the rows are partitioned.
 
     Null is a source like any other. A null or blank text has size 0 and no copies, and long texts count whole. Ids may
     be null. Repeated rows each count and are rounded alike. Other columns are ignored; an empty table gives no rows.
@@ -77,7 +79,7 @@ class _Mix:
 
     spark: SparkSession
     sources: list[Source]
-    columns: dict[str, np.ndarray]
+    columns: dict[str, np.ndarray | pa.Array]
     max_copies: int
 
     def with_rates(self, rows: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ class _Mix:
         return rated.withColumn("priority", F.expr("draw * (1 - rest) / (draw * (1 - rest) + rest * (1 - draw))"))
 
     def with_copies(self, rows: DataFrame) -> DataFrame:
-        copies = F.expr("int(floor(rate)) + int(rest > 0 AND priority < cutoff)")
+        copies = F.expr("int(floor(rate)) + int(rest > 0 AND (priority < cutoff OR array_contains(extra, priority)))")
         return self.with_priorities(rows).withColumn("copies", copies)
 
     def per_source(self, rows: DataFrame, *aggregates: str) -> np.ndarray:
@@ -160,21 +162,39 @@ def _balance(mix: _Mix, histogram: DataFrame) -> None:
 
 
 def _find_cutoffs(mix: _Mix, measured: DataFrame) -> None:
-    """Set each source's ``cutoff``: rounding up all lower priorities comes closest to the words it is owed.
+    """Choose what to round up for the words each source is owed: priorities below its ``cutoff``, and some ``extra``.
 
-    Priorities are first added up in about as many bands as each band has documents, and only the band in which the
-    owed words are reached is sorted. So no task sees more than about the square root of a source's documents.
+    Priorities are first added up in about as many bands as each band has documents, and only the bands at which the
+    owed words are reached are sorted. So no task sees more than about the square root of a source's documents, and
+    at most `RESERVE` priorities per source are collected.
     """
     banded = mix.with_priorities(measured).where("rest > 0").withColumn("band", F.expr("floor(priority * bands)"))
     bands = banded.groupBy("number", "owed", "band").agg(F.sum("size").alias("words"))
-    last = _reaching(bands, "band").selectExpr("number", "band", "owed - before AS owed")
-    within = banded.drop("owed").join(F.broadcast(last), ["number", "band"])
-    last = _reaching(within.groupBy("number", "owed", "priority").agg(F.sum("size").alias("words")), "priority")
-    priority, taken = mix.per_source(last, "max(priority)", "max(int(before + words / 2 <= owed))")
-    mix.columns["cutoff"] = np.where(taken == 1, np.nextafter(priority, 2), priority)
-
-
-def _reaching(steps: DataFrame, order: str) -> DataFrame:
-    """Each source's last step at which words are still owed, with the words ``before`` it."""
-    running = steps.withColumn("before", F.expr(f"sum(words) OVER (PARTITION BY number ORDER BY {order}) - words"))
-    return top_n(running.where("before < owed"), ["number"], [F.desc(order)], 1)
+    last = _reaching(bands, "band", 1).selectExpr("number", "band AS last", "owed")
+    within = banded.drop("owed").join(F.broadcast(last), "number")
+    within = within.where(f"band BETWEEN last AND last + 1 + {RESERVE} DIV bigint(bands)")
+    steps = within.groupBy("number", "owed", "priority").agg(F.sum("size").alias("words"))
+    reserves = _reaching(steps, "priority", RESERVE).groupBy("number")
+    reserves = reserves.agg(F.max("owed"), F.expr("sort_array(collect_list(array(priority, words)))")).toArrow()
+    cutoffs, extras = np.ones(len(mix.sources)), [[] for _ in mix.sources]
+    for row in zip(*reserves.columns):
+        number, owed, reserve = (value.as_py() for value in row)
+        cutoffs[number], extras[number] = reserve[0][0], _fill(owed, reserve)
+    mix.columns |= {"cutoff": cutoffs, "extra": pa.array(extras, pa.list_(pa.float64()))}
+
+
+def _reaching(steps: DataFrame, order: str, count: int) -> DataFrame:
+    """Each source's ``count`` steps from the one that reaches the words ``owed``, less the words of earlier steps."""
+    left = steps.withColumn("owed", F.expr(f"owed - (sum(words) OVER (PARTITION BY number ORDER BY {order}) - words)"))
+    return top_n(left.where("words >= owed"), ["number"], [order], count)
+
+
+def _fill(owed: float, reserve: Sequence[Sequence[float]]) -> list[float]:
+    """Of (priority, words), each in turn that still fits, unless overshooting with the first alone comes closer."""
+    left, fitting = owed, []
+    for priority, words in reserve:
+        if words <= left:
+            left -= words
+            fitting.append(priority)
+    first, words = reserve[0]
+    return [first] if abs(words - owed) < left else fitting

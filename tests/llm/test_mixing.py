@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tastemill.llm import jobs, mixing, recipe
@@ -46,6 +47,14 @@ def test_rounding_follows_the_rates(docs):
         assert band.copies.mean() == approx(band.rate.mean(), abs=0.05)
 
 
+def test_short_documents_close_the_gap_that_a_long_one_would_leave(spark):
+    sizes = [400] * 5 + list(range(20, 80))
+    rows = [(100 * source + key, "w " * size, str(source)) for source in range(12) for key, size in enumerate(sizes)]
+    plan = mixing.plan_mix(documents(spark, rows), lambda sources: [1] * len(sources), volume=1.3)
+    gaps = plan.groupBy("source").agg(F.expr("abs(sum(size * copies) - first(target)) AS gap"))
+    assert max(by_key(gaps, "source", "gap").values()) < 40
+
+
 def test_odd_rows(spark):
     rows = [(*row, [None, "", "a"][len(row[1] or "") % 3]) for row in odd_rows()]
     docs = documents(spark, rows)
