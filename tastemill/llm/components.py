@@ -1,25 +1,61 @@
 """Connected components of a graph that is too large for one machine."""
 
+import math
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemill.operators.arrays import ship_with_tasks
 from tastemill.operators.skew import join_summary
 from tastemill.sources.scratch import stage
 
+# The most links that a task contracts at once.
+BLOCK_LINKS = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each vertex of ``links(a, b)`` with the smallest vertex it can reach, if that is another: ``vertex, root``.
 
-    Small-star and large-star steps alternate until every component is a star around its smallest vertex (Kiveris
-    et al. 2014), which takes a few steps even for a long chain. A hub's links meet only in a partial minimum and in
-    a join that Spark can split, and every step is written to the shared folder.
+    Tasks first contract bounded blocks of links into stars, without a shuffle. Then small-star and large-star steps
+    alternate until every component is a star around its smallest vertex (Kiveris et al. 2014), which takes a few steps
+    even for a long chain. A hub's links meet only in a partial minimum and in a join that Spark can split, and every
+    step is written to the shared folder.
     """
-    edges = stage(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    links = stage(links.where("a != b").selectExpr("bigint(a) AS a", "bigint(b) AS b"))
+    blocks = links.coalesce(max(math.ceil(links.count() / BLOCK_LINKS), 1))
+    edges = stage(blocks.mapInArrow(_contract_blocks, "high bigint, low bigint"))
     while not _all_stars(edges):
         edges = stage(_large_star(stage(_small_star(edges))))
     return edges.toDF("vertex", "root")
 
 
+def _contract_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        waiting = np.hstack([waiting, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        while waiting.shape[1] > BLOCK_LINKS:
+            yield _stars(waiting[:, :BLOCK_LINKS])
+            waiting = waiting[:, BLOCK_LINKS:]
+    yield _stars(waiting)
+
+
+def _stars(links: np.ndarray) -> pa.RecordBatch:
+    """An edge from each vertex of some links to the smallest that they connect it with, by hooking and jumping."""
+    vertices, ends = np.unique(links.ravel(), return_inverse=True)
+    ends, roots = ends.reshape(links.shape), np.arange(len(vertices))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    leaves = vertices != vertices[roots]
+    return pa.record_batch({"high": vertices[leaves], "low": vertices[roots[leaves]]})
+
+
 def _all_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (vertex, upper)")
     return ends.groupBy("vertex").agg(F.expr("max(upper) = 1 AND count(*) > 1 AS inner")).where("inner").count() == 0
@@ -39,3 +75,6 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach every vertex's larger neighbours to its smallest neighbour."""
     seen = join_summary(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
     return seen.selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+
+
+ship_with_tasks(__name__)

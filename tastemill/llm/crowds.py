@@ -1,9 +1,9 @@
 """The exact links within crowds: many sets so alike that minwise tokens hardly tell them apart.
 
 A tree compares a crowd's members with a few pivots. A member that just misses those may still reach some other member,
-so whatever the pivots left unconnected is settled here without chance. Bounds on the overlap first rule out most sets
-in linear time (the prefix and positional filters of Xiao et al. 2008). The others are counted against each other in
-tiles of bounded size, from which only the links that join components leave.
+so whatever the pivots left unconnected is settled here without chance. Overlaps are counted in tiles of bounded size,
+from which only the links that join components leave. Where many members are unconnected, bounds on the overlap first
+rule out most of them in linear time (the prefix and positional filters of Xiao et al. 2008).
 """
 
 from fractions import Fraction
@@ -26,23 +26,34 @@ TILE_SHINGLES = 500_000
 # A shingle that this share of a tile's sets hold is counted from a bit per set, and a rarer one from its holders.
 DENSE_SHARE = 1 / 32
 
-_TILE = ["circle", "row", "column"]
+_TILE = ["crowd", "row", "column"]
 
 
 def missing_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Links ``a, b`` between roots that connect all ``sets(doc_id, root, shingles)`` with a Jaccard of ``threshold``.
+    """Links ``a, b`` between roots that connect all sets of a crowd whose Jaccard similarity reaches ``threshold``.
 
-    Sets with the same ``root`` are known to be connected. ``shingles`` are distinct integers, and an id may repeat.
+    ``sets`` has ``crowd``, ``root`` and ``shingles``, which are distinct integers. Sets with the same root are known
+    to be connected. A crowd with one row of tiles takes linear time as it is, so only the others are pruned first.
     """
-    sets = stage(sets.withColumn("size", F.size("shingles").cast("bigint")))
-    contacts = stage(_possible_contacts(sets, threshold))
-    circles = connected_components(contacts).toDF("doc_id", "circle")
-    undecided = sets.join(contacts.selectExpr("a AS doc_id"), "doc_id", "left_semi").join(circles, "doc_id", "left")
-    tiles = _tiles(stage(undecided.withColumn("circle", F.coalesce("circle", "doc_id"))))
+    sets = stage(sets.selectExpr("crowd", "root", "shingles", "bigint(size(shingles)) AS size"))
+    grids = _grids(sets)
+    tiles = _tiles(sets, grids.where("rows = 1"))
+    if not grids.where("rows > 1").isEmpty():
+        left = _prune(sets.join(grids.where("rows > 1"), "crowd", "left_semi"), threshold)
+        tiles = tiles.union(_tiles(left, _grids(left)))
     tiles = tiles.repartition(task_count(sets.sparkSession), *_TILE).groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: _link_tile(threshold, tile), "a bigint, b bigint")
 
 
+def _prune(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The sets that may have a link to another root, regrouped into the smaller crowds within which they may."""
+    numbered = stage(sets.drop("crowd").withColumn("member", F.monotonically_increasing_id()))
+    contacts = stage(_possible_contacts(numbered, threshold))
+    left = numbered.join(contacts.selectExpr("a AS member"), "member", "left_semi")
+    regrouped = left.join(connected_components(contacts).toDF("member", "crowd"), "member", "left")
+    return stage(regrouped.withColumn("crowd", F.coalesce("crowd", "member")))
+
+
 def _possible_contacts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Edges ``a, b``, a few per set, that lead from every set to all similar sets of other roots.
 
@@ -50,42 +61,43 @@ def _possible_contacts(sets: DataFrame, threshold: Fraction) -> DataFrame:
     bounds the size of a partner, which is the set's ``room``. A passage common to many texts thus yields no edges:
     the texts with room for the shortest of them already have its root.
     """
-    part, whole = threshold.numerator, threshold.denominator
-    held = sets.selectExpr("doc_id", "root", "size", "xxhash64(shingles) AS version", "shingles")
-    held = held.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    contested = held.groupBy("shingle").agg(F.count("*").alias("holders"), _several_roots()).where("several_roots")
-    overlap = "row_number() OVER (PARTITION BY doc_id, version ORDER BY holders DESC, shingle)"
-    bounded = held.join(stage(contested), "shingle").withColumn("overlap", F.expr(f"decimal({overlap})"))
+    part, whole, mixed = threshold.numerator, threshold.denominator, F.expr("min(root) < max(root) AS mixed")
+    held = sets.select("member", "root", "size", F.explode("shingles").alias("shingle"))
+    contested = stage(held.groupBy("shingle").agg(F.count("*").alias("holders"), mixed).where("mixed"))
+    overlap = F.expr("decimal(row_number() OVER (PARTITION BY member ORDER BY holders DESC, shingle))")
+    bounded = held.join(contested, "shingle").withColumn("overlap", overlap)
     room = f"overlap * {whole + part} DIV {part} - size AS room"
     rarest = bounded.where(f"overlap * {whole} >= decimal(size) * {part}")
-    rarest = stage(rarest.selectExpr("shingle", "doc_id", "root", "size", room))
+    rarest = stage(rarest.selectExpr("shingle", "member", "root", "size", room))
 
     limits = rarest.groupBy("shingle").agg(F.min("size").alias("least_size"), F.max("room").alias("most_room"))
     fitting = stage(join_summary(rarest, limits, ["shingle"]).where("room >= least_size AND size <= most_room"))
-    hubs = fitting.groupBy("shingle").agg(F.min("doc_id").alias("b"), _several_roots()).where("several_roots")
-    return join_summary(fitting, hubs, ["shingle"]).selectExpr("doc_id AS a", "b").distinct()
-
+    hubs = fitting.groupBy("shingle").agg(F.min("member").alias("b"), mixed).where("mixed")
+    return join_summary(fitting, hubs, ["shingle"]).selectExpr("member AS a", "b").distinct()
 
-def _several_roots() -> Column:
-    return F.expr("min(root) < max(root) AS several_roots")
 
-
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Lay each circle on a grid where its sets outside the largest root, as ``probe``, meet each of its sets once."""
-    roots = sets.groupBy("circle", "root").agg(F.sum("size").alias("size"))
-    grids = roots.groupBy("circle").agg(
+def _grids(sets: DataFrame) -> DataFrame:
+    """Each crowd's ``largest`` root, and the ``rows`` of tiles for its other sets and the ``columns`` for all."""
+    roots = sets.groupBy("crowd", "root").agg(F.sum("size").alias("size"))
+    grids = roots.groupBy("crowd").agg(
         F.expr("max(struct(size, root)).root AS largest"),
         F.expr(f"greatest(ceil((sum(size) - max(size)) / {TILE_SHINGLES}), 1) AS rows"),
         F.expr(f"ceil(sum(size) / {TILE_SHINGLES}) AS columns"),
     )
-    placed, kept = join_summary(sets, grids, ["circle"]), ["circle", "root", "shingles"]
+    return stage(grids)
+
+
+def _tiles(sets: DataFrame, grids: DataFrame) -> DataFrame:
+    """Deal out each crowd so that its sets outside the largest root, as ``probe``, meet each of its sets once."""
+    placed, kept = sets.where("size > 0").join(grids, "crowd"), ["crowd", "root", "shingles"]
+    lot = "xxhash64(root, shingles)"
     probes = placed.where("root != largest").selectExpr(
-        *kept, "true AS probe", "pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0L, columns - 1)) AS column"
+        *kept, "true AS probe", f"pmod({lot}, rows) AS row", "explode(sequence(0L, columns - 1)) AS column"
     )
     targets = placed.selectExpr(
-        *kept, "false AS probe", "explode(sequence(0L, rows - 1)) AS row", "pmod(xxhash64(doc_id), columns) AS column"
+        *kept, "false AS probe", "explode(sequence(0L, rows - 1)) AS row", f"pmod({lot}, columns) AS column"
     )
-    return probes.unionByName(targets)
+    return probes.union(targets)
 
 
 class _Overlaps:

@@ -61,12 +61,7 @@ def near_duplicate_groups(
     links = map_groups(_comparison_blocks(partners, texts), "block", sets.confirm, "a bigint, b bigint")
 
     roots = connected_components(links.unionByName(copies)).toDF("doc_id", "root")
-    unsettled = _split_crowds(partners, roots)
-    if not unsettled.isEmpty():
-        crowds = filter_by_keys(texts, F.col("doc_id"), unsettled.select("doc_id"), keep=True).join(unsettled, "doc_id")
-        shingles = map_texts(F.col("text"), sets.listed, "array<bigint>").alias("shingles")
-        links = missing_links(crowds.select("doc_id", "root", shingles), sets.threshold)
-        roots = connected_components(links.union(roots)).toDF("doc_id", "root")
+    roots = _complete_crowds(sets, texts, partners, roots)
     return sketches.join(roots, "doc_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
@@ -98,13 +93,19 @@ def _partner_lists(candidates: DataFrame) -> DataFrame:
     return stage(partners)
 
 
-def _split_crowds(partners: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of crowds in which some member is not connected to a pivot that it resembles: ``doc_id, root``."""
-    met = partners.select("doc_id", F.explode("pivots").alias("pivot"))
-    members = met.selectExpr("explode(array(doc_id, pivot)) AS doc_id").distinct().join(roots, "doc_id", "left")
-    members = stage(members.selectExpr("doc_id", "coalesce(root, doc_id) AS root"))
-    missed = met.join(members, "doc_id").join(members.toDF("pivot", "pivot_root"), "pivot").where("root != pivot_root")
-    return stage(join_summary(members, missed.selectExpr("explode(array(root, pivot_root)) root").distinct(), ["root"]))
+def _complete_crowds(sets: "_ShingleSets", texts: DataFrame, partners: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``roots`` after an exact search of every crowd in which a member resembles a pivot of another root."""
+    met = partners.select("doc_id", F.explode("pivots").alias("pivot")).join(roots, "doc_id", "left")
+    met = met.join(roots.toDF("pivot", "pivot_root"), "pivot", "left")
+    met = stage(met.selectExpr("doc_id", "coalesce(root, doc_id) AS a", "pivot", "coalesce(pivot_root, pivot) AS b"))
+    if met.where("a != b").isEmpty():
+        return roots
+    crowds = connected_components(met).selectExpr("explode(array(vertex, root)) AS root", "root AS crowd").distinct()
+    members = met.selectExpr("stack(2, doc_id, a, pivot, b) AS (doc_id, root)").distinct()
+    members = stage(members.join(crowds, "root"))
+    crowded = filter_by_keys(texts, F.col("doc_id"), members.select("doc_id"), keep=True).join(members, "doc_id")
+    shingled = crowded.withColumn("shingles", map_texts(F.col("text"), sets.listed, "array<bigint>"))
+    return connected_components(missing_links(shingled, sets.threshold).union(roots)).toDF("doc_id", "root")
 
 
 def _comparison_blocks(partners: DataFrame, texts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tastemill.llm import chosen_path, crowds, frames, jobs, jobs_sql, near_duplicates
+from tastemill.llm import chosen_path, components, crowds, frames, jobs, jobs_sql, near_duplicates
 from tastemill.llm.components import connected_components
 from tastemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, odd_rows, prose, run_sql, tuples
@@ -86,18 +86,21 @@ def test_a_huge_group_needs_only_a_few_comparisons_per_member(spark, monkeypatch
 
 
 def test_borderline_links_in_a_crowd_are_found_without_comparing_the_crowd(spark, monkeypatch):
-    rng, compared, lay_out = random.Random(4), [], crowds._tiles
+    rng, compared, lay_out = random.Random(4), [], crowds._grids
     passage = prose(rng, 304)
     # Any two texts have a similarity of 300 / 402, or of 301 / 401 if the same word follows the passage.
     partners = {number: number - number % 2 if number < 60 else number for number in range(400)}
     rows = [(number, f"{passage} word{first} own{number} {prose(rng, 49)}") for number, first in partners.items()]
-    monkeypatch.setattr(crowds, "_tiles", lambda sets: compared.append(sets.count()) or lay_out(sets))
+    monkeypatch.setattr(crowds, "TILE_SHINGLES", 10_000)
+    monkeypatch.setattr(crowds, "_grids", lambda sets: compared.append(sets.count()) or lay_out(sets))
     assert by_key(near_duplicate_groups(documents(spark, rows)), "doc_id", "component_id") == partners
-    assert 0 < sum(compared) <= 60
+    in_crowd, after_pruning = compared
+    assert in_crowd == 400 and 0 < after_pruning <= 60
 
 
-def test_the_links_of_a_crowd_are_exact_across_tiles(spark, monkeypatch):
-    monkeypatch.setattr(crowds, "TILE_SHINGLES", 700)
+@pytest.mark.parametrize("tile_shingles", [700, 3000], ids=["pruned", "one_row"])
+def test_the_links_of_a_crowd_are_exact_across_tiles(spark, monkeypatch, tile_shingles):
+    monkeypatch.setattr(crowds, "TILE_SHINGLES", tile_shingles)
     rng, threshold = random.Random(5), Fraction(2, 3)
     sets = [{*rng.sample(range(24), rng.randrange(9, 17)), rng.randrange(24, 200)} for _ in range(300)]
     known = np.array([0 if number < 100 else number for number in range(300)])
@@ -110,8 +113,8 @@ def test_the_links_of_a_crowd_are_exact_across_tiles(spark, monkeypatch):
 
     pairs = combinations(enumerate(sets), 2)
     expected = connect((a, b) for (a, own), (b, other) in pairs if len(own & other) >= threshold * len(own | other))
-    rows = zip(range(300), known.tolist(), map(sorted, sets))
-    found = crowds.missing_links(frame(spark, "doc_id bigint, root bigint, shingles array<bigint>", rows), threshold)
+    rows = [(0, root, sorted(own)) for root, own in zip(known.tolist(), sets)]
+    found = crowds.missing_links(frame(spark, "crowd bigint, root bigint, shingles array<bigint>", rows), threshold)
     assert 20 < len(set(expected)) < 180
     assert connect(tuples(found, "a", "b")) == expected
 
@@ -132,7 +135,9 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_a_long_chain_and_a_star_become_components(spark):
+@pytest.mark.parametrize("block_links", [3, 1000])
+def test_a_long_chain_and_a_star_become_components(spark, monkeypatch, block_links):
+    monkeypatch.setattr(components, "BLOCK_LINKS", block_links)
     order = random.Random(3).sample(range(200), 200)
     links = [*zip(order, order[1:]), *((999, leaf) for leaf in range(500, 600)), (7000, 7000)]
     roots = by_key(connected_components(frame(spark, "a bigint, b bigint", links)), "vertex", "root")
