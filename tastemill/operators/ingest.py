@@ -17,6 +17,18 @@ from tastemill.functions.catalog import null_if_empty
 RESOURCES = ("users", "items", "actions")
 ACCEPTED_ACTIONS = ("rate", "like", "dislike", "view", "conversion")
 
+_ACTION_RECORD = (
+    "appid",
+    "action",
+    "uid",
+    "iid",
+    "coalesce(t, received) AS t",
+    "latlng",
+    "IF(action = 'rate', rate, NULL) AS v",
+    "price",
+)
+_REFUSAL = ("resource", "appid", "faults", "received", "form")
+
 
 @dataclass(frozen=True)
 class Field:
@@ -126,17 +138,7 @@ def item_records(checked: DataFrame, source_id: str = "call_id") -> DataFrame:
 
 def action_records(checked: DataFrame, source_id: str = "call_id") -> DataFrame:
     """The accepted actions. Their users and items needn't exist, and only ``rate`` keeps a value."""
-    return _accepted(checked, "actions").selectExpr(
-        source_id,
-        "appid",
-        "action",
-        "uid",
-        "iid",
-        "coalesce(t, received) AS t",
-        "latlng",
-        "IF(action = 'rate', rate, NULL) AS v",
-        "price",
-    )
+    return _accepted(checked, "actions").selectExpr(source_id, *_ACTION_RECORD)
 
 
 RECORDS = {"users": user_records, "items": item_records, "actions": action_records}
@@ -144,4 +146,20 @@ RECORDS = {"users": user_records, "items": item_records, "actions": action_recor
 
 def refused_calls(checked: DataFrame) -> DataFrame:
     """The refused calls with their faults and their raw form, so that they can be mended and resent."""
-    return checked.where("size(faults) > 0").select("call_id", "resource", "appid", "faults", "received", "form")
+    return checked.where("size(faults) > 0").select("call_id", *_REFUSAL)
+
+
+def call_refusal() -> Column:
+    """What `refused_calls` says of a checked call, as one value that is null if the call is accepted."""
+    return F.when(F.size("faults") > 0, F.struct(*_REFUSAL))
+
+
+def action_outcomes(checked: DataFrame, source_id: str, refusal: Column) -> DataFrame:
+    """Accepted actions and refused submissions together, so that one pass over a stream can write both.
+
+    A row whose ``outcome`` is ``accepted`` has the columns of `action_records`, and a ``refused`` one its ``refusal``.
+    """
+    judged = checked.withColumn("refusal", refusal).where("resource = 'actions' OR refusal IS NOT NULL")
+    record = F.expr(f"IF(refusal IS NULL, struct({', '.join(_ACTION_RECORD)}), NULL)")
+    outcome = "IF(refusal IS NULL, 'accepted', 'refused') AS outcome"
+    return judged.withColumn("record", record).selectExpr(source_id, "record.*", "refusal", outcome)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.parsing import computed_once
@@ -12,6 +12,7 @@ from tastemill.operators.ingest import RESOURCES, check_forms
 _ENTITY_PATH = r"\A/p/(users|items)\.[^/.]+\z"
 _ACTION_PATH = r"\A/p/actions/u2i/([^/.]+)\.[^/.]+\z"
 _BROKEN_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
+_REFUSAL = ("resource", "received", "url", "reason")
 
 
 def _after_first(text: str, separator: str) -> str:
@@ -47,4 +48,9 @@ def check_hits(hits: DataFrame, apps: DataFrame, resources: Sequence[str] = RESO
 
 def refused_hits(checked: DataFrame) -> DataFrame:
     """The refused hits, each with its URL and the reason."""
-    return checked.where("reason IS NOT NULL").select("hit_id", "resource", "received", "url", "reason")
+    return checked.where("reason IS NOT NULL").select("hit_id", *_REFUSAL)
+
+
+def hit_refusal() -> Column:
+    """What `refused_hits` says of a checked hit, as one value that is null if the hit is accepted."""
+    return F.when(F.isnotnull("reason"), F.struct(*_REFUSAL))

@@ -7,13 +7,13 @@ Each runs until the input that is there is used up and returns its table. Starte
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tastemill.operators import ingest, pixel
 from tastemill.operators.entities import stack_entities
 from tastemill.operators.ratings import rate_actions, restrict_actions
 from tastemill.session import run_together, task_count
-from tastemill.sources.appdata import AppData
+from tastemill.sources.appdata import AppData, logged_actions
 from tastemill.sources.livemodels import LiveModels
 from tastemill.sources.warehouse import BY_APP, Warehouse
 from tastemill.streaming import entities, ratings, serving, sinks
@@ -34,31 +34,29 @@ class Feed:
         """An input table as a stream."""
         return self.data.stream(table, self.files_per_batch)
 
-    def log(self, name: str, accepted: DataFrame, refused: DataFrame) -> DataFrame:
-        """Append two streams to ``name`` and ``refused_<name>``, and return the first as written."""
-        sinks.await_all(
-            sinks.append_to_log(accepted, self.out, name, self.every),
-            sinks.append_to_log(refused, self.out, f"refused_{name}", self.every),
-        )
-        return self.out.spark.read.schema(accepted.schema).parquet(f"{self.out.folder}/{name}")
+    def log(self, name: str, checked: DataFrame, source_id: str, refusal: Column) -> DataFrame:
+        """Append checked submissions to the log ``name``, split by ``outcome``, and return its accepted actions."""
+        outcomes = ingest.action_outcomes(checked, source_id, refusal)
+        sinks.await_end(sinks.append_to_log(outcomes, self.out, name, ["outcome"], self.every))
+        return logged_actions(self.out.spark, f"{self.out.folder}/{name}", source_id)
 
     def handle(self, name: str, table: str, handler: sinks.BatchHandler) -> None:
         """Run the stream called ``name``, which passes each batch of an input table to ``handler``."""
-        sinks.await_all(sinks.for_each_batch(self.source(table), handler, self.out, name, self.every))
+        sinks.await_end(sinks.for_each_batch(self.source(table), handler, self.out, name, self.every))
 
 
 def stream_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
-    """Validate arriving action calls into ``streamed_actions`` and ``refused_streamed_actions``."""
+    """Validate arriving action calls into the log ``streamed_actions``, where ``outcome`` sets the refused aside."""
     feed = Feed(AppData(spark, data_dir), Warehouse(spark, out_dir), **pace)
     checked = ingest.check_calls(feed.source("api_calls"), feed.data.apps, ["actions"])
-    return feed.log("streamed_actions", ingest.action_records(checked), ingest.refused_calls(checked))
+    return feed.log("streamed_actions", checked, "call_id", ingest.call_refusal())
 
 
 def stream_pixel_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
-    """Turn arriving pixel hits into ``streamed_pixel_actions`` and ``refused_streamed_pixel_actions``."""
+    """Turn arriving pixel hits into the log ``streamed_pixel_actions``, where ``outcome`` sets the refused aside."""
     feed = Feed(AppData(spark, data_dir), Warehouse(spark, out_dir), **pace)
     checked = pixel.check_hits(feed.source("pixel_hits"), feed.data.apps)
-    return feed.log("streamed_pixel_actions", ingest.action_records(checked, "hit_id"), pixel.refused_hits(checked))
+    return feed.log("streamed_pixel_actions", checked, "hit_id", pixel.hit_refusal())
 
 
 def stream_entities(spark: SparkSession, data_dir: str, out_dir: str | None = None, **pace) -> DataFrame:
@@ -95,7 +93,7 @@ def stream_popular_items(
     rated = restrict_actions(rate_actions(feed.source("user_actions")), data.items, data.users)
     changes = ratings.popularity_changes(rated, settings.read().first().state_groups)
     popularity = ratings.popularity_table(out.table("item_popularity"))
-    sinks.await_all(sinks.for_each_batch(changes, sinks.consuming(popularity.merge), out, "popularity", feed.every))
+    sinks.await_end(sinks.for_each_batch(changes, sinks.consuming(popularity.merge), out, "popularity", feed.every))
     return popularity.read()
 
 

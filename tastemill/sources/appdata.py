@@ -64,6 +64,12 @@ def _table(name: str) -> cached_property:
     return cached_property(lambda data: data.read(name))
 
 
+def logged_actions(spark: SparkSession, path: str, source_id: str) -> DataFrame:
+    """The accepted actions in a stream's log. The files of refused submissions aren't opened."""
+    log = spark.read.schema(f"{source_id} bigint, {SCHEMAS['user_actions']}, outcome string").parquet(path)
+    return log.where("outcome = 'accepted'").drop("outcome")
+
+
 @dataclass(frozen=True)
 class AppData:
     """A folder that holds each input table as ``<name>.parquet``, a single file or a folder of files.
@@ -126,8 +132,7 @@ class AppData:
             if table.exists():
                 parts.append(table.read())
             elif exists(self.spark, f"{table.path}/_spark_metadata"):
-                schema = f"{source_id} bigint, {SCHEMAS['user_actions']}"
-                parts.append(self.spark.read.schema(schema).parquet(table.path))
+                parts.append(logged_actions(self.spark, table.path, source_id))
         return parts
 
     def action_parts(self) -> list[DataFrame]:

@@ -4,7 +4,7 @@ With ``every``, a trigger interval such as ``"30 seconds"``, a stream runs until
 ends once the input that is there now is used up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,9 +20,12 @@ def _start(writer: DataStreamWriter, out: Warehouse, name: str, every: str | Non
     return writer.option("checkpointLocation", f"{out.folder}/_streams/{name}").trigger(**trigger).start()
 
 
-def append_to_log(rows: DataFrame, out: Warehouse, name: str, every: str | None = None) -> StreamingQuery:
+def append_to_log(
+    rows: DataFrame, out: Warehouse, name: str, partition_by: Sequence[str] = (), every: str | None = None
+) -> StreamingQuery:
     """Append every row exactly once to the Parquet folder ``name``, by Spark's own file sink."""
-    return _start(rows.writeStream.format("parquet").option("path", f"{out.folder}/{name}"), out, name, every)
+    writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
+    return _start(writer.option("path", f"{out.folder}/{name}"), out, name, every)
 
 
 def for_each_batch(
@@ -46,11 +49,9 @@ def consuming(handle: BatchHandler) -> BatchHandler:
     return consume_and_handle
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all the streams have ended; if one fails, stop the others and raise its error."""
+def await_end(query: StreamingQuery) -> None:
+    """Wait until the stream has ended, raising its error if it fails. An interrupted wait stops it."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -58,6 +58,18 @@ def test_streamed_calls_and_hits_reach_the_next_model_once(spark, add):
     assert by_key(train_popular(spark, folder), "uid", "iid", "score") == {("ann", "a"): 3, ("bob", "b"): 4}
 
 
+def test_one_stream_logs_accepted_and_refused_submissions(spark, add, out):
+    assert streams.stream_actions(spark, add(), out.folder).isEmpty()
+    calls = [call(1, "actions", uid="bob", iid="a", action="view"), call(2, "actions", uid="bob", action="view")]
+    hits = [hit(1, "actions/u2i/like", "uid=ann&iid=b"), hit(2, "elsewhere", ""), hit(3, "users", "uid=cy")]
+    data_dir = add(api_calls=calls, pixel_hits=hits)
+    assert by_key(streams.stream_actions(spark, data_dir, out.folder), "call_id", "iid") == {1: "a"}
+    assert by_key(streams.stream_pixel_actions(spark, data_dir, out.folder), "hit_id", "iid") == {1: "b"}
+    of_calls, of_hits = (spark.read.parquet(f"{out.folder}/streamed_{name}") for name in ("actions", "pixel_actions"))
+    assert by_key(of_calls, "call_id", "outcome", "refusal.faults") == {(1, "accepted"): None, (2, "refused"): ["iid"]}
+    assert by_key(of_hits, "hit_id", "refusal.reason") == {1: None, 2: "unknown path"}
+
+
 def test_all_sources_feed_one_store_run_after_run(spark, add, out):
     lines = [
         ("users.tsv", "cy\t1\t0"),
