@@ -17,7 +17,7 @@ from tastemill.functions.timeslots import TimeSlots
 from tastemill.operators.ranking import best_scores, top_n, with_position
 from tastemill.operators.skew import join_summary
 from tastemill.session import task_count
-from tastemill.sources.scratch import stage
+from tastemill.sources.scratch import settle, stage
 
 # A rating above this shows a taste for the item's types.
 LIKED_ABOVE = 3
@@ -26,6 +26,7 @@ LIKED_ABOVE = 3
 MAX_INDEXED_TYPES = 4
 
 _ASK = ["ask", "appid"]
+_SUBSET = ["appid", "slot", "filter", "subset"]
 _SHARED_LIST = ["slot", "appid", "undecided", "filter"]
 _ITEM_FILTERS = "explode(array_append(transform(array_distinct(itypes), itype -> array(itype)), array()))"
 _WANTED_FILTERS = "explode(IF(size(wanted) > 0, transform(wanted, itype -> array(itype)), array(array())))"
@@ -94,47 +95,57 @@ def _subset_index(shelves: DataFrame, depth: int) -> DataFrame:
     """Per slot, ``filter`` (one wanted type or none) and ``subset`` of types, the first items that have them."""
     doubled = f"(names, itype) -> concat(names, transform(names, name -> {_with_type('name', 'itype')}))"
     subsets = F.expr(f"array_except(aggregate(itypes, array(''), {doubled}), array(''))")
-    key = ["appid", "slot", "filter", "subset"]
     listed = shelves.withColumn("subset", F.explode(subsets))
-    front = top_n(listed.select(*key, F.explode("iids").alias("iid")), key, ["iid"], depth)
-    return front.groupBy(key).agg(F.expr("sort_array(collect_list(iid)) AS iids"))
+    front = top_n(listed.select(*_SUBSET, F.explode("iids").alias("iid")), _SUBSET, ["iid"], depth)
+    return front.groupBy(_SUBSET).agg(F.expr("sort_array(collect_list(iid)) AS iids"))
 
 
-def matching_subsets(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int, levels: int) -> DataFrame:
-    """Each subset of a user's types that some item has, with its first ``iids`` and the sum of its ``weight``.
+def _index_in_demand(asks: DataFrame, shelves: DataFrame, depth: int) -> DataFrame:
+    """The `_subset_index` for the filters that are asked for."""
+    filters = asks.selectExpr("appid", f"{_WANTED_FILTERS} AS filter").distinct()
+    in_demand = shelves.withColumn("filter", F.expr(_ITEM_FILTERS)).join(stage(filters), ["appid", "filter"], "semi")
+    return stage(_subset_index(in_demand, depth))
 
-    Subsets grow by one type at a time, and only while some item still has them. A type may repeat, as in an item.
+
+def matching_subsets(
+    asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int, levels: int, index: DataFrame | None = None
+) -> DataFrame:
+    """Each subset of a user's types that some item has, with the sum of its ``weight`` and its ``stock`` of items.
+
+    Subsets grow by one type at a time, and only while some item of the app still has them. A type may repeat, as in
+    an item. They grow once per ask, and meet its slots and filters only when they no longer carry the user's tastes.
     """
-    asks = asks.withColumn("filter", F.expr(_WANTED_FILTERS))
-    filtered = shelves.withColumn("filter", F.expr(_ITEM_FILTERS))
-    in_demand = join_summary(filtered, asks.select("appid", "filter").distinct(), ["appid", "filter"], "left_semi")
-    index = stage(_subset_index(in_demand, depth))
+    index = _index_in_demand(asks, shelves, depth) if index is None else index
+    stocks = stage(index.selectExpr(*_SUBSET, "size(iids) AS stock"))
+    in_catalog = settle(stocks.select("appid", "subset").distinct())
     tastes = model.where("uid IS NOT NULL AND itype IS NOT NULL").groupBy("appid", "uid")
     tastes = tastes.agg(F.expr("sort_array(collect_list(struct(itype, weight))) AS tastes"))
-    asking = join_summary(asks, tastes, ["appid", "uid"]).repartition(task_count(asks.sparkSession), *_ASK)
+    whole = asks.groupBy(*_ASK, "uid", "n", "wanted").agg(F.expr("collect_list(slot) AS slots"))
+    asking = join_summary(whole, tastes, ["appid", "uid"]).repartition(task_count(asks.sparkSession), *_ASK)
     found = asking.selectExpr("*", "'' AS subset", "0D AS weight", "0 AS last")
     # A step past the user's last type leaves the subset as it is, so matches of every size reach the end.
     for _ in range(levels):
         grown = found.withColumn("last", F.expr("explode(sequence(last, size(tastes)))")).selectExpr(
             *_ASK,
-            *("n", "slot", "filter", "tastes", "last"),
+            *("n", "slots", "wanted", "tastes", "last"),
             f"coalesce({_with_type('subset', 'get(tastes, last).itype')}, subset) AS subset",
             "weight + coalesce(get(tastes, last).weight, 0) AS weight",
         )
-        found = grown.join(index, ["appid", "slot", "filter", "subset"])
-    return found.drop("tastes", "last")
+        found = grown.join(in_catalog, ["appid", "subset"])
+    placed = found.withColumn("slot", F.explode("slots")).withColumn("filter", F.expr(_WANTED_FILTERS))
+    return placed.select("ask", "n", "weight", *_SUBSET).join(stocks, _SUBSET)
 
 
 def _matching_few_types(asks: DataFrame, shelves: DataFrame, model: DataFrame, depth: int, levels: int) -> DataFrame:
     """Candidates among items with few types, at a cost that doesn't grow with the catalog.
 
     An item scores the weight of the subset that it shares with the user. All items with that subset score at least
-    as much, so only the first of them by id can reach the list.
+    as much, so only the first of them by id can reach the list. Ids are fetched for the best subsets alone.
     """
-    matched = matching_subsets(asks, shelves, model, depth, levels)
-    scored = matched.withColumn("score", rounded(F.col("weight")))
-    assured = F.expr("max(IF(size(iids) >= n, score, 0)) OVER (PARTITION BY ask, appid)")
-    best = scored.withColumn("assured", assured).where("score >= assured")
+    index = _index_in_demand(asks, shelves, depth)
+    scored = matching_subsets(asks, shelves, model, depth, levels, index).withColumn("score", rounded(F.col("weight")))
+    assured = F.expr("max(IF(stock >= n, score, 0)) OVER (PARTITION BY ask, appid)")
+    best = scored.withColumn("assured", assured).where("score >= assured").join(index, _SUBSET)
     return best.selectExpr(*_ASK, "n", "explode(slice(iids, 1, n)) AS iid", "score")
 
 

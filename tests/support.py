@@ -153,3 +153,18 @@ def under_strain(spark: SparkSession) -> Iterator[None]:
             for name, value in limits.items():
                 patch.setattr(module, name, value)
         yield
+
+
+def shuffled(rows: DataFrame, metric: str) -> int:
+    """Compute the rows, and sum a metric, such as ``dataSize``, over the shuffles of their plan."""
+
+    def total(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return total(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return total(step.plan())
+        own = step.metrics().apply(metric).value() if step.nodeName() == "Exchange" else 0
+        return own + sum(total(step.children().apply(child)) for child in range(step.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
