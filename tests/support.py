@@ -31,7 +31,7 @@ STRAINED_LIMITS = {
     partners: {"GIANT_VIA": 20},
     skew: {"RUN_LENGTH": 3},
     splits: {"MAX_TASK_SORT_ROWS": 5},
-    voting: {"MIN_TILE_VOTES": 20, "MAX_TILE_VOTES": 20, "BATCH_VOTES": 7},
+    voting: {"MAX_BLOCK_LINKS": 20, "MAX_STRIPE_OFFERS": 20, "TILE_STRIPES": 8, "BATCH_VOTES": 7},
     search: {"STRIPE_ITEMS": 12, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9},
     cells: {"MIN_CELL_ITEMS": 2, "BATCH_SCORES": 30},
     alternation: {"MIN_BLOCK_RATINGS": 25, "MAX_BLOCK_RATINGS": 25, "MAX_DIRECT_BLOCKS": 2},
