@@ -21,6 +21,9 @@ from tastemill.sources.scratch import stage
 # Up to this many entries, forming a via's pairs is cheaper than avoiding them.
 GIANT_VIA = 3000
 
+# Peers on all busy vias at once are few, so they pay only if giant vias make more pairs than this per rating.
+PAIRS_PER_RATING = 2000
+
 
 def closest_candidates(
     source: CoRatings, measure: Measure, k: int | None, allowed: DataFrame | None = None, min_overlap: int = 1
@@ -30,18 +33,32 @@ def closest_candidates(
     ``allowed`` has the ``appid`` and ``entity`` of those that may be a ``b``. If it also gives each a ``factor`` of
     0 or more, the best are those with the highest product of that and the rounded score.
     """
-    # Pairs that must share two vias are never formed through the busiest one, so a single giant costs them nothing.
-    harmless = 0 if min_overlap <= 1 else 1
-    if k is None or source.busy is None or len(source.busy.where(f"count > {GIANT_VIA}").take(2)) <= harmless:
+    if k is None or not _peers_pay(source, min_overlap):
         return _only(_scored(source, source.sums(min_overlap, measure.terms), measure), "b", allowed)
     split = _split_by_one_via if min_overlap <= 1 else _split_by_all_busy_vias
     sums, members, group_sums = split(source, measure)
     enough = F.col("n") >= min_overlap
     groups = pairs.score_pairs(group_sums.where(enough), source.ratings, source.axis, measure)
-    drawn = _draw_peers(source, members, groups.select("peers", "others", "score"), source.directed(sums), k, allowed)
+    # A group stands only for pairs that share enough busy vias, so no other formed pair can be drawn again.
+    drawable = sums.where(F.col("n_busy") >= min_overlap) if "n_busy" in sums.columns else sums
+    known = source.directed(drawable.select(PAIR))
+    drawn = _draw_peers(source, members, stage(groups.select("peers", "others", "score")), known, k, allowed)
     return _only(_scored(source, sums.where(enough), measure), "b", allowed).unionByName(drawn)
 
 
+def _peers_pay(source: CoRatings, min_overlap: int) -> bool:
+    """Whether grouping peers is cheaper than forming the pairs of the giant vias."""
+    if source.busy is None:
+        return False
+    giants = source.busy.where(f"count > {GIANT_VIA}")
+    if min_overlap <= 1:
+        return not giants.isEmpty()
+    # Pairs that must share two vias are never formed through the busiest one, so an app's first giant costs nothing.
+    costs = giants.groupBy("appid").agg(F.expr("sum(pow(count, 2)) - max(pow(count, 2)) AS pairs"))
+    cost = costs.agg(F.sum("pairs")).first()[0]
+    return bool(cost) and cost > PAIRS_PER_RATING * source.ratings.count()
+
+
 def _scored(source: CoRatings, sums: DataFrame, measure: Measure) -> DataFrame:
     return source.directed(pairs.score_pairs(sums, source.ratings, source.axis, measure).select(*PAIR, "score"))
 
@@ -77,12 +94,12 @@ def _split_by_all_busy_vias(source: CoRatings, measure: Measure) -> tuple[DataFr
     members = stage(habits.select(*ENTITY, F.struct("appid", "habit").alias("peers")))
     leaders = stage(members.groupBy("appid", "peers").agg(F.min("entity").alias("entity")))
     theirs = entries.join(leaders, ENTITY, "left_semi")
-    between = CoRatings(source.axis.ratings(theirs), source.axis).sums_beyond_busiest(measure.terms)
+    between = CoRatings(source.axis.ratings(theirs), source.axis).sums(2, measure.terms)
     itself = theirs.selectExpr("appid", "entity AS a", "entity AS b", "rating AS x", "rating AS y")
     group_sums = pairs.symmetrize(between.unionByName(pairs.sum_terms(itself, PAIR, measure.terms)))
     for group, leader in (("peers", "a"), ("others", "b")):
         group_sums = group_sums.join(leaders.toDF("appid", group, leader), ["appid", leader])
-    return stage(source.sums_beyond_busy(measure.terms)), members, group_sums
+    return stage(source.sums_beyond_busy(measure.terms, min_overlap=2)), members, group_sums
 
 
 def _draw_peers(

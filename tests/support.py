@@ -28,7 +28,7 @@ STRAINED_LIMITS = {
     pairs: {"LANE_SIZE": 6},
     content: {"MAX_INDEXED_TYPES": 2},
     overlaps: {"MAX_DEFERRED": 2},
-    partners: {"GIANT_VIA": 20},
+    partners: {"GIANT_VIA": 20, "PAIRS_PER_RATING": 0},
     pair_tiles: {"MAX_BLOCK_ENTRIES": 60, "BATCH_CO_RATINGS": 50},
     skew: {"RUN_LENGTH": 3},
     splits: {"MAX_TASK_SORT_ROWS": 5},
