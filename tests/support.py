@@ -35,7 +35,7 @@ STRAINED_LIMITS = {
     voting: {"MAX_BLOCK_LINKS": 20, "MAX_STRIPE_OFFERS": 20, "TILE_STRIPES": 8, "BATCH_VOTES": 7},
     search: {"STRIPE_ITEMS": 12, "MIN_BLOCK_USERS": 9, "MAX_BLOCK_USERS": 9},
     cells: {"MIN_CELL_ITEMS": 2, "BATCH_SCORES": 30},
-    alternation: {"MIN_BLOCK_RATINGS": 25, "MAX_BLOCK_RATINGS": 25, "MAX_DIRECT_BLOCKS": 2},
+    alternation: {"MIN_BLOCK_RATINGS": 25, "MAX_BLOCK_RATINGS": 25, "MAX_DIRECT_BLOCKS": 2, "BATCH_RATINGS": 10},
     scratch: {"MAX_BROADCAST_ROWS": 4},
 }
 STRAINED_SETTINGS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.session.timeZone": "Pacific/Chatham"}
