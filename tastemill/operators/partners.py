@@ -46,6 +46,15 @@ def closest_candidates(
     return _only(_scored(source, sums.where(enough), measure), "b", allowed).unionByName(drawn)
 
 
+def closest_directly(
+    source: CoRatings, measure: Measure, k: int | None, min_overlap: int = 1, include_self: bool = False
+) -> DataFrame | None:
+    """`CoRatings.closest`, unless there are giant vias whose pairs `closest_candidates` had better avoid."""
+    if k is None or _peers_pay(source, min_overlap):
+        return None
+    return source.closest(measure, k, min_overlap, include_self)
+
+
 def _peers_pay(source: CoRatings, min_overlap: int) -> bool:
     """Whether grouping peers is cheaper than forming the pairs of the giant vias."""
     if source.busy is None:

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.defaults import AS_OF
-from tastemill.operators import content, overlaps, pair_tiles, pairs, partners, skew, splits, voting
+from tastemill.operators import content, overlaps, pair_tiles, pairs, partners, shortlists, skew, splits, voting
 from tastemill.operators.factors import alternation, cells, search
 from tastemill.operators.ratings import TrainingData
 from tastemill.sources import scratch
@@ -30,6 +30,7 @@ STRAINED_LIMITS = {
     overlaps: {"MAX_DEFERRED": 2},
     partners: {"GIANT_VIA": 20, "PAIRS_PER_RATING": 0},
     pair_tiles: {"MAX_BLOCK_ENTRIES": 60, "BATCH_CO_RATINGS": 50},
+    shortlists: {"BAND_BLOCKS": 3, "PLACES_PER_ENTRY": 20},
     skew: {"RUN_LENGTH": 3},
     splits: {"MAX_TASK_SORT_ROWS": 5},
     voting: {"MAX_BLOCK_LINKS": 20, "MAX_STRIPE_OFFERS": 20, "TILE_STRIPES": 8, "BATCH_VOTES": 7},
