@@ -24,6 +24,9 @@ GIANT_VIA = 3000
 # Peers on all busy vias at once are few, so they pay only if giant vias make more pairs than this per rating.
 PAIRS_PER_RATING = 2000
 
+# A pair of groups is written and shuffled, so it has to stand for this many pairs that a task would merely pass over.
+PAIRS_PER_GROUP_PAIR = 100
+
 
 def closest_candidates(
     source: CoRatings, measure: Measure, k: int | None, allowed: DataFrame | None = None, min_overlap: int = 1
@@ -62,10 +65,20 @@ def _peers_pay(source: CoRatings, min_overlap: int) -> bool:
     giants = source.busy.where(f"count > {GIANT_VIA}")
     if min_overlap <= 1:
         return not giants.isEmpty()
+    cost = _pairs_formed(giants)
+    if not cost or cost <= PAIRS_PER_RATING * source.ratings.count():
+        return False
+    held = source.entries.join(source.busy, VIA, "left_semi")
+    habits = held.groupBy(ENTITY).agg(F.expr("bit_xor(xxhash64(via)) AS habit"))
+    on_giants = join_summary(held.join(giants, VIA, "left_semi"), habits, ENTITY)
+    groups = on_giants.groupBy(VIA).agg(F.expr("count(DISTINCT habit) AS count"))
+    return cost > PAIRS_PER_GROUP_PAIR * _pairs_formed(groups)
+
+
+def _pairs_formed(vias: DataFrame) -> float:
     # Pairs that must share two vias are never formed through the busiest one, so an app's first giant costs nothing.
-    costs = giants.groupBy("appid").agg(F.expr("sum(pow(count, 2)) - max(pow(count, 2)) AS pairs"))
-    cost = costs.agg(F.sum("pairs")).first()[0]
-    return bool(cost) and cost > PAIRS_PER_RATING * source.ratings.count()
+    costs = vias.groupBy("appid").agg(F.expr("sum(pow(count, 2)) - max(pow(count, 2)) AS pairs"))
+    return costs.agg(F.sum("pairs")).first()[0] or 0.0
 
 
 def _scored(source: CoRatings, sums: DataFrame, measure: Measure) -> DataFrame:

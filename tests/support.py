@@ -28,7 +28,7 @@ STRAINED_LIMITS = {
     pairs: {"LANE_SIZE": 6},
     content: {"MAX_INDEXED_TYPES": 2},
     overlaps: {"MAX_DEFERRED": 2},
-    partners: {"GIANT_VIA": 20, "PAIRS_PER_RATING": 0},
+    partners: {"GIANT_VIA": 20, "PAIRS_PER_RATING": 0, "PAIRS_PER_GROUP_PAIR": 0},
     pair_tiles: {"MAX_BLOCK_ENTRIES": 60, "BATCH_CO_RATINGS": 50},
     shortlists: {"BAND_BLOCKS": 3, "PLACES_PER_ENTRY": 20},
     skew: {"RUN_LENGTH": 3},

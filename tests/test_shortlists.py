@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 
 from tastemill.functions.measures import MEASURES
-from tastemill.operators import neighbourhoods, pair_tiles
+from tastemill.operators import neighbourhoods, pair_tiles, pairs, partners
 from tastemill.sources.scratch import stage
 from tests.support import by_key, shuffled, training_data
 
@@ -44,3 +44,21 @@ def test_the_lists_of_several_bands_are_merged(ratings, monkeypatch):
     in_one_band = neighbourhoods.item_neighbours(ratings, k=7)
     monkeypatch.setattr("tastemill.operators.shortlists.BAND_BLOCKS", 2)
     assert_same_lists(neighbourhoods.item_neighbours(ratings, k=7), in_one_band)
+
+
+def test_user_neighbours_shuffle_no_pairs(ratings):
+    assert shuffled(neighbourhoods.user_neighbours(ratings, MEASURES["jaccard"]), "shuffleRecordsWritten") < 2000
+
+
+@pytest.mark.parametrize("name, threshold, rate", [("jaccard", 0.2, 1.0), ("pearson", None, 0.3)])
+def test_users_shortlists_equal_the_ranking_of_all_pairs(ratings, monkeypatch, name, threshold, rate):
+    monkeypatch.setattr(pairs, "LANE_SIZE", 20)
+    measures = MEASURES[name], replace(MEASURES[name], on_arrays=None)
+    assert_same_lists(*(neighbourhoods.user_neighbours(ratings, one, 5, threshold, 2, rate) for one in measures))
+
+
+def test_users_are_not_grouped_where_nearly_all_differ(ratings, monkeypatch):
+    monkeypatch.setattr(pairs, "LANE_SIZE", 6)
+    monkeypatch.setattr(partners, "GIANT_VIA", 20)
+    monkeypatch.setattr(partners, "PAIRS_PER_RATING", 1)
+    assert not partners._peers_pay(pairs.CoRatings(ratings, pairs.USERS), 2)
