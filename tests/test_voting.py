@@ -1,8 +1,11 @@
 """Votes are counted exactly, from compact copies of the offers."""
 
+from dataclasses import replace
+
+from tastemill.operators.neighbourhoods import weighted_sum
 from tastemill.operators.voting import Ballot, best_by_votes
 from tastemill.sources.scratch import stage
-from tests.support import shuffled
+from tests.support import frame, shuffled, training_data
 
 
 def test_offers_are_not_shuffled_in_full_for_every_block_of_users(spark):
@@ -11,3 +14,12 @@ def test_offers_are_not_shuffled_in_full_for_every_block_of_users(spark):
     lists = best_by_votes(stage(links), stage(offers), Ballot("offers", "sum"), 1)
     assert shuffled(lists, "dataSize") < 200 * 20_000
     assert [(row.iid, row.score) for row in lists.collect()] == [("399", sum(range(19_950, 20_000)))] * 100
+
+
+def test_withholding_the_rated_items_shuffles_nothing_more(spark):
+    data = training_data(spark, {f"u{user}": {f"i{user % 7}": 2, f"i{user % 5}": 4} for user in range(35)})
+    similar = [(1, f"i{a}", f"i{b}", 1 / (a + b)) for b in range(7) for a in range(b)]
+    similarities = frame(spark, "appid bigint, a string, b string, score double", similar)
+    unseen, everything = (weighted_sum(data, similarities, unseen_only=only) for only in (True, False))
+    assert shuffled(unseen, "shuffleRecordsWritten") == shuffled(everything, "shuffleRecordsWritten")
+    assert sorted(unseen.collect()) == sorted(weighted_sum(replace(data, seen=data.ratings), similarities).collect())
