@@ -5,7 +5,7 @@ from dataclasses import replace
 from tastemill.operators.neighbourhoods import weighted_sum
 from tastemill.operators.voting import Ballot, best_by_votes
 from tastemill.sources.scratch import stage
-from tests.support import frame, shuffled, training_data
+from tests.support import frame, ranked, shuffled, training_data
 
 
 def test_offers_are_not_shuffled_in_full_for_every_block_of_users(spark):
@@ -23,3 +23,11 @@ def test_withholding_the_rated_items_shuffles_nothing_more(spark):
     unseen, everything = (weighted_sum(data, similarities, unseen_only=only) for only in (True, False))
     assert shuffled(unseen, "shuffleRecordsWritten") == shuffled(everything, "shuffleRecordsWritten")
     assert sorted(unseen.collect()) == sorted(weighted_sum(replace(data, seen=data.ratings), similarities).collect())
+
+
+def test_lists_that_one_task_has_finished_are_not_shuffled(spark):
+    links = spark.range(500).selectExpr("1L appid", "string(id) uid", "'via' via", "3 value")
+    offers = spark.range(10, 40).selectExpr("1L appid", "'via' via", "string(id) iid", "id div 2 value")
+    lists = best_by_votes(stage(links), stage(offers), Ballot("offers", "sum"), 5)
+    assert shuffled(lists, "shuffleRecordsWritten") < 500 * 5
+    assert ranked(lists, "uid") == {str(user): ["38", "39", "36", "37", "34"] for user in range(500)}
