@@ -1,5 +1,6 @@
 """Rows reach their parcels in compressed bundles."""
 
+import numpy as np
 import pyarrow as pa
 
 from tastemill.operators import parcels
@@ -16,3 +17,13 @@ def test_packing_shuffles_a_few_bytes_per_row_and_loses_none(spark, monkeypatch)
     opened = ((block.appid, parcels.unpack(pa.scalar(bytes(block.parcel)))) for block in packed.collect())
     entries = [(appid, *entry.values()) for appid, batch in opened for entry in batch.to_pylist()]
     assert sorted(entries) == sorted(map(tuple, rows.collect()))
+
+
+def test_a_parcel_of_sparse_ratings_takes_under_four_bytes_for_each():
+    rng = np.random.default_rng(0)
+    users, items = ([f"id{number}" for number in rng.integers(0, most, 50_000)] for most in (4000, 30_000))
+    rows = pa.table({"entity": users, "via": items, "rating": rng.integers(1, 6, 50_000)})
+    parcel = parcels._wrap(rows, ["entity", "via"])
+    assert len(parcel) < 4 * len(rows)
+    in_order = rows.sort_by([("entity", "ascending"), ("via", "ascending")])
+    assert parcels.unpack(pa.scalar(parcel)).to_pylist() == in_order.to_pylist()
