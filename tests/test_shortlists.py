@@ -62,3 +62,11 @@ def test_users_are_not_grouped_where_nearly_all_differ(ratings, monkeypatch):
     monkeypatch.setattr(partners, "GIANT_VIA", 20)
     monkeypatch.setattr(partners, "PAIRS_PER_RATING", 1)
     assert not partners._peers_pay(pairs.CoRatings(ratings, pairs.USERS), 2)
+
+
+def test_only_the_sampled_users_are_copied_to_every_block(spark, monkeypatch):
+    monkeypatch.setattr(pair_tiles, "MAX_BLOCK_ENTRIES", 5000)
+    columns = ("1L appid", "string(id div 5) uid", "string(xxhash64(id % 20000)) iid", "1 + id % 5 rating")
+    ratings = stage(spark.range(40_000, numPartitions=1).selectExpr(*columns))
+    sampled, whole = (neighbourhoods.user_neighbours(ratings, sampling_rate=rate) for rate in (0.2, 1.0))
+    assert shuffled(sampled, "dataSize") < shuffled(whole, "dataSize") / 2
